@@ -7,6 +7,9 @@ LATEST_SNAPSHOT = "1309"
 # The first release has a label of its own; later ones carry the label of their extract.
 FIRST_RELEASE = "0905"
 
+# The length of a person's ID, leading zeros included.
+PERSON_ID_DIGITS = 11
+
 # The court's words for candidacies that are not delivered.
 INELIGIBLE_STATUS = "INAPTO"
 SUBSTITUTE_OFFICE_WORD = "SUPLENTE"
@@ -30,12 +33,16 @@ COUNTRY = "Brasil"
 
 # Title-cased office labels and the one spelling that deliveries use for each.
 OFFICE_SPELLINGS = {
+    "Deputado": "Deputado",
     "Deputado Federal": "Deputado",
     "Deputado Estadual": "Deputado do estado",
     "Deputado Distrital": "Deputado do estado",
     "Deputado Do Estado": "Deputado do estado",
     "Governador": "Governador do estado",
     "Governador Do Estado": "Governador do estado",
+    "Senador": "Senador",
+    "Presidente": "Presidente",
+    "Vice-Presidente": "Vice-Presidente",
 }
 
 # Marks for a delivered row whose person is, or is no longer, in the registry.

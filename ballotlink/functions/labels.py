@@ -1,11 +1,14 @@
 """One spelling for state and office labels, whichever source they come from."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ballotlink.election import COUNTRY, OFFICE_SPELLINGS, PLACE_SPELLINGS
 from ballotlink.functions.text import (
     Text,
+    as_column,
     fold_accents,
     replace_chain,
     title_case,
@@ -19,13 +22,17 @@ def normalize_place(state: Text) -> Column:
     return F.regexp_replace(tidy, rf"(?s)\A.*{COUNTRY}.*\z", COUNTRY)
 
 
+def _respelled(label: Text, spellings: Mapping[str, str]) -> Column:
+    table = F.map_from_arrays(F.lit(list(spellings)), F.lit(list(spellings.values())))
+    return table[as_column(label)]
+
+
 def normalize_office(office: Text) -> Column:
     """``DEPUTADO ESTADUAL`` becomes ``Deputado do estado``. Applying it again changes nothing."""
-    rules = []
-    for spelling in dict.fromkeys(OFFICE_SPELLINGS.values()):
-        labels = "|".join(label for label, to in OFFICE_SPELLINGS.items() if to == spelling)
-        rules.append((rf"\A(?:{labels})\z", spelling))
-    return replace_chain(title_case(trim_white_space(office)), rules, regex=True)
+    # Nearly every label is in the court's capitals or already right, and needs no tidying.
+    usual = {form: to for label, to in OFFICE_SPELLINGS.items() for form in (to, label.upper())}
+    tidy = title_case(trim_white_space(office))
+    return F.coalesce(_respelled(office, usual), _respelled(tidy, OFFICE_SPELLINGS), tidy)
 
 
 def state_code(district_code: Text) -> Column:

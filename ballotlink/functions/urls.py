@@ -7,7 +7,6 @@ from ballotlink.election import URL_PLACEHOLDER
 from ballotlink.functions.text import WHITE_SPACE, Text, as_column, trim_white_space
 
 _SCHEME_AND_SUBDOMAIN = r"\A(?:https?://)?(?:www\.|m\.)?"
-_TRAILING_SLASHES = r"(?<!/)/++\z"
 _HOST_AND_PATH = rf"\A[^./{WHITE_SPACE}]*+\.[^/{WHITE_SPACE}]*+/[^{WHITE_SPACE}]*+\z"
 _FIRST_ID_ITEM = r"(?s)\A[^?]*+\?(?:.*?&)??(id=[^&]*+)"
 
@@ -29,9 +28,7 @@ def page_key(url: Text) -> Column:
     """
     link = F.substring_index(F.lower(trim_white_space(url)), "#", 1)
     address = F.regexp_replace(F.substring_index(link, "?", 1), _SCHEME_AND_SUBDOMAIN, "")
-    page = F.regexp_extract_all(
-        F.regexp_replace(address, _TRAILING_SLASHES, ""), F.lit(_HOST_AND_PATH), 0
-    )
+    page = F.regexp_extract_all(F.rtrim(address, F.lit("/")), F.lit(_HOST_AND_PATH), 0)
     id_item = F.regexp_extract_all(link, F.lit(_FIRST_ID_ITEM), 1)
     return F.concat(F.get(page, 0), F.concat_ws("?", F.lit(""), id_item))
 

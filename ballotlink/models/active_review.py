@@ -9,12 +9,11 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType
 
 from ballotlink.election import LATEST_SNAPSHOT
 from ballotlink.layouts import layout
-from ballotlink.models.pair_classifier import FEATURES, PAIR, compared_pairs
+from ballotlink.models.pair_classifier import FEATURES, PAIR, read_pairs
 from ballotlink.models.scorecard import Scorecard, Tally, quality, tally
 from ballotlink.operators.columns import literal_table
 from ballotlink.operators.joins import anti_join, join
 from ballotlink.sources.store import Store
-from ballotlink.sources.tables import read_tables
 
 # The fold whose verdicts are never asked for and serve only to measure progress.
 HELD_OUT_FOLD = 0
@@ -67,8 +66,7 @@ def active_review(
     held-out quality that its cycle reached. The job also saves the model, reports it against the
     same budget spent at random, and queues the next batch from the pairs that have no label yet.
     """
-    tables = read_tables(spark, data_dir, "profiles", "registry", "match_labels")
-    blocked, labelled = compared_pairs(*tables, snapshot)
+    blocked, labelled = read_pairs(spark, data_dir, snapshot)
     is_held_out = F.col("fold") == HELD_OUT_FOLD
     pool, held_out = labelled.where(~is_held_out), tally(labelled.where(is_held_out), FEATURES)
 

@@ -35,7 +35,7 @@ def agreement_counts(
     group sizes under that set, and inclusion-exclusion turns those into exact patterns.
     """
     sets = range(2 ** len(columns))
-    sides = stack(left.withColumn("is_left", F.lit(True)), right.withColumn("is_left", F.lit(False)))
+    sides = stack(left.selectExpr("*", "true is_left"), right.selectExpr("*", "false is_left"))
     filled = " + ".join(f"if({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(columns))
     values = [f"if(bit_get(agreed, {bit}) = 1, {name}, NULL)" for bit, name in enumerate(columns)]
     products = (

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from ballotlink.election import LATEST_SNAPSHOT
 from ballotlink.functions.text import fold_accents, words
+from ballotlink.functions.values import first_that_applies
 from ballotlink.models.scorecard import CrossFitted, fold_of, level, tally
-from ballotlink.operators.columns import named
-from ballotlink.operators.joins import join, semi_join, tiled_join
+from ballotlink.operators.columns import named, with_computed
+from ballotlink.operators.joins import tiled_join
 from ballotlink.operators.similarity import jaccard
+from ballotlink.plans.diagnostics import with_both_rows
 from ballotlink.plans.registry import snapshot_of
 from ballotlink.plans.terms import PROFILE, REGISTRY, Side
 from ballotlink.session import side_by_side
@@ -32,12 +34,11 @@ FEATURES = {
 }
 
 
-def _described(rows: DataFrame, side: Side, row_id: str, *extra: str) -> DataFrame:
-    """A side's row ID, its block, and in ``fields`` all that the features look at."""
+def _fields(side: Side) -> Column:
+    """All that the features look at in one row."""
     terms = ("name_key", "ballot_key", "number", "place", "office", "party_name")
-    name_words = words(fold_accents(F.lower(side.name))).alias("words")
-    fields = F.struct(*terms, name_words).alias("fields")
-    return side.add(rows, *terms).select(F.col("row_id").alias(row_id), *BLOCK, fields, *extra)
+    name_words = words(fold_accents(F.lower(side.name)))
+    return F.struct(*[side.term(term).alias(term) for term in terms], name_words.alias("words"))
 
 
 def _features() -> dict[str, Column]:
@@ -65,35 +66,46 @@ def _features() -> dict[str, Column]:
     }
 
 
-def compared_pairs(
-    profiles: DataFrame, registry: DataFrame, labels: DataFrame, snapshot: str
-) -> tuple[DataFrame, DataFrame]:
-    """The features of the pairs within a snapshot's blocks, and of the labelled pairs.
-
-    Labelled pairs also count their ``positives`` and ``negatives``, and say whether they are
-    ``in_block`` and so in the first table too.
-    """
+def labelled_pairs(profiles: DataFrame, registry: DataFrame, labels: DataFrame) -> DataFrame:
+    """The features of each labelled pair, with its numbers of ``positives`` and ``negatives``."""
     is_match = F.col("is_match")
     verdicts = labels.groupBy(*PAIR).agg(
         F.count_if(is_match).alias("positives"), F.count_if(~is_match).alias("negatives")
     )
-    named_rows = semi_join(registry, labels, {"row_id": "registry_row_id"})
-    rows, entries, named_entries = side_by_side(
+    pairs = with_computed(
+        with_both_rows(verdicts, profiles, registry),
+        fields_x=_fields(PROFILE),
+        fields_y=_fields(REGISTRY),
+    )
+    return materialize(pairs.select(*verdicts.columns, "snapshot_label", *named(_features())))
+
+
+def block_pairs(profiles: DataFrame, registry: DataFrame) -> DataFrame:
+    """The features of each pair that shares its ``BLOCK``."""
+
+    def described(rows: DataFrame, side: Side, row_id: str) -> DataFrame:
+        columns = [f"row_id AS {row_id}", "fields", *[f"fields.{term}" for term in BLOCK]]
+        return materialize(with_computed(rows, fields=_fields(side)).selectExpr(*columns))
+
+    rows, entries = side_by_side(
         profiles.sparkSession,
-        lambda: materialize(_described(profiles, PROFILE, PAIR[0])),
-        lambda: materialize(_described(snapshot_of(registry, snapshot), REGISTRY, PAIR[1])),
-        lambda: materialize(_described(named_rows, REGISTRY, PAIR[1], "snapshot_label")),
+        lambda: described(profiles, PROFILE, PAIR[0]),
+        lambda: described(registry, REGISTRY, PAIR[1]),
     )
-    features = named(_features())
-    in_block = (F.col("snapshot_label") == snapshot) & F.expr("number_level + place_level = 0")
-    labelled = (
-        join(join(verdicts, rows, PAIR[:1]), named_entries, PAIR[1:])
-        .select(*verdicts.columns, "snapshot_label", *features)
-        .withColumn("in_block", in_block)
-        .drop("snapshot_label")
+    pairs = tiled_join(rows, entries, BLOCK, PAIR, null_safe=False)
+    return pairs.select(*PAIR, *named(_features()))
+
+
+def read_pairs(spark: SparkSession, data_dir: str, snapshot: str) -> list[DataFrame]:
+    """The :func:`block_pairs` of a snapshot, and the :func:`labelled_pairs`."""
+    profiles, registry, labels = read_tables(
+        spark, data_dir, "profiles", "registry", "match_labels"
+    )
+    return side_by_side(
+        spark,
+        lambda: block_pairs(profiles, snapshot_of(registry, snapshot)),
+        lambda: labelled_pairs(profiles, registry, labels),
     )
-    blocked = tiled_join(rows, entries, BLOCK, PAIR, null_safe=False).select(*PAIR, *features)
-    return blocked, materialize(labelled)
 
 
 def match_classifier(
@@ -109,8 +121,7 @@ def match_classifier(
     Training saves the model and reports its quality on held-out labels. Without ``train``, the
     model saved in ``out_dir`` scores the pairs.
     """
-    tables = read_tables(spark, data_dir, "profiles", "registry", "match_labels")
-    blocked, labelled = compared_pairs(*tables, snapshot)
+    blocked, labelled = read_pairs(spark, data_dir, snapshot)
     store = Store(spark, out_dir)
     if train:
         tallies = tally(labelled, FEATURES)
@@ -118,5 +129,27 @@ def match_classifier(
         model.save(store, MODEL_NAME)
         store.report(MODEL_NAME, model.held_out_quality(tallies))
     score = CrossFitted.load(store, MODEL_NAME).score()
-    candidates = blocked.union(labelled.where("NOT in_block").select(*blocked.columns))
+    in_block = (F.col("snapshot_label") == snapshot) & F.expr("number_level + place_level = 0")
+    candidates = blocked.union(labelled.where(~in_block).select(*blocked.columns))
     return candidates.select(*PAIR, score.alias("score")).selectExpr("*", "score >= 0.5 predicted")
+
+
+def suspect_labels(spark: SparkSession, data_dir: str, *, doubt: float = 0.9) -> DataFrame:
+    """List the labelled pairs that deserve a second look before they are trained on again.
+
+    A pair is ``contradicted`` if it has both verdicts, and ``disputed`` if a model that never saw
+    its label gives the opposite verdict a chance of at least ``doubt``.
+    """
+    tables = read_tables(spark, data_dir, "profiles", "registry", "match_labels")
+    labelled = labelled_pairs(*tables)
+    score = F.col("score")
+    reasons = {
+        "contradicted": F.expr("positives > 0 AND negatives > 0"),
+        "disputed": F.when(F.col("positives") > 0, 1 - score).otherwise(score) >= doubt,
+    }
+    return (
+        labelled.where("positives + negatives > 0")
+        .withColumn("score", CrossFitted.fit(FEATURES, tally(labelled, FEATURES)).score())
+        .select(*PAIR, "positives", "negatives", score, first_that_applies(reasons).alias("reason"))
+        .where(F.isnotnull("reason"))
+    )

@@ -104,7 +104,7 @@ class Scorecard:
 
 
 def quality(judged: Iterable[tuple[float, Tally]]) -> dict[str, float | None]:
-    """Accuracy, precision and recall of chances, read as positive from one half, on their tallies."""
+    """Accuracy, precision and recall, where a chance of one half or more predicts a positive."""
     tp = fp = fn = tn = 0
     for chance, (_, _, positives, negatives) in judged:
         if chance >= 0.5:

@@ -112,7 +112,8 @@ def url_choice_model(
     scored = options.withColumn("score", CrossFitted.load(store, MODEL_NAME).score())
     ranked = with_group_stats(scored, CASE, best=F.min_by("url", F.struct(-F.col("score"), "url")))
     chosen = F.col("url") == F.col("best")
-    ranked, seen = counted(ranked, {"cases": chosen & was_kept.isNotNull(), "hits": chosen & was_kept})
+    tests = {"cases": chosen & was_kept.isNotNull(), "hits": chosen & was_kept}
+    ranked, seen = counted(ranked, tests)
     proposals = ranked.select(*CASE, "url", "score", chosen.alias("chosen"))
     proposals = store.save(proposals, "url_proposals")
     cases, hits = seen.get["cases"], seen.get["hits"]

@@ -116,7 +116,8 @@ def assign_closest(
     other a unique ``right_id``. ``band`` coarsens both IDs as for :func:`with_rank`. Texts are
     candidates if their distance is at most ``max_share`` of the longer one's length.
     """
-    equal, free = split_by(materialize(_pair_equal_texts(left, right, block, band)), F.expr(_IS_PAIR))
+    seated = materialize(_pair_equal_texts(left, right, block, band))
+    equal, free = split_by(seated, F.expr(_IS_PAIR))
     accepted = [equal.selectExpr("left_id", "right_id", "0 AS distance")]
     edges = _near_queues(free, block, max_share)
     while True:

@@ -73,7 +73,9 @@ def advance_history(
     )
     unchanged = F.col("before").eqNullSafe(F.col("after"))
     closed = F.struct(
-        "valid_from", F.lit(label).alias("valid_to"), F.when(~unchanged, F.col("before")).alias("row")
+        "valid_from",
+        F.lit(label).alias("valid_to"),
+        F.when(~unchanged, F.col("before")).alias("row"),
     )
     still_open = F.struct(
         F.when(unchanged, F.col("valid_from")).otherwise(label).alias("valid_from"),

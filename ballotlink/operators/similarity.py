@@ -31,6 +31,11 @@ def _distinct_texts(rows: DataFrame, block: Sequence[str], text: str, side: str)
     return texts.repartition(tasks, f"{side}_text", *block)
 
 
+def _sharing_a_signature(left: DataFrame, right: DataFrame, block: Sequence[str]) -> DataFrame:
+    # The planner's size estimate ignores that a text has many signatures, so it must not broadcast.
+    return join(left, right.hint("merge"), ["signature", *block]).drop("signature")
+
+
 def _alignments(segments: int, edits: int, drift: int) -> list[_Alignment]:
     """The ways to damage ``edits`` segments while changing their lengths by ``drift`` in all."""
     found = set()
@@ -78,9 +83,8 @@ def edit_distance_join(
         alignments = _alignments(segments, max_distance, drift)
         return _segment_signatures(texts, f"{side}_text", segments, alignments)
 
-    met = join(signed(left, "left", max_distance), signed(right, "right", 0), [*block, "signature"])
     return (
-        met.drop("signature")
+        _sharing_a_signature(signed(left, "left", max_distance), signed(right, "right", 0), block)
         .withColumn("distance", F.levenshtein("left_text", "right_text", max_distance))
         .where("distance >= 0")
         .distinct()
@@ -120,9 +124,8 @@ def trigram_join(
         signature = F.xxhash64(F.slice(shuffled, 1, SKETCH_SIZE))
         return seeded.select(*block, name, signature.alias("signature"))
 
-    met = join(signed(left, "left"), signed(right, "right"), [*block, "signature"])
     candidates = with_computed(
-        met.drop("signature").distinct(),
+        _sharing_a_signature(signed(left, "left"), signed(right, "right"), block).distinct(),
         left_grams=trigrams("left_text"),
         right_grams=trigrams("right_text"),
     )

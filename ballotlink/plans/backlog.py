@@ -87,8 +87,9 @@ def link_backlog(backlog: DataFrame, index: DataFrame, delivered: DataFrame) ->
     """
     keyed = PROFILE.select(backlog, *BACKLOG_COLUMNS, *TOLERANT)
     hits = materialize(left_join(keyed, index, TOLERANT, null_safe=False).drop(*TOLERANT))
-    pages = hits.where(F.isnotnull(PERSON_ID)).groupBy(PERSON_ID).agg(count_values("url").alias("n"))
-    doubts = pages.where("n > 1").select(PERSON_ID).union(delivered.select(PERSON_ID))
+    identified = hits.where(F.isnotnull(PERSON_ID))
+    pages = identified.groupBy(PERSON_ID).agg(count_values("url").alias("urls"))
+    doubts = pages.where("urls > 1").select(PERSON_ID).union(delivered.select(PERSON_ID))
     outcomes = {
         "denied": F.col("is_barred"),
         "unmatched": F.isnull("match_pass"),
@@ -175,14 +176,16 @@ def build_backlog(
 
 
 def backlog_link(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **labels: str
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    sheet: str = SECOND_SNAPSHOT,
+    snapshot: str = LATEST_SNAPSHOT,
 ) -> DataFrame:
-    """Link the backlog to eligible and barred candidates on tolerant keys, with an outcome each.
-
-    ``labels`` may name another ``sheet`` and ``snapshot``, as in :func:`prepare_backlog`.
-    """
-    inputs = read_backlog_inputs(spark, data_dir)
-    return prepare_backlog(Store(spark, out_dir), *inputs, **labels).rows
+    """Link the backlog to eligible and barred candidates on tolerant keys, with an outcome each."""
+    inputs, store = read_backlog_inputs(spark, data_dir), Store(spark, out_dir)
+    return prepare_backlog(store, *inputs, sheet=sheet, snapshot=snapshot).rows
 
 
 def unmatched_profiles(

@@ -1,7 +1,7 @@
 """The three deliveries from one entry point, each feeding the next through the store.
 
 A stage is finished once its row counts are in the audit table, which it writes last. Only the
-release of a finished stage is ever read, so a run that stopped anywhere can simply be started again.
+release of a finished stage is ever read, so a run that stopped anywhere can be started again.
 """
 
 import logging
@@ -18,8 +18,8 @@ from ballotlink.layouts import SOURCE_COLUMNS, STACKED_PROFILES, layout
 from ballotlink.operators.columns import literal_table, stack
 from ballotlink.plans.backlog import distinct_unmatched, prepare_backlog
 from ballotlink.plans.incremental import build_worklist, release_incremental, save_worklist
-from ballotlink.plans.initial import STACKED_TABLE, release_initial
-from ballotlink.plans.intake import read_batches
+from ballotlink.plans.initial import release_initial
+from ballotlink.plans.intake import STACKED_TABLE, read_batches
 from ballotlink.plans.publishing import load_release
 from ballotlink.plans.recovery import release_recovery, remaining_persons
 from ballotlink.plans.registry import persons_of
@@ -61,7 +61,9 @@ def _incremental_stage(store: Store, data_dir: str) -> dict[str, int]:
 def _recovery_stage(store: Store, data_dir: str) -> dict[str, int]:
     label, delivered = LATEST_SNAPSHOT, finished_release(store, SECOND_SNAPSHOT)
     profiles = store.load(STACKED_TABLE, FIRST_RELEASE, STACKED_PROFILES)
-    reviews, registry, parties = read_tables(store.spark, data_dir, "reviews", "registry", "parties")
+    reviews, registry, parties = read_tables(
+        store.spark, data_dir, "reviews", "registry", "parties"
+    )
     persons = persons_of(registry, label)
     links, counts = prepare_backlog(store, profiles, delivered, reviews, registry)
     release, _ = side_by_side(

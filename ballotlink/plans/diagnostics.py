@@ -11,7 +11,7 @@ from ballotlink.functions.keys import KEY_STEPS
 from ballotlink.functions.text import delete_white_space, fold_accents, words
 from ballotlink.functions.values import first_that_applies, holds
 from ballotlink.layouts import PERSON_ID
-from ballotlink.operators.columns import as_rows, stack, with_computed
+from ballotlink.operators.columns import stack, with_computed
 from ballotlink.operators.duplicates import drop_all_duplicates
 from ballotlink.operators.joins import join, with_membership
 from ballotlink.operators.quality import row_count, total
@@ -154,7 +154,9 @@ def place_alias_discovery(
     return supported.where("registry_key != label_key AND 2 * support > witnesses")
 
 
-def name_tokens(spark: SparkSession, data_dir: str, *, snapshot: str = LATEST_SNAPSHOT) -> DataFrame:
+def name_tokens(
+    spark: SparkSession, data_dir: str, *, snapshot: str = LATEST_SNAPSHOT
+) -> DataFrame:
     """Weigh each word of the registered names by its rarity: rare words are strong evidence."""
     persons = persons_of(read_table(spark, data_dir, "registry"), snapshot)
     names = with_computed(persons, tokens=words(fold_accents(F.lower("nm_candidato"))))

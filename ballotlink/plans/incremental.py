@@ -157,4 +157,5 @@ def incremental_delivery(
     persons, store = persons_of(registry, snapshot), Store(spark, out_dir)
     worklist = build_worklist(profiles, delivered, corrections, persons)
     linked = materialize(worklist.where(F.isnotnull(PERSON_ID)))
-    return release_incremental(store, linked, delivered, corrections, reviews, persons, snapshot).rows
+    release = release_incremental(store, linked, delivered, corrections, reviews, persons, snapshot)
+    return release.rows

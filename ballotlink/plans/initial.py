@@ -9,20 +9,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from ballotlink.election import CONTEST_EXCEPTION, FIRST_RELEASE, FIRST_SNAPSHOT
 from ballotlink.functions.values import override_by_pattern
-from ballotlink.layouts import PERSON_ID, PROFILE_COLUMNS, SOURCE_COLUMNS, layout
-from ballotlink.operators.columns import literal_table, stack
+from ballotlink.layouts import PERSON_ID, PROFILE_COLUMNS, SOURCE_COLUMNS
+from ballotlink.operators.columns import stack
 from ballotlink.operators.duplicates import drop_all_duplicates, split_by, split_repeated
 from ballotlink.operators.groups import with_group_size
 from ballotlink.operators.joins import anti_join, join
-from ballotlink.operators.quality import counted, require_unique, total
+from ballotlink.operators.quality import counted, require_unique
 from ballotlink.plans.intake import (
     STACKED_IDENTITY,
+    STACKED_TABLE,
     Batches,
-    file_rows,
     read_batches,
     stack_batches,
 )
@@ -33,7 +32,7 @@ from ballotlink.plans.publishing import (
     publish_csv,
     publish_json,
 )
-from ballotlink.plans.registry import is_eligible, persons_of, snapshot_of
+from ballotlink.plans.registry import persons_of
 from ballotlink.plans.reports import missing_required_values, totals_per_office
 from ballotlink.plans.terms import REGISTRY
 from ballotlink.session import side_by_side
@@ -41,12 +40,9 @@ from ballotlink.sources.folders import materialize
 from ballotlink.sources.store import Store
 from ballotlink.sources.tables import read_table
 
-STACKED_TABLE = "stacked_profiles"
-
 # A ballot slot in stacked rows and in persons.
-_SLOT = {"figure_id": "nr_candidato", "district_id": "place", "office_title": "office"}
+SLOT_COLUMNS = {"figure_id": "nr_candidato", "district_id": "place", "office_title": "office"}
 _GAP_COLUMNS = (PERSON_ID, "nm_ue", "nm_candidato", "nm_urna_candidato", "ds_cargo", "nr_candidato")
-_STEP_AUDIT = layout("step", *[(f"rows_{what}", LongType()) for what in ("in", "out", "removed")])
 
 
 def slot_holders(registry: DataFrame, snapshot: str) -> DataFrame:
@@ -57,11 +53,13 @@ def slot_holders(registry: DataFrame, snapshot: str) -> DataFrame:
 def link_by_slot(rows: DataFrame, persons: DataFrame) -> DataFrame:
     """The rows whose slot has persons, with ``n_persons`` and, if there is only one, the ID."""
     sole = F.when(F.count("*") == 1, F.min(PERSON_ID))
-    slots = persons.groupBy(*_SLOT.values())
-    return join(rows, slots.agg(F.count("*").alias("n_persons"), sole.alias(PERSON_ID)), _SLOT)
+    slots = persons.groupBy(*SLOT_COLUMNS.values()).agg(
+        F.count("*").alias("n_persons"), sole.alias(PERSON_ID)
+    )
+    return join(rows, slots, SLOT_COLUMNS)
 
 
-def _winners(rows: DataFrame, contest: Sequence[str], exception: str | None) -> DataFrame:
+def winners(rows: DataFrame, contest: Sequence[str], exception: str | None) -> DataFrame:
     """The winning row of each contest that has one.
 
     A lone row wins. Among several, a row stays in the running if a later one repeats its ballot
@@ -94,18 +92,19 @@ def resolve_slots(
     by_rule = []
     if id_overrides:
         ruled_id = override_by_pattern(F.lit(None), "figure_name", id_overrides)
-        sized = with_group_size(rows, list(_SLOT), "rivals")
+        sized = with_group_size(rows, list(SLOT_COLUMNS), "rivals")
         ruled = sized.withColumn(PERSON_ID, F.when(F.col("rivals") > 1, ruled_id))
         claimed, rows = split_by(ruled, F.isnotnull(PERSON_ID))
-        by_rule = [join(_winners(claimed, [PERSON_ID], exception), persons, [PERSON_ID])]
+        by_rule = [join(winners(claimed, [PERSON_ID], exception), persons, [PERSON_ID])]
         persons = anti_join(persons, claimed, [PERSON_ID])
-    by_slot = join(_winners(rows, list(_SLOT), exception), persons, _SLOT)
-    return for_client(stack(by_slot, *by_rule).withColumn("party", F.coalesce("party", "nm_partido")))
+    by_slot = join(winners(rows, list(SLOT_COLUMNS), exception), persons, SLOT_COLUMNS)
+    pairs = stack(by_slot, *by_rule)
+    return for_client(pairs.withColumn("party", F.coalesce("party", "nm_partido")))
 
 
 def coverage_gaps(stacked: DataFrame, persons: DataFrame) -> DataFrame:
     """The persons whose slot has no row at all, not even a quarantined one."""
-    on = {person: row for row, person in _SLOT.items()}
+    on = {person: row for row, person in SLOT_COLUMNS.items()}
     return anti_join(persons, stacked, on).select(*_GAP_COLUMNS)
 
 
@@ -169,59 +168,3 @@ def initial_delivery(
     batches, registry = read_batches(spark, data_dir), read_table(spark, data_dir, "registry")
     options = {"snapshot": snapshot, "label": label, "id_overrides": id_overrides}
     return release_initial(Store(spark, out_dir), batches, registry, **options).rows
-
-
-def initial_coverage_gaps(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    snapshot: str = FIRST_SNAPSHOT,
-    label: str = FIRST_RELEASE,
-) -> DataFrame:
-    """Save the persons for whom no batch holds a profile, so that collectors can go after them."""
-    stacked = stack_batches(read_batches(spark, data_dir))
-    persons = slot_holders(read_table(spark, data_dir, "registry"), snapshot)
-    return Store(spark, out_dir).save(coverage_gaps(stacked, persons), "registry_gaps", label)
-
-
-def initial_step_audit(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    snapshot: str = FIRST_SNAPSHOT,
-    label: str = FIRST_RELEASE,
-) -> DataFrame:
-    """Count the rows that each step of the first delivery takes in and lets through.
-
-    This is a dry run: it saves the counts and publishes nothing.
-    """
-    batches, registry = read_batches(spark, data_dir), read_table(spark, data_dir, "registry")
-    sources = (*batches[:3], file_rows(batches.batch_files))
-    stacked, persons, received, (listed, eligible) = side_by_side(
-        spark,
-        lambda: materialize(stack_batches(batches)),
-        lambda: materialize(slot_holders(registry, snapshot)),
-        stack(*[source.select(F.lit(1)) for source in sources]).count,
-        snapshot_of(registry, snapshot).agg(F.count("*"), F.count_if(is_eligible())).first,
-    )
-    unique = materialize(drop_all_duplicates(stacked, STACKED_IDENTITY))
-    n_persons, n_stacked, n_unique, (n_pairs,), n_delivered = side_by_side(
-        spark,
-        persons.count,
-        stacked.count,
-        unique.count,
-        link_by_slot(unique, persons).agg(total("n_persons")).first,
-        resolve_slots(unique, persons).count,
-    )
-    steps = {
-        "eligible": (listed, eligible),
-        "unique_id": (eligible, n_persons),
-        "conform": (received, n_stacked),
-        "quarantine": (n_stacked, n_unique),
-        "link": (n_unique, n_pairs),
-        "resolve": (n_pairs, n_delivered),
-    }
-    lines = [(step, before, after, before - after) for step, (before, after) in steps.items()]
-    return Store(spark, out_dir).save(literal_table(spark, lines, _STEP_AUDIT), "step_audit", label)

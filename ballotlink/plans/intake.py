@@ -24,6 +24,8 @@ from ballotlink.sources.batch_files import (
 from ballotlink.sources.store import Store
 from ballotlink.sources.tables import read_table, read_tables
 
+STACKED_TABLE = "stacked_profiles"
+
 # The template's columns, and their names in the old layout and in the court's layout.
 COLUMN_ALIASES = {
     "district_id": ("state", "nome_ue"),
@@ -106,7 +108,7 @@ def stack_batches(batches: Batches) -> DataFrame:
 def conform_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the five batches to one template and save them stacked, repeats included."""
     stacked = stack_batches(read_batches(spark, data_dir))
-    return Store(spark, out_dir).save(stacked, "stacked_profiles")
+    return Store(spark, out_dir).save(stacked, STACKED_TABLE)
 
 
 def batch_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -136,8 +136,9 @@ def link_cascade(
     entries = REGISTRY.select(persons, PERSON_ID, *terms)
     links, linked_rows = link_in_passes(rows, entries, CASCADE, "row_id", PERSON_ID)
     per_pass = {f"pass_{number}": rows for number, rows in enumerate(linked_rows, start=1)}
-    Store(spark, out_dir).report("rows_linked", per_pass, snapshot)
-    return links
+    store = Store(spark, out_dir)
+    store.report("cascade_links", per_pass, snapshot)
+    return store.save(links, "cascade_links", snapshot)
 
 
 def link_edit_distance(

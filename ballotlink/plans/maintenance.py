@@ -111,8 +111,9 @@ def deny_list_screen(
     )
     is_denied = F.col("by_id") | F.col("by_name")
     verdict = F.when(is_denied, "denied").otherwise("cleared")
-    screened = Store(spark, out_dir).save(rows, "screened_delivery", snapshot, parts=verdict)
-    return screened.where(is_denied).select("row_id", PERSON_ID, "by_id", "by_name", "also_eligible")
+    screened = Store(spark, out_dir).save(rows, "screening", snapshot, parts=verdict)
+    denied = screened.where(is_denied)
+    return denied.select("row_id", PERSON_ID, "by_id", "by_name", "also_eligible")
 
 
 def delivery_upsert(

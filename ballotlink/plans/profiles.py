@@ -31,7 +31,9 @@ RULES = (
 )
 
 
-def with_repaired_state(rows: DataFrame, states: DataFrame, *, flag_only: bool = False) -> DataFrame:
+def with_repaired_state(
+    rows: DataFrame, states: DataFrame, *, flag_only: bool = False
+) -> DataFrame:
     """Overwrite a state label that contradicts the state in the row's district code.
 
     Adds ``state_code`` and ``repaired``. Accents alone are no contradiction, and a label stays if
@@ -63,16 +65,17 @@ def with_lookups_filled(rows: DataFrame, districts: DataFrame, parties: DataFram
 
 def with_broken_rules(rows: DataFrame, districts: DataFrame, parties: DataFrame) -> DataFrame:
     """Add ``broken_rules``, the array of the ``RULES`` that the row breaks."""
-    places = districts.groupBy("ocd_id").agg(F.collect_set(normalize_place("state")).alias("places"))
-    known = left_join(rows, places, ["ocd_id"], null_safe=False)
+    codes = districts.select("ocd_id", normalize_place("state").alias("place"))
+    known = with_membership(PROFILE.add(rows, "place"), ["ocd_id"], is_listed_code=districts)
+    known = with_membership(known, ["ocd_id", "place"], is_its_state=codes)
     known = with_membership(known, ["party_id"], null_safe=False, is_listed_party=parties)
     tests = {
         "missing_name": F.isnull("figure_name") | is_blank("figure_name"),
         "bad_number": ~matches("figure_id", r"\A[0-9]+\z"),
         "bad_url": ~is_placeholder("url") & ~is_web_address("url"),
         "unknown_party": ~F.col("is_listed_party"),
-        "unknown_code": F.isnull("places"),
-        "state_mismatch": ~F.array_contains("places", PROFILE.term("place")),
+        "unknown_code": ~F.col("is_listed_code"),
+        "state_mismatch": F.col("is_listed_code") & F.isnotnull("place") & ~F.col("is_its_state"),
     }
     return known.select(*rows.columns, all_that_apply(tests).alias("broken_rules"))
 
@@ -142,7 +145,7 @@ def profile_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
     checked, counts = counted(checked, {r: F.array_contains("broken_rules", r) for r in RULES})
     store = Store(spark, out_dir)
     fate = F.when(F.size("broken_rules") == 0, "clean").otherwise("quarantined")
-    saved = store.save(checked, "validated_profiles", parts=fate)
+    saved = store.save(checked, "validation", parts=fate)
     store.report("broken_rules", counts.get)
     return saved.select("row_id", F.explode("broken_rules").alias("rule"))
 

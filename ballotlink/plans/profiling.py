@@ -52,8 +52,10 @@ def closest_columns(template: DataFrame, batches: Mapping[str, DataFrame]) -> Da
     )
 
     columns = [[table, column] for table, rows in batches.items() for column in rows.columns]
-    in_column, in_template = (F.array_contains("holders", c) for c in (holder, F.col("candidate")))
-    shared, either = (F.when(t, F.col("count")) for t in (in_column & in_template, in_column | in_template))
+    in_column = F.array_contains("holders", holder)
+    in_candidate = F.array_contains("holders", F.col("candidate"))
+    shared = F.when(in_column & in_candidate, F.col("count"))
+    either = F.when(in_column | in_candidate, F.col("count"))
     compared = (
         holder_sets.withColumn("column", F.explode(F.lit(columns)))
         .selectExpr("*", "column[0] AS table_name", "column[1] AS column_name")

@@ -10,7 +10,7 @@ from ballotlink.election import (
     INELIGIBLE_STATUS,
     SUBSTITUTE_OFFICE_WORD,
 )
-from ballotlink.functions.values import first_that_applies, holds
+from ballotlink.functions.values import first_that_applies
 from ballotlink.layouts import PERSON_ID, REGISTRY_COLUMNS, TABLES
 from ballotlink.operators.duplicates import drop_all_duplicates, with_duplicate_flags
 from ballotlink.operators.joins import join
@@ -24,9 +24,9 @@ SNAPSHOT_AND_ID = ("snapshot_label", PERSON_ID)
 
 
 def is_eligible() -> Column:
-    """Whether a registry row has a known status and office, and neither rules it out."""
+    """Whether neither status nor office rules a row out; never true if one of them is missing."""
     office = F.col("ds_cargo")
-    return holds(
+    return (
         (F.col("ds_situacao_candidatura") != INELIGIBLE_STATUS)
         & ~office.contains(SUBSTITUTE_OFFICE_WORD)
         & (office != EXCLUDED_OFFICE)

@@ -37,6 +37,14 @@ REQUIRED_COLUMNS = (
     "url",
 )
 
+# The tables that should have one row per person, and within what.
+KEYED_TABLES = {
+    "registry": ("snapshot_label",),
+    "reviews": ("sheet",),
+    "delivered": (),
+    "corrections": (),
+}
+
 COVERAGE_LEVELS = {
     "place_office": ("place", "office"),
     "place": ("place",),
@@ -45,6 +53,12 @@ COVERAGE_LEVELS = {
     "total": (),
 }
 
+OFFICE_LEVELS = {
+    "court_office": ("snapshot_label", "office", "ds_cargo"),
+    "office": ("snapshot_label", "office"),
+    "total": ("snapshot_label",),
+}
+
 # The fields checked for drift, and the term that each compares.
 DRIFT_FIELDS = {
     "name": "name",
@@ -83,15 +97,22 @@ def delivery_preview(spark: SparkSession, data_dir: str, *, size: int = 6) -> Da
 
 def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the shape of each table that should be keyed by person, and whether it is."""
-    labels = {"registry": "snapshot_label", "reviews": "sheet", "delivered": None, "corrections": None}
     reports = []
-    for (name, label), rows in zip(labels.items(), read_tables(spark, data_dir, *labels)):
-        by = [label] if label else []
+    for (name, by), rows in zip(KEYED_TABLES.items(), read_tables(spark, data_dir, *KEYED_TABLES)):
         heading = F.lit(name).alias("table_name"), F.coalesce(*by, F.lit("all")).alias("label")
         reports.append(key_profile(rows, PERSON_ID, by).select(*heading, "*").drop(*by))
     return stack(*reports)
 
 
+def registry_office_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each snapshot's persons per office: the targets that a delivery is measured against.
+
+    Offices are given in the court's words, in the delivery's words, and in total.
+    """
+    persons = REGISTRY.add(persons_of(read_table(spark, data_dir, "registry")), "office")
+    return rollup_levels(persons, OFFICE_LEVELS, persons=F.count("*"))
+
+
 def delivery_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the delivery with each snapshot: rows valid or withdrawn, persons still to find."""
     delivered, registry = read_tables(spark, data_dir, "delivered", "registry")
@@ -147,8 +168,8 @@ def delivery_field_drift(
         [PERSON_ID],
     )
     fields = as_rows(
-        {"field": field, "delivered_value": F.col(f"{term}_x"), "registry_value": F.col(f"{term}_y")}
-        for field, term in DRIFT_FIELDS.items()
+        {"field": name, "delivered_value": F.col(f"{term}_x"), "registry_value": F.col(f"{term}_y")}
+        for name, term in DRIFT_FIELDS.items()
     )
     kinds = {
         "missing": F.isnull("delivered_value") | F.isnull("registry_value"),

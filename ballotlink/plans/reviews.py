@@ -6,7 +6,8 @@ A review ends one job and feeds a later one, so no run ever waits for a person.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotlink.functions.values import first_that_applies, holds, matches, whole_number_text
+from ballotlink.election import PERSON_ID_DIGITS
+from ballotlink.functions.values import first_that_applies, matches, whole_number_text
 from ballotlink.layouts import PERSON_ID, PROFILE_COLUMNS
 from ballotlink.operators.columns import all_as_text, stack
 from ballotlink.operators.joins import join, with_membership
@@ -19,7 +20,7 @@ from ballotlink.sources.text_files import write_csv
 
 SHEET_EXPORT = "exports/review_sheet"
 
-_WELL_FORMED_ID = r"\A[0-9]{11}\z"
+_WELL_FORMED_ID = rf"\A[0-9]{{{PERSON_ID_DIGITS}}}\z"
 
 
 def sheet_of(reviews: DataFrame, label: str) -> DataFrame:
@@ -29,7 +30,7 @@ def sheet_of(reviews: DataFrame, label: str) -> DataFrame:
 
 def is_settled() -> Column:
     """Whether ``dup`` says that the row has no rival left; an erased cell does not."""
-    return holds(F.col("dup") == 1)
+    return F.col("dup").eqNullSafe(1)
 
 
 def write_sheet(store: Store, rows: DataFrame, case: str, label: str) -> str:
@@ -99,6 +100,6 @@ def review_import(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def merge_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Swap ambiguous groups of profiles for their reviewed rows; save resolved and pending apart."""
+    """Swap rival profiles for their reviewed rows, and save resolved and pending groups apart."""
     merged = swap_in_reviews(*read_tables(spark, data_dir, "profiles", "reviews"))
     return Store(spark, out_dir).save(merged, "reviewed_profiles", parts=F.col("status"))

@@ -43,9 +43,10 @@ def _unquoted(field: Column) -> Column:
 
 
 def files_of(binary_files: DataFrame) -> DataFrame:
-    """``file_name`` and ``file_text`` from Spark's ``binaryFile`` source."""
+    """``file_name``, ``modified_at`` and ``file_text`` from Spark's ``binaryFile`` source."""
     return binary_files.select(
         F.substring_index("path", "/", -1).alias("file_name"),
+        F.expr("convert_timezone('UTC', cast(modificationTime AS timestamp_ntz)) AS modified_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
     )
 

@@ -30,6 +30,12 @@ class Location:
         system, path = self._hadoop()
         return system.exists(path)
 
+    def file_size(self) -> int:
+        """The bytes of the file here; 0 for a folder."""
+        system, path = self._hadoop()
+        status = system.getFileStatus(path)
+        return status.getLen() if status.isFile() else 0
+
     def names(self) -> list[str]:
         """The sorted names inside this folder; none if it does not exist."""
         system, path = self._hadoop()

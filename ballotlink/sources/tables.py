@@ -10,6 +10,9 @@ from ballotlink.layouts import TABLES
 from ballotlink.session import side_by_side
 from ballotlink.sources.folders import Location
 
+SPREAD_FILE_BYTES = 2**20
+SPREAD_TABLES = ()
+
 
 def require_layout(found: StructType, declared: StructType, what: str) -> None:
     """Raise a :class:`LayoutError` unless every declared column is there with its type."""
@@ -37,7 +40,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not table.exists():
         raise MissingInputError(f"input table {name} not found at {table.path}")
     require_layout(spark.read.parquet(table.path).schema, TABLES[name], f"input table {name}")
-    return spark.read.schema(TABLES[name]).parquet(table.path)
+    rows = spark.read.schema(TABLES[name]).parquet(table.path)
+    if name in SPREAD_TABLES and table.file_size() > SPREAD_FILE_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
+    return rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -67,15 +67,20 @@ def read_csv(
     *,
     multiline: bool = False,
     line_end: str | None = None,
+    split_column: str | None = None,
 ) -> DataFrame:
     """Read CSV with a header. A broken line or a header that differs from the schema is an error.
 
     Without a schema every column is text, and without a separator the first line decides between
     semicolon and comma. ``multiline`` allows line breaks inside quotes, at the price that a file
     is read by one task; naming the ``line_end`` then keeps carriage returns inside values.
+    ``split_column`` adds the file and the offset of the split that each row came from.
     """
     separator = separator or _separator_of(_first_line(spark.read.text(path), path))
     rows = _scan_csv(spark, path, schema, sep=separator, multiLine=multiline, lineSep=line_end)
+    if split_column:
+        split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+        rows = rows.withColumn(split_column, split)
     return _empty_as_null(rows)
 
 

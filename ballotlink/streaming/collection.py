@@ -78,7 +78,7 @@ def start_distinct_profiles(
     profile is new if it was first and last seen in the same batch.
     """
     seen = profiles.withColumn("batch", F.current_timestamp()).groupBy(*BACKLOG_COLUMNS)
-    new = seen.agg((F.min("batch") == F.max("batch")).alias("is_new")).where("is_new").drop("is_new")
+    new = seen.agg(F.expr("min(batch) = max(batch) AS is_new")).where("is_new").drop("is_new")
 
     def append(batch: DataFrame, label: str) -> None:
         store.save(batch, DISTINCT_TABLE, label)
@@ -99,14 +99,15 @@ def start_registry_routing(
     *,
     snapshot: str = LATEST_SNAPSHOT,
 ) -> list[StreamingQuery]:
-    """Route each arriving profile to the folder ``matched``, ``review``, ``denied`` or ``unmatched``.
+    """Route each arriving profile to ``matched``, ``review``, ``denied`` or ``unmatched``.
 
     The snapshot is cleaned and keyed once, and stored, so that a batch only has to look it up.
     """
     keys, index = TOLERANT_ALIASED, "registry_verdicts"
     if snapshot not in store.labels(index):
         store.save(registry_verdicts(registry, snapshot, keys), index, snapshot)
-    hits = left_join(PROFILE.add(profiles, *keys), store.load(index, snapshot), keys, null_safe=False)
+    verdicts = store.load(index, snapshot)
+    hits = left_join(PROFILE.add(profiles, *keys), verdicts, keys, null_safe=False)
     outcomes = {
         "unmatched": F.isnull("is_barred"),
         "denied": F.col("is_barred"),

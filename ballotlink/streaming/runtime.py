@@ -40,7 +40,7 @@ def watch_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def watch_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The name and text of each arriving file. A name that starts with ``.`` or ``_`` is skipped."""
+    """The name and text of each arriving file, unless its name starts with ``.`` or ``_``."""
     return files_of(_watcher(spark).load(folder, "binaryFile", _BINARY_FILE))
 
 
@@ -87,7 +87,8 @@ def for_each_batch(
     def labelled(batch: DataFrame, batch_id: int) -> None:
         handle(batch, f"{batch_id:012d}")
 
-    return _start(stream.writeStream.outputMode("update").foreachBatch(labelled), store, name, trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(labelled)
+    return _start(writer, store, name, trigger)
 
 
 @dataclass(frozen=True)

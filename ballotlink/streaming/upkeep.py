@@ -82,11 +82,12 @@ def registration_alerts(store: Store) -> DataFrame:
 def _alerts(arrivals: DataFrame, delivered: DataFrame, earlier: DataFrame, label: str) -> DataFrame:
     """The delivered IDs whose standing in a snapshot is not what the earlier alerts left."""
     eligible = snapshot_of(arrivals, label).groupBy(PERSON_ID).agg(F.sum("n_eligible").alias("n"))
+    last_alerts = keep_last(earlier, [PERSON_ID], ["snapshot_label"])
     standings = with_membership(
         delivered.select(PERSON_ID).dropna().distinct(),
         [PERSON_ID],
         is_person=eligible.where("n = 1"),
-        was_withdrawn=keep_last(earlier, [PERSON_ID], ["snapshot_label"]).where("event = 'withdrawn'"),
+        was_withdrawn=last_alerts.where("event = 'withdrawn'"),
     )
     event = either(F.col("is_person"), "reinstated", "withdrawn")
     changed = standings.where("is_person = was_withdrawn")
@@ -108,7 +109,7 @@ def alert_on_complete_snapshots(store: Store, delivered: DataFrame, manifest_fol
         if announced is None or received < announced:
             return
         if received > announced:
-            raise QualityError(f"snapshot {label} has {received} rows, but {announced} were announced")
+            raise QualityError(f"snapshot {label} has {received} rows instead of {announced}")
         alerts = _alerts(arrivals, delivered, registration_alerts(store), label)
         store.save(alerts, ALERT_TABLE, label)
 

@@ -24,8 +24,8 @@ OFFICES = {
 }
 PARTIES = {"PA": "PARTIDO A", "PB": "PARTIDO BÊ", "PC": "PARTIDO C"}
 SNAPSHOTS = ["0309", "1009", "1209", "1309"]
-ODD_CELLS = [None, None, None, "", " ", " ", "NA", 'a "b", c; \\', "x\ny", "x\r\ny\n", "a_b"]
-ODD_URLS = [None, "ne", "ne", "ne", "NE", "ne ", "?", "sem página", "host/a.b", "https://a.example/"]
+ODD_CELLS = [None, None, None, "", " ", "\xa0", "NA", 'a "b", c; \\', "x\ny", "x\r\ny\n", "a_b"]
+ODD_URLS = [None, "ne", "ne", "ne", "NE", "ne ", "?", "sem página", "host/a.b", "a.example/"]
 URL_FORMS = [
     "https://www.rede.example/{}",
     "https://www.rede.example/{}",
@@ -78,8 +78,8 @@ class _Maker:
             value.lower(),
             value.upper(),
             unicodedata.normalize("NFD", value),
-            f"\t{value} ",
-            value.replace(" ", "  "),
+            f"\t{value}\xa0",
+            value.replace(" ", "\u2003 "),
             value.replace("S", "Z").replace("LL", "L"),
             value[:at] + value[at + 1 :],
             value[:at] + self.pick("AXÇ😀") + value[at + self.random.randint(0, 1) :],
@@ -114,9 +114,10 @@ class _Maker:
         state = "BRASIL" if person["office"] == "PRESIDENTE" else STATES[person["state"]]
         if self.chance(0.3):
             state = state.replace("Federal District", "Distrito  Federal")
+        code = f"country:xz/fed:{person['state']}"
         row = {
             "district_id": state,
-            "ocd_id": self.pick([f"country:xz/fed:{person['state']}"] * 5 + ["country:xz", "ed:sb"]),
+            "ocd_id": self.pick([code] * 5 + ["country:xz", "ed:sb"]),
             "district_type": "ASSEMBLY",
             "office_title": OFFICES[person["office"]],
             "figure_name": self.dirty(person["name"], share * 2),
@@ -143,9 +144,10 @@ class _Maker:
         for _ in range(self.random.randint(0, 7)):
             row = self.profile(0.1)
             line = separator.join(self.cell(row.get(column)) for column in header)
-            lines.append(self.pick([line] * 9 + ["", " ", line[:-9], line + separator, f'"a"b{line}']))
-        text = self.pick(["", "", "﻿", "﻿\n"]) + line_end.join(lines)
-        text = self.pick([text + line_end] * 6 + [text] * 3 + ["", "﻿\r\n\n"])
+            broken = ["", " ", line[:-9], line + separator, f'"a"b{line}']
+            lines.append(self.pick([line] * 9 + broken))
+        text = self.pick(["", "", "\ufeff", "\ufeff\n"]) + line_end.join(lines)
+        text = self.pick([text + line_end] * 6 + [text] * 3 + ["", "\ufeff\r\n\n"])
         name = self.pick(["a_{}.csv"] * 6 + ["é b%20{}.csv.bak", "ZZ{}.csv", "zz{}.csv", "{}.CSV"])
         age = timedelta(days=self.random.randint(0, 60))
         return {"file_name": name.format(number), "modified_at": START - age, "file_text": text}
@@ -228,6 +230,7 @@ def awkward_tables(seed: int = 1, people: int = 160) -> dict[str, list[dict]]:
         for name, kind in ((state, "ASSEMBLY"), (state.upper(), "A"))
         for title in ("Deputado do estado", "Senador")
     ]
+    corrections = [row | {"corrected_at": make.time()} for row in collected(0.3)]
     states = [*STATES.items(), ("SB", "Outro Brendal")]
     parties = [("PA", "PARTIDO A"), ("PA", "NOVO A"), ("PA", None), ("PB", None), (None, "SEM")]
     return {
@@ -237,7 +240,7 @@ def awkward_tables(seed: int = 1, people: int = 160) -> dict[str, list[dict]]:
         "late_profiles": make.numbered(late),
         "batch_files": files,
         "delivered": make.numbered(collected(0.45)),
-        "corrections": make.numbered([row | {"corrected_at": make.time()} for row in collected(0.3)]),
+        "corrections": make.numbered(corrections),
         "reviews": make.numbered(reviews),
         "match_labels": labels,
         "districts": districts,

@@ -17,7 +17,7 @@ from ballotlink.statements import Statements
 
 STATEMENTS = Statements()
 
-_DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER"}
+_DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
 
 def frame(spark: SparkSession, schema: str, *rows) -> DataFrame:
