@@ -118,7 +118,11 @@ def _import(arguments: argparse.Namespace) -> None:
         rows = table_from_drop_folder(spark, arguments.path)
     else:
         rows = table_from_csv(spark, arguments.path, arguments.table, multiline=arguments.multiline)
-    rows.write.parquet(f"{arguments.data}/{arguments.table}.parquet")
+    tables = Store(spark, arguments.data)
+    if "snapshot_label" in rows.columns:
+        tables.save_each(rows, arguments.table, "snapshot_label")
+    else:
+        tables.save(rows, arguments.table)
 
 
 def _watch(arguments: argparse.Namespace) -> None:
@@ -146,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an option")
     run.add_argument("--show", type=int, default=10, help="how many result rows to print")
 
-    load = add("import", _import, "make an input table from CSV files or a drop folder")
+    load = add("import", _import, "make or replace an input table from CSV files")
     load.add_argument("table", choices=TABLES, metavar="TABLE")
     load.add_argument("path", help="a file or a folder")
     load.add_argument("--multiline", action="store_true", help="values may hold line breaks")

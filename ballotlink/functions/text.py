@@ -84,6 +84,11 @@ def fold_accents(text: Text) -> Column:
     return replace_chain(plain, LIGATURES.items())
 
 
+def plain_words(text: Text) -> Column:
+    """The words of a text in lower case and without accents."""
+    return words(fold_accents(F.lower(text)))
+
+
 def trigrams(text: Text) -> Column:
     """The distinct runs of three consecutive code points."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))

@@ -21,7 +21,7 @@ def matches(text: Text, pattern: str) -> Column:
 
 def is_one_of(value: Text, members: Iterable[Any]) -> Column:
     """Whether the value is one of the literals; false for null."""
-    return holds(as_column(value).isin(*members))
+    return F.isnotnull(value) & as_column(value).isin(*members)
 
 
 def either(test: Column, yes: Any, no: Any) -> Column:

@@ -12,6 +12,7 @@ from ballotlink.layouts import layout
 from ballotlink.models.pair_classifier import FEATURES, PAIR, read_pairs
 from ballotlink.models.scorecard import Scorecard, Tally, quality, tally
 from ballotlink.operators.columns import literal_table
+from ballotlink.operators.groups import keep_first
 from ballotlink.operators.joins import anti_join, join
 from ballotlink.sources.store import Store
 
@@ -31,9 +32,15 @@ REVIEW_LOG = layout(
 
 
 def least_sure(pairs: DataFrame, model: Scorecard, size: int) -> DataFrame:
-    """The ``size`` pairs whose ``score`` is nearest to one half; ties fall by a fixed shuffle."""
-    scored = pairs.withColumn("score", model.score())
-    return scored.orderBy(F.abs(F.col("score") - 0.5), F.xxhash64(*PAIR), *PAIR).limit(size)
+    """At most ``size`` pairs whose ``score`` is near one half and that differ from each other.
+
+    Pairs with the same features would teach the same lesson. They take turns by a fixed shuffle,
+    and a pair's doubt counts for less the later its turn.
+    """
+    shuffle = F.xxhash64(*PAIR)
+    scored = pairs.withColumns({"score": model.score(), "turn": F.pmod(shuffle, F.lit(size))})
+    doubt = F.expr("score * (1 - score) / sqrt(1 + turn)")
+    return keep_first(scored, [*FEATURES, "turn"], PAIR).orderBy(-doubt, shuffle).limit(size)
 
 
 def _verdict(pair: Row) -> bool | None:
@@ -74,7 +81,7 @@ def active_review(
         return quality((model.chance(counted.pattern), counted) for counted in held_out)
 
     reviewed, log = [], []
-    model = untrained = _trained_on([])
+    model = _trained_on([])
     for cycle in range(1, cycles + 1):
         asked = literal_table(spark, [[pair[name] for name in PAIR] for pair in reviewed], _PAIRS)
         batch = least_sure(join(pool, asked, PAIR, "anti"), model, batch_size).collect()
@@ -83,8 +90,7 @@ def active_review(
         reached = [len(reviewed), *map(measured(model).get, _MEASURES)]
         log += [[cycle, *(p[name] for name in PAIR), p.score, _verdict(p), *reached] for p in batch]
 
-    # An untrained model is equally unsure of all pairs, so its choice is a random one.
-    at_random = _trained_on(least_sure(pool, untrained, len(reviewed)).collect())
+    at_random = _trained_on(pool.orderBy(F.xxhash64(*PAIR)).take(len(reviewed)))
     store = Store(spark, out_dir)
     store.save_json(asdict(model), "models/active_review")
     store.report("active_review", {"least_sure": measured(model), "at_random": measured(at_random)})

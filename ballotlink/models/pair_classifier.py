@@ -1,10 +1,11 @@
 """Learning from labelled pairs whether a profile and a registry row are the same person."""
 
+import operator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlink.election import LATEST_SNAPSHOT
-from ballotlink.functions.text import fold_accents, words
 from ballotlink.functions.values import first_that_applies
 from ballotlink.models.scorecard import CrossFitted, fold_of, level, tally
 from ballotlink.operators.columns import named, with_computed
@@ -12,7 +13,7 @@ from ballotlink.operators.joins import tiled_join
 from ballotlink.operators.similarity import jaccard
 from ballotlink.plans.diagnostics import with_both_rows
 from ballotlink.plans.registry import snapshot_of
-from ballotlink.plans.terms import PROFILE, REGISTRY, Side
+from ballotlink.plans.terms import PROFILE, REGISTRY, SLOT, Side
 from ballotlink.session import side_by_side
 from ballotlink.sources.folders import materialize
 from ballotlink.sources.store import Store
@@ -25,8 +26,8 @@ PAIR = ("profile_row_id", "registry_row_id")
 BLOCK = ("number", "place")
 
 FEATURES = {
-    "name_level": 7,
-    "ballot_level": 4,
+    "name_level": 8,
+    "ballot_level": 6,
     "number_level": 3,
     "place_level": 3,
     "office_level": 3,
@@ -36,9 +37,8 @@ FEATURES = {
 
 def _fields(side: Side) -> Column:
     """All that the features look at in one row."""
-    terms = ("name_key", "ballot_key", "number", "place", "office", "party_name")
-    name_words = words(fold_accents(F.lower(side.name)))
-    return F.struct(*[side.term(term).alias(term) for term in terms], name_words.alias("words"))
+    terms = ("name_key", "name_words", "ballot_key", "ballot_words", *SLOT, "party_name")
+    return F.struct(*[side.term(term).alias(term) for term in terms])
 
 
 def _features() -> dict[str, Column]:
@@ -47,22 +47,28 @@ def _features() -> dict[str, Column]:
     def both(field: str) -> tuple[Column, Column]:
         return F.col(f"fields_x.{field}"), F.col(f"fields_y.{field}")
 
-    def graded(field: str, *near: Column) -> Column:
-        ours, theirs = both(field)
-        return level(ours == theirs, *near, ours != theirs)
+    def equal(field: str) -> Column:
+        return operator.eq(*both(field))
+
+    def graded(field: str, *near: Column) -> list[Column]:
+        return [equal(field), *near, ~equal(field)]
 
     def has_typo(field: str) -> Column:
         return F.levenshtein(*both(field), 2) >= 0
 
-    overlaps = [jaccard(*both("words")) >= share for share in (0.6, 0.4, 0.1)]
+    def overlaps(field: str, *shares: float) -> list[Column]:
+        return [jaccard(*both(field)) >= share for share in shares]
+
+    names = graded("name_key", has_typo("name_key"), *overlaps("name_words", 0.6, 0.4, 0.1))
+    ballot_names = graded("ballot_key", has_typo("ballot_key"), *overlaps("ballot_words", 0.5, 0.1))
     return {
         "fold": fold_of("fields_x.name_key", "fields_x.number"),
-        "name_level": graded("name_key", has_typo("name_key"), *overlaps),
-        "ballot_level": graded("ballot_key", has_typo("ballot_key")),
-        "number_level": graded("number"),
-        "place_level": graded("place"),
-        "office_level": graded("office"),
-        "party_level": graded("party_name"),
+        "name_level": level(equal("name_words"), *names),
+        "ballot_level": level(*ballot_names),
+        "number_level": level(*graded("number")),
+        "place_level": level(*graded("place")),
+        "office_level": level(*graded("office")),
+        "party_level": level(*graded("party_name")),
     }
 
 

@@ -102,7 +102,7 @@ def url_choice_model(
     the job reports how often the proposal is the reviewed choice, which its model never saw.
     """
     profiles, reviews = read_tables(spark, data_dir, "profiles", "reviews")
-    options = materialize(with_past_choices(rival_pages(profiles), reviews))
+    options = materialize(with_past_choices(materialize(rival_pages(profiles)), reviews))
     store, was_kept = Store(spark, out_dir), F.col("was_kept")
     if train:
         outcomes = {"positives": was_kept.cast("int"), "negatives": (~was_kept).cast("int")}

@@ -130,6 +130,6 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructT
     """A small table of constants, held in the plan so that reading it starts no Python worker."""
     if not rows:
         nulls = {field.name: F.lit(None).cast(field.dataType) for field in schema}
-        return spark.range(0).select(*named(nulls))
+        return spark.range(1).select(*named(nulls)).limit(0)
     columns = [pa.array(values) for values in zip(*rows)]
     return spark.createDataFrame(pa.table(columns, names=schema.names), schema)

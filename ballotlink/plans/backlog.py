@@ -2,19 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlink.election import LATEST_SNAPSHOT, SECOND_SNAPSHOT, STATE_ALIASES
 from ballotlink.functions.keys import fingerprint, match_key
 from ballotlink.functions.urls import is_placeholder
-from ballotlink.functions.values import first_that_applies
+from ballotlink.functions.values import either, first_that_applies
 from ballotlink.layouts import BACKLOG, BACKLOG_COLUMNS, CANDIDACY_COLUMNS, PERSON_ID
 from ballotlink.operators.columns import as_rows, stack
 from ballotlink.operators.duplicates import prune_placeholders
 from ballotlink.operators.groups import keep_first, with_group_size
 from ballotlink.operators.joins import anti_join, left_join, with_membership
-from ballotlink.operators.quality import count_values, counted, each_value, require_balance
+from ballotlink.operators.quality import counted, each_value, require_balance
 from ballotlink.plans.publishing import Release
 from ballotlink.plans.registry import deny_list_of, persons_of
 from ballotlink.plans.reviews import is_settled, sheet_of, write_sheet
@@ -44,39 +44,50 @@ def collect_backlog(profiles: DataFrame, delivered: DataFrame, sheet: DataFrame)
     return prune_placeholders(rows, CANDIDACY_COLUMNS, is_placeholder("url"))
 
 
+def _entries(registry: DataFrame, snapshot: str) -> DataFrame:
+    """The persons and the barred candidates of a snapshot."""
+    return stack(
+        persons_of(registry, snapshot).withColumn("is_barred", F.lit(False)),
+        deny_list_of(registry, snapshot).withColumn("is_barred", F.lit(True)),
+    )
+
+
+def _verdict(counts: Column) -> Column:
+    """An aggregate of the entries that count: ``is_barred``, and the ID if they are one person."""
+    is_barred = F.count_if(counts & F.col("is_barred")) > 0
+    sole = F.when((F.count_if(counts) == 1) & ~is_barred, F.min(F.when(counts, F.col(PERSON_ID))))
+    return F.struct(is_barred.alias("is_barred"), sole.alias(PERSON_ID))
+
+
 def registry_verdicts(registry: DataFrame, snapshot: str, keys: Sequence[str]) -> DataFrame:
     """One row per key of a person or a barred candidate, with ``is_barred`` and the person's ID.
 
     The ID is null unless the key stands for exactly one person and no barred candidate.
     """
-    entries = stack(
-        persons_of(registry, snapshot).withColumn("is_barred", F.lit(False)),
-        deny_list_of(registry, snapshot).withColumn("is_barred", F.lit(True)),
-    )
-    sole = F.when((F.count("*") == 1) & ~F.max("is_barred"), F.min(PERSON_ID))
-    keyed = REGISTRY.add(entries, *keys).groupBy(*keys)
-    return keyed.agg(F.max("is_barred").alias("is_barred"), sole.alias(PERSON_ID))
+    keyed = REGISTRY.add(_entries(registry, snapshot), *keys).groupBy(*keys)
+    return keyed.agg(_verdict(F.lit(True)).alias("verdict")).select(*keys, "verdict.*")
 
 
 def two_pass_index(registry: DataFrame, snapshot: str) -> DataFrame:
     """The registry's verdicts under their own keys (``match_pass`` 1) and under state aliases (2).
 
-    An alias is listed only where the key has no verdict of its own. So one lookup answers both the
+    An alias counts only where the key has no entry of its own. So one lookup answers both the
     first attempt and the retry, and the backlog is shuffled once.
     """
-    state_key = F.col("state_key")
+    state_key, match_pass = F.col("state_key"), F.col("match_pass")
     spellings = [{"spelling": state_key, "match_pass": 1}]
     for label, meaning in STATE_ALIASES.items():
         alias = F.when(state_key == match_key(F.lit(meaning)), match_key(F.lit(label)))
         spellings.append({"spelling": alias, "match_pass": 2})
-    listed = (
-        registry_verdicts(registry, snapshot, TOLERANT)
+    verdict = either(F.min(match_pass) == 1, _verdict(match_pass == 1), _verdict(match_pass == 2))
+    return (
+        REGISTRY.add(_entries(registry, snapshot), *TOLERANT)
         .select("*", as_rows(spellings))
         .where(F.isnotnull("spelling"))
-        .withColumn("state_key", F.col("spelling"))
-        .drop("spelling")
+        .groupBy("name_key", "number", F.col("spelling").alias("state_key"))
+        .agg(F.min(match_pass).alias("match_pass"), verdict.alias("verdict"))
+        .select(*TOLERANT, "match_pass", "verdict.*")
     )
-    return keep_first(listed, TOLERANT, ["match_pass"])
 
 
 def link_backlog(backlog: DataFrame, index: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -87,16 +98,19 @@ def link_backlog(backlog: DataFrame, index: DataFrame, delivered: DataFrame) ->
     """
     keyed = PROFILE.select(backlog, *BACKLOG_COLUMNS, *TOLERANT)
     hits = materialize(left_join(keyed, index, TOLERANT, null_safe=False).drop(*TOLERANT))
-    identified = hits.where(F.isnotnull(PERSON_ID))
-    pages = identified.groupBy(PERSON_ID).agg(count_values("url").alias("urls"))
-    doubts = pages.where("urls > 1").select(PERSON_ID).union(delivered.select(PERSON_ID))
+    claims = stack(
+        hits.selectExpr(PERSON_ID, "struct(url) AS address"),
+        delivered.selectExpr(PERSON_ID, "true AS is_delivered"),
+    )
+    in_doubt = F.expr("count(is_delivered) > 0 OR min(address) != max(address) AS in_doubt")
+    doubts = claims.groupBy(PERSON_ID).agg(F.count("address").alias("hits"), in_doubt)
+    checked = left_join(hits, doubts.where("hits > 0 AND in_doubt"), [PERSON_ID], null_safe=False)
     outcomes = {
         "denied": F.col("is_barred"),
         "unmatched": F.isnull("match_pass"),
         "review": F.isnull(PERSON_ID) | F.col("in_doubt"),
     }
     outcome = first_that_applies(outcomes, "matched").alias("outcome")
-    checked = with_membership(hits, [PERSON_ID], in_doubt=doubts)
     return checked.select(*BACKLOG_COLUMNS, outcome, "match_pass", PERSON_ID)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ballotlink.election import LATEST_SNAPSHOT
 from ballotlink.functions.keys import KEY_STEPS
-from ballotlink.functions.text import delete_white_space, fold_accents, words
+from ballotlink.functions.text import delete_white_space, fold_accents
 from ballotlink.functions.values import first_that_applies, holds
 from ballotlink.layouts import PERSON_ID
 from ballotlink.operators.columns import stack, with_computed
@@ -159,7 +159,7 @@ def name_tokens(
 ) -> DataFrame:
     """Weigh each word of the registered names by its rarity: rare words are strong evidence."""
     persons = persons_of(read_table(spark, data_dir, "registry"), snapshot)
-    names = with_computed(persons, tokens=words(fold_accents(F.lower("nm_candidato"))))
+    names = with_computed(persons, tokens=REGISTRY.term("name_words"))
     is_first_use = F.expr("array_position(tokens, token) = position + 1")
     counts = (
         names.select("tokens", F.posexplode("tokens").alias("position", "token"))

@@ -11,7 +11,7 @@ from ballotlink.layouts import PERSON_ID, SOURCE_COLUMNS, layout
 from ballotlink.operators.columns import literal_table, stack
 from ballotlink.operators.duplicates import drop_all_duplicates
 from ballotlink.operators.groups import with_group_size
-from ballotlink.operators.joins import join, left_join, with_membership
+from ballotlink.operators.joins import join, left_join
 from ballotlink.operators.quality import total
 from ballotlink.plans.initial import (
     SLOT_COLUMNS,
@@ -107,15 +107,17 @@ def initial_row_fates(
     rows, persons = _sized_rows_and_persons(spark, data_dir, snapshot)
     slot, source = list(SLOT_COLUMNS), F.struct(*SOURCE_COLUMNS)
     won = winners(rows.where("dup = 1"), slot, CONTEST_EXCEPTION)
-    rows = with_membership(rows, SLOT_COLUMNS, has_person=persons)
-    rows = left_join(rows, won.select(*slot, source.alias("winner")), slot)
+    held = persons.select(*SLOT_COLUMNS.values(), PERSON_ID).toDF(*slot, PERSON_ID)
+    slots = stack(held, won.select(*slot, source.alias("winner"))).groupBy(*slot)
+    slots = slots.agg(F.max(PERSON_ID).alias("holder"), F.max("winner").alias("winner"))
     fates = {
         "quarantined": F.col("dup") > 1,
-        "no_person": ~F.col("has_person"),
+        "no_person": F.isnull("holder"),
         "undecided": F.isnull("winner"),
         "delivered": F.col("winner") == source,
     }
-    return rows.select(*SOURCE_COLUMNS, first_that_applies(fates, "beaten").alias("fate"))
+    fate = first_that_applies(fates, "beaten").alias("fate")
+    return left_join(rows, slots, slot).select(*SOURCE_COLUMNS, fate)
 
 
 def quarantined_persons(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ballotlink.election import COLLECTED_OFFICES
 from ballotlink.functions.urls import is_placeholder
+from ballotlink.functions.values import is_one_of
 from ballotlink.layouts import PROFILE_COLUMNS, SOURCE_COLUMNS
 from ballotlink.operators.columns import apply_aliases, as_rows, conform, stack
 from ballotlink.operators.groups import with_group_stats
@@ -92,7 +93,7 @@ def _with_districts(late_profiles: DataFrame, districts: DataFrame) -> DataFrame
 
 def stack_batches(batches: Batches) -> DataFrame:
     """All five sources in the profile template, with normalised state and office labels."""
-    collected = batches.profiles.where(F.col("office_title").isin(*COLLECTED_OFFICES))
+    collected = batches.profiles.where(is_one_of("office_title", COLLECTED_OFFICES))
     late = _with_districts(batches.late_profiles, batches.districts)
     stacked = stack(
         _as_source(batches.legacy_profiles, LEGACY, "the legacy batch"),

@@ -112,7 +112,9 @@ def link_normalized(
     """Link all profiles on tolerant name and state keys and the exact ballot number."""
     profiles, persons = read_sides(spark, data_dir, snapshot)
     keys = TOLERANT_ALIASED
-    entries = with_group_size(REGISTRY.select(persons, PERSON_ID, "name", *keys), keys, "n_persons")
+    entries = REGISTRY.select(persons, PERSON_ID, "name", *keys).withColumn("key", F.struct(*keys))
+    # Counted under the link's own columns, the entries would reach it without a splittable shuffle.
+    entries = with_group_size(entries, ["key"], "n_persons")
     rows = PROFILE.select(profiles, "row_id", "name", *keys)
     return left_join(rows, entries, keys, null_safe=False).selectExpr(
         "row_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ballotlink.functions.keys import match_key
 from ballotlink.layouts import PERSON_ID, PROFILE_COLUMNS
-from ballotlink.operators.columns import stack, with_computed
+from ballotlink.operators.columns import drop_columns, stack, with_computed
 from ballotlink.operators.summaries import distinct_estimates, heavy_values
 from ballotlink.session import side_by_side
 from ballotlink.sources.tables import read_table, read_tables
@@ -74,7 +74,7 @@ def column_alias_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose which template column each column of a foreign batch holds, going by its values."""
     names = ("legacy_profiles", "late_profiles")
     profiles, *batches = read_tables(spark, data_dir, "profiles", *names)
-    foreign = {name: rows.drop("row_id") for name, rows in zip(names, batches)}
+    foreign = {name: drop_columns(rows, "row_id") for name, rows in zip(names, batches)}
     return closest_columns(profiles.select(*PROFILE_COLUMNS), foreign)
 
 

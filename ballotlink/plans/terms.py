@@ -1,6 +1,8 @@
 """One vocabulary for the values on which profiles and registry rows are compared."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from ballotlink.election import STATE_ALIASES
 from ballotlink.functions.keys import aliased_key, match_key
 from ballotlink.functions.labels import normalize_office, normalize_place
+from ballotlink.functions.text import plain_words
 from ballotlink.operators.columns import with_computed
 
 # A position on the ballot, which a few people may share.
@@ -22,7 +25,8 @@ TOLERANT_ALIASED = ("name_key", "number", "aliased_state_key")
 _DERIVED = {
     "name_key": ("name", match_key),
     "ballot_key": ("ballot_name", match_key),
-    "party_key": ("party_name", match_key),
+    "name_words": ("name", plain_words),
+    "ballot_words": ("ballot_name", plain_words),
     "state_key": ("state", match_key),
     "aliased_state_key": ("state", lambda state: aliased_key(state, STATE_ALIASES)),
     "place": ("state", normalize_place),
@@ -30,6 +34,12 @@ _DERIVED = {
 }
 
 
+@cache
+def _expression(derive: Callable[[str], Column], column: str) -> Column:
+    """Building a key takes hundreds of calls to the JVM, and the result can be shared."""
+    return derive(column)
+
+
 @dataclass(frozen=True)
 class Side:
     """The columns in which one layout holds the compared fields."""
@@ -44,7 +54,7 @@ class Side:
     def term(self, term: str) -> Column:
         """A field as written, or a key or normalised label derived from one."""
         field, derive = _DERIVED.get(term, (term, F.col))
-        return derive(getattr(self, field))
+        return _expression(derive, getattr(self, field))
 
     def add(self, rows: DataFrame, *terms: str) -> DataFrame:
         """The rows with one more column per term."""

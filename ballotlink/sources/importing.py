@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ballotlink.layouts import TABLES
 from ballotlink.operators.columns import clean_column_names, require_columns
 from ballotlink.sources.batch_files import files_of
+from ballotlink.sources.folders import materialize
 from ballotlink.sources.text_files import read_csv
 
 # monotonically_increasing_id counts the rows of a task in this many low bits.
@@ -14,7 +15,8 @@ _ROW_BITS = 33
 
 def _numbered(listing: DataFrame, *order: str) -> DataFrame:
     """Number files or splits from 1. There are no more of them than Spark lists to plan a scan."""
-    return listing.withColumn("number", F.row_number().over(Window.orderBy(*order)).cast("long"))
+    number = F.row_number().over(Window.orderBy(*order)).cast("long")
+    return materialize(listing.withColumn("listed_as", number))
 
 
 def table_from_csv(spark: SparkSession, path: str, table: str, **options) -> DataFrame:
@@ -28,8 +30,8 @@ def table_from_csv(spark: SparkSession, path: str, table: str, **options) -> Dat
         splits = _numbered(rows.select("csv_split").distinct(), "csv_split")
         rows = (
             rows.withColumn("in_task", F.monotonically_increasing_id() % 2**_ROW_BITS)
-            .join(splits.toDF("csv_split", "split_number"), "csv_split")
-            .withColumn("row_id", F.shiftleft("split_number", _ROW_BITS) + F.col("in_task"))
+            .join(splits, "csv_split")
+            .withColumn("row_id", F.shiftleft("listed_as", _ROW_BITS) + F.col("in_task"))
         )
     require_columns(rows, TABLES[table].names, path)
     return rows.select(*[F.col(field.name).cast(field.dataType) for field in TABLES[table]])
@@ -39,5 +41,5 @@ def table_from_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty files of a folder as the ``batch_files`` table, numbered by arrival."""
     files = files_of(spark.read.load(folder, "binaryFile"))
     listing = _numbered(files.select("modified_at", "file_name"), "modified_at", "file_name")
-    ids = listing.select("file_name", F.col("number").alias("file_id"))
+    ids = listing.select("file_name", F.col("listed_as").alias("file_id"))
     return files.join(ids, "file_name").select(*TABLES["batch_files"].names)

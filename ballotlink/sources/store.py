@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ballotlink.errors import MissingInputError
+from ballotlink.layouts import require_layout
 from ballotlink.operators.columns import literal_table
 from ballotlink.sources.folders import Location, new_folder
-from ballotlink.sources.tables import require_layout
 
 log = logging.getLogger(__name__)
 

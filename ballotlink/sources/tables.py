@@ -6,44 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ballotlink.errors import LayoutError, MissingInputError
-from ballotlink.layouts import TABLES
+from ballotlink.layouts import TABLES, require_layout
 from ballotlink.session import side_by_side
 from ballotlink.sources.folders import Location
+from ballotlink.sources.store import Store
 
-SPREAD_FILE_BYTES = 2**20
-SPREAD_TABLES = ()
+# The large tables on whose rows nearly every job computes costly keys straight from the scan.
+SPREAD_TABLES = ("profiles", "legacy_profiles", "delivered")
+_TINY_FILE_BYTES = 2**20
+_ROW_GROUP_BYTES = 2**27
 
 
-def require_layout(found: StructType, declared: StructType, what: str) -> None:
-    """Raise a :class:`LayoutError` unless every declared column is there with its type."""
+def _spread(rows: DataFrame, table: Location) -> DataFrame:
+    """Share out a lone file that has too few row groups to keep all cores busy.
 
-    def kinds(schema: StructType) -> dict[str, str]:
-        # Whether a Parquet timestamp is said to have a zone depends on the session.
-        return {f.name: f.dataType.simpleString().removesuffix("_ntz") for f in schema}
+    Tables that come as a folder, or as a file of many row groups, are not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if _TINY_FILE_BYTES < table.file_size() < cores * _ROW_GROUP_BYTES:
+        return rows.repartition(cores, "row_id")
+    return rows
 
-    present = kinds(found)
-    faults = [
-        f"{name} is {present.get(name, 'missing')}, expected {kind}"
-        for name, kind in kinds(declared).items()
-        if present.get(name) != kind
-    ]
-    if faults:
-        raise LayoutError(f"{what} does not have its declared layout: {'; '.join(faults)}")
 
+def _check_footer(table: Location, declared: StructType, what: str) -> None:
+    """A declared schema alone would turn a missing column into nulls."""
+    found = table.spark.read.parquet(table.path).schema
+    try:
+        require_layout(found, declared, what)
+    except LayoutError:
+        # Partition columns are not in the files, and Spark guesses their type: 0309 is an int.
+        in_files = table.spark.read.parquet(table.path, recursiveFileLookup=True).schema
+        partitions = set(found.names) - set(in_files.names)
+        stored = StructType([field for field in declared if field.name not in partitions])
+        require_layout(in_files, stored, what)
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``.
 
-    A declared schema alone would turn a missing column into nulls, so one footer is checked first.
-    """
-    table = Location(spark, data_dir) / f"{name}.parquet"
-    if not table.exists():
-        raise MissingInputError(f"input table {name} not found at {table.path}")
-    require_layout(spark.read.parquet(table.path).schema, TABLES[name], f"input table {name}")
-    rows = spark.read.schema(TABLES[name]).parquet(table.path)
-    if name in SPREAD_TABLES and table.file_size() > SPREAD_FILE_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
-    return rows
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, or else the snapshots imported under that name."""
+    table, declared = Location(spark, data_dir) / f"{name}.parquet", TABLES[name]
+    if table.exists():
+        _check_footer(table, declared, f"input table {name}")
+        rows = spark.read.schema(declared).parquet(table.path).selectExpr(*declared.names)
+        return _spread(rows, table) if name in SPREAD_TABLES else rows
+    imports = Store(spark, data_dir)
+    if labels := imports.labels(name):
+        return imports.load_many(name, labels, declared)
+    raise MissingInputError(f"input table {name} not found in {data_dir}")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

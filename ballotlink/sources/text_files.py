@@ -17,6 +17,11 @@ from ballotlink.operators.columns import clean_column_names, clean_names, quoted
 
 NULL_TOKEN = "NA"
 
+# By default Spark writes times to the millisecond only.
+_TIME_FORMATS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 _CSV_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
@@ -35,7 +40,8 @@ def is_chosen(file_name: Text, include: str, exclude: str | None) -> Column:
 
 def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
     """Write a folder of CSV files with a header, every field in quotes and null as ``NA``."""
-    rows.write.options(**_CSV_OPTIONS).csv(path, sep=separator, quoteAll=True, lineSep="\n")
+    writer = rows.write.options(**_CSV_OPTIONS, **_TIME_FORMATS)
+    writer.csv(path, sep=separator, quoteAll=True, lineSep="\n")
 
 
 def _first_line(files: DataFrame, path: str) -> str:
@@ -112,7 +118,7 @@ def read_csv_folder(
 
 def write_json(rows: DataFrame, path: str) -> None:
     """Write a folder of JSON Lines in which every object has every column."""
-    rows.write.json(path, ignoreNullFields=False)
+    rows.write.options(**_TIME_FORMATS).json(path, ignoreNullFields=False)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

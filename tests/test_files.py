@@ -13,6 +13,7 @@ from ballotlink.plans.intake import batch_file_ingest
 from ballotlink.plans.registry import import_extracts
 from ballotlink.sources import text_files
 from ballotlink.sources.importing import table_from_csv, table_from_drop_folder
+from ballotlink.sources.tables import read_table
 from tests.support import assert_rows, frame, write_tables
 
 VALUES = ["007", "ação", "á", " x\t", '"', '",', "\\", '\\"', "a,b;c", "a\nb", "a\r\nb\r", "#"]
@@ -76,6 +77,7 @@ def test_extracts_are_chosen_by_name_and_saved_per_label(spark, tmp_path, store,
     assert rows.schema == TABLES["registry"]
     assert_rows(rows, [(1, "0309", *cells), (2, "1209", *cells)])
     assert store.labels("registry") == ["0309", "1209"]
+    assert_rows(read_table(spark, out_dir, "registry"), rows.collect())
     assert import_extracts(spark, folder, include="CSV", exclude=None).first().row_id == 3
     with pytest.raises(MissingInputError):
         import_extracts(spark, folder, include="nothing")

@@ -13,7 +13,7 @@ from ballotlink.layouts import layout
 from ballotlink.operators.quality import require_unique
 from ballotlink.sources.folders import materialize, shared_folder
 from ballotlink.sources.tables import read_table
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, table
 
 ROWS = [("0309", "a"), ("0309", None), ("1209", ""), ("a/b =%20*", "odd"), ("", "blank")]
 
@@ -87,6 +87,15 @@ def test_an_input_table_must_exist_with_its_declared_columns(spark, tmp_path):
         read_table(spark, str(tmp_path), "parties")
 
 
+def test_a_table_partitioned_by_label_keeps_its_zeros_and_is_pruned(spark, tmp_path, capsys):
+    registry = table(spark, "registry", {"snapshot_label": "0309"}, {"snapshot_label": "1209"})
+    registry.write.partitionBy("snapshot_label").parquet(str(tmp_path / "registry.parquet"))
+    read = read_table(spark, str(tmp_path), "registry")
+    assert_rows(read, registry.collect())
+    read.where("snapshot_label = '0309'").explain("formatted")
+    assert "PartitionFilters: [isnotnull(snapshot_label" in capsys.readouterr().out
+
+
 def test_scratch_tables_are_written_to_the_shared_folder(spark, rows):
     files = [Path(file.removeprefix("file://")) for file in materialize(rows).inputFiles()]
     shared = Path(shared_folder(spark).path.removeprefix("file:"))
