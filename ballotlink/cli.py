@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ballotlink.errors import JobError
 from ballotlink.jobs import GROUPS, JOBS
 from ballotlink.layouts import TABLES
+from ballotlink.plans.registry import require_snapshot
 from ballotlink.session import build_session
 from ballotlink.sources.importing import table_from_csv, table_from_drop_folder
 from ballotlink.sources.store import Store
@@ -103,6 +104,9 @@ def _run(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     options = _parse_options(job, arguments.set)
     spark = build_session()
+    if snapshot := _options_of(job).get("snapshot"):
+        registry = read_table(spark, arguments.data, "registry")
+        require_snapshot(registry, options.get("snapshot", snapshot.default))
     store = Store(spark, arguments.out)
     if "out_dir" in inspect.signature(job).parameters:
         result = job(spark, arguments.data, store.root.path, **options)

@@ -77,6 +77,7 @@ GROUPS = {
         reviews.merge_reviews,
         maintenance.revalidate_delivery,
         maintenance.deny_list_screen,
+        maintenance.deduplicate_delivery,
         maintenance.delivery_upsert,
         maintenance.delivery_change_feed,
         linking.override_ids_by_name,

@@ -1,14 +1,12 @@
 """Learning from labelled pairs whether a profile and a registry row are the same person."""
 
-import operator
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlink.election import LATEST_SNAPSHOT
 from ballotlink.functions.values import first_that_applies
 from ballotlink.models.scorecard import CrossFitted, fold_of, level, tally
-from ballotlink.operators.columns import named, with_computed
+from ballotlink.operators.columns import named
 from ballotlink.operators.joins import tiled_join
 from ballotlink.operators.similarity import jaccard
 from ballotlink.plans.diagnostics import with_both_rows
@@ -17,7 +15,7 @@ from ballotlink.plans.terms import PROFILE, REGISTRY, SLOT, Side
 from ballotlink.session import side_by_side
 from ballotlink.sources.folders import materialize
 from ballotlink.sources.store import Store
-from ballotlink.sources.tables import read_tables
+from ballotlink.sources.tables import read_table, read_tables
 
 MODEL_NAME = "match_classifier"
 PAIR = ("profile_row_id", "registry_row_id")
@@ -27,7 +25,7 @@ BLOCK = ("number", "place")
 
 FEATURES = {
     "name_level": 8,
-    "ballot_level": 6,
+    "ballot_level": 8,
     "number_level": 3,
     "place_level": 3,
     "office_level": 3,
@@ -35,40 +33,43 @@ FEATURES = {
 }
 
 
-def _fields(side: Side) -> Column:
-    """All that the features look at in one row."""
+def _with_fields(rows: DataFrame, side: Side, name: str) -> DataFrame:
+    """Add a struct of all that the features look at in one row."""
     terms = ("name_key", "name_words", "ballot_key", "ballot_words", *SLOT, "party_name")
-    return F.struct(*[side.term(term).alias(term) for term in terms])
+    return rows.withColumn(name, F.struct(*[side.term(term).alias(term) for term in terms]))
 
 
-def _features() -> dict[str, Column]:
-    """The fold and the ``FEATURES`` of a pair; lower levels are closer, and the last is missing."""
+def _both(field: str) -> tuple[Column, Column]:
+    return F.col(f"fields_x.{field}"), F.col(f"fields_y.{field}")
 
-    def both(field: str) -> tuple[Column, Column]:
-        return F.col(f"fields_x.{field}"), F.col(f"fields_y.{field}")
 
-    def equal(field: str) -> Column:
-        return operator.eq(*both(field))
+def _agreement(field: str) -> Column:
+    """Three levels: equal, different, missing."""
+    ours, theirs = _both(field)
+    return level(ours == theirs, ours != theirs)
 
-    def graded(field: str, *near: Column) -> list[Column]:
-        return [equal(field), *near, ~equal(field)]
 
-    def has_typo(field: str) -> Column:
-        return F.levenshtein(*both(field), 2) >= 0
+def _likeness(key: str, words: str) -> Column:
+    """Eight levels: the same words, the same key, a typo, four degrees of shared words, missing."""
+    shared = F.coalesce(jaccard(*_both(words)), F.lit(0.0))
+    return (
+        F.when(_agreement(key) == 2, 7)
+        .when(_agreement(key) == 0, _agreement(words))
+        .when(F.levenshtein(*_both(key), 2) >= 0, 2)
+        .otherwise(6 - F.ceil(3 * shared).cast("int"))
+    )
 
-    def overlaps(field: str, *shares: float) -> list[Column]:
-        return [jaccard(*both(field)) >= share for share in shares]
 
-    names = graded("name_key", has_typo("name_key"), *overlaps("name_words", 0.6, 0.4, 0.1))
-    ballot_names = graded("ballot_key", has_typo("ballot_key"), *overlaps("ballot_words", 0.5, 0.1))
+def _features() -> dict[str, Column]:
+    """The fold and the ``FEATURES`` of a pair."""
     return {
         "fold": fold_of("fields_x.name_key", "fields_x.number"),
-        "name_level": level(equal("name_words"), *names),
-        "ballot_level": level(*ballot_names),
-        "number_level": level(*graded("number")),
-        "place_level": level(*graded("place")),
-        "office_level": level(*graded("office")),
-        "party_level": level(*graded("party_name")),
+        "name_level": _likeness("name_key", "name_words"),
+        "ballot_level": _likeness("ballot_key", "ballot_words"),
+        "number_level": _agreement("number"),
+        "place_level": _agreement("place"),
+        "office_level": _agreement("office"),
+        "party_level": _agreement("party_name"),
     }
 
 
@@ -78,11 +79,8 @@ def labelled_pairs(profiles: DataFrame, registry: DataFrame, labels: DataFrame)
     verdicts = labels.groupBy(*PAIR).agg(
         F.count_if(is_match).alias("positives"), F.count_if(~is_match).alias("negatives")
     )
-    pairs = with_computed(
-        with_both_rows(verdicts, profiles, registry),
-        fields_x=_fields(PROFILE),
-        fields_y=_fields(REGISTRY),
-    )
+    pairs = _with_fields(with_both_rows(verdicts, profiles, registry), PROFILE, "fields_x")
+    pairs = _with_fields(pairs, REGISTRY, "fields_y")
     return materialize(pairs.select(*verdicts.columns, "snapshot_label", *named(_features())))
 
 
@@ -91,7 +89,7 @@ def block_pairs(profiles: DataFrame, registry: DataFrame) -> DataFrame:
 
     def described(rows: DataFrame, side: Side, row_id: str) -> DataFrame:
         columns = [f"row_id AS {row_id}", "fields", *[f"fields.{term}" for term in BLOCK]]
-        return materialize(with_computed(rows, fields=_fields(side)).selectExpr(*columns))
+        return materialize(_with_fields(rows, side, "fields").selectExpr(*columns))
 
     rows, entries = side_by_side(
         profiles.sparkSession,
@@ -104,9 +102,8 @@ def block_pairs(profiles: DataFrame, registry: DataFrame) -> DataFrame:
 
 def read_pairs(spark: SparkSession, data_dir: str, snapshot: str) -> list[DataFrame]:
     """The :func:`block_pairs` of a snapshot, and the :func:`labelled_pairs`."""
-    profiles, registry, labels = read_tables(
-        spark, data_dir, "profiles", "registry", "match_labels"
-    )
+    profiles, labels = read_tables(spark, data_dir, "profiles", "match_labels")
+    registry = read_table(spark, data_dir, "registry", spread=True)
     return side_by_side(
         spark,
         lambda: block_pairs(profiles, snapshot_of(registry, snapshot)),

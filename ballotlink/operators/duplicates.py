@@ -6,8 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ballotlink.errors import JobError
 from ballotlink.functions.values import holds
 from ballotlink.operators.groups import with_group_size
+from ballotlink.sources.folders import materialize
 
 POLICIES = ("drop_all", "keep_first", "all_but_last", "prune_pairs", "prune_all")
 
@@ -84,3 +86,21 @@ def with_policy_flags(
         (~(_is_needless(placeholder) & (F.col("dup") == 2))).alias("prune_pairs"),
         (~_is_needless(placeholder)).alias("prune_all"),
     )
+
+
+def apply_policies(
+    rows: DataFrame, keys: Sequence[str], order: str, placeholder: Column, policies: Sequence[str]
+) -> DataFrame:
+    """Apply policies in turn, each to what the last one left.
+
+    Every row is returned, with the policy that removed it in ``removed_by``, or null if it stays.
+    """
+    unknown = [policy for policy in policies if policy not in POLICIES]
+    if unknown:
+        raise JobError(f"unknown duplicate policies {unknown}; choose from {list(POLICIES)}")
+    marked = rows.withColumn("removed_by", F.lit(None).cast("string"))
+    for done, policy in enumerate(policies):
+        left, removed = split_by(materialize(marked) if done else marked, F.isnull("removed_by"))
+        flagged = with_policy_flags(left, keys, order, placeholder)
+        marked = removed.union(flagged.select(*rows.columns, F.when(~F.col(policy), policy)))
+    return marked

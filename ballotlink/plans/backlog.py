@@ -15,7 +15,7 @@ from ballotlink.operators.duplicates import prune_placeholders
 from ballotlink.operators.groups import keep_first, with_group_size
 from ballotlink.operators.joins import anti_join, left_join, with_membership
 from ballotlink.operators.quality import counted, each_value, require_balance
-from ballotlink.plans.publishing import Release
+from ballotlink.plans.publishing import Saved
 from ballotlink.plans.registry import deny_list_of, persons_of
 from ballotlink.plans.reviews import is_settled, sheet_of, write_sheet
 from ballotlink.plans.terms import PROFILE, REGISTRY, TOLERANT, TOLERANT_ALIASED
@@ -25,6 +25,7 @@ from ballotlink.sources.store import Store
 from ballotlink.sources.tables import read_tables
 
 BACKLOG_TABLE = "backlog"
+UNMATCHED_TABLE = "unmatched_profiles"
 OUTCOMES = ("matched", "review", "denied", "unmatched")
 
 
@@ -114,7 +115,7 @@ def link_backlog(backlog: DataFrame, index: DataFrame, delivered: DataFrame) ->
     return checked.select(*BACKLOG_COLUMNS, outcome, "match_pass", PERSON_ID)
 
 
-def save_links(store: Store, backlog: DataFrame, links: DataFrame, label: str) -> Release:
+def save_links(store: Store, backlog: DataFrame, links: DataFrame, label: str) -> Saved:
     """Save the links with one folder per outcome, provided that the outcomes add up."""
     watched, seen = counted(links, each_value("outcome", OUTCOMES))
 
@@ -126,7 +127,7 @@ def save_links(store: Store, backlog: DataFrame, links: DataFrame, label: str) -
 
     saved = store.save(watched, "backlog_links", label, parts=F.col("outcome"), check=check)
     store.report("backlog_links", outcomes(), label)
-    return Release(saved, outcomes())
+    return Saved(saved, outcomes())
 
 
 def prepare_backlog(
@@ -138,7 +139,7 @@ def prepare_backlog(
     *,
     sheet: str = SECOND_SNAPSHOT,
     snapshot: str = LATEST_SNAPSHOT,
-) -> Release:
+) -> Saved:
     """Save the backlog that a review sheet leaves, and then its links to a later snapshot."""
 
     def save_backlog() -> None:
@@ -213,7 +214,7 @@ def unmatched_profiles(
     """Save the distinct backlog profiles found among neither eligible nor barred candidates."""
     inputs, store = read_backlog_inputs(spark, data_dir), Store(spark, out_dir)
     links = prepare_backlog(store, *inputs, sheet=sheet, snapshot=snapshot).rows
-    return store.save(distinct_unmatched(links), "unmatched_profiles", snapshot)
+    return store.save(distinct_unmatched(links), UNMATCHED_TABLE, snapshot)
 
 
 def review_export(

@@ -1,31 +1,34 @@
-"""The three deliveries from one entry point, each feeding the next through the store.
+"""All deliveries from one entry point, each feeding the next through the store.
 
 A stage is finished once its row counts are in the audit table, which it writes last. Only the
 release of a finished stage is ever read, so a run that stopped anywhere can be started again.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from ballotlink.election import FIRST_RELEASE, LATEST_SNAPSHOT, SECOND_SNAPSHOT
+from ballotlink.election import FIRST_RELEASE, FIRST_SNAPSHOT, LATEST_SNAPSHOT, SECOND_SNAPSHOT
 from ballotlink.errors import JobError, MissingInputError
 from ballotlink.layouts import SOURCE_COLUMNS, STACKED_PROFILES, layout
 from ballotlink.operators.columns import literal_table, stack
-from ballotlink.plans.backlog import distinct_unmatched, prepare_backlog
+from ballotlink.plans.backlog import UNMATCHED_TABLE, distinct_unmatched, prepare_backlog
 from ballotlink.plans.incremental import build_worklist, release_incremental, save_worklist
 from ballotlink.plans.initial import release_initial
 from ballotlink.plans.intake import STACKED_TABLE, read_batches
 from ballotlink.plans.publishing import load_release
-from ballotlink.plans.recovery import release_recovery, remaining_persons
-from ballotlink.plans.registry import persons_of
+from ballotlink.plans.recovery import REMAINING_TABLE, release_recovery, remaining_persons
+from ballotlink.plans.registry import persons_of, require_snapshot
 from ballotlink.session import side_by_side
 from ballotlink.sources.store import Store
-from ballotlink.sources.tables import read_table, read_tables
+from ballotlink.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
@@ -33,83 +36,128 @@ AUDIT_TABLE = "stage_audit"
 AUDIT = layout("stage", "release_label", "item", ("n_rows", LongType()))
 
 
-def finished_release(store: Store, label: str) -> DataFrame:
-    """The release of a stage that ran to its end."""
-    if label not in store.labels(AUDIT_TABLE):
-        raise MissingInputError(f"release {label} is not finished in {store.root.path}")
-    return load_release(store, label)
-
-
-def _initial_stage(store: Store, data_dir: str) -> dict[str, int]:
-    batches = read_batches(store.spark, data_dir)
-    return release_initial(store, batches, read_table(store.spark, data_dir, "registry")).counts
-
-
-def _incremental_stage(store: Store, data_dir: str) -> dict[str, int]:
-    label, delivered = SECOND_SNAPSHOT, finished_release(store, FIRST_RELEASE)
-    profiles = store.load(STACKED_TABLE, FIRST_RELEASE, STACKED_PROFILES)
-    corrections, reviews, registry = read_tables(
-        store.spark, data_dir, "corrections", "reviews", "registry"
-    )
-    persons = persons_of(registry, label)
-    leftovers = build_worklist(profiles, delivered, corrections, persons, SOURCE_COLUMNS)
-    worklist, counts = save_worklist(store, leftovers, label)
-    release = release_incremental(store, worklist, delivered, corrections, reviews, persons, label)
-    return counts | release.counts
-
-
-def _recovery_stage(store: Store, data_dir: str) -> dict[str, int]:
-    label, delivered = LATEST_SNAPSHOT, finished_release(store, SECOND_SNAPSHOT)
-    profiles = store.load(STACKED_TABLE, FIRST_RELEASE, STACKED_PROFILES)
-    reviews, registry, parties = read_tables(
-        store.spark, data_dir, "reviews", "registry", "parties"
-    )
-    persons = persons_of(registry, label)
-    links, counts = prepare_backlog(store, profiles, delivered, reviews, registry)
-    release, _ = side_by_side(
-        store.spark,
-        lambda: release_recovery(store, links, delivered, reviews, persons, parties, label),
-        lambda: store.save(distinct_unmatched(links), "unmatched_profiles", label),
-    )
-    store.save(remaining_persons(persons, release.rows), "registry_remaining", label)
-    return counts | release.counts
-
-
 class Stage(NamedTuple):
     """The release that a stage makes, and the function that makes it and returns its counts."""
 
     label: str
-    run: Callable[[Store, str], dict[str, int]]
-
-
-STAGES = {
-    "initial": Stage(FIRST_RELEASE, _initial_stage),
-    "incremental": Stage(SECOND_SNAPSHOT, _incremental_stage),
-    "recovery": Stage(LATEST_SNAPSHOT, _recovery_stage),
-}
-
-
-def run_stage(store: Store, data_dir: str, name: str) -> None:
-    """Run one stage, whether or not it ran before, and record it as finished."""
-    if name not in STAGES:
-        raise JobError(f"unknown stage {name!r}; the stages are {', '.join(STAGES)}")
-    label, run = STAGES[name]
-    log.info("running stage %s for release %s", name, label)
-    lines = [(name, label, item, n_rows) for item, n_rows in run(store, data_dir).items()]
-    store.save(literal_table(store.spark, lines, AUDIT), AUDIT_TABLE, label)
+    run: Callable[[], dict[str, int]]
+
+
+@dataclass(frozen=True)
+class Cycle:
+    """The stages of a campaign, one per registry snapshot.
+
+    The first snapshot gets the initial delivery, the second the incremental one, and each later
+    one a recovery from what is then the backlog.
+    """
+
+    store: Store
+    data_dir: str
+    snapshots: Sequence[str]
+    first_release: str
+    id_overrides: Mapping[str, str] | None
+
+    def stages(self) -> dict[str, Stage]:
+        """``initial``, ``incremental``, ``recovery``, and then ``recovery_<label>``."""
+        stages = {"initial": Stage(self.first_release, self._initial)}
+        for previous, label in pairwise([self.first_release, *self.snapshots[1:]]):
+            name = {1: "incremental", 2: "recovery"}.get(len(stages), f"recovery_{label}")
+            run = self._incremental if name == "incremental" else self._recovery
+            stages[name] = Stage(label, partial(run, previous, label))
+        return stages
+
+    def finished(self) -> list[str]:
+        """The labels of the releases whose stage ran to its end."""
+        return self.store.labels(AUDIT_TABLE)
+
+    def run(self, name: str) -> None:
+        """Run one stage, whether or not it ran before, and record it as finished."""
+        stages = self.stages()
+        if name not in stages:
+            raise JobError(f"unknown stage {name!r}; the stages are {', '.join(stages)}")
+        label, run = stages[name]
+        log.info("running stage %s for release %s", name, label)
+        lines = [(name, label, item, n_rows) for item, n_rows in run().items()]
+        self.store.save(literal_table(self.store.spark, lines, AUDIT), AUDIT_TABLE, label)
+
+    def resume(self) -> None:
+        """Run the stages that are not finished, in order."""
+        for name, (label, _) in self.stages().items():
+            if label not in self.finished():
+                self.run(name)
+
+    def _read(self, *tables: str) -> list[DataFrame]:
+        return read_tables(self.store.spark, self.data_dir, *tables)
+
+    def _registry(self, snapshot: str) -> DataFrame:
+        [registry] = self._read("registry")
+        require_snapshot(registry, snapshot)
+        return registry
+
+    def _handed_over(self, previous: str) -> tuple[DataFrame, DataFrame]:
+        """The stacked batches of the first stage, and the release of the stage before."""
+        if previous not in self.finished():
+            raise MissingInputError(f"release {previous} is not finished in {self.store.root.path}")
+        profiles = self.store.load(STACKED_TABLE, self.first_release, STACKED_PROFILES)
+        return profiles, load_release(self.store, previous)
+
+    def _initial(self) -> dict[str, int]:
+        release = release_initial(
+            self.store,
+            read_batches(self.store.spark, self.data_dir),
+            self._registry(self.snapshots[0]),
+            snapshot=self.snapshots[0],
+            label=self.first_release,
+            id_overrides=self.id_overrides,
+        )
+        return release.counts
+
+    def _incremental(self, previous: str, label: str) -> dict[str, int]:
+        profiles, delivered = self._handed_over(previous)
+        corrections, reviews = self._read("corrections", "reviews")
+        persons = persons_of(self._registry(label), label)
+        leftovers = build_worklist(profiles, delivered, corrections, persons, SOURCE_COLUMNS)
+        worklist, counts = save_worklist(self.store, leftovers, label)
+        release = release_incremental(
+            self.store, worklist, delivered, corrections, reviews, persons, label
+        )
+        return counts | release.counts
+
+    def _recovery(self, previous: str, label: str) -> dict[str, int]:
+        profiles, delivered = self._handed_over(previous)
+        reviews, parties = self._read("reviews", "parties")
+        store, registry = self.store, self._registry(label)
+        persons = persons_of(registry, label)
+        links, counts = prepare_backlog(
+            store, profiles, delivered, reviews, registry, sheet=previous, snapshot=label
+        )
+        release, _ = side_by_side(
+            store.spark,
+            lambda: release_recovery(store, links, delivered, reviews, persons, parties, label),
+            lambda: store.save(distinct_unmatched(links), UNMATCHED_TABLE, label),
+        )
+        store.save(remaining_persons(persons, release.rows), REMAINING_TABLE, label)
+        return counts | release.counts
 
 
 def delivery_cycle(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, stage: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    stage: str | None = None,
+    snapshots: Sequence[str] = (FIRST_SNAPSHOT, SECOND_SNAPSHOT, LATEST_SNAPSHOT),
+    first_release: str = FIRST_RELEASE,
+    id_overrides: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run the unfinished deliveries in order, or one named stage, and return all releases."""
-    store = Store(spark, out_dir)
-    finished = store.labels(AUDIT_TABLE)
-    unfinished = [name for name, (label, _) in STAGES.items() if label not in finished]
-    for name in [stage] if stage else unfinished:
-        run_stage(store, data_dir, name)
+    cycle = Cycle(Store(spark, out_dir), data_dir, snapshots, first_release, id_overrides)
+    if stage:
+        cycle.run(stage)
+    else:
+        cycle.resume()
     releases = [
-        load_release(store, label).select(F.lit(label).alias("release_label"), "*")
-        for label in store.labels(AUDIT_TABLE)
+        load_release(cycle.store, label).select(F.lit(label).alias("release_label"), "*")
+        for label in cycle.finished()
     ]
     return stack(*releases)

@@ -15,7 +15,7 @@ from ballotlink.operators.groups import keep_first, with_group_size
 from ballotlink.operators.joins import anti_join, left_join, semi_join, with_membership
 from ballotlink.operators.quality import counted, each_value
 from ballotlink.plans.maintenance import registration_tests, with_registration
-from ballotlink.plans.publishing import RELEASE_TABLE, Release, for_client, publish_csv
+from ballotlink.plans.publishing import RELEASE_TABLE, Saved, for_client, publish_csv
 from ballotlink.plans.registry import persons_of
 from ballotlink.plans.reviews import is_settled, sheet_of, write_sheet
 from ballotlink.plans.terms import IDENTITY, PROFILE
@@ -67,13 +67,13 @@ def build_worklist(
     return stack(pruned, unmatched).withColumn("status", status)
 
 
-def save_worklist(store: Store, worklist: DataFrame, label: str) -> Release:
+def save_worklist(store: Store, worklist: DataFrame, label: str) -> Saved:
     """Save the worklist by status, and the rows that have an ID as a sheet for review."""
     watched, counts = counted(worklist, each_value("status", STATUSES))
     saved = store.save(watched, "worklist", label, parts=F.col("status"))
     write_sheet(store, saved.where(F.isnotnull(PERSON_ID)), PERSON_ID, label)
     store.report("worklist", counts.get, label)
-    return Release(saved, {f"worklist_{status}": counts.get[status] for status in STATUSES})
+    return Saved(saved, {f"worklist_{status}": counts.get[status] for status in STATUSES})
 
 
 def _from(origin: str, rows: DataFrame, *extra: str) -> DataFrame:
@@ -109,7 +109,7 @@ def release_incremental(
     reviews: DataFrame,
     persons: DataFrame,
     label: str,
-) -> Release:
+) -> Saved:
     """Add what is settled to the previous delivery and publish the rows still registered."""
     proposals = propose_additions(worklist, sheet_of(reviews, label), corrections, delivered)
     proposals, proposed = counted(proposals, {"pending": F.col("is_pending")})
@@ -125,7 +125,7 @@ def release_incremental(
     store.report("registration", marks.get, label)
 
     counts = {"pending": proposed.get["pending"], "stacked": marks.get["rows"]}
-    return Release(delivery, counts | {RELEASE_TABLE: marks.get[REGISTERED]})
+    return Saved(delivery, counts | {RELEASE_TABLE: marks.get[REGISTERED]})
 
 
 def incremental_worklist(

@@ -27,7 +27,7 @@ from ballotlink.plans.intake import (
 )
 from ballotlink.plans.publishing import (
     RELEASE_TABLE,
-    Release,
+    Saved,
     for_client,
     publish_csv,
     publish_json,
@@ -116,7 +116,7 @@ def release_initial(
     snapshot: str = FIRST_SNAPSHOT,
     label: str = FIRST_RELEASE,
     id_overrides: Mapping[str, str] | None = None,
-) -> Release:
+) -> Saved:
     """Make the first release and save everything that later runs and the client need."""
     counts = {}
 
@@ -152,7 +152,7 @@ def release_initial(
         lambda: store.save(totals_per_office(delivery), "reports/office_totals", label),
         lambda: store.save(missing_required_values(delivery), "reports/missing_values", label),
     )
-    return Release(delivery, counts)
+    return Saved(delivery, counts)
 
 
 def initial_delivery(

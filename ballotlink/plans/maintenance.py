@@ -1,13 +1,17 @@
 """Keeping a delivery right after its release: revalidation, screening and corrections."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlink.election import LATEST_SNAPSHOT, NOT_REGISTERED, REGISTERED
+from ballotlink.functions.urls import is_placeholder
 from ballotlink.functions.values import first_that_applies
 from ballotlink.layouts import PERSON_ID, PROFILE_COLUMNS, layout
 from ballotlink.operators.changes import before_and_after, change_kind
 from ballotlink.operators.columns import stack
+from ballotlink.operators.duplicates import apply_policies, split_by
 from ballotlink.operators.groups import keep_first, keep_last
 from ballotlink.operators.joins import with_membership
 from ballotlink.operators.quality import counted, each_value
@@ -16,7 +20,7 @@ from ballotlink.plans.registry import deny_list_of, persons_of
 from ballotlink.plans.terms import PROFILE, REGISTRY, TOLERANT_ALIASED
 from ballotlink.session import side_by_side
 from ballotlink.sources.store import Store
-from ballotlink.sources.tables import read_tables
+from ballotlink.sources.tables import read_table, read_tables
 
 KEYED_TABLE = "keyed_delivery"
 KEYED_DELIVERY = layout(PERSON_ID, *PROFILE_COLUMNS, "action")
@@ -116,6 +120,25 @@ def deny_list_screen(
     return denied.select("row_id", PERSON_ID, "by_id", "by_name", "also_eligible")
 
 
+def deduplicate_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    policies: Sequence[str] = ("prune_all", "keep_first"),
+) -> DataFrame:
+    """Thin out the delivered rows of repeated IDs by duplicate policies, applied in turn.
+
+    By default each ID keeps its first row with a real page, or else its first row. Rows without an
+    ID are nobody's duplicates and stay.
+    """
+    identified, others = split_by(read_table(spark, data_dir, "delivered"), F.isnotnull(PERSON_ID))
+    marked = apply_policies(identified, [PERSON_ID], "row_id", is_placeholder("url"), policies)
+    fate = F.when(F.isnull("removed_by"), "kept").otherwise("removed")
+    saved = Store(spark, out_dir).save(stack(marked, others), "deduplication", parts=fate)
+    return saved.select("row_id", PERSON_ID, "removed_by")
+
+
 def delivery_upsert(
     spark: SparkSession,
     data_dir: str,

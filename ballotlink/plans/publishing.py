@@ -19,8 +19,8 @@ CSV_EXPORTS = {",": "exports/comma_csv", ";": "exports/semicolon_csv"}
 JSON_EXPORT = "exports/json"
 
 
-class Release(NamedTuple):
-    """A delivery as saved, and the row counts of the steps that made it."""
+class Saved(NamedTuple):
+    """A table as saved, and the row counts of the steps that made it."""
 
     rows: DataFrame
     counts: dict[str, int]

@@ -11,7 +11,7 @@ from ballotlink.operators.joins import anti_join, left_join, semi_join
 from ballotlink.operators.quality import counted, each_value
 from ballotlink.plans.backlog import prepare_backlog, read_backlog_inputs
 from ballotlink.plans.lookups import party_lookup
-from ballotlink.plans.publishing import RELEASE_TABLE, Release, for_client, publish_csv
+from ballotlink.plans.publishing import RELEASE_TABLE, Saved, for_client, publish_csv
 from ballotlink.plans.registry import persons_of
 from ballotlink.plans.reviews import sheet_of
 from ballotlink.plans.terms import PROFILE, REGISTRY
@@ -20,6 +20,8 @@ from ballotlink.sources.folders import materialize
 from ballotlink.sources.store import Store
 from ballotlink.sources.tables import read_table
 
+REMAINING_TABLE = "registry_remaining"
+
 _ROW = (*BACKLOG_COLUMNS, PERSON_ID)
 _PERSON = (PERSON_ID, "nr_candidato", "nm_candidato", "nm_urna_candidato", "nm_ue", "ds_cargo")
 
@@ -62,7 +64,7 @@ def release_recovery(
     persons: DataFrame,
     parties: DataFrame,
     label: str,
-) -> Release:
+) -> Saved:
     """Publish the delivery with the recovered persons, and save the rows still under review."""
     rows = recover(links, sheet_of(reviews, label), delivered, persons, parties)
     rows, origins = counted(rows, each_value("origin", ("previous", "linked", "review")))
@@ -85,7 +87,7 @@ def release_recovery(
         RELEASE_TABLE: origins.get["rows"],
     }
     store.report("recovery", counts, label)
-    return Release(delivery, counts)
+    return Saved(delivery, counts)
 
 
 def recovery_delivery(
@@ -119,4 +121,4 @@ def registry_remaining(
     links = prepare_backlog(store, *inputs, sheet=sheet, snapshot=snapshot).rows
     delivery = recover(links, sheet_of(reviews, snapshot), delivered, persons, parties)
     covering = materialize(delivery.select(PERSON_ID, "figure_name", "district_id"))
-    return store.save(remaining_persons(persons, covering), "registry_remaining", snapshot)
+    return store.save(remaining_persons(persons, covering), REMAINING_TABLE, snapshot)

@@ -10,6 +10,7 @@ from ballotlink.election import (
     INELIGIBLE_STATUS,
     SUBSTITUTE_OFFICE_WORD,
 )
+from ballotlink.errors import MissingInputError
 from ballotlink.functions.values import first_that_applies
 from ballotlink.layouts import PERSON_ID, REGISTRY_COLUMNS, TABLES
 from ballotlink.operators.duplicates import drop_all_duplicates, with_duplicate_flags
@@ -43,6 +44,12 @@ def snapshot_labels(registry: DataFrame) -> list[str]:
     return sorted(label for (label,) in registry.select("snapshot_label").distinct().collect())
 
 
+def require_snapshot(registry: DataFrame, label: str) -> None:
+    """Raise if the registry has extracts but not this one, which would withdraw everybody."""
+    if snapshot_of(registry, label).isEmpty() and (labels := snapshot_labels(registry)):
+        raise MissingInputError(f"the registry has no snapshot {label}; it has {labels}")
+
+
 def unambiguous(registry: DataFrame) -> DataFrame:
     """The rows whose ID is present and occurs once in their snapshot."""
     identified = registry.where(F.isnotnull(PERSON_ID))

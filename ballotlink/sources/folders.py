@@ -25,6 +25,11 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The absolute form of the path, with its scheme."""
+        system, path = self._hadoop()
+        return system.makeQualified(path).toUri().toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         system, path = self._hadoop()

@@ -12,7 +12,7 @@ from ballotlink.sources.folders import Location
 from ballotlink.sources.store import Store
 
 # The large tables on whose rows nearly every job computes costly keys straight from the scan.
-SPREAD_TABLES = ("profiles", "legacy_profiles", "delivered")
+SPREAD_TABLES = ("profiles", "legacy_profiles")
 _TINY_FILE_BYTES = 2**20
 _ROW_GROUP_BYTES = 2**27
 
@@ -41,13 +41,16 @@ def _check_footer(table: Location, declared: StructType, what: str) -> None:
         require_layout(in_files, stored, what)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, or else the snapshots imported under that name."""
+def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, or else the snapshots imported under that name.
+
+    ``spread`` treats any table like the ``SPREAD_TABLES``.
+    """
     table, declared = Location(spark, data_dir) / f"{name}.parquet", TABLES[name]
     if table.exists():
         _check_footer(table, declared, f"input table {name}")
         rows = spark.read.schema(declared).parquet(table.path).selectExpr(*declared.names)
-        return _spread(rows, table) if name in SPREAD_TABLES else rows
+        return _spread(rows, table) if spread or name in SPREAD_TABLES else rows
     imports = Store(spark, data_dir)
     if labels := imports.labels(name):
         return imports.load_many(name, labels, declared)

@@ -16,6 +16,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Each plan runs once on a few rows, so the optimising compiler would only take CPU away.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # A join that loses its condition fails instead of running as a Cartesian product.
         "spark.sql.crossJoin.enabled": "false",

@@ -1,5 +1,6 @@
 """Helpers for building small tables and for comparing results."""
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
@@ -47,6 +48,11 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     return str(folder)
 
 
+def rows_of(data_dir: str, name: str) -> list[dict]:
+    """An input table as rows that :func:`write_tables` accepts."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each input table."""
     connection = duckdb.connect()
@@ -60,10 +66,16 @@ def stated(name: str, data_dir: str) -> list[tuple]:
     return connect(data_dir).execute(STATEMENTS.render(name)).fetchall()
 
 
+def _comparable(value):
+    if isinstance(value, float):
+        return "NaN" if math.isnan(value) else round(value, 9)
+    return value
+
+
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     """Rows without their order; fractions are compared to nine places."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
-    return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in rows)
+    return Counter(tuple(map(_comparable, row)) for row in rows)
 
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:

@@ -26,9 +26,10 @@ def test_a_report_is_saved_under_its_name(small_data, store, out_dir):
     assert store.load("delivery_preview").count() == 2
 
 
-def test_a_label_given_as_an_option_keeps_its_zero(small_data, store, out_dir):
+def test_a_snapshot_option_keeps_its_zero_and_must_exist(small_data, store, out_dir):
     folders = ["--data", small_data, "--out", out_dir]
     assert main(["run", "revalidate_delivery", *folders, "--set", "snapshot=0309"]) == 0
+    assert main(["run", "revalidate_delivery", *folders, "--set", "snapshot=309"]) == 1
     assert store.labels("retained_delivery") == ["0309"]
 
 

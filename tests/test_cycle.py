@@ -1,16 +1,17 @@
 """The three deliveries in a row: their rows, what they leave behind, and stopping and resuming."""
 
 import csv
+import shutil
 from pathlib import Path
 
 import pytest
 
 from ballotlink.errors import JobError, MissingInputError
-from ballotlink.layouts import DELIVERY_COLUMNS
+from ballotlink.layouts import DELIVERY_COLUMNS, PERSON_ID, TABLES
 from ballotlink.plans import cycle, incremental, publishing
 from ballotlink.plans.cycle import delivery_cycle
 from ballotlink.sources.store import Store
-from tests.support import STATEMENTS, assert_rows, connect, stated
+from tests.support import STATEMENTS, assert_rows, connect, rows_of, stated, write_tables
 
 JOBS = {"0905": "initial_delivery", "1209": "incremental_delivery", "1309": "recovery_delivery"}
 
@@ -104,7 +105,24 @@ def test_a_stopped_run_resumes_at_its_unfinished_stage(
     assert store.folder("delivery", "0905") == first_release
 
 
-def test_missing_inputs_and_unknown_stages_are_named(spark, tmp_path, out_dir):
+def test_a_further_snapshot_adds_a_recovery_that_changes_no_delivered_row(
+    spark, small_data, finished, tmp_path
+):
+    tables = {name: rows_of(small_data, name) for name in TABLES}
+    latest = [row for row in tables["registry"] if row["snapshot_label"] == "1309"]
+    gone = publishing.load_release(finished, "1309").first()[PERSON_ID]
+    next_day = {"snapshot_label": "1409"}
+    tables["registry"] += [row | next_day for row in latest if row[PERSON_ID] != gone]
+    out_dir = str(shutil.copytree(finished.root.path, tmp_path / "out"))
+    snapshots = ["0309", "1209", "1309", "1409"]
+    rows = delivery_cycle(spark, write_tables(tmp_path, tables), out_dir, snapshots=snapshots)
+    old, new = ({r[1:] for r in rows.collect() if r.release_label == day} for day in snapshots[2:])
+    assert [row[-1] for row in old - new] == [gone]
+
+
+def test_missing_inputs_and_unknown_stages_are_named(spark, small_data, tmp_path, out_dir):
+    with pytest.raises(MissingInputError, match="no snapshot 309"):
+        delivery_cycle(spark, small_data, out_dir, snapshots=["309"])
     with pytest.raises(MissingInputError, match="input table profiles"):
         delivery_cycle(spark, str(tmp_path), out_dir)
     with pytest.raises(JobError, match="initial, incremental, recovery"):

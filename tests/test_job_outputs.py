@@ -176,6 +176,7 @@ def test_merging_the_same_corrections_again_changes_nothing(spark, awkward_data,
     [
         (profiles.split_duplicates, "profiles", "split_profiles", ["unique", "quarantined"]),
         (profiles.profile_validation, "profiles", "validation", ["clean", "quarantined"]),
+        (maintenance.deduplicate_delivery, "delivered", "deduplication", ["kept", "removed"]),
         (maintenance.deny_list_screen, "delivered", "screening", ["cleared", "denied"]),
         (maintenance.revalidate_delivery, "delivered", "revalidation", ["retained", "withdrawn"]),
     ],

@@ -14,11 +14,7 @@ from ballotlink.models.pair_classifier import match_classifier, suspect_labels
 from ballotlink.models.scorecard import Scorecard, Tally
 from ballotlink.models.url_choice import url_choice_model
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, connect, frame, stated, write_tables
-
-
-def rows_of(data_dir, name):
-    return connect(data_dir).table(name).to_arrow_table().to_pylist()
+from tests.support import assert_rows, frame, rows_of, stated, write_tables
 
 
 def pair_of(label):
