@@ -25,7 +25,7 @@ def _pair_equal_texts(
     left: DataFrame, right: DataFrame, block: Sequence[str], band: Column
 ) -> DataFrame:
     """Put the n-th left and the n-th right member of each text on one row."""
-    members = stack(left, right).withColumns(
+    members = materialize(stack(left, right)).withColumns(
         {"is_left": F.isnotnull("left_id"), "member": F.struct("left_id", "right_id")}
     )
     return (

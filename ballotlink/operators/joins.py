@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from ballotlink.errors import LayoutError
 from ballotlink.operators.columns import quoted, require_columns, stack
+from ballotlink.session import shuffle_tasks
 
 # The same names on both sides, or each left name with its right name.
 Keys = Sequence[str] | Mapping[str, str]
 
-TILE_ROWS = 500
+TILE_PAIRS = 250_000
 
 
 def _key_names(on: Keys) -> dict[str, str]:
@@ -96,6 +97,25 @@ def with_membership(
     return flagged.withColumns({flag: F.isnotnull(flag) for flag in lists})
 
 
+def _tilings(left: DataFrame, right: DataFrame, on: Sequence[str], tile_pairs: int) -> DataFrame:
+    """Per key of both sides: their sizes, and into how many slices each is cut.
+
+    Tiles are about square, which copies the fewest rows (Okcan and Riedewald, SIGMOD 2011), and a
+    key gets no more of them than it takes to occupy every task.
+    """
+    sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
+    n_left, n_right = F.col("n_left"), F.col("n_right")
+    most_tiles = 4 * shuffle_tasks(left.sparkSession)
+    tiles = F.least(F.ceil(n_left / tile_pairs * n_right), F.lit(most_tiles))
+    left_slices = F.least(F.ceil(F.sqrt(tiles * n_left / n_right)), tiles)
+    return (
+        sides.groupBy(*on)
+        .agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
+        .where("n_left > 0 AND n_right > 0")
+        .withColumns({"left_slices": left_slices, "right_slices": F.ceil(tiles / left_slices)})
+    )
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,
@@ -103,31 +123,37 @@ def tiled_join(
     ids: tuple[str, str],
     *,
     null_safe: bool = True,
-    tile_rows: int = TILE_ROWS,
+    tile_pairs: int = TILE_PAIRS,
 ) -> DataFrame:
-    """An inner many-to-many join whose large keys are cut into tiles of bounded work.
+    """An inner many-to-many join whose large keys are cut into tiles and shared among all tasks.
 
     A key's output grows with the product of its two sides, which adaptive execution cannot see in
-    the size of its input. So each side of a key is salted, by its column in ``ids``, into slices of
-    about ``tile_rows`` rows, and every two slices meet under a join key of their own. Keys smaller
-    than a tile are not copied. ``n_left`` and ``n_right`` give the sizes of the pair's key.
+    the size of its input. So each side of a key is salted into slices by its column in ``ids``, and
+    every two slices meet under a join key of their own. Keys of at most ``tile_pairs`` pairs are
+    not copied. ``n_left`` and ``n_right`` give the sizes of each pair's key.
     """
-    sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
-    sizes = (
-        sides.groupBy(*on)
-        .agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
-        .where("n_left > 0 AND n_right > 0")
-    )
-
-    def tiles(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        own_slices, other_slices = (F.ceil(F.col(f"n_{side}") / tile_rows) for side in (own, other))
-        return join(rows, sizes, on, null_safe=null_safe).select(
-            "*",
-            F.pmod(F.xxhash64(row_id), own_slices).alias(f"{own}_slice"),
-            F.explode(F.sequence(F.lit(0), other_slices - 1)).alias(f"{other}_slice"),
+    tilings = _tilings(left, right, on, tile_pairs)
+    # Arrays are equal even where both hold null, so tiles can meet in a plain equality join.
+    key = F.array(*[F.col(name).cast("string") for name in on]).cast("array<string>")
+    tile = ["tile_key", "left_slice", "right_slice"]
+
+    def tiled(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        slices = {
+            f"{own}_slice": 1 + F.pmod(F.xxhash64(row_id), f"{own}_slices"),
+            f"{other}_slice": F.explode(F.sequence(F.lit(1), f"{other}_slices")),
+        }
+        return (
+            join(rows, tilings, on, null_safe=null_safe)
+            .withColumns(slices)
+            .withColumn("tile_key", key)
+            .drop("left_slices", "right_slices")
+            # A stated number of tasks keeps Spark from merging tiles again for their small input.
+            .repartition(shuffle_tasks(rows.sparkSession), *tile)
         )
 
-    left_tiles = tiles(left, ids[0], "left", "right")
-    right_tiles = tiles(right, ids[1], "right", "left").drop("n_left", "n_right")
-    tile = ["left_slice", "right_slice"]
-    return join(left_tiles, right_tiles, [*on, *tile]).drop(*tile)
+    left_tiles = tiled(left, ids[0], "left", "right")
+    right_tiles = tiled(right, ids[1], "right", "left").drop(*on, "n_left", "n_right")
+    clashes = (set(left.columns) & set(right.columns)) - set(on)
+    left_tiles = left_tiles.withColumnsRenamed({name: f"{name}_x" for name in clashes})
+    right_tiles = right_tiles.withColumnsRenamed({name: f"{name}_y" for name in clashes})
+    return left_tiles.join(right_tiles.hint("merge"), tile).drop(*tile)

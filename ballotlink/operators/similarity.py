@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ballotlink.functions.text import trigrams, words
 from ballotlink.operators.columns import with_computed
 from ballotlink.operators.joins import join
+from ballotlink.session import shuffle_tasks
 
 # With these, two texts of Jaccard similarity 0.7 share a signature more than 99 times in 100.
 SKETCH_SIZE = 4
@@ -27,8 +28,7 @@ _Alignment = tuple[int, tuple[tuple[int, int], ...]]
 def _distinct_texts(rows: DataFrame, block: Sequence[str], text: str, side: str) -> DataFrame:
     """The distinct texts, spread evenly because signing them costs far more than reading them."""
     texts = rows.select(*block, F.col(text).alias(f"{side}_text")).dropna().distinct()
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return texts.repartition(tasks, f"{side}_text", *block)
+    return texts.repartition(shuffle_tasks(rows.sparkSession), f"{side}_text", *block)
 
 
 def _sharing_a_signature(left: DataFrame, right: DataFrame, block: Sequence[str]) -> DataFrame:

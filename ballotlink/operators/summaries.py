@@ -13,6 +13,11 @@ from ballotlink.operators.quality import row_count
 HLL_PRECISION = 14
 
 
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """One task merges the sketches of all others, so their number must not grow with the data."""
+    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def rollup_levels(
     rows: DataFrame, levels: Mapping[str, Sequence[str]], **measures: Column
 ) -> DataFrame:
@@ -39,7 +44,8 @@ def distinct_estimates(
         name: F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), HLL_PRECISION)
         for name, column in columns.items()
     }
-    sketched = rows.groupBy(*finest).agg(F.count("*").alias("n_rows"), *named(sketches))
+    groups = _in_few_tasks(rows).groupBy(*finest)
+    sketched = groups.agg(F.count("*").alias("n_rows"), *named(sketches))
     estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in columns}
     return rollup_levels(sketched, levels, n_rows=F.sum("n_rows"), **estimates)
 
@@ -50,7 +56,7 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> D
     A first pass keeps ``2 / min_share`` counters per column, which no heavy value can escape. A
     second pass counts only those candidates, and null.
     """
-    candidates = rows.stat.freqItems(list(columns), min_share / 2).first()
+    candidates = _in_few_tasks(rows).stat.freqItems(list(columns), min_share / 2).first()
     cells = [
         rows.where(F.col(name).isin(values) | F.isnull(name)).select(
             F.lit(name).alias("column_name"), F.col(name).alias("value")

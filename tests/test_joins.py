@@ -58,7 +58,7 @@ def test_tiles_give_each_pair_exactly_once(spark, null_safe):
         ["k"],
         ("i", "j"),
         null_safe=null_safe,
-        tile_rows=4,
+        tile_pairs=16,
     )
     pairs = [
         (i, j, keys[:45].count(key), keys[45:].count(key))

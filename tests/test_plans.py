@@ -49,6 +49,16 @@ def test_a_key_on_a_third_of_the_rows_is_split_over_tasks(spark, configured, pla
     assert "Window" not in plan_of(result)
 
 
+@pytest.mark.parametrize(("n_left", "n_right"), [(1500, 1500), (200_000, 2), (2, 200_000)])
+def test_the_pairs_of_one_key_are_shared_among_all_tasks(spark, n_left, n_right):
+    left = spark.range(n_left).selectExpr("id AS i", "id < 0 AS k")
+    right = spark.range(n_right).selectExpr("id AS j", "id < 0 AS k")
+    pairs = joins.tiled_join(left, right, ["k"], ("i", "j"), tile_pairs=1000)
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == n_left * n_right
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_persons_are_filtered_and_pruned_in_the_scan_and_shuffled_once(spark, small_data, plan_of):
     persons = persons_of(read_table(spark, small_data, "registry"), "1309")
     plan = plan_of(persons.select("nr_cpf_candidato"), "formatted")
