@@ -16,7 +16,7 @@ from ballotlink.jobs import GROUPS, JOBS
 from ballotlink.layouts import TABLES
 from ballotlink.plans.registry import require_snapshot
 from ballotlink.session import build_session
-from ballotlink.sources.importing import table_from_csv, table_from_drop_folder
+from ballotlink.sources.importing import import_table
 from ballotlink.sources.store import Store
 from ballotlink.sources.tables import read_table
 from ballotlink.streaming import collection, upkeep
@@ -117,16 +117,14 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _import(arguments: argparse.Namespace) -> None:
-    spark = build_session()
-    if arguments.table == "batch_files":
-        rows = table_from_drop_folder(spark, arguments.path)
-    else:
-        rows = table_from_csv(spark, arguments.path, arguments.table, multiline=arguments.multiline)
-    tables = Store(spark, arguments.data)
-    if "snapshot_label" in rows.columns:
-        tables.save_each(rows, arguments.table, "snapshot_label")
-    else:
-        tables.save(rows, arguments.table)
+    import_table(
+        build_session(),
+        arguments.path,
+        arguments.table,
+        arguments.data,
+        dict(setting.partition("=")[::2] for setting in arguments.set),
+        multiline=arguments.multiline,
+    )
 
 
 def _watch(arguments: argparse.Namespace) -> None:
@@ -157,6 +155,9 @@ def _parser() -> argparse.ArgumentParser:
     load = add("import", _import, "make or replace an input table from CSV files")
     load.add_argument("table", choices=TABLES, metavar="TABLE")
     load.add_argument("path", help="a file or a folder")
+    load.add_argument(
+        "--set", action="append", default=[], metavar="COLUMN=VALUE", help="fill an absent column"
+    )
     load.add_argument("--multiline", action="store_true", help="values may hold line breaks")
 
     watch = add("watch", _watch, "run a streaming job")

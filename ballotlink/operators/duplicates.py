@@ -31,9 +31,9 @@ def drop_all_duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The maximum of a lone row is the row, so one aggregation both finds and returns it.
     """
-    values = [F.expr(f"max({name}) AS {name}") for name in rows.columns if name not in keys]
+    values = [F.max(name).alias(name) for name in rows.columns if name not in keys]
     groups = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *values)
-    return groups.where("_rows = 1").selectExpr(*rows.columns)
+    return groups.where("_rows = 1").select(*rows.columns)
 
 
 def split_repeated(rows: DataFrame, keys: Sequence[str]) -> Split:

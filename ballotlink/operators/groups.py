@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballotlink.operators.columns import named
+from ballotlink.operators.columns import conform, named
 from ballotlink.operators.joins import left_join
 
 
@@ -36,7 +36,7 @@ def _keep_one(
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_picked"))
-    return picked.selectExpr(*[n if n in keys else f"_picked.{n}" for n in rows.columns])
+    return conform(picked.select(*keys, "_picked.*"), rows.columns)
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

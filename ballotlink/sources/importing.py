@@ -1,14 +1,21 @@
 """Turning the files that people send into the input tables that the jobs read."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ballotlink.errors import JobError
 from ballotlink.layouts import TABLES
 from ballotlink.operators.columns import clean_column_names, require_columns
 from ballotlink.sources.batch_files import files_of
 from ballotlink.sources.folders import materialize
+from ballotlink.sources.store import Store
 from ballotlink.sources.text_files import read_csv
 
+# Columns that are null if the files do not have them.
+OPTIONAL_COLUMNS = ("collected_at", "corrected_at", "reviewed_at", "correcao")
+
 # monotonically_increasing_id counts the rows of a task in this many low bits.
 _ROW_BITS = 33
 
@@ -19,19 +26,31 @@ def _numbered(listing: DataFrame, *order: str) -> DataFrame:
     return materialize(listing.withColumn("listed_as", number))
 
 
-def table_from_csv(spark: SparkSession, path: str, table: str, **options) -> DataFrame:
+def table_from_csv(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    constants: Mapping[str, str] | None = None,
+    after_row_id: int = 0,
+    **options,
+) -> DataFrame:
     """A CSV file or folder in the layout of an input table; ``options`` go to :func:`read_csv`.
 
-    Columns are bound by their cleaned header names, and others are dropped. If the files have no
-    ``row_id``, it is made to rise, with gaps, by file name and position in the file.
+    Columns are bound by their cleaned header names, and others are dropped. ``constants`` fills
+    columns that the files lack, such as the label of an extract. If the files have no ``row_id``,
+    it is made to rise from ``after_row_id``, with gaps, by file name and position in the file.
     """
     rows = clean_column_names(read_csv(spark, path, split_column="csv_split", **options))
-    if "row_id" not in rows.columns:
+    filled = dict.fromkeys(OPTIONAL_COLUMNS) | dict(constants or {})
+    absent = filled.keys() - rows.columns
+    rows = rows.withColumns({name: F.lit(filled[name]) for name in absent})
+    if "row_id" in TABLES[table].names and "row_id" not in rows.columns:
         splits = _numbered(rows.select("csv_split").distinct(), "csv_split")
+        split_start = after_row_id + F.shiftleft("listed_as", _ROW_BITS)
         rows = (
             rows.withColumn("in_task", F.monotonically_increasing_id() % 2**_ROW_BITS)
             .join(splits, "csv_split")
-            .withColumn("row_id", F.shiftleft("listed_as", _ROW_BITS) + F.col("in_task"))
+            .withColumn("row_id", split_start + F.col("in_task"))
         )
     require_columns(rows, TABLES[table].names, path)
     return rows.select(*[F.col(field.name).cast(field.dataType) for field in TABLES[table]])
@@ -43,3 +62,26 @@ def table_from_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     listing = _numbered(files.select("modified_at", "file_name"), "modified_at", "file_name")
     ids = listing.select("file_name", F.col("listed_as").alias("file_id"))
     return files.join(ids, "file_name").select(*TABLES["batch_files"].names)
+
+
+def import_table(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    data_dir: str,
+    constants: Mapping[str, str] | None = None,
+    **options,
+) -> None:
+    """Replace an input table by the files at a path; of the registry, only their snapshots."""
+    tables = Store(spark, data_dir)
+    if (tables.root / f"{table}.parquet").exists():
+        raise JobError(f"{table}.parquet in {data_dir} would be read instead of the import")
+    if table == "batch_files":
+        tables.save(table_from_drop_folder(spark, path), table)
+    elif table == "registry":
+        earlier = tables.load_many(table, tables.labels(table), TABLES[table])
+        last_row_id = earlier.agg(F.max("row_id")).first()[0] or 0
+        rows = table_from_csv(spark, path, table, constants, last_row_id, **options)
+        tables.save_each(rows, table, "snapshot_label")
+    else:
+        tables.save(table_from_csv(spark, path, table, constants, **options), table)

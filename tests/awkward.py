@@ -206,7 +206,7 @@ def awkward_tables(seed: int = 1, people: int = 160) -> dict[str, list[dict]]:
         for row in collected(0.4)
     ]
     files = [make.file(number) for number in range(people // 5)]
-    files += [file | {"file_name": "again_" + file["file_name"]} for file in files[:3]]
+    files += [file | {"file_name": "again_" + file["file_name"]} for file in files[::3]]
     reviews = [
         row
         | {
@@ -230,6 +230,9 @@ def awkward_tables(seed: int = 1, people: int = 160) -> dict[str, list[dict]]:
         for name, kind in ((state, "ASSEMBLY"), (state.upper(), "A"))
         for title in ("Deputado do estado", "Senador")
     ]
+    delivered = collected(0.45)
+    for row in delivered[::4]:
+        row[PERSON_ID] = make.pick([str(row[PERSON_ID]).lstrip("0"), make.pick(make.people)["id"]])
     corrections = [row | {"corrected_at": make.time()} for row in collected(0.3)]
     states = [*STATES.items(), ("SB", "Outro Brendal")]
     parties = [("PA", "PARTIDO A"), ("PA", "NOVO A"), ("PA", None), ("PB", None), (None, "SEM")]
@@ -239,7 +242,7 @@ def awkward_tables(seed: int = 1, people: int = 160) -> dict[str, list[dict]]:
         "legacy_profiles": make.numbered(legacy),
         "late_profiles": make.numbered(late),
         "batch_files": files,
-        "delivered": make.numbered(collected(0.45)),
+        "delivered": make.numbered(delivered),
         "corrections": make.numbered(corrections),
         "reviews": make.numbered(reviews),
         "match_labels": labels,

@@ -6,6 +6,7 @@ import pytest
 
 from ballotlink.cli import main
 from ballotlink.jobs import JOBS
+from ballotlink.layouts import PERSON_ID, REGISTRY_COLUMNS
 from ballotlink.sources.tables import read_table
 from ballotlink.streaming.collection import routed_profiles
 from tests.support import assert_rows
@@ -49,6 +50,17 @@ def test_an_imported_file_becomes_an_input_table(spark, tmp_path):
     assert_rows(read_table(spark, str(tmp_path), "parties"), [("PARTIDO A", "PA")])
 
 
+def test_each_imported_extract_replaces_only_its_own_day(spark, tmp_path):
+    file = tmp_path / "extract.csv"
+    for label, person_id in (("0309", "01"), ("1209", "02"), ("1209", "03")):
+        file.write_text(";".join(REGISTRY_COLUMNS).upper() + f"\n{person_id};;;;;;;\n")
+        options = ["--data", str(tmp_path), "--set", f"snapshot_label={label}"]
+        assert main(["import", "registry", str(file), *options]) == 0
+    registry = read_table(spark, str(tmp_path), "registry")
+    assert_rows(registry.select("snapshot_label", PERSON_ID), [("0309", "01"), ("1209", "03")])
+    assert registry.select("row_id").distinct().count() == 2
+
+
 def test_watching_catches_up_with_the_inbox(spark, small_data, tmp_path, store, out_dir):
     (tmp_path / "profiles").mkdir()
     shutil.copyfile(f"{small_data}/profiles.parquet", tmp_path / "profiles" / "first.parquet")
