@@ -1,6 +1,7 @@
 """The backlog: profiles not delivered yet, and their spelling-tolerant link to the registry."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,20 @@ UNMATCHED_TABLE = "unmatched_profiles"
 OUTCOMES = ("matched", "review", "denied", "unmatched")
 
 
+class BacklogInputs(NamedTuple):
+    """The tables from which the backlog is built and linked."""
+
+    profiles: DataFrame
+    delivered: DataFrame
+    reviews: DataFrame
+    registry: DataFrame
+
+
+def read_backlog_inputs(spark: SparkSession, data_dir: str) -> BacklogInputs:
+    """Read everything that :func:`prepare_backlog` needs."""
+    return BacklogInputs(*read_tables(spark, data_dir, *BacklogInputs._fields))
+
+
 def _in_backlog_layout(rows: DataFrame) -> DataFrame:
     labels = {"district_id": PROFILE.term("place"), "office_title": PROFILE.term("office")}
     return rows.selectExpr(*BACKLOG_COLUMNS).withColumns(labels)
@@ -130,17 +145,9 @@ def save_links(store: Store, backlog: DataFrame, links: DataFrame, label: str) -
     return Saved(saved, outcomes())
 
 
-def prepare_backlog(
-    store: Store,
-    profiles: DataFrame,
-    delivered: DataFrame,
-    reviews: DataFrame,
-    registry: DataFrame,
-    *,
-    sheet: str = SECOND_SNAPSHOT,
-    snapshot: str = LATEST_SNAPSHOT,
-) -> Saved:
+def prepare_backlog(store: Store, inputs: BacklogInputs, sheet: str, snapshot: str) -> Saved:
     """Save the backlog that a review sheet leaves, and then its links to a later snapshot."""
+    profiles, delivered, reviews, registry = inputs
 
     def save_backlog() -> None:
         backlog = collect_backlog(profiles, delivered, sheet_of(reviews, sheet))
@@ -176,9 +183,11 @@ def review_cases(links: DataFrame, delivered: DataFrame) -> DataFrame:
     return rows.withColumns(notes).drop("is_delivered")
 
 
-def read_backlog_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The tables that :func:`prepare_backlog` takes, in its order."""
-    return read_tables(spark, data_dir, "profiles", "delivered", "reviews", "registry")
+def export_cases(store: Store, links: DataFrame, delivered: DataFrame, label: str) -> DataFrame:
+    """Save the :func:`review_cases` and write them as a sheet."""
+    cases = store.save(review_cases(links, delivered), "review_cases", label)
+    write_sheet(store, cases, "case_id", label)
+    return cases
 
 
 def build_backlog(
@@ -200,7 +209,7 @@ def backlog_link(
 ) -> DataFrame:
     """Link the backlog to eligible and barred candidates on tolerant keys, with an outcome each."""
     inputs, store = read_backlog_inputs(spark, data_dir), Store(spark, out_dir)
-    return prepare_backlog(store, *inputs, sheet=sheet, snapshot=snapshot).rows
+    return prepare_backlog(store, inputs, sheet, snapshot).rows
 
 
 def unmatched_profiles(
@@ -213,7 +222,7 @@ def unmatched_profiles(
 ) -> DataFrame:
     """Save the distinct backlog profiles found among neither eligible nor barred candidates."""
     inputs, store = read_backlog_inputs(spark, data_dir), Store(spark, out_dir)
-    links = prepare_backlog(store, *inputs, sheet=sheet, snapshot=snapshot).rows
+    links = prepare_backlog(store, inputs, sheet, snapshot).rows
     return store.save(distinct_unmatched(links), UNMATCHED_TABLE, snapshot)
 
 
@@ -227,7 +236,5 @@ def review_export(
 ) -> DataFrame:
     """Write the ambiguous backlog rows as a review sheet in which rival rows stand together."""
     inputs, store = read_backlog_inputs(spark, data_dir), Store(spark, out_dir)
-    links = prepare_backlog(store, *inputs, sheet=sheet, snapshot=snapshot).rows
-    cases = store.save(review_cases(links, delivered=inputs[1]), "review_cases", snapshot)
-    write_sheet(store, cases, "case_id", snapshot)
-    return cases
+    links = prepare_backlog(store, inputs, sheet, snapshot).rows
+    return export_cases(store, links, inputs.delivered, snapshot)

@@ -19,7 +19,13 @@ from ballotlink.election import FIRST_RELEASE, FIRST_SNAPSHOT, LATEST_SNAPSHOT,
 from ballotlink.errors import JobError, MissingInputError
 from ballotlink.layouts import SOURCE_COLUMNS, STACKED_PROFILES, layout
 from ballotlink.operators.columns import literal_table, stack
-from ballotlink.plans.backlog import UNMATCHED_TABLE, distinct_unmatched, prepare_backlog
+from ballotlink.plans.backlog import (
+    UNMATCHED_TABLE,
+    BacklogInputs,
+    distinct_unmatched,
+    export_cases,
+    prepare_backlog,
+)
 from ballotlink.plans.incremental import build_worklist, release_incremental, save_worklist
 from ballotlink.plans.initial import release_initial
 from ballotlink.plans.intake import STACKED_TABLE, read_batches
@@ -128,13 +134,13 @@ class Cycle:
         reviews, parties = self._read("reviews", "parties")
         store, registry = self.store, self._registry(label)
         persons = persons_of(registry, label)
-        links, counts = prepare_backlog(
-            store, profiles, delivered, reviews, registry, sheet=previous, snapshot=label
-        )
-        release, _ = side_by_side(
+        inputs = BacklogInputs(profiles, delivered, reviews, registry)
+        links, counts = prepare_backlog(store, inputs, sheet=previous, snapshot=label)
+        release, *_ = side_by_side(
             store.spark,
             lambda: release_recovery(store, links, delivered, reviews, persons, parties, label),
             lambda: store.save(distinct_unmatched(links), UNMATCHED_TABLE, label),
+            lambda: export_cases(store, links, delivered, label),
         )
         store.save(remaining_persons(persons, release.rows), REMAINING_TABLE, label)
         return counts | release.counts

@@ -11,8 +11,8 @@ from ballotlink.functions.values import first_that_applies
 from ballotlink.layouts import DELIVERY_COLUMNS, PERSON_ID, PROFILE_COLUMNS
 from ballotlink.operators.columns import stack
 from ballotlink.operators.duplicates import prune_placeholder_pairs, split_by
-from ballotlink.operators.groups import keep_first, with_group_size
-from ballotlink.operators.joins import anti_join, left_join, semi_join, with_membership
+from ballotlink.operators.groups import keep_first
+from ballotlink.operators.joins import anti_join, join, left_join, semi_join, with_membership
 from ballotlink.operators.quality import counted, each_value
 from ballotlink.plans.maintenance import registration_tests, with_registration
 from ballotlink.plans.publishing import RELEASE_TABLE, Saved, for_client, publish_csv
@@ -39,10 +39,13 @@ def leftovers(
 
     Names that were corrected by hand are left to their corrections.
     """
-    rows = with_group_size(PROFILE.add(profiles, *IDENTITY), IDENTITY)
+    rows = PROFILE.add(profiles, *IDENTITY)
     served = PROFILE.select(delivered, "place", "number")
-    left = with_membership(rows, served.columns, is_served=served).where("dup > 1 OR NOT is_served")
-    left = anti_join(left.select(*order, *PROFILE_COLUMNS, "place"), corrections, ["figure_name"])
+    # All three tests depend on the identity alone, so they run before any whole row is moved.
+    identities = with_membership(rows.groupBy(*IDENTITY).count(), served.columns, is_served=served)
+    unserved = identities.where("count > 1 OR NOT is_served")
+    uncorrected = anti_join(unserved, corrections, {"name": "figure_name"})
+    left = join(rows, uncorrected, IDENTITY, "semi").select(*order, *PROFILE_COLUMNS, "place")
     return keep_first(left, ["figure_name", "figure_id", "url", "place"], order).drop("place")
 
 

@@ -102,7 +102,7 @@ def recovery_delivery(
     inputs, store = read_backlog_inputs(spark, data_dir), Store(spark, out_dir)
     _, delivered, reviews, registry = inputs
     persons, parties = persons_of(registry, snapshot), read_table(spark, data_dir, "parties")
-    links = prepare_backlog(store, *inputs, sheet=sheet, snapshot=snapshot).rows
+    links = prepare_backlog(store, inputs, sheet, snapshot).rows
     return release_recovery(store, links, delivered, reviews, persons, parties, snapshot).rows
 
 
@@ -118,7 +118,7 @@ def registry_remaining(
     inputs, store = read_backlog_inputs(spark, data_dir), Store(spark, out_dir)
     _, delivered, reviews, registry = inputs
     persons, parties = persons_of(registry, snapshot), read_table(spark, data_dir, "parties")
-    links = prepare_backlog(store, *inputs, sheet=sheet, snapshot=snapshot).rows
+    links = prepare_backlog(store, inputs, sheet, snapshot).rows
     delivery = recover(links, sheet_of(reviews, snapshot), delivered, persons, parties)
     covering = materialize(delivery.select(PERSON_ID, "figure_name", "district_id"))
     return store.save(remaining_persons(persons, covering), REMAINING_TABLE, snapshot)

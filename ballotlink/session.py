@@ -32,8 +32,9 @@ def build_session(
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
-    """How many tasks a shuffle is meant to feed on this cluster."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks a shuffle is meant to feed: as configured, or else one per core."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(configured or spark.sparkContext.defaultParallelism)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -41,10 +41,12 @@ def table(spark: SparkSession, name: str, *rows: Mapping) -> DataFrame:
 
 
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
-    """A data folder with every input table; those not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
+    """A data folder with every input table in two files; those not given are empty."""
     for name in TABLES:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        rows, parts = arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet"
+        parts.mkdir(parents=True)
+        pq.write_table(rows[: len(rows) // 2], parts / "a.parquet")
+        pq.write_table(rows[len(rows) // 2 :], parts / "b.parquet")
     return str(folder)
 
 
