@@ -12,9 +12,6 @@ Text = Column | str
 
 # Unlike \s and trim(), this covers the no-break space and the other Unicode spaces.
 WHITE_SPACE = r"\p{IsWhite_Space}"
-_WHITE_SPACE_CHARACTERS = "\t\n\v\f\r\x85" + "".join(
-    character for character in map(chr, range(0x3001)) if unicodedata.category(character)[0] == "Z"
-)
 
 # Letters that Unicode does not decompose, and their plain spelling.
 STROKED_LETTERS = {"ø": "o", "ł": "l", "đ": "d", "Ø": "O", "Ł": "L", "Đ": "D"}
@@ -37,7 +34,7 @@ def replace_chain(text: Text, rules: Iterable[tuple[str, str]], *, regex: bool =
 
 def trim_white_space(text: Text) -> Column:
     """Strip Unicode white space from both ends."""
-    return F.btrim(text, F.lit(_WHITE_SPACE_CHARACTERS))
+    return F.regexp_extract(text, rf"(?s)\A{WHITE_SPACE}*+(.*[^{WHITE_SPACE}])?", 1)
 
 
 def delete_white_space(text: Text) -> Column:

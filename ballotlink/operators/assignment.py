@@ -1,9 +1,12 @@
 """Greedy one-to-one assignment by name distance, computed in parallel.
 
 The result equals that of going through all candidate pairs of a block by ascending distance, left
-ID and right ID, and accepting a pair if both sides are still free. Pairs of members are never
-listed. Members with the same text form a queue in ID order; the greedy order only ever takes from
-the front of a queue, so distances are measured between queues and whole runs are paired by rank.
+ID and right ID, and accepting a pair if both sides are still free.
+
+Members with the same text form a queue in ID order. The greedy order only ever takes from the front
+of a queue, so distances are measured between queues and whole runs can be paired by rank. Equal
+texts are paired first. A block with few candidates left is then finished by one task; a crowded one
+is thinned out in distributed steps, each of which pairs the queues that are each other's best.
 """
 
 from collections.abc import Sequence
@@ -15,9 +18,11 @@ from ballotlink.operators.columns import stack, with_computed
 from ballotlink.operators.duplicates import split_by
 from ballotlink.operators.groups import with_rank
 from ballotlink.operators.joins import join, left_join, tiled_join
-from ballotlink.operators.quality import counted
 from ballotlink.sources.folders import materialize
 
+# The most candidate pairs of one block that a single task goes through.
+MAX_BLOCK_PAIRS = 10_000
+
 _IS_PAIR = "left_id IS NOT NULL AND right_id IS NOT NULL"
 
 
@@ -36,11 +41,15 @@ def _pair_equal_texts(
 
 
 def _fronts(free: DataFrame, block: Sequence[str], side: str) -> DataFrame:
-    """The first free member of each queue of one side, and its rank."""
+    """The first free member of each queue of one side, its rank, and the queue's size."""
     return (
         free.where(f"{side}_id IS NOT NULL")
         .groupBy(*block, F.col("text").alias(f"{side}_text"))
-        .agg(F.min(f"{side}_id").alias(f"{side}_front"), F.min("rank").alias(f"{side}_rank"))
+        .agg(
+            F.min(f"{side}_id").alias(f"{side}_front"),
+            F.min("rank").alias(f"{side}_rank"),
+            F.count("*").alias(f"{side}_size"),
+        )
     )
 
 
@@ -107,26 +116,53 @@ def _pair_runs(free: DataFrame, offers: DataFrame, block: Sequence[str]) -> Data
     )
 
 
+def _finish(edges: DataFrame, free: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Go through the candidate pairs of each block in order. Only for blocks of a checked size."""
+    pairs = edges
+    for side in ("left", "right"):
+        members = free.select(*block, F.col("text").alias(f"{side}_text"), f"{side}_id")
+        pairs = join(pairs, members.where(f"{side}_id IS NOT NULL"), [*block, f"{side}_text"])
+
+    def accept_if_free(accepted: Column, pair: Column) -> Column:
+        is_taken = F.exists(
+            accepted, lambda old: (old.left_id == pair.left_id) | (old.right_id == pair.right_id)
+        )
+        return F.when(is_taken, accepted).otherwise(F.concat(accepted, F.array(pair)))
+
+    in_order = F.sort_array(F.collect_list(F.struct("distance", "left_id", "right_id")))
+    blocks = pairs.groupBy(*block).agg(in_order.alias("pairs"))
+    return blocks.select(F.inline(F.aggregate("pairs", F.slice("pairs", 1, 0), accept_if_free)))
+
+
 def assign_closest(
-    left: DataFrame, right: DataFrame, block: Sequence[str], band: Column, max_share: float
+    left: DataFrame,
+    right: DataFrame,
+    block: Sequence[str],
+    band: Column,
+    max_share: float,
+    max_block_pairs: int = MAX_BLOCK_PAIRS,
 ) -> DataFrame:
     """The accepted ``left_id``, ``right_id`` and Levenshtein ``distance``.
 
     Both sides have the ``block`` columns and a non-null ``text``; one has a unique ``left_id``, the
     other a unique ``right_id``. ``band`` coarsens both IDs as for :func:`with_rank`. Texts are
     candidates if their distance is at most ``max_share`` of the longer one's length.
+    ``max_block_pairs`` decides how a block is worked on, and never changes the result.
     """
     seated = materialize(_pair_equal_texts(left, right, block, band))
     equal, free = split_by(seated, F.expr(_IS_PAIR))
     accepted = [equal.selectExpr("left_id", "right_id", "0 AS distance")]
-    edges = _near_queues(free, block, max_share)
+    edges = materialize(_near_queues(free, block, max_share))
     while True:
-        edges, counts = counted(edges)
-        edges = materialize(edges)
-        if not counts.get["rows"]:
-            return stack(*accepted)
+        loads = edges.groupBy(*block).agg(F.expr("sum(double(left_size) * right_size) AS pairs"))
+        crowded = loads.where(F.col("pairs") > max_block_pairs)
+        if crowded.isEmpty():
+            return stack(*accepted, _finish(edges, free, block))
+        accepted.append(materialize(_finish(join(edges, crowded, block, "anti"), free, block)))
+
+        edges, free = (join(rows, crowded, block, "semi") for rows in (edges, free))
         seated = materialize(_pair_runs(free, _offers(edges, block), block))
         pairs, alone = split_by(seated, F.expr(_IS_PAIR))
         accepted.append(pairs.select("left_id", "right_id", "distance"))
         free = alone.drop("distance")
-        edges = _refreshed(edges, free, block)
+        edges = materialize(_refreshed(edges, free, block))

@@ -8,6 +8,7 @@ so copies of a text cost nothing here and are joined back by the caller.
 
 from collections.abc import Sequence
 from itertools import combinations, product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,15 @@ from ballotlink.session import shuffle_tasks
 SKETCH_SIZE = 4
 SKETCHES = 32
 
-# A change of length, and for each intact segment its number and how far it has moved.
-_Alignment = tuple[int, tuple[tuple[int, int], ...]]
+
+class _Alignment(NamedTuple):
+    """How much a text has grown, which two of its segments are intact and how far they moved."""
+
+    growth: int
+    first: int
+    first_shift: int
+    second: int
+    second_shift: int
 
 
 def _distinct_texts(rows: DataFrame, block: Sequence[str], text: str, side: str) -> DataFrame:
@@ -36,35 +44,32 @@ def _sharing_a_signature(left: DataFrame, right: DataFrame, block: Sequence[str]
     return join(left, right.hint("merge"), ["signature", *block]).drop("signature")
 
 
-def _alignments(segments: int, edits: int, drift: int) -> list[_Alignment]:
-    """The ways to damage ``edits`` segments while changing their lengths by ``drift`` in all."""
+def _alignments(segments: int, drift: int) -> list[_Alignment]:
+    """The ways to leave two segments intact while the others gain or lose ``drift`` letters."""
     found = set()
-    for damaged in combinations(range(segments), edits):
-        for growth in product(range(-drift, drift + 1), repeat=edits):
-            if sum(map(abs, growth)) <= drift:
-                moves = tuple(
-                    (segment, sum(grown for at, grown in zip(damaged, growth) if at < segment))
-                    for segment in range(segments)
-                    if segment not in damaged
-                )
-                found.add((sum(growth), moves))
+    for growth in product(range(-drift, drift + 1), repeat=segments):
+        if sum(map(abs, growth)) <= drift:
+            unchanged = [(at, sum(growth[:at])) for at in range(segments) if not growth[at]]
+            found.update(_Alignment(sum(growth), *a, *b) for a, b in combinations(unchanged, 2))
     return sorted(found)
 
 
 def _segment_signatures(
-    texts: DataFrame, text: str, segments: int, alignments: list[_Alignment]
+    texts: DataFrame, text: str, segments: int, alignments: Sequence[_Alignment]
 ) -> DataFrame:
-    """Hash the pieces of each text that would be the intact segments under each alignment."""
-    flat = [(growth, *(n for move in moves for n in move)) for growth, moves in alignments]
-    aligned = texts.selectExpr(
-        "*", f"length({text}) AS size", f"explode(array({', '.join(f'array{a}' for a in flat)})) a"
+    """Hash the two pieces of each text that would be the intact segments under each alignment."""
+    listed = ", ".join(str(tuple(alignment)) for alignment in alignments)
+    aligned = texts.withColumn("size", F.length(text)).selectExpr(
+        "*", f"inline(array({listed})) AS ({', '.join(_Alignment._fields)})"
     )
-    length = "(size - a[0])"
-    pieces = []
-    for at in range(1, len(flat[0]), 2):
-        start, end = (f"({n} * {length} div {segments})" for n in (f"a[{at}]", f"(a[{at}] + 1)"))
-        pieces += [f"a[{at}]", f"substr({text}, 1 + {start} + a[{at + 1}], {end} - {start})"]
-    return aligned.selectExpr(*texts.columns, f"xxhash64({length}, {', '.join(pieces)}) signature")
+    original_size = F.col("size") - F.col("growth")
+
+    def piece(segment: str) -> Column:
+        start, end = (((F.col(segment) + n) * original_size / segments).cast("int") for n in (0, 1))
+        return F.substr(text, 1 + start + F.col(f"{segment}_shift"), end - start)
+
+    signature = F.xxhash64(original_size, "first", piece("first"), "second", piece("second"))
+    return aligned.select(*texts.columns, signature.alias("signature"))
 
 
 def edit_distance_join(
@@ -80,8 +85,7 @@ def edit_distance_join(
 
     def signed(rows: DataFrame, side: str, drift: int) -> DataFrame:
         texts = _distinct_texts(rows, block, text, side)
-        alignments = _alignments(segments, max_distance, drift)
-        return _segment_signatures(texts, f"{side}_text", segments, alignments)
+        return _segment_signatures(texts, f"{side}_text", segments, _alignments(segments, drift))
 
     return (
         _sharing_a_signature(signed(left, "left", max_distance), signed(right, "right", 0), block)

@@ -1,18 +1,25 @@
-"""The district and party lists, reduced to one row per key so that a lookup never adds rows."""
+"""The district, party and state lists with one row per key, so that a lookup never adds rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotlink.functions.labels import normalize_office, normalize_place
+from ballotlink.operators.columns import rename_columns
+from ballotlink.plans.terms import PROFILE
 
 
 def district_lookup(districts: DataFrame) -> DataFrame:
     """Per ``place`` and ``office``, the least ``district``: a struct of its code and its type."""
-    labels = normalize_place("state").alias("place"), normalize_office("title").alias("office")
+    as_profiles = rename_columns(districts, {"state": PROFILE.state, "title": PROFILE.office_label})
+    labels = [PROFILE.term(term).alias(term) for term in ("place", "office")]
     least = F.min(F.struct("ocd_id", "district_type"))
-    return districts.groupBy(*labels).agg(least.alias("district"))
+    return as_profiles.groupBy(*labels).agg(least.alias("district"))
 
 
 def party_lookup(parties: DataFrame) -> DataFrame:
     """Per ``party_id``, the least of its names as ``listed_party``."""
     return parties.groupBy("party_id").agg(F.min("party").alias("listed_party"))
+
+
+def state_lookup(states: DataFrame) -> DataFrame:
+    """Per lower-case ``state_code``, the least of its names as ``uf``."""
+    return states.groupBy(F.lower("sigla").alias("state_code")).agg(F.min("uf").alias("uf"))

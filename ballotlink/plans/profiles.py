@@ -15,7 +15,7 @@ from ballotlink.operators.graph import connected_components
 from ballotlink.operators.groups import with_group_size
 from ballotlink.operators.joins import left_join, with_membership
 from ballotlink.operators.quality import count_values, counted, require_balance
-from ballotlink.plans.lookups import district_lookup, party_lookup
+from ballotlink.plans.lookups import district_lookup, party_lookup, state_lookup
 from ballotlink.plans.terms import IDENTITY, PROFILE
 from ballotlink.sources.folders import materialize
 from ballotlink.sources.store import Store
@@ -39,8 +39,8 @@ def with_repaired_state(
     Adds ``state_code`` and ``repaired``. Accents alone are no contradiction, and a label stays if
     the code names no known state. Use ``flag_only`` where codes are less trusted than labels.
     """
-    names = states.groupBy(F.lower("sigla").alias("state_code")).agg(F.min("uf").alias("uf"))
-    coded = left_join(rows.withColumn("state_code", state_code("ocd_id")), names, ["state_code"])
+    coded = rows.withColumn("state_code", state_code("ocd_id"))
+    coded = left_join(coded, state_lookup(states), ["state_code"])
     label, name = F.col("district_id"), F.col("uf")
     contradicts = holds((label != name) & (fold_accents(label) != fold_accents(name)))
     flagged = coded.withColumn("repaired", contradicts)

@@ -7,7 +7,7 @@ from ballotlink.election import LATEST_SNAPSHOT, SECOND_SNAPSHOT
 from ballotlink.layouts import BACKLOG_COLUMNS, DELIVERY_COLUMNS, PERSON_ID
 from ballotlink.operators.duplicates import drop_all_duplicates
 from ballotlink.operators.groups import keep_first
-from ballotlink.operators.joins import anti_join, left_join, semi_join
+from ballotlink.operators.joins import anti_join, natural_join, semi_join
 from ballotlink.operators.quality import counted, each_value
 from ballotlink.plans.backlog import prepare_backlog, read_backlog_inputs
 from ballotlink.plans.lookups import party_lookup
@@ -40,7 +40,7 @@ def recover(
     matched = links.where("outcome = 'matched'").selectExpr(*_ROW)
     linked = keep_first(matched, [PERSON_ID], BACKLOG_COLUMNS).withColumn("origin", F.lit("linked"))
     reviewed = _answered(links, sheet, delivered).withColumn("origin", F.lit("review"))
-    recovered = left_join(linked.union(reviewed), party_lookup(parties), ["party_id"]).withColumns(
+    recovered = natural_join(linked.union(reviewed), party_lookup(parties)).withColumns(
         {"district_name": F.lit(None), "party": F.col("listed_party")}
     )
     retained = semi_join(delivered, persons, [PERSON_ID]).withColumn("origin", F.lit("previous"))

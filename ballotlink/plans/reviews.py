@@ -44,7 +44,7 @@ def write_sheet(store: Store, rows: DataFrame, case: str, label: str) -> str:
     return store.export(SHEET_EXPORT, label, lambda folder: write_csv(grouped, folder))
 
 
-def judge_reviews(reviews: DataFrame, registry: DataFrame) -> DataFrame:
+def with_verdicts(reviews: DataFrame, registry: DataFrame) -> DataFrame:
     """Add ``dup_text`` and a ``verdict``: ``bad_id``, ``unknown_id``, ``open`` or ``settled``."""
     key = ["sheet", PERSON_ID]
     flagged = with_membership(
@@ -99,7 +99,7 @@ def review_import(spark: SparkSession, data_dir: str, out_dir: str | None = None
     reviews, registry = read_tables(spark, data_dir, "reviews", "registry")
     store, verdict = Store(spark, out_dir), F.col("verdict")
     tray = F.when(verdict.isin("settled", "open"), verdict).otherwise("quarantine")
-    judged = store.save(judge_reviews(reviews, registry), "returned_reviews", parts=tray)
+    judged = store.save(with_verdicts(reviews, registry), "returned_reviews", parts=tray)
     store.save(all_as_text(for_client(judged.where(verdict == "settled"))), "settled_reviews")
     return judged.select("row_id", "sheet", PERSON_ID, "url", "dup_text", "verdict")
 

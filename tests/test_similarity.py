@@ -42,9 +42,9 @@ def misspelt(chance, stems, count, letters="abcdé😀"):
     return rows
 
 
-def counting_calls(monkeypatch, module):
-    calls, materialize = [], module.materialize
-    monkeypatch.setattr(module, "materialize", lambda rows: calls.append(1) or materialize(rows))
+def counting_calls(monkeypatch, module, name):
+    calls, function = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *given: calls.append(given) or function(*given))
     return calls
 
 
@@ -115,13 +115,13 @@ def test_components_of_a_long_chain_a_hub_and_loose_edges_take_few_steps(spark,
         merged = component[one] | component[other]
         component.update(dict.fromkeys(merged, merged))
 
-    steps = counting_calls(monkeypatch, graph)
+    steps = counting_calls(monkeypatch, graph, "materialize")
     found = graph.connected_components(frame(spark, "a long, b long", *edges), "a", "b")
     assert_rows(found, [(node, min(tied)) for node, tied in component.items() if min(tied) < node])
     assert len(steps) <= 15
 
 
-def assigned(spark, left, right):
+def assigned(spark, left, right, **options):
     """The operator's result and the sequential one, for lists of (block, text, ID)."""
     found = assignment.assign_closest(
         frame(spark, "block int, text string, left_id long", *left),
@@ -129,6 +129,7 @@ def assigned(spark, left, right):
         ["block"],
         F.struct(F.shiftright("left_id", 3), F.substring("right_id", 1, 1)),
         max_share=0.5,
+        **options,
     )
     candidates = [
         (apart, row, person)
@@ -139,22 +140,22 @@ def assigned(spark, left, right):
     return found, greedy(candidates)
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_assignment_equals_the_sequential_greedy_order(spark, seed):
+@pytest.mark.parametrize(("seed", "max_block_pairs"), [(1, 0), (2, 60), (1, 10_000), (2, 10_000)])
+def test_assignment_equals_the_sequential_greedy_order(spark, seed, max_block_pairs):
     chance = random.Random(seed)
     names = [row for row in misspelt(chance, ["aaaa", "aabb"], 24, "ab") if row[1]]
     ids = chance.sample(range(200), 120)
     left = [(*chance.choice(names[:14]), number) for number in ids[:60]]
     right = [(*chance.choice(names[11:]), str(number)) for number in ids[60:]]
-    assert_rows(*assigned(spark, left, right))
+    assert_rows(*assigned(spark, left, right, max_block_pairs=max_block_pairs))
 
 
 def test_many_copies_on_both_sides_are_assigned_in_one_step(spark, monkeypatch):
     left = [(1, "anna", number) for number in range(150)]
     right = [(1, "anne", str(number)) for number in range(100)]
-    steps = counting_calls(monkeypatch, assignment)
+    steps = counting_calls(monkeypatch, assignment, "_pair_runs")
     assert_rows(*assigned(spark, left, right))
-    assert len(steps) <= 4
+    assert len(steps) == 1
 
 
 @pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
