@@ -130,6 +130,13 @@ def link_backlog(backlog: DataFrame, index: DataFrame, delivered: DataFrame) ->
     return checked.select(*BACKLOG_COLUMNS, outcome, "match_pass", PERSON_ID)
 
 
+def links_of(inputs: BacklogInputs, sheet: str, snapshot: str) -> DataFrame:
+    """The links of the backlog that a review sheet leaves, without replacing any saved table."""
+    profiles, delivered, reviews, registry = inputs
+    backlog = collect_backlog(profiles, delivered, sheet_of(reviews, sheet))
+    return link_backlog(backlog, two_pass_index(registry, snapshot), delivered)
+
+
 def save_links(store: Store, backlog: DataFrame, links: DataFrame, label: str) -> Saved:
     """Save the links with one folder per outcome, provided that the outcomes add up."""
     watched, seen = counted(links, each_value("outcome", OUTCOMES))
@@ -221,9 +228,8 @@ def unmatched_profiles(
     snapshot: str = LATEST_SNAPSHOT,
 ) -> DataFrame:
     """Save the distinct backlog profiles found among neither eligible nor barred candidates."""
-    inputs, store = read_backlog_inputs(spark, data_dir), Store(spark, out_dir)
-    links = prepare_backlog(store, inputs, sheet, snapshot).rows
-    return store.save(distinct_unmatched(links), UNMATCHED_TABLE, snapshot)
+    links = links_of(read_backlog_inputs(spark, data_dir), sheet, snapshot)
+    return Store(spark, out_dir).save(distinct_unmatched(links), UNMATCHED_TABLE, snapshot)
 
 
 def review_export(
@@ -236,5 +242,4 @@ def review_export(
 ) -> DataFrame:
     """Write the ambiguous backlog rows as a review sheet in which rival rows stand together."""
     inputs, store = read_backlog_inputs(spark, data_dir), Store(spark, out_dir)
-    links = prepare_backlog(store, inputs, sheet, snapshot).rows
-    return export_cases(store, links, inputs.delivered, snapshot)
+    return export_cases(store, links_of(inputs, sheet, snapshot), inputs.delivered, snapshot)

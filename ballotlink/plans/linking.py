@@ -45,11 +45,8 @@ def unlinked_and_persons(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows that the tolerant key links to nobody, and all persons, each keyed only once."""
     keys = TOLERANT_ALIASED
-    rows, entries = side_by_side(
-        profiles.sparkSession,
-        lambda: materialize(PROFILE.select(profiles, "row_id", *keys, *terms)),
-        lambda: materialize(REGISTRY.select(persons, PERSON_ID, *keys, *terms)),
-    )
+    entries = materialize(REGISTRY.select(persons, PERSON_ID, *keys, *terms))
+    rows = PROFILE.select(profiles, "row_id", *keys, *terms)
     return materialize(anti_join(rows, entries, keys, null_safe=False)), entries
 
 

@@ -9,7 +9,7 @@ from ballotlink.operators.duplicates import drop_all_duplicates
 from ballotlink.operators.groups import keep_first
 from ballotlink.operators.joins import anti_join, natural_join, semi_join
 from ballotlink.operators.quality import counted, each_value
-from ballotlink.plans.backlog import prepare_backlog, read_backlog_inputs
+from ballotlink.plans.backlog import links_of, prepare_backlog, read_backlog_inputs
 from ballotlink.plans.lookups import party_lookup
 from ballotlink.plans.publishing import RELEASE_TABLE, Saved, for_client, publish_csv
 from ballotlink.plans.registry import persons_of
@@ -118,7 +118,7 @@ def registry_remaining(
     inputs, store = read_backlog_inputs(spark, data_dir), Store(spark, out_dir)
     _, delivered, reviews, registry = inputs
     persons, parties = persons_of(registry, snapshot), read_table(spark, data_dir, "parties")
-    links = prepare_backlog(store, inputs, sheet, snapshot).rows
+    links = links_of(inputs, sheet, snapshot)
     delivery = recover(links, sheet_of(reviews, snapshot), delivered, persons, parties)
     covering = materialize(delivery.select(PERSON_ID, "figure_name", "district_id"))
     return store.save(remaining_persons(persons, covering), REMAINING_TABLE, snapshot)

@@ -110,7 +110,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     scratch = new_folder(spark, "scratch")
-    rows.write.parquet(scratch.path)
+    # Dictionaries slow the write, and would make a table of many copies look fit to broadcast.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(scratch.path)
     system, path = scratch._hadoop()
     system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(scratch.path)

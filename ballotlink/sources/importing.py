@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ballotlink.errors import JobError
 from ballotlink.layouts import TABLES
-from ballotlink.operators.columns import clean_column_names, require_columns
+from ballotlink.operators.columns import clean_column_names, literal_table, require_columns
 from ballotlink.sources.batch_files import files_of
-from ballotlink.sources.folders import materialize
 from ballotlink.sources.store import Store
 from ballotlink.sources.text_files import read_csv
 
@@ -20,10 +20,11 @@ OPTIONAL_COLUMNS = ("collected_at", "corrected_at", "reviewed_at", "correcao")
 _ROW_BITS = 33
 
 
-def _numbered(listing: DataFrame, *order: str) -> DataFrame:
+def _numbered(listing: DataFrame) -> DataFrame:
     """Number files or splits from 1. There are no more of them than Spark lists to plan a scan."""
-    number = F.row_number().over(Window.orderBy(*order)).cast("long")
-    return materialize(listing.withColumn("listed_as", number))
+    lines = [(*entry, number) for number, entry in enumerate(sorted(listing.collect()), start=1)]
+    schema = StructType([*listing.schema, StructField("listed_as", LongType())])
+    return literal_table(listing.sparkSession, lines, schema)
 
 
 def table_from_csv(
@@ -45,7 +46,9 @@ def table_from_csv(
     absent = filled.keys() - rows.columns
     rows = rows.withColumns({name: F.lit(filled[name]) for name in absent})
     if "row_id" in TABLES[table].names and "row_id" not in rows.columns:
-        splits = _numbered(rows.select("csv_split").distinct(), "csv_split")
+        splits = _numbered(rows.select("csv_split.*").distinct()).selectExpr(
+            "struct(file_path, file_block_start) AS csv_split", "listed_as"
+        )
         split_start = after_row_id + F.shiftleft("listed_as", _ROW_BITS)
         rows = (
             rows.withColumn("in_task", F.monotonically_increasing_id() % 2**_ROW_BITS)
@@ -59,7 +62,7 @@ def table_from_csv(
 def table_from_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty files of a folder as the ``batch_files`` table, numbered by arrival."""
     files = files_of(spark.read.load(folder, "binaryFile"))
-    listing = _numbered(files.select("modified_at", "file_name"), "modified_at", "file_name")
+    listing = _numbered(files.select("modified_at", "file_name"))
     ids = listing.select("file_name", F.col("listed_as").alias("file_id"))
     return files.join(ids, "file_name").select(*TABLES["batch_files"].names)
 
