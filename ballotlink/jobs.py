@@ -39,6 +39,7 @@ GROUPS = {
     "Registry": (
         registry.import_extracts,
         registry.registry_prepare,
+        registry.filter_eligible,
         registry.flag_duplicates,
         registry.registry_id_conflicts,
         registry_changes.registry_snapshot_diff,
@@ -65,6 +66,7 @@ GROUPS = {
     "Linking": (
         linking.link_exact,
         linking.link_normalized,
+        backlog.link_allow_deny,
         linking.link_cascade,
         linking.link_edit_distance,
         linking.approx_similar_names,
@@ -75,6 +77,7 @@ GROUPS = {
         backlog.review_export,
         reviews.review_import,
         reviews.merge_reviews,
+        maintenance.merge_corrections,
         maintenance.revalidate_delivery,
         maintenance.deny_list_screen,
         maintenance.deduplicate_delivery,
@@ -93,6 +96,7 @@ GROUPS = {
         reports.delivery_preview,
         reports.delivery_balance,
         reports.coverage_rollup,
+        recovery.registry_gaps,
         reports.delivery_field_drift,
         initial_audit.initial_coverage_gaps,
         initial_audit.initial_step_audit,

@@ -83,6 +83,11 @@ def anti_join(rows: DataFrame, other: DataFrame, on: Keys, *, null_safe: bool =
     return join(rows, _distinct_keys(other, on), on, "anti", null_safe=null_safe)
 
 
+def replace_by_key(rows: DataFrame, replacements: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The replacements, and the rows whose key none of them has."""
+    return stack(anti_join(rows, replacements, on), replacements)
+
+
 def with_membership(
     rows: DataFrame, on: Keys, *, null_safe: bool = True, **lists: DataFrame
 ) -> DataFrame:

@@ -1,6 +1,5 @@
 """The backlog: profiles not delivered yet, and their spelling-tolerant link to the registry."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,15 +74,32 @@ def _verdict(counts: Column) -> Column:
     return F.struct(is_barred.alias("is_barred"), sole.alias(PERSON_ID))
 
 
-def registry_verdicts(registry: DataFrame, snapshot: str, keys: Sequence[str]) -> DataFrame:
+def registry_verdicts(registry: DataFrame, snapshot: str) -> DataFrame:
     """One row per key of a person or a barred candidate, with ``is_barred`` and the person's ID.
 
     The ID is null unless the key stands for exactly one person and no barred candidate.
     """
+    keys = TOLERANT_ALIASED
     keyed = REGISTRY.add(_entries(registry, snapshot), *keys).groupBy(*keys)
     return keyed.agg(_verdict(F.lit(True)).alias("verdict")).select(*keys, "verdict.*")
 
 
+def with_outcome(profiles: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Add the ID and the ``outcome`` that the :func:`registry_verdicts` give each row on its own.
+
+    No row depends on another, so this works on a stream too.
+    """
+    keys = TOLERANT_ALIASED
+    hits = left_join(PROFILE.add(profiles, *keys), verdicts, keys, null_safe=False)
+    outcomes = {
+        "unmatched": F.isnull("is_barred"),
+        "denied": F.col("is_barred"),
+        "review": F.isnull(PERSON_ID),
+    }
+    outcome = first_that_applies(outcomes, "matched").alias("outcome")
+    return hits.select(*profiles.columns, PERSON_ID, outcome)
+
+
 def two_pass_index(registry: DataFrame, snapshot: str) -> DataFrame:
     """The registry's verdicts under their own keys (``match_pass`` 1) and under state aliases (2).
 
@@ -219,6 +235,15 @@ def backlog_link(
     return prepare_backlog(store, inputs, sheet, snapshot).rows
 
 
+def link_allow_deny(
+    spark: SparkSession, data_dir: str, *, snapshot: str = LATEST_SNAPSHOT
+) -> DataFrame:
+    """Check every profile, delivered or not, against the persons and the deny list of a day."""
+    profiles, registry = read_tables(spark, data_dir, "profiles", "registry")
+    routed = with_outcome(profiles, registry_verdicts(registry, snapshot))
+    return routed.select("row_id", "outcome", PERSON_ID)
+
+
 def unmatched_profiles(
     spark: SparkSession,
     data_dir: str,

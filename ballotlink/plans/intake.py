@@ -3,14 +3,14 @@
 from itertools import combinations
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlink.election import COLLECTED_OFFICES
 from ballotlink.functions.urls import is_placeholder
 from ballotlink.functions.values import is_one_of
 from ballotlink.layouts import PROFILE_COLUMNS, SOURCE_COLUMNS
-from ballotlink.operators.columns import apply_aliases, as_rows, conform, stack
+from ballotlink.operators.columns import apply_aliases, conform, stack
 from ballotlink.operators.groups import with_group_stats
 from ballotlink.operators.joins import left_join
 from ballotlink.plans.lookups import district_lookup
@@ -42,6 +42,7 @@ COLUMN_ALIASES = {
 
 # The sources in stacking order, which decides which of two rival rows is the earlier.
 SOURCE_RANKS = LEGACY, COMMA_FILES, COLLECTED, LATE, SEMICOLON_FILES = range(1, 6)
+_RANK_PAIRS = tuple(combinations(SOURCE_RANKS, 2))
 
 # The same candidate among stacked rows, whose state and office labels are already normalised.
 STACKED_IDENTITY = ("figure_name", "figure_id", "office_title", "district_id")
@@ -150,49 +151,35 @@ def batch_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def batch_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every two batches, count the candidates in both and those whose pages disagree.
-
-    The sources that hold a page or a candidate are kept as bits of one number, so the batches are
-    compared by grouping once rather than by joining each with each.
-    """
-    pairs = list(combinations(SOURCE_RANKS, 2))
-    page = F.when(~is_placeholder("url"), F.col("url"))
-    per_page = (
-        stack_batches(read_batches(spark, data_dir))
-        .groupBy(*STACKED_IDENTITY, page.alias("page"))
-        .agg(F.expr("bit_or(shiftleft(1, source_rank)) AS sources"))
+def _held_by_source(stacked: DataFrame) -> DataFrame:
+    """Per candidate: which sources hold them, which have a page, and which two agree on one."""
+    page = F.when(~is_placeholder("url"), F.col("url")).alias("page")
+    per_page = stacked.groupBy(*STACKED_IDENTITY, page).agg(
+        *[F.expr(f"any(source_rank = {rank}) AS in_{rank}") for rank in SOURCE_RANKS]
     )
+    facts = [
+        *[f"any(in_{rank}) AS in_{rank}" for rank in SOURCE_RANKS],
+        *[f"any(page IS NOT NULL AND in_{rank}) AS page_in_{rank}" for rank in SOURCE_RANKS],
+        *[f"any(page IS NOT NULL AND in_{a} AND in_{b}) AS agree_{a}_{b}" for a, b in _RANK_PAIRS],
+    ]
+    return per_page.groupBy(*STACKED_IDENTITY).agg(*map(F.expr, facts))
 
-    def both(sources: str, a: int | str, b: int | str) -> str:
-        return f"(bit_get({sources}, {a}) + bit_get({sources}, {b}) = 2)"
-
-    pair_bits = " + ".join(f"if({both('sources', *p)}, {1 << i}, 0)" for i, p in enumerate(pairs))
-    patterns = (
-        per_page.groupBy(*STACKED_IDENTITY)
-        .agg(
-            F.expr("bit_or(sources) AS holding"),
-            F.expr("bit_or(if(page IS NULL, 0, sources)) AS with_page"),
-            F.expr(f"bit_or(if(page IS NULL, 0, {pair_bits})) AS agreeing"),
-        )
-        .groupBy("holding", "with_page", "agreeing")
-        .count()
-        # A pattern of no candidates keeps all ten lines when the batches are empty.
-        .union(spark.sql("SELECT 0, 0, 0, 0"))
-    )
 
-    def candidates(test: str) -> Column:
-        return F.expr(f"sum(if({test}, count, 0))")
+def batch_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two batches, count the candidates in both and those whose pages disagree.
 
-    disagree = f"{both('with_page', 'rank_a', 'rank_b')} AND bit_get(agreeing, pair) = 0"
-    lines = as_rows({"pair": i, "rank_a": a, "rank_b": b} for i, (a, b) in enumerate(pairs))
-    return (
-        patterns.select("*", lines)
-        .groupBy("rank_a", "rank_b")
-        .agg(
-            candidates("bit_get(holding, rank_a) = 1").alias("identities_a"),
-            candidates("bit_get(holding, rank_b) = 1").alias("identities_b"),
-            candidates(both("holding", "rank_a", "rank_b")).alias("in_both"),
-            candidates(disagree).alias("conflicting"),
-        )
-    )
+    The batches are compared by grouping them once, not by joining each with each.
+    """
+    candidates = _held_by_source(stack_batches(read_batches(spark, data_dir)))
+    lines = [
+        f"""struct(
+            {a} AS rank_a,
+            {b} AS rank_b,
+            count_if(in_{a}) AS identities_a,
+            count_if(in_{b}) AS identities_b,
+            count_if(in_{a} AND in_{b}) AS in_both,
+            count_if(page_in_{a} AND page_in_{b} AND NOT agree_{a}_{b}) AS conflicting
+        )"""
+        for a, b in _RANK_PAIRS
+    ]
+    return candidates.agg(F.array(*map(F.expr, lines)).alias("lines")).select(F.inline("lines"))

@@ -13,7 +13,7 @@ from ballotlink.operators.changes import before_and_after, change_kind
 from ballotlink.operators.columns import stack
 from ballotlink.operators.duplicates import apply_policies, split_by
 from ballotlink.operators.groups import keep_first, keep_last
-from ballotlink.operators.joins import with_membership
+from ballotlink.operators.joins import replace_by_key, with_membership
 from ballotlink.operators.quality import counted, each_value
 from ballotlink.plans.publishing import for_client
 from ballotlink.plans.registry import deny_list_of, persons_of
@@ -139,6 +139,24 @@ def deduplicate_delivery(
     return saved.select("row_id", PERSON_ID, "removed_by")
 
 
+def merge_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace all profiles of a hand-corrected candidate by the newest correction.
+
+    A candidate is a tolerant name, a ballot number and a state, so namesakes are left alone.
+    Corrections that lack one of the three are set aside.
+    """
+    profiles, corrections = read_tables(spark, data_dir, "profiles", "corrections")
+    store, keys = Store(spark, out_dir), TOLERANT_ALIASED
+    usable, incomplete = split_by(PROFILE.add(corrections, *keys), F.isnotnull(F.concat(*keys)))
+    merged = replace_by_key(
+        PROFILE.add(profiles, *keys).withColumn("origin", F.lit("profiles")),
+        keep_last(usable, keys, CORRECTION_ORDER).withColumn("origin", F.lit("corrections")),
+        keys,
+    )
+    store.save(incomplete.drop(*keys), "incomplete_corrections")
+    return store.save(merged.select("origin", "row_id", *PROFILE_COLUMNS), "corrected_profiles")
+
+
 def delivery_upsert(
     spark: SparkSession,
     data_dir: str,

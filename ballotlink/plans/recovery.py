@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlink.election import LATEST_SNAPSHOT, SECOND_SNAPSHOT
+from ballotlink.functions.urls import is_placeholder
 from ballotlink.layouts import BACKLOG_COLUMNS, DELIVERY_COLUMNS, PERSON_ID
+from ballotlink.operators.columns import stack
 from ballotlink.operators.duplicates import drop_all_duplicates
 from ballotlink.operators.groups import keep_first
 from ballotlink.operators.joins import anti_join, natural_join, semi_join
@@ -18,7 +20,7 @@ from ballotlink.plans.terms import PROFILE, REGISTRY
 from ballotlink.session import side_by_side
 from ballotlink.sources.folders import materialize
 from ballotlink.sources.store import Store
-from ballotlink.sources.tables import read_table
+from ballotlink.sources.tables import read_table, read_tables
 
 REMAINING_TABLE = "registry_remaining"
 
@@ -122,3 +124,14 @@ def registry_remaining(
     delivery = recover(links, sheet_of(reviews, snapshot), delivered, persons, parties)
     covering = materialize(delivery.select(PERSON_ID, "figure_name", "district_id"))
     return store.save(remaining_persons(persons, covering), REMAINING_TABLE, snapshot)
+
+
+def registry_gaps(
+    spark: SparkSession, data_dir: str, *, snapshot: str = LATEST_SNAPSHOT
+) -> DataFrame:
+    """List the persons for whom neither the delivery nor a correction has a real page yet."""
+    delivered, corrections, registry = read_tables(
+        spark, data_dir, "delivered", "corrections", "registry"
+    )
+    with_page = stack(delivered, corrections).where(~is_placeholder("url"))
+    return remaining_persons(persons_of(registry, snapshot), with_page)

@@ -14,7 +14,7 @@ from ballotlink.errors import MissingInputError
 from ballotlink.functions.values import first_that_applies
 from ballotlink.layouts import PERSON_ID, REGISTRY_COLUMNS, TABLES
 from ballotlink.operators.duplicates import drop_all_duplicates, with_duplicate_flags
-from ballotlink.operators.joins import join
+from ballotlink.operators.joins import join, left_join
 from ballotlink.operators.quality import count_values
 from ballotlink.plans.terms import REGISTRY
 from ballotlink.sources.store import Store
@@ -115,6 +115,24 @@ def registry_prepare(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return persons
 
 
+def filter_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each registry row its standing: a ``person``, or the first rule that filters it out."""
+    registry = read_table(spark, data_dir, "registry")
+    repeats = registry.where(is_eligible()).groupBy(*SNAPSHOT_AND_ID).count().where("count > 1")
+    status = F.col("ds_situacao_candidatura")
+    exclusions = {
+        "no_status": status.isNull(),
+        "ruled_out": status == INELIGIBLE_STATUS,
+        "no_office": F.isnull("ds_cargo"),
+        "excluded_office": ~is_eligible(),
+        "no_id": F.isnull(PERSON_ID),
+        "repeated_id": F.isnotnull("count"),
+    }
+    standing = first_that_applies(exclusions, "person").alias("standing")
+    counted = left_join(registry, repeats, SNAPSHOT_AND_ID)
+    return counted.select("row_id", *SNAPSHOT_AND_ID, standing)
+
+
 def flag_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark each registry row whose ID was seen earlier or is seen later in its snapshot."""
     registry = read_table(spark, data_dir, "registry").select("row_id", *SNAPSHOT_AND_ID)

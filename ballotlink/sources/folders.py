@@ -21,8 +21,11 @@ class Location:
     def __truediv__(self, name: str) -> Self:
         return type(self)(self.spark, f"{self.path}/{name}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     def _hadoop(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def uri(self) -> str:
@@ -41,13 +44,17 @@ class Location:
         status = system.getFileStatus(path)
         return status.getLen() if status.isFile() else 0
 
-    def names(self) -> list[str]:
-        """The sorted names inside this folder; none if it does not exist."""
-        system, path = self._hadoop()
-        if not system.exists(path):
+    def find(self, pattern: str) -> list[str]:
+        """The sorted relative paths under this folder that match a glob pattern."""
+        system, path = (self / pattern)._hadoop()
+        entries = system.globStatus(path)
+        if not entries:
             return []
-        entries = system.listStatus(path)
-        return sorted(entries[i].getPath().getName() for i in range(len(entries)))
+        # Joined in the JVM, because asking for each entry would take several calls per name.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        each = self._java("org.apache.commons.collections4.IteratorUtils").getIterator(paths)
+        listed = self._java("org.apache.commons.lang3.StringUtils").join(each, "\0").split("\0")
+        return sorted("/".join(found.split("/")[-1 - pattern.count("/") :]) for found in listed)
 
     def make_folder(self) -> None:
         """Create this folder and its parents."""

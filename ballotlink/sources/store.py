@@ -12,10 +12,9 @@ Nothing is deleted: :meth:`Store.superseded` lists the folders that may be clear
 
 import json
 import logging
-import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from typing import Any
+from collections.abc import Callable, Iterable, Mapping
+from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +30,7 @@ log = logging.getLogger(__name__)
 
 CURRENT = "current"
 
+_VERSIONS = "v" + "[0-9]" * 8 + "-*"
 _COMMIT_NOTE = "_commit.json"
 _SNAPSHOT = "snapshot"
 _PART = "part"
@@ -42,13 +42,15 @@ def _folder_name(label: str) -> str:
     return f"{_SNAPSHOT}={quote(label, safe='') or _EMPTY_LABEL}"
 
 
-def _snapshots_in(version: Location) -> dict[str, Location]:
-    found = {}
-    for name in version.names():
-        column, _, label = name.partition("=")
-        if column == _SNAPSHOT:
-            found["" if label == _EMPTY_LABEL else unquote(label)] = version / name
-    return found
+def _label_of(folder_name: str) -> str:
+    value = folder_name.removeprefix(f"{_SNAPSHOT}=")
+    return "" if value == _EMPTY_LABEL else unquote(value)
+
+
+class _Snapshot(NamedTuple):
+    label: str
+    version: Location
+    folder: Location
 
 
 class Store:
@@ -93,7 +95,7 @@ class Store:
         version = self._next_version(table)
         labelled = rows.withColumn(_SNAPSHOT, F.col(label_column))
         labelled.write.partitionBy(_SNAPSHOT).parquet(version.path)
-        for label in set(labels) - set(_snapshots_in(version)):
+        for label in set(labels) - set(map(_label_of, version.find(f"{_SNAPSHOT}=*"))):
             (version / _folder_name(label)).make_folder()
         self._commit(version, rows.schema)
         return self._read([version.path], rows.schema)
@@ -148,34 +150,29 @@ class Store:
         """Several snapshots in one scan, with the declared schema or else the one last saved."""
         found = self._find(table, labels)
         if found:
-            newest, _ = found[0]
-            saved = StructType.fromJson(json.loads((newest / _COMMIT_NOTE).read_text()))
+            saved = StructType.fromJson(json.loads((found[0].version / _COMMIT_NOTE).read_text()))
             schema = schema or saved
             require_layout(saved, schema, f"the saved table {table}")
         elif schema is None:
             raise MissingInputError(f"{table} has no snapshot in {self.root.path}")
-        folders = [folder for _, folder in found]
+        folders = [snapshot.folder for snapshot in found]
         if part is not None:
             folders = filter(Location.exists, [folder / f"{_PART}={part}" for folder in folders])
         return self._read([folder.path for folder in folders], schema)
 
     def labels(self, table: str) -> list[str]:
         """The labels of a table's finished snapshots, in text order."""
-        return sorted({label for old in self._versions(table) for label in _snapshots_in(old)})
+        return sorted({snapshot.label for snapshot in self._snapshots(table)})
 
     def folder(self, table: str, label: str = CURRENT) -> str:
         """Where the files of a snapshot or an export are."""
-        [(_, folder)] = self._find(table, [label])
-        return folder.path
+        return self._find(table, [label])[0].folder.path
 
     def superseded(self, table: str) -> list[str]:
         """The folders of snapshots that a later save has replaced."""
-        seen, replaced = set(), []
-        for version in self._versions(table):
-            snapshots = _snapshots_in(version)
-            replaced += [folder.path for label, folder in snapshots.items() if label in seen]
-            seen.update(snapshots)
-        return replaced
+        snapshots = self._snapshots(table)
+        newest = {snapshot.label: snapshot for snapshot in snapshots}
+        return [old.folder.path for old in snapshots if old is not newest[old.label]]
 
     def _document(self, folder: str) -> Location:
         return Location(self.spark, folder) / "document.json"
@@ -185,11 +182,8 @@ class Store:
             return literal_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _version_names(self, table: str) -> list[str]:
-        return [name for name in (self.root / table).names() if re.fullmatch(r"v\d{8}-\w+", name)]
-
     def _next_version(self, table: str) -> Location:
-        taken = self._version_names(table)
+        taken = (self.root / table).find(_VERSIONS)
         number = int(taken[-1][1:9]) + 1 if taken else 1
         return self.root / table / f"v{number:08d}-{uuid.uuid4().hex[:8]}"
 
@@ -197,23 +191,24 @@ class Store:
         (version / _COMMIT_NOTE).write_text(schema.json())
         log.info("saved %s", version.path)
 
-    def _versions(self, table: str) -> Iterator[Location]:
-        """The committed versions, newest first."""
-        versions = (self.root / table / name for name in reversed(self._version_names(table)))
-        return (version for version in versions if (version / _COMMIT_NOTE).exists())
-
-    def _find(self, table: str, labels: Iterable[str]) -> list[tuple[Location, Location]]:
-        """The version and the folder of each label, newest first."""
-        wanted, found = set(labels), []
-        for version in self._versions(table):
-            snapshots = _snapshots_in(version)
-            found += [(version, snapshots[label]) for label in wanted & set(snapshots)]
-            wanted -= set(snapshots)
-            if not wanted:
-                break
-        if wanted:
+    def _snapshots(self, table: str) -> list[_Snapshot]:
+        """The snapshots of all committed versions, oldest first."""
+        home = self.root / table
+        committed = {note.split("/")[0] for note in home.find(f"{_VERSIONS}/{_COMMIT_NOTE}")}
+        written = [path.split("/") for path in home.find(f"{_VERSIONS}/{_SNAPSHOT}=*")]
+        return [
+            _Snapshot(_label_of(name), home / version, home / version / name)
+            for version, name in written
+            if version in committed
+        ]
+
+    def _find(self, table: str, labels: Iterable[str]) -> list[_Snapshot]:
+        """The newest snapshot of each label."""
+        newest = {snapshot.label: snapshot for snapshot in self._snapshots(table)}
+        try:
+            return [newest[label] for label in labels]
+        except KeyError as unknown:
             raise MissingInputError(
-                f"{table} has no finished snapshot {', '.join(sorted(wanted))} in "
-                f"{self.root.path}; it has {self.labels(table)}"
-            )
-        return found
+                f"{table} has no finished snapshot {unknown.args[0]} in {self.root.path}; "
+                f"it has {sorted(newest)}"
+            ) from None

@@ -13,12 +13,11 @@ from pyspark.sql.types import DateType, IntegerType, LongType
 
 from ballotlink.election import LATEST_SNAPSHOT
 from ballotlink.functions.urls import is_placeholder
-from ballotlink.functions.values import either, first_that_applies
+from ballotlink.functions.values import either
 from ballotlink.layouts import BACKLOG, BACKLOG_COLUMNS, PERSON_ID, PROFILE_COLUMNS, layout
 from ballotlink.operators.duplicates import split_by
-from ballotlink.operators.joins import left_join
-from ballotlink.plans.backlog import registry_verdicts
-from ballotlink.plans.terms import PROFILE, TOLERANT_ALIASED
+from ballotlink.plans.backlog import registry_verdicts, with_outcome
+from ballotlink.plans.terms import PROFILE
 from ballotlink.sources.batch_files import describe_files, line_verdict, parse_lines
 from ballotlink.sources.store import Store
 from ballotlink.streaming.runtime import (
@@ -35,6 +34,7 @@ INTAKE = layout(
     "file_name", ("record_no", IntegerType()), *PROFILE_COLUMNS, "rejected_line", "verdict"
 )
 DISTINCT_TABLE = "distinct_profiles"
+VERDICT_TABLE = "registry_verdicts"
 ROUTED_TABLE = "routed_profiles"
 UNDATED_TABLE = "undated_profiles"
 
@@ -103,18 +103,9 @@ def start_registry_routing(
 
     The snapshot is cleaned and keyed once, and stored, so that a batch only has to look it up.
     """
-    keys, index = TOLERANT_ALIASED, "registry_verdicts"
-    if snapshot not in store.labels(index):
-        store.save(registry_verdicts(registry, snapshot, keys), index, snapshot)
-    verdicts = store.load(index, snapshot)
-    hits = left_join(PROFILE.add(profiles, *keys), verdicts, keys, null_safe=False)
-    outcomes = {
-        "unmatched": F.isnull("is_barred"),
-        "denied": F.col("is_barred"),
-        "review": F.isnull(PERSON_ID),
-    }
-    outcome = first_that_applies(outcomes, "matched").alias("outcome")
-    routed = hits.select(*profiles.columns, PERSON_ID, outcome)
+    if snapshot not in store.labels(VERDICT_TABLE):
+        store.save(registry_verdicts(registry, snapshot), VERDICT_TABLE, snapshot)
+    routed = with_outcome(profiles, store.load(VERDICT_TABLE, snapshot))
     return [append_to(routed, store, ROUTED_TABLE, trigger, "outcome")]
 
 
