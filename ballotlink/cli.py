@@ -20,7 +20,13 @@ from ballotlink.sources.importing import import_table
 from ballotlink.sources.store import Store
 from ballotlink.sources.tables import read_table
 from ballotlink.streaming import collection, upkeep
-from ballotlink.streaming.runtime import CATCH_UP, wait_for, watch_files, watch_table
+from ballotlink.streaming.runtime import (
+    CATCH_UP,
+    STATE_SETTINGS,
+    wait_for,
+    watch_files,
+    watch_table,
+)
 
 
 @dataclass(frozen=True)
@@ -128,7 +134,7 @@ def _import(arguments: argparse.Namespace) -> None:
 
 
 def _watch(arguments: argparse.Namespace) -> None:
-    spark = build_session()
+    spark = build_session(settings=STATE_SETTINGS)
     start, inputs_of = _STREAMS[arguments.stream]
     inputs = inputs_of(_Inputs(spark, arguments.data, arguments.inbox))
     trigger = {"processingTime": arguments.every} if arguments.every else CATCH_UP

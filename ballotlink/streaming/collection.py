@@ -1,7 +1,7 @@
 """Streams of what collectors send: batch files and single profiles.
 
 A repeat or a late row counts however late it comes, so these jobs set no watermark and keep one
-state entry per key. On a cluster, use the RocksDB state store to hold that state off the heap.
+state entry per key. The runtime's ``STATE_SETTINGS`` hold that state off the heap.
 """
 
 from functools import partial

@@ -21,6 +21,14 @@ from ballotlink.sources.store import Store
 Trigger = Mapping[str, Any]
 CATCH_UP: Trigger = {"availableNow": True}
 
+# State that grows with the data belongs on disk, and only its changes in each checkpoint.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # A backlog is worked off in batches of this size, which bounds what a failure has to redo.
 MAX_BATCH_BYTES = 64 * 2**30
 

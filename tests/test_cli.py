@@ -9,6 +9,7 @@ from ballotlink.jobs import JOBS
 from ballotlink.layouts import PERSON_ID, REGISTRY_COLUMNS
 from ballotlink.sources.tables import read_table
 from ballotlink.streaming.collection import routed_profiles
+from ballotlink.streaming.runtime import STATE_SETTINGS
 from tests.support import assert_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -61,7 +62,10 @@ def test_each_imported_extract_replaces_only_its_own_day(spark, tmp_path):
     assert registry.select("row_id").distinct().count() == 2
 
 
-def test_watching_catches_up_with_the_inbox(spark, small_data, tmp_path, store, out_dir):
+def test_watching_catches_up_with_the_inbox(
+    spark, small_data, tmp_path, store, out_dir, configured
+):
+    configured(STATE_SETTINGS)
     (tmp_path / "profiles").mkdir()
     shutil.copyfile(f"{small_data}/profiles.parquet", tmp_path / "profiles" / "first.parquet")
     folders = ["--data", small_data, "--inbox", str(tmp_path), "--out", out_dir]

@@ -20,6 +20,12 @@ AS_IF_LARGE = {
 }
 
 
+@pytest.fixture
+def hot_rows(spark):
+    """A third of the rows have the key 0, and all others a key of their own."""
+    return spark.range(60_000, numPartitions=6).selectExpr("id", "if(id % 3 = 0, 0, id) AS k")
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(rows, mode="simple"):
@@ -41,14 +47,21 @@ def plan_of(capsys):
         lambda rows: with_sole_match(rows, rows.toDF("entry", "k"), ["k"], "entry"),
     ],
 )
-def test_a_key_on_a_third_of_the_rows_is_split_over_tasks(spark, configured, plan_of, operator):
+def test_a_key_on_a_third_of_the_rows_is_split_over_tasks(hot_rows, configured, plan_of, operator):
     configured(AS_IF_LARGE)
-    result = operator(spark.range(60_000, numPartitions=6).selectExpr("id", "sign(id % 3) * id k"))
+    result = operator(hot_rows)
     result.collect()
     assert "skew=true" in plan_of(result)
     assert "Window" not in plan_of(result)
 
 
+def test_a_hot_key_is_still_seen_among_thousands_of_partitions(hot_rows, configured, plan_of):
+    configured(AS_IF_LARGE | {"spark.sql.shuffle.partitions": "2100"})
+    sized = groups.with_group_size(hot_rows, ["k"])
+    sized.collect()
+    assert "skew=true" in plan_of(sized)
+
+
 @pytest.mark.parametrize(("n_left", "n_right"), [(1500, 1500), (200_000, 2), (2, 200_000)])
 def test_the_pairs_of_one_key_are_shared_among_all_tasks(spark, n_left, n_right):
     left = spark.range(n_left).selectExpr("id AS i", "id < 0 AS k")

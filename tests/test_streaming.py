@@ -12,6 +12,7 @@ from ballotlink.layouts import PERSON_ID, TABLES, layout
 from ballotlink.sources.store import Store
 from ballotlink.streaming import collection, upkeep
 from ballotlink.streaming.runtime import (
+    STATE_SETTINGS,
     KeyedTable,
     read_appended,
     wait_for,
@@ -37,8 +38,8 @@ class Inbox:
 
 
 @pytest.fixture(autouse=True)
-def two_state_partitions(configured):
-    configured({"spark.sql.shuffle.partitions": "2"})
+def state_on_disk_in_two_partitions(configured):
+    configured({"spark.sql.shuffle.partitions": "2", **STATE_SETTINGS})
 
 
 @pytest.fixture
