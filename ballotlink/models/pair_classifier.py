@@ -13,7 +13,7 @@ from ballotlink.plans.diagnostics import with_both_rows
 from ballotlink.plans.registry import snapshot_of
 from ballotlink.plans.terms import PROFILE, REGISTRY, SLOT, Side
 from ballotlink.session import side_by_side
-from ballotlink.sources.folders import materialize
+from ballotlink.sources.folders import materialize, materialize_all
 from ballotlink.sources.store import Store
 from ballotlink.sources.tables import read_table, read_tables
 
@@ -89,12 +89,10 @@ def block_pairs(profiles: DataFrame, registry: DataFrame) -> DataFrame:
 
     def described(rows: DataFrame, side: Side, row_id: str) -> DataFrame:
         columns = [f"row_id AS {row_id}", "fields", *[f"fields.{term}" for term in BLOCK]]
-        return materialize(_with_fields(rows, side, "fields").selectExpr(*columns))
+        return _with_fields(rows, side, "fields").selectExpr(*columns)
 
-    rows, entries = side_by_side(
-        profiles.sparkSession,
-        lambda: described(profiles, PROFILE, PAIR[0]),
-        lambda: described(registry, REGISTRY, PAIR[1]),
+    rows, entries = materialize_all(
+        described(profiles, PROFILE, PAIR[0]), described(registry, REGISTRY, PAIR[1])
     )
     pairs = tiled_join(rows, entries, BLOCK, PAIR, null_safe=False)
     return pairs.select(*PAIR, *named(_features()))

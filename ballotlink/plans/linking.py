@@ -8,16 +8,14 @@ from ballotlink.functions.text import words
 from ballotlink.functions.urls import is_placeholder
 from ballotlink.layouts import PERSON_ID
 from ballotlink.operators.assignment import assign_closest
-from ballotlink.operators.columns import with_computed
+from ballotlink.operators.columns import stack, with_computed
 from ballotlink.operators.duplicates import split_repeated
-from ballotlink.operators.groups import with_group_size
 from ballotlink.operators.joins import anti_join, join, left_join, tiled_join
 from ballotlink.operators.linkage import link_in_passes, with_sole_match
 from ballotlink.operators.similarity import edit_distance_join, phrase_join, trigram_join
 from ballotlink.plans.registry import persons_of
 from ballotlink.plans.terms import PROFILE, REGISTRY, SLOT, TOLERANT_ALIASED
-from ballotlink.session import side_by_side
-from ballotlink.sources.folders import materialize
+from ballotlink.sources.folders import materialize, materialize_all
 from ballotlink.sources.store import Store
 from ballotlink.sources.tables import read_tables
 
@@ -89,9 +87,10 @@ def with_name_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
 def link_exact(spark: SparkSession, data_dir: str, *, snapshot: str = LATEST_SNAPSHOT) -> DataFrame:
     """Pair profiles and persons by ballot number, state and office, and show where it fans out."""
     profiles, persons = read_sides(spark, data_dir, snapshot)
-    rows = PROFILE.select(profiles, "row_id", "name", "party", *SLOT)
-    entries = REGISTRY.select(persons, PERSON_ID, "name", "nm_partido", *SLOT)
-    rows, entries = side_by_side(spark, lambda: materialize(rows), lambda: materialize(entries))
+    rows, entries = materialize_all(
+        PROFILE.select(profiles, "row_id", "name", "party", *SLOT),
+        REGISTRY.select(persons, PERSON_ID, "name", "nm_partido", *SLOT),
+    )
     return tiled_join(rows, entries, SLOT, ("row_id", PERSON_ID)).selectExpr(
         "row_id",
         PERSON_ID,
@@ -109,16 +108,16 @@ def link_normalized(
     """Link all profiles on tolerant name and state keys and the exact ballot number."""
     profiles, persons = read_sides(spark, data_dir, snapshot)
     keys = TOLERANT_ALIASED
-    entries = REGISTRY.select(persons, PERSON_ID, "name", *keys).withColumn("key", F.struct(*keys))
-    # Counted under the link's own columns, the entries would reach it without a splittable shuffle.
-    entries = with_group_size(entries, ["key"], "n_persons")
-    rows = PROFILE.select(profiles, "row_id", "name", *keys)
-    return left_join(rows, entries, keys, null_safe=False).selectExpr(
-        "row_id",
-        PERSON_ID,
-        "coalesce(n_persons, 0) AS n_persons",
-        "name_x = name_y AS same_spelling",
+    rows, entries = materialize_all(
+        PROFILE.select(profiles, "row_id", "name", *keys),
+        REGISTRY.select(persons, PERSON_ID, "name", *keys),
+    )
+    # Not a left join, in which Spark cannot split a key that is hot among the persons.
+    links = tiled_join(rows, entries, keys, ("row_id", PERSON_ID), null_safe=False).selectExpr(
+        "row_id", PERSON_ID, "n_right AS n_persons", "name_x = name_y AS same_spelling"
     )
+    unlinked = anti_join(rows, entries, keys, null_safe=False)
+    return stack(links, unlinked.selectExpr("row_id", "0 AS n_persons"))
 
 
 def link_cascade(

@@ -2,11 +2,13 @@
 
 import tempfile
 import uuid
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ballotlink.errors import MissingInputError
+from ballotlink.session import side_by_side
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -122,3 +124,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     system, path = scratch._hadoop()
     system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(scratch.path)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` several tables at the same time."""
+    return side_by_side(tables[0].sparkSession, *[partial(materialize, rows) for rows in tables])

@@ -13,8 +13,15 @@ from ballotlink.sources.batch_files import files_of
 from ballotlink.sources.store import Store
 from ballotlink.sources.text_files import read_csv
 
+# The tables that arrive one day at a time, and the column that names the day.
+LABEL_COLUMNS = {"registry": "snapshot_label", "reviews": "sheet"}
+
 # Columns that are null if the files do not have them.
-OPTIONAL_COLUMNS = ("collected_at", "corrected_at", "reviewed_at", "correcao")
+OPTIONAL_COLUMNS = {
+    "profiles": ("collected_at",),
+    "corrections": ("corrected_at",),
+    "reviews": ("district_name", "party", "correcao", "reviewed_at"),
+}
 
 # monotonically_increasing_id counts the rows of a task in this many low bits.
 _ROW_BITS = 33
@@ -42,7 +49,7 @@ def table_from_csv(
     it is made to rise from ``after_row_id``, with gaps, by file name and position in the file.
     """
     rows = clean_column_names(read_csv(spark, path, split_column="csv_split", **options))
-    filled = dict.fromkeys(OPTIONAL_COLUMNS) | dict(constants or {})
+    filled = dict.fromkeys(OPTIONAL_COLUMNS.get(table, ())) | dict(constants or {})
     absent = filled.keys() - rows.columns
     rows = rows.withColumns({name: F.lit(filled[name]) for name in absent})
     if "row_id" in TABLES[table].names and "row_id" not in rows.columns:
@@ -75,16 +82,16 @@ def import_table(
     constants: Mapping[str, str] | None = None,
     **options,
 ) -> None:
-    """Replace an input table by the files at a path; of the registry, only their snapshots."""
+    """Replace an input table by the files at a path, or only their labels if it has labels."""
     tables = Store(spark, data_dir)
     if (tables.root / f"{table}.parquet").exists():
         raise JobError(f"{table}.parquet in {data_dir} would be read instead of the import")
     if table == "batch_files":
         tables.save(table_from_drop_folder(spark, path), table)
-    elif table == "registry":
+    elif table in LABEL_COLUMNS:
         earlier = tables.load_many(table, tables.labels(table), TABLES[table])
         last_row_id = earlier.agg(F.max("row_id")).first()[0] or 0
         rows = table_from_csv(spark, path, table, constants, last_row_id, **options)
-        tables.save_each(rows, table, "snapshot_label")
+        tables.save_each(rows, table, LABEL_COLUMNS[table])
     else:
         tables.save(table_from_csv(spark, path, table, constants, **options), table)

@@ -1,4 +1,4 @@
-"""The command line, run inside the tests' session."""
+"""The command line, run inside the tests' session. The imported rows are made up."""
 
 import shutil
 

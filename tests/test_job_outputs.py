@@ -22,6 +22,7 @@ from ballotlink.plans import (
     registry_changes,
     reviews,
 )
+from ballotlink.sources.importing import import_table
 from ballotlink.sources.tables import read_table
 from tests.support import assert_rows, stated, table
 
@@ -152,6 +153,17 @@ def test_the_rows_of_a_review_case_stand_together_in_one_file(
     assert_rows(cases.select("case_id", "dup").distinct(), runs)
 
 
+def test_an_exported_sheet_can_be_imported_as_reviews(spark, small_data, store, out_dir, tmp_path):
+    cases = backlog.review_export(spark, small_data, out_dir).select(PERSON_ID, "url", "dup")
+    sheet, data_dir = store.folder(reviews.SHEET_EXPORT, "1309"), str(tmp_path / "data")
+    for label in ("1209", "1309", "1309"):
+        import_table(spark, sheet, "reviews", data_dir, {"sheet": label})
+    returned = read_table(spark, data_dir, "reviews")
+    assert returned.select("row_id").distinct().count() == returned.count() == 2 * cases.count()
+    expected = [(person_id, url or None, dup) for person_id, url, dup in cases.collect()]
+    assert_rows(reviews.sheet_of(returned, "1309").select(*cases.columns), expected)
+
+
 def test_returned_reviews_go_to_three_trays(spark, awkward_data, store, out_dir):
     rows = reviews.review_import(spark, awkward_data, out_dir).collect()
     verdicts = Counter(row.verdict for row in rows)

@@ -1,4 +1,4 @@
-"""Similarity joins, components and assignment against brute force."""
+"""Similarity joins, components and assignment against brute force. Misspellings are made up."""
 
 import random
 
