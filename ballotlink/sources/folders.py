@@ -70,13 +70,17 @@ class Location:
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     def write_text(self, text: str) -> None:
+        """:meth:`write_bytes` for a text, in UTF-8."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         folder, _, name = self.path.rpartition("/")
         draft = type(self)(self.spark, f"{folder}/.{name}.draft")
         system, path = draft._hadoop()
         stream = system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
@@ -111,6 +115,15 @@ def new_folder(spark: SparkSession, purpose: str) -> Location:
     return shared_folder(spark) / "ballotlink" / f"{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+    """Make a :func:`new_folder` that is removed when the application ends."""
+    folder = new_folder(spark, purpose)
+    system, path = folder._hadoop()
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a table once, into the shared folder, and go on from there.
 
@@ -118,11 +131,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     table's true size. The folder is made here and is removed when the application ends.
     """
     spark = rows.sparkSession
-    scratch = new_folder(spark, "scratch")
+    scratch = scratch_folder(spark, "scratch") / "rows"
     # Dictionaries slow the write, and would make a table of many copies look fit to broadcast.
     rows.write.option("parquet.enable.dictionary", "false").parquet(scratch.path)
-    system, path = scratch._hadoop()
-    system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(scratch.path)
 
 
