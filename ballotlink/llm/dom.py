@@ -21,6 +21,7 @@ CUE_WORDS = {
     "comments": "comment comments reply replies respond responses discussion feedback",
 }
 CUES = {cue: 1 << position for position, cue in enumerate(CUE_WORDS)}
+CONTENT_CUES = CUES["article"] | CUES["content"]
 # The block elements, by the part they play in a text.
 KIND_TAGS = {
     "title": "h1",
@@ -130,9 +131,11 @@ class _TreeBuilder:
         self._parts, self._link_chars = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
-        """Open an element. An inline element is tracked only if it hides or links its text."""
+        """Open an element. Most inline ones are tracked only if they hide or link their text."""
         cues, is_hidden = _read_attributes(attributes) if attributes else (0, False)
-        if tag in _KIND_OF or "-" in tag:
+        # Between blocks, an inline element whose name marks it as boilerplate is a block too.
+        in_prose = _KIND_OF.get(self._stack[-1].block_tag, KINDS["page"]) < KINDS["list"]
+        if tag in _KIND_OF or "-" in tag or (cues & ~CONTENT_CUES and not in_prose):
             if not self._stack[-1].is_hidden:
                 self.end_block()
             while self._stack[-1].block_tag in _ENDS_OPEN.get(tag, ("p",)):
@@ -141,7 +144,7 @@ class _TreeBuilder:
             for word in tag.split("-"):
                 cues |= _CUE_OF.get(word, 0)
             kind, depth = _KIND_OF.get(tag, KINDS["container"]), self._nodes[above.block].depth + 1
-            block_tag, block = tag, len(self._nodes)
+            block_tag, block, is_hidden = tag, len(self._nodes), is_hidden or tag in _NOT_PROSE
             self._nodes.append(Node(above.block, depth, kind, cues))
         else:
             if tag == "a" == self._stack[-1].tag:

@@ -7,12 +7,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from ballotlink.llm.arrays import offsets_of, owners_of, run_offsets
-from ballotlink.llm.dom import CUES, KINDS, Node, parse_page
+from ballotlink.llm.dom import CONTENT_CUES, CUES, KINDS, Node, parse_page
 from ballotlink.llm.shapes import NOTICE_CHARS, NOTICE_PATTERN
 
-_GOOD_CUES = CUES["article"] | CUES["content"]
-_PROSE_KINDS = [KINDS[kind] for kind in ("title", "heading", "paragraph")]
-
 
 class Forest:
     """The trees of a batch of pages. A node's subtree is the range from it up to its ``end``."""
@@ -79,16 +76,19 @@ class Forest:
         notice_share = self.within(own_chars * is_notice.to_numpy(False)) / np.maximum(chars, 1)
         titles = self.within(self.kind == KINDS["title"])
         articles = self.within(self.cues & CUES["article"] > 0)
-        is_good, is_bad = self.cues & _GOOD_CUES > 0, self.cues & ~_GOOD_CUES > 0
+        is_good, is_bad = self.cues & CONTENT_CUES > 0, self.cues & ~CONTENT_CUES > 0
         inherited = self._from_above(self.cues, np.bitwise_or)
-        is_marked_content = (inherited & _GOOD_CUES > 0) & (inherited & ~_GOOD_CUES == 0)
+        # A wrapper of the article may well be named after the sidebar or the comments beside it.
+        is_wrapper = (titles > 0) & ((articles > 0) | is_good | (page_share > 0.5))
+        is_marked_other = self._from_above(is_bad & ~is_wrapper, np.logical_or)
+        is_marked_content = (inherited & CONTENT_CUES > 0) & ~is_marked_other
 
         rows = [self.is_text, self.depth, chars, blocks, chars / (self.end - self.node)]
         rows += [link_density, notice_share, is_marked_content, articles[root], chars[root]]
         rows += [self.within(is_marked_content)[root] > 0, self.kind[element]]
         rows += [self.kind[parent[element]], self.kind[element] == KINDS["paragraph"]]
         rows += [inherited & cue > 0 for cue in CUES.values()]
-        rows += [inherited & ~(_GOOD_CUES | CUES["header"] | CUES["form"] | CUES["sidebar"]) > 0]
+        rows += [is_marked_other]
         for around in (element, parent[element], parent[parent[element]]):
             rows += [link_density[around], page_share[around], block_length[around], titles[around]]
         good, bad = self._nearest(is_good), self._nearest(is_bad)
@@ -98,9 +98,10 @@ class Forest:
         rows += [articles[bad], link_density[bad], notice_share[parent[element]]]
         rows += [row[element] for row in self._sibling_features(chars, link_density)]
 
-        # The likeliest body of the article: the element with the most prose directly in it.
-        holder = np.where(np.isin(self.kind[element], _PROSE_KINDS), parent[element], element)
-        prose = (own_chars - self.link_chars) * np.where(titles[bad] + (bad == root), 1, 0.05)
+        # The likeliest body of the article: the element whose single blocks hold the most prose.
+        holder = self._nearest(blocks > 1)
+        rows += [blocks[holder], block_length[holder], link_density[holder], page_share[holder]]
+        prose = (own_chars - self.link_chars) * np.where(is_marked_other, 0.05, 1)
         held = np.bincount(holder, prose, len(parent)) * (1 + 3 * is_marked_content)
         rows += self._place_features(self._best_of_page(held), titles, page_share)
         title_size = (self.kind == KINDS["title"]) * chars * (1.1 - link_density)

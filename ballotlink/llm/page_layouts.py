@@ -23,6 +23,7 @@ _NOTICES = {
     "advert": "Sponsored",
     "form": "Subscribe to our newsletter",
 }
+_PARAGRAPH_FORMS = {"br": "{}<br>", "boxed": "<div><p>{}</p></div>"}
 _FILLER = "lorem ipsum dolor sit amet, elit sed do tempor ut labore et magna aliqua. "
 
 
@@ -58,7 +59,7 @@ class _Layout:
             return self.several(least, most, lambda: self.link(most=longest) + gap)
         return f"<ul>{self.several(least, most, lambda: f'<li>{self.link(most=longest)}')}</ul>"
 
-    def region(self, cue: str, inner: str, always_marked: bool = False) -> str:
+    def region(self, cue: str, inner: str, always_marked: bool = False, also: str = "") -> str:
         """Wrap a part of the page in an element that may tell what it is."""
         tag, names = self.random.choice(["div", "div", "section"]), ""
         if cue in _LANDMARKS and self.chance(self.tag_rate):
@@ -70,7 +71,7 @@ class _Layout:
             names = self.random.choice(CUE_WORDS[cue].split())
             names += self.random.choice(["", "", "", "", "", "-content", "-main"])
         inner = f"<div>{inner}</div>" if self.chance(0.2) else inner
-        return f'<{tag} class="{names}">{inner}</{tag}>'
+        return f'<{tag} class="{names} {also}">{inner}</{tag}>'
 
     def blurb(self, cue: str) -> str:
         notice = _NOTICES.get(cue, "") if self.chance(0.5) else ""
@@ -121,7 +122,7 @@ class _Layout:
         if self.chance(link_rate):
             cut = self.random.randint(3, 40)
             text = f'<a href="/">{text[:cut]}</a>{text[cut:]}'
-        return f"{text}<br>" if tag == "br" else f"<{tag}>{text}</{tag}>"
+        return _PARAGRAPH_FORMS.get(tag, f"<{tag}>{{}}</{tag}>").format(text)
 
     def passage(self, tag: str, least: int, most: int) -> str:
         draw = self.random.random()
@@ -144,7 +145,8 @@ class _Layout:
     def article(self) -> str:
         title = self.prose("h1" if self.chance(0.85) else "h2", 4, 120) if self.chance(0.9) else ""
         title = self.region("header", title) if self.chance(0.2) else title
-        tag = self.random.choice(["p"] * 8 + ["div", "br"])
+        title = f"<div>{title}</div>" if self.chance(0.1) else title
+        tag = self.random.choice(["p"] * 8 + ["div", "br", "boxed"])
         # Only a page that marks its article can have one too short to stand out by its prose.
         is_marked = self.name_rate == 1
         sizes = self.random.choice([(4, 30), (4, 3000), (60, 900)] if is_marked else [(40, 1500)])
@@ -158,7 +160,10 @@ class _Layout:
         end = "".join(self.boilerplate(cue, True) for cue in ends if self.chance(0.1))
         if self.chance(0.08):
             return title + self.region("article", body + end)
-        return self.region("article", title + body + end)
+        # An article's classes may name its topics or what it has, in words that mislead.
+        topics = [self.random.choice(words.split()) for words in CUE_WORDS.values()]
+        also = " ".join(self.random.sample(topics, self.random.choice([0] * 10 + [1, 2])))
+        return self.region("article", title + body + end, also=also * (self.name_rate == 1))
 
     def page(self) -> str:
         if self.chance(0.06):

@@ -32,6 +32,11 @@ PAGES = {
         <div class=wrap><div class="post-body"><h2>A title</h2><div>{ONE}</div><div>{TWO}</div>
         <div>{THREE}</div></div><div class=sidebar><h3>About us</h3><p>{CHATTER}</div></div>
         <div class=user-comments><p>{CHATTER}<p>{CHATTER}</div><div id=footer>Imprint</div>""",
+    "misleading names": f"""<nav>{MENU}</nav><article class="post tag-social has-comments">
+        <h1>A title</h1><p>{ONE}<p>{TWO}</p><span class=ad>{CHATTER}</span><p>{THREE}</article>
+        <div class=comments><p>{CHATTER}</div>""",
+    "boxed paragraphs": f"""<div><div><ul>{MENU}</ul></div><div><div><h1>A title</h1></div>
+        <div><div><p>{ONE}</div><div><p>{TWO}</div><div><p>{THREE}</div></div></div></div>""",
     "no hints": f"""<div><ul>{MENU}</ul></div><div><h1>A title</h1><p>{ONE}<p>{TWO}<p>{THREE}</div>
         <div><h3>Elsewhere</h3><ul>{MENU}</ul></div><div>&copy; Daily Bugle</div>""",
     "table": f"""<table><tr><td><ul>{MENU}</ul><td><h1>A title</h1>{ONE}<br><br>{TWO}<br>{THREE}
