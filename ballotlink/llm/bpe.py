@@ -24,7 +24,7 @@ from tokenizers.pre_tokenizers import Split
 from ballotlink.errors import LayoutError
 from ballotlink.llm.arrays import binary_from, bytes_of, packed_ids, unpacked_ids
 from ballotlink.llm.memo import Memo
-from ballotlink.llm.tasks import per_value, text_of
+from ballotlink.llm.tasks import per_value, record_of, text_of
 from ballotlink.llm.vocabulary import BYTE_ALPHABET, letter_then_mark
 
 # The split pattern of byte-level tokenizers; no merge crosses the border of a match.
@@ -153,6 +153,11 @@ class ByteLevelBpe:
         texts = binary_from(data, token_offsets[offsets]).to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        """Each text's ``ids``, and the ``text`` that they decode to."""
+        ids = self.encode(texts)
+        return record_of(ids=ids, text=self.decode(ids))
+
 
 def encode(docs: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
     """Add ``ids``: each whole ``text`` as little-endian unsigned 32-bit token ids.
@@ -172,3 +177,11 @@ def decode(encoded: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
     """
     decoded = per_value(encoded.sparkSession, tokenizer.decode, "string")
     return encoded.withColumn("text", decoded(F.coalesce("ids", F.lit(b""))))
+
+
+def round_trip(docs: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
+    """:func:`decode` after :func:`encode`, in one Python worker per task instead of two."""
+    both = per_value(docs.sparkSession, tokenizer.round_trip, "struct<ids: binary, text: string>")
+    return docs.withColumn("ids", both(text_of("text"))).withColumns(
+        {"ids": F.col("ids.ids"), "text": F.col("ids.text")}
+    )

@@ -49,8 +49,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode every document to token ids, decode those again, and return digests of both."""
     tokenizer = bpe.ByteLevelBpe(tokenizer_file(BYTE_BPE_FILE, tokenizer_dir))
-    encoded = bpe.encode(read_corpus(spark, data_dir), tokenizer).select("doc_id", "ids")
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.round_trip(read_corpus(spark, data_dir), tokenizer).select(
         "doc_id",
         _n_tokens(),
         F.sha2("ids", 256).alias("ids_sha256"),

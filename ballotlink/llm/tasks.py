@@ -59,9 +59,10 @@ def per_value(
     ship_library(spark)
     shared = spark.sparkContext.broadcast(work)
 
-    def in_slices(values: pa.Array) -> pa.Array:
-        runs = list(slices_of(values)) or [slice(0)]
-        return pa.concat_arrays([shared.value(values[run]) for run in runs])
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for run in slices_of(values):
+                yield shared.value(values[run])
 
     # Marked so that Catalyst does not copy the costly call into a filter on its result.
     return F.arrow_udf(in_slices, returns).asNondeterministic()

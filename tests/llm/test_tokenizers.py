@@ -79,6 +79,7 @@ def test_odd_rows_survive_encoding_and_decoding(spark, tokenizer):
         for id_, text in odd_rows()
     ]
     assert_rows(both.select("doc_id", "text", "ids"), expected)
+    assert_rows(bpe.round_trip(docs, tokenizer), both.collect())
 
 
 def test_null_ids_and_broken_utf8_have_defined_results(spark, tokenizer):
