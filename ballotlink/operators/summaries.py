@@ -1,21 +1,23 @@
 """Roll-ups and sketches that summarise a large table without shuffling its values."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotlink.functions.values import first_that_applies
-from ballotlink.operators.columns import named, stack
+from ballotlink.operators.columns import named, quoted, stack
 from ballotlink.operators.quality import row_count
 
 # 2 ** 14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
+# The sketches of the scan's tasks are merged in this many buckets, and then the buckets.
+MERGE_BUCKETS = 64
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """One task merges the sketches of all others, so their number must not grow with the data."""
-    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+def _with_merge_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_bucket", F.spark_partition_id() % MERGE_BUCKETS)
 
 
 def rollup_levels(
@@ -44,7 +46,7 @@ def distinct_estimates(
         name: F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), HLL_PRECISION)
         for name, column in columns.items()
     }
-    groups = _in_few_tasks(rows).groupBy(*finest)
+    groups = _with_merge_bucket(rows).groupBy("_bucket", *finest)
     sketched = groups.agg(F.count("*").alias("n_rows"), *named(sketches))
     estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in columns}
     return rollup_levels(sketched, levels, n_rows=F.sum("n_rows"), **estimates)
@@ -53,10 +55,19 @@ def distinct_estimates(
 def heavy_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """``column_name``, ``value`` and ``count`` of the texts on at least a share of all rows.
 
-    A first pass keeps ``2 / min_share`` counters per column, which no heavy value can escape. A
-    second pass counts only those candidates, and null.
+    A heavy value is heavy in at least one bucket of tasks, and cannot escape that bucket's sketch
+    of its ``2 / min_share`` commonest values. A second pass counts only those candidates, and null.
     """
-    candidates = _in_few_tasks(rows).stat.freqItems(list(columns), min_share / 2).first()
+    size = math.ceil(2 / min_share)
+    sketches = {
+        name: F.expr(f"approx_top_k({quoted(name)}, {size}, {20 * size})") for name in columns
+    }
+    buckets = _with_merge_bucket(rows).groupBy("_bucket")
+    buckets = buckets.agg((F.count("*") / size).alias("_least"), *named(sketches)).collect()
+    candidates = [
+        {value for bucket in buckets for value, count in bucket[name] if count >= bucket["_least"]}
+        for name in columns
+    ]
     cells = [
         rows.where(F.col(name).isin(values) | F.isnull(name)).select(
             F.lit(name).alias("column_name"), F.col(name).alias("value")
