@@ -17,6 +17,13 @@ WHITE_SPACE = r"\p{IsWhite_Space}"
 STROKED_LETTERS = {"ø": "o", "ł": "l", "đ": "d", "Ø": "O", "Ł": "L", "Đ": "D"}
 LIGATURES = {"ß": "ss", "æ": "ae", "œ": "oe", "ẞ": "SS", "Æ": "AE", "Œ": "OE"}
 
+# The first and the last Hangul syllable, and the leading, vowel and trailing letters of syllables.
+_HANGUL = ("\uac00", "\ud7a3")
+_JAMO = [
+    "".join(map(chr, range(first, first + count)))
+    for first, count in ((0x1100, 19), (0x1161, 21), (0x11A8, 27))
+]
+
 
 def as_column(text: Text) -> Column:
     """The column itself, or the column of that name."""
@@ -72,11 +79,23 @@ def _base_letters() -> tuple[str, str]:
     return "".join(table), "".join(table.values())
 
 
-def fold_accents(text: Text) -> Column:
-    """Drop accents, composed or not, and spell out letters such as ß and Æ; case is kept.
+def _jamo(syllable: Column) -> Column:
+    """A Hangul syllable as its two or three letters, by the arithmetic of the Unicode standard."""
+    number = F.ascii(syllable) - ord(_HANGUL[0])
+    leading, vowel, trailing = (F.lit(letters) for letters in _JAMO)
+    letters = F.concat(
+        F.substr(leading, 1 + F.floor(number / (21 * 28)).cast("int"), F.lit(1)),
+        F.substr(vowel, 1 + F.floor(number / 28).cast("int") % 21, F.lit(1)),
+        F.substr(trailing, number % 28, F.least(number % 28, F.lit(1))),
+    )
+    return F.when(syllable.between(*_HANGUL), letters).otherwise(syllable)
 
-    Hangul syllables carry no accents and stay composed.
-    """
+
+def fold_accents(text: Text) -> Column:
+    """Decompose a text, drop its accents, and spell out letters such as ß and Æ; case is kept."""
+    text = as_column(text)
+    in_letters = F.array_join(F.transform(F.split(text, ""), _jamo), "")
+    text = F.when(text.rlike(f"[{'-'.join(_HANGUL)}]"), in_letters).otherwise(text)
     plain = F.regexp_replace(F.translate(text, *_base_letters()), r"\p{M}", "")
     return replace_chain(plain, LIGATURES.items())
 

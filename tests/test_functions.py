@@ -34,6 +34,13 @@ def test_folding_equals_unicode_decomposition_on_the_european_scripts(spark):
     assert evaluate(spark, text.fold_accents, [letters]) == [plainly_folded(letters)]
 
 
+def test_hangul_syllables_are_taken_apart(spark):
+    syllables = "".join(map(chr, range(0xAC00, 0xD7A4)))
+    texts = [syllables, "É 한글😀", unicodedata.normalize("NFD", "한글")]
+    assert evaluate(spark, text.fold_accents, texts) == list(map(plainly_folded, texts))
+    assert [len(key) for key in evaluate(spark, keys.match_key, ["한글"])] == [6]
+
+
 def test_match_key(spark):
     cases = {
         "Luíz Souza": "luioua",
