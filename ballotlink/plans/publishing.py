@@ -12,7 +12,7 @@ from ballotlink.operators.quality import counted, require_balance, require_same_
 from ballotlink.session import side_by_side
 from ballotlink.sources.store import CURRENT, Store
 from ballotlink.sources.tables import read_table
-from ballotlink.sources.text_files import read_csv, read_json, write_csv, write_json
+from ballotlink.sources.text_files import read_csv, read_json, write_json, write_records
 
 RELEASE_TABLE = "delivery"
 CSV_EXPORTS = {",": "exports/comma_csv", ";": "exports/semicolon_csv"}
@@ -44,7 +44,7 @@ def publish_csv(store: Store, rows: DataFrame, separator: str, label: str = CURR
 
     def write(folder: str) -> None:
         watched, written = counted(rows)
-        write_csv(watched, folder, separator)
+        write_records(watched, folder, separator)
         require_balance(written.get["rows"], {"read back": read(folder).count()}, "the CSV export")
 
     return read(store.export(CSV_EXPORTS[separator], label, write))

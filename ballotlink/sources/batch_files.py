@@ -14,7 +14,7 @@ from ballotlink.election import FILE_EXCLUDE, FILE_INCLUDE
 from ballotlink.functions.values import first_that_applies
 from ballotlink.layouts import PROFILE_COLUMNS
 from ballotlink.operators.columns import with_computed
-from ballotlink.sources.text_files import NULL_TOKEN, is_chosen
+from ballotlink.sources.text_files import NULL_TOKEN, is_chosen, unquoted
 
 REQUIRED_COLUMNS = ("figure_name", "figure_id", "url")
 
@@ -37,14 +37,10 @@ def _is_whole(fields: str, line: str) -> Column:
     return F.expr(f"array_join({fields}, separator) = {line}")
 
 
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inside).otherwise(field)
-
-
 def files_of(binary_files: DataFrame) -> DataFrame:
-    """``file_name``, ``modified_at`` and ``file_text`` from Spark's ``binaryFile`` source."""
+    """``path``, ``file_name``, ``modified_at`` and ``file_text`` from a ``binaryFile`` source."""
     return binary_files.select(
+        "path",
         F.substring_index("path", "/", -1).alias("file_name"),
         F.expr("convert_timezone('UTC', cast(modificationTime AS timestamp_ntz)) AS modified_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
@@ -73,7 +69,7 @@ def describe_files(
         "bad_header": ~is_usable,
     }
     return (
-        split.withColumn("header", F.transform("fields", _unquoted))
+        split.withColumn("header", F.transform("fields", unquoted))
         .withColumn("status", first_that_applies(faults, "loaded"))
         .drop("first_line", "fields")
     )
@@ -101,7 +97,7 @@ def parse_lines(described: DataFrame, carry: Sequence[str]) -> DataFrame:
 
     is_accepted = _is_whole("fields", "line") & (F.size("fields") == F.col("width"))
     parsed = with_computed(spread, fields=_fields("line")).withColumn(
-        "cells", F.when(is_accepted, F.transform("fields", _unquoted))
+        "cells", F.when(is_accepted, F.transform("fields", unquoted))
     )
     values = [
         f"nullif(nullif(get(cells, positions[{i}]), ''), '{NULL_TOKEN}') AS {name}"

@@ -77,13 +77,17 @@ class Location:
         """Create a small file that appears whole or not at all."""
         folder, _, name = self.path.rpartition("/")
         draft = type(self)(self.spark, f"{folder}/.{name}.draft")
-        system, path = draft._hadoop()
-        stream = system.create(path, False)
+        draft.fill(content)
+        draft.move_to(self)
+
+    def fill(self, content: bytes) -> None:
+        """Put a few bytes into a file that nothing reads yet."""
+        system, path = self._hadoop()
+        stream = system.create(path)
         try:
             stream.write(content)
         finally:
             stream.close()
-        draft.move_to(self)
 
     def read_text(self) -> str:
         """The content of a small file."""

@@ -2,16 +2,16 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from ballotlink.errors import JobError
 from ballotlink.layouts import TABLES
-from ballotlink.operators.columns import clean_column_names, literal_table, require_columns
+from ballotlink.operators.columns import clean_column_names, require_columns
 from ballotlink.sources.batch_files import files_of
+from ballotlink.sources.folders import materialize
 from ballotlink.sources.store import Store
-from ballotlink.sources.text_files import read_csv
+from ballotlink.sources.text_files import ROW_BITS, read_csv
 
 # The tables that arrive one day at a time, and the column that names the day.
 LABEL_COLUMNS = {"registry": "snapshot_label", "reviews": "sheet"}
@@ -23,15 +23,10 @@ OPTIONAL_COLUMNS = {
     "reviews": ("district_name", "party", "correcao", "reviewed_at"),
 }
 
-# monotonically_increasing_id counts the rows of a task in this many low bits.
-_ROW_BITS = 33
-
 
 def _numbered(listing: DataFrame) -> DataFrame:
     """Number files or splits from 1. There are no more of them than Spark lists to plan a scan."""
-    lines = [(*entry, number) for number, entry in enumerate(sorted(listing.collect()), start=1)]
-    schema = StructType([*listing.schema, StructField("listed_as", LongType())])
-    return literal_table(listing.sparkSession, lines, schema)
+    return listing.withColumn("listed_as", F.count("*").over(Window.orderBy(*listing.columns)))
 
 
 def table_from_csv(
@@ -53,15 +48,11 @@ def table_from_csv(
     absent = filled.keys() - rows.columns
     rows = rows.withColumns({name: F.lit(filled[name]) for name in absent})
     if "row_id" in TABLES[table].names and "row_id" not in rows.columns:
-        splits = _numbered(rows.select("csv_split.*").distinct()).selectExpr(
-            "struct(file_path, file_block_start) AS csv_split", "listed_as"
-        )
-        split_start = after_row_id + F.shiftleft("listed_as", _ROW_BITS)
-        rows = (
-            rows.withColumn("in_task", F.monotonically_increasing_id() % 2**_ROW_BITS)
-            .join(splits, "csv_split")
-            .withColumn("row_id", split_start + F.col("in_task"))
-        )
+        in_task = F.monotonically_increasing_id() % 2**ROW_BITS
+        rows = materialize(rows.withColumn("in_task", in_task))
+        row_id = after_row_id + F.shiftleft("listed_as", ROW_BITS) + F.col("in_task")
+        splits = _numbered(rows.select("csv_split").distinct())
+        rows = rows.join(splits, "csv_split").withColumn("row_id", row_id)
     require_columns(rows, TABLES[table].names, path)
     return rows.select(*[F.col(field.name).cast(field.dataType) for field in TABLES[table]])
 

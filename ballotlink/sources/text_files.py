@@ -1,21 +1,35 @@
 """CSV and JSON Lines, with the options that keep zeros, white space and quotes intact.
 
-CSV cannot tell null from empty text or from its null token: all three read back as null.
-JSON Lines keeps them apart. Writers never overwrite; the store gives each export a new folder.
+Spark's CSV reader cannot tell null from empty text or from its null token: all three read back as
+null. :func:`read_records` and JSON Lines keep them apart. Writers never overwrite; the store gives
+each export a new folder.
 """
 
 import csv
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ballotlink.errors import LayoutError, MissingInputError
 from ballotlink.functions.text import Text
 from ballotlink.functions.values import matches
-from ballotlink.operators.columns import clean_column_names, clean_names, quoted
+from ballotlink.layouts import layout
+from ballotlink.operators.columns import (
+    clean_column_names,
+    clean_names,
+    quoted,
+    stack,
+    with_computed,
+)
+from ballotlink.sources.folders import Location
 
 NULL_TOKEN = "NA"
+# monotonically_increasing_id counts the rows of a task in this many low bits.
+ROW_BITS = 33
 
 # By default Spark writes times to the millisecond only.
 _TIME_FORMATS = {
@@ -38,12 +52,70 @@ def is_chosen(file_name: Text, include: str, exclude: str | None) -> Column:
     return included & ~matches(file_name, exclude) if exclude else included
 
 
-def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
-    """Write a folder of CSV files with a header, every field in quotes and null as ``NA``."""
-    writer = rows.write.options(**_CSV_OPTIONS, **_TIME_FORMATS)
+def write_csv(
+    rows: DataFrame, path: str, separator: str = ",", folders_by: Sequence[str] = ()
+) -> None:
+    """Write CSV files for spreadsheets: a header, every field in quotes, and null as ``NA``."""
+    writer = rows.write.partitionBy(*folders_by).options(**_CSV_OPTIONS, **_TIME_FORMATS)
     writer.csv(path, sep=separator, quoteAll=True, lineSep="\n")
 
 
+def _in_quotes(text: Column) -> Column:
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
+def unquoted(field: Column) -> Column:
+    """A raw CSV field without its quotes, if it has any."""
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
+
+
+def write_records(rows: DataFrame, path: str, separator: str = ",") -> None:
+    """Write CSV files with a header in which only text is quoted, so null is a bare ``NA``.
+
+    Spark's CSV writer quotes its null token whenever it quotes all text. The records are therefore
+    put together by an expression and written as lines, with the header before each task's first.
+    """
+    cells = []
+    for name, kind in rows.dtypes:
+        value = F.col(quoted(name))
+        cell = _in_quotes(value) if kind == "string" else value.cast("string")
+        cells.append(F.coalesce(cell, F.lit(NULL_TOKEN)))
+    header = separator.join('"' + name.replace('"', '""') + '"' for name in rows.columns) + "\n"
+    heading = F.when(F.monotonically_increasing_id() % 2**ROW_BITS == 0, header).otherwise("")
+    records = with_computed(rows, _record=F.concat_ws(separator, *cells))
+    lines = records.select(F.concat(heading, "_record"))
+    lines.write.option("maxRecordsPerFile", 0).text(path, compression="none", lineSep="\n")
+    folder = Location(rows.sparkSession, path)
+    for name in folder.find("part-*.txt"):
+        if not (folder / name).file_size():
+            (folder / name).fill(header.encode())
+        (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.csv")
+
+
+def read_records(
+    spark: SparkSession, path: str, schema: StructType, separator: str = ","
+) -> DataFrame:
+    """The exact values that :func:`write_records` wrote, and each ``csv_record`` as it stands.
+
+    A file is read whole; it is as large as the partition that was written to it.
+    """
+    records = F.regexp_extract_all("value", F.lit(r'\G((?:"[^"]*+"|[^"\n]++)*+)\n'))
+    field = rf'\G((?:"[^"]*+")++|[^"{separator}]*+){separator}'
+    fields = F.regexp_extract_all(F.concat("csv_record", F.lit(separator)), F.lit(field))
+    values = [
+        unquoted(F.nullif(F.get("fields", at), F.lit(NULL_TOKEN))).cast(f.dataType).alias(f.name)
+        for at, f in enumerate(schema)
+    ]
+    return (
+        spark.read.text(path, wholetext=True)
+        .select(F.posexplode(records).alias("position", "csv_record"))
+        .where("position > 0")
+        .withColumn("fields", fields)
+        .select(*values, "csv_record")
+    )
+
+
 def _first_line(files: DataFrame, path: str) -> str:
     line = files.where(F.col("value") != "").first()
     if line is None:
@@ -116,6 +188,55 @@ def read_csv_folder(
     return clean_column_names(_empty_as_null(rows.where(chosen)))
 
 
+def _layouts(spark: SparkSession, folder: str, chosen: Column) -> list[Row]:
+    """Each ``header`` line with the ``paths`` of its files, and whether values span lines there."""
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(chosen)
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    files = (
+        lines.where(~F.col("value").isin("", "\r"))
+        .select("_metadata.file_path", "value", place.alias("place"))
+        .groupBy("file_path")
+        .agg(F.min_by("value", "place").alias("header"), F.max(quotes % 2 == 1).alias("multiline"))
+    )
+    paths = F.sort_array(F.collect_list("file_path")).alias("paths")
+    return sorted(files.groupBy("header", "multiline").agg(paths).collect(), key=lambda f: f.paths)
+
+
+def read_mixed_csv(
+    spark: SparkSession,
+    folder: str,
+    include: str,
+    exclude: str | None,
+    required: Sequence[str],
+    folder_column: str,
+) -> DataFrame:
+    """Stack the chosen files under a folder as text, by their clean column names.
+
+    A first pass finds each file's header, and with it the separator. Files with one header are then
+    read in one scan, split among tasks unless their own values hold line breaks. ``folder_column``
+    gets the name of each file's folder. A file without a ``required`` column is an error.
+    """
+    parent = F.expr("url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B'))")
+    chosen, tables = is_chosen("_metadata.file_name", include, exclude), []
+    for line, multiline, paths in _layouts(spark, folder, chosen):
+        separator = _separator_of(line)
+        names = clean_names(next(csv.reader([line], delimiter=separator)))
+        if missing := [name for name in required if name not in names]:
+            raise LayoutError(f"{unquote(paths[0])} lacks the columns {missing}")
+        rows = spark.read.options(**_CSV_OPTIONS, mode="FAILFAST").csv(
+            [re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(path)) for path in paths],
+            layout(*names),
+            sep=separator,
+            multiLine=multiline,
+            lineSep=None if line.endswith("\r") else "\n",
+        )
+        tables.append(_empty_as_null(rows.withColumn(folder_column, parent)))
+    if not tables:
+        raise MissingInputError(f"no file to read in {folder}")
+    return stack(*tables)
+
+
 def write_json(rows: DataFrame, path: str) -> None:
     """Write a folder of JSON Lines in which every object has every column."""
     rows.write.options(**_TIME_FORMATS).json(path, ignoreNullFields=False)
