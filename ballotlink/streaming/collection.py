@@ -1,7 +1,7 @@
 """Streams of what collectors send: batch files and single profiles.
 
 A repeat or a late row counts however late it comes, so these jobs set no watermark and keep one
-state entry per key. The runtime's ``STATE_SETTINGS`` hold that state off the heap.
+state entry per key. That state is held in RocksDB, unless the session names another store.
 """
 
 from functools import partial
@@ -31,7 +31,12 @@ from ballotlink.streaming.runtime import (
 
 INTAKE_TABLE = "intake_lines"
 INTAKE = layout(
-    "file_name", ("record_no", IntegerType()), *PROFILE_COLUMNS, "rejected_line", "verdict"
+    ("file_id", LongType()),
+    "file_name",
+    ("record_no", IntegerType()),
+    *PROFILE_COLUMNS,
+    "rejected_line",
+    "verdict",
 )
 DISTINCT_TABLE = "distinct_profiles"
 VERDICT_TABLE = "registry_verdicts"
@@ -58,8 +63,9 @@ def start_file_intake(
     files: DataFrame, store: Store, trigger: Trigger = CATCH_UP
 ) -> list[StreamingQuery]:
     """Append the lines of each arriving batch file; accepted and rejected ones commit together."""
-    lines = parse_lines(describe_files(files), ["file_name"]).withColumn("verdict", line_verdict())
-    return [append_to(lines.select(*INTAKE.names), store, INTAKE_TABLE, trigger, "verdict")]
+    lines = parse_lines(describe_files(files), ["file_id", "file_name"])
+    judged = lines.withColumn("verdict", line_verdict())
+    return [append_to(judged.select(*INTAKE.names), store, INTAKE_TABLE, trigger, "verdict")]
 
 
 def intake_lines(store: Store) -> DataFrame:

@@ -4,17 +4,25 @@ Each job has a ``start_...`` function that returns its running queries, and a fu
 the table they maintain. Started again on the same store, a job goes on where it stopped.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import string
+import textwrap
+import threading
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ballotlink.layouts import TABLES
 from ballotlink.operators.groups import keep_last
 from ballotlink.sources.batch_files import files_of
+from ballotlink.sources.folders import Location
 from ballotlink.sources.store import Store
 
 # Arguments of DataStreamWriter.trigger, such as {"processingTime": "1 minute"}.
@@ -33,6 +41,8 @@ STATE_SETTINGS = {
 MAX_BATCH_BYTES = 64 * 2**30
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_LANDED = r"/id(-?[0-9]+)-([0-9a-f/]*)\.landed\z"
+_STARTING = threading.Lock()
 
 
 def _watcher(spark: SparkSession) -> DataStreamReader:
@@ -47,9 +57,49 @@ def watch_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return _watcher(spark).schema(TABLES[table]).parquet(folder)
 
 
+def watch_json(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The JSON lines of the files that arrive in a folder."""
+    return _watcher(spark).schema(schema).json(folder)
+
+
+def land_files(files: DataFrame, folder: str) -> None:
+    """Put rows of ``file_id``, ``file_name`` and ``file_text`` into a watched folder as files.
+
+    Spark skips files whose names start with ``.`` or ``_``, and fails on some others. So a file is
+    stored under its ID and the hex digits of its name, which :func:`watch_files` reads back. It
+    appears whole or not at all, and landing it again changes nothing.
+    """
+    uri = Location(files.sparkSession, folder).uri()
+
+    def write(rows: Iterable[Row]) -> None:
+        system, root = FileSystem.from_uri(quote(uri, string.punctuation))
+        for file_id, name, text in rows:
+            # A long name goes on in subfolders, since one level holds only 255 bytes.
+            digits = "/".join(textwrap.wrap(name.encode().hex(), 200))
+            parent, _, stored = f"{root}/id{file_id}-{digits}.landed".rpartition("/")
+            draft = f"{parent}/.{uuid.uuid4().hex}"
+            system.create_dir(parent)
+            with system.open_output_stream(draft, compression=None) as file:
+                file.write(text.encode())
+            system.move(draft, f"{parent}/{stored}")
+
+    files.select("file_id", "file_name", "file_text").foreachPartition(write)
+
+
 def watch_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The name and text of each arriving file, unless its name starts with ``.`` or ``_``."""
-    return files_of(_watcher(spark).load(folder, "binaryFile", _BINARY_FILE))
+    """The ID, name and text of each arriving file.
+
+    A file that did not come through :func:`land_files` keeps its own name and has no ID.
+    """
+    arrived = _watcher(spark).load(folder, "binaryFile", _BINARY_FILE)
+    file_id, digits = (F.regexp_extract("path", _LANDED, group) for group in (1, 2))
+    sent_as = F.unhex(F.replace(digits, F.lit("/"))).cast("string")
+    return files_of(arrived).withColumns(
+        {
+            "file_id": file_id.try_cast("long"),
+            "file_name": F.when(file_id != "", sent_as).otherwise(F.col("file_name")),
+        }
+    )
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
@@ -63,8 +113,17 @@ def wait_for(queries: Sequence[StreamingQuery]) -> None:
 
 
 def _start(writer: DataStreamWriter, store: Store, name: str, trigger: Trigger) -> StreamingQuery:
-    progress = store.root / "progress" / name
-    return writer.option("checkpointLocation", progress.path).trigger(**trigger).start()
+    """Start a query with the ``STATE_SETTINGS`` that the session leaves open; it keeps a copy."""
+    progress, conf = store.root / "progress" / name, store.spark.conf
+    with _STARTING:
+        unset = [setting for setting in STATE_SETTINGS if conf.get(setting, None) is None]
+        try:
+            for setting in unset:
+                conf.set(setting, STATE_SETTINGS[setting])
+            return writer.option("checkpointLocation", progress.path).trigger(**trigger).start()
+        finally:
+            for setting in unset:
+                conf.unset(setting)
 
 
 def append_to(

@@ -24,6 +24,7 @@ from ballotlink.streaming.runtime import (
     append_to,
     for_each_batch,
     read_appended,
+    watch_json,
 )
 
 CORRECTED = KeyedTable(
@@ -39,7 +40,7 @@ CORRECTED = KeyedTable(
 )
 UNIDENTIFIED_TABLE = "corrections_without_id"
 
-# What the sender announces ahead of each extract.
+# What the sender announces for each extract.
 MANIFEST = layout("snapshot_label", ("n_rows", LongType()))
 ALERT_TABLE = "registration_alerts"
 ALERT = layout(PERSON_ID, "snapshot_label", "event")
@@ -123,18 +124,20 @@ def start_withdrawal_alerts(
 ) -> list[StreamingQuery]:
     """Alert when a delivered person loses or regains registration, as extracts arrive in order.
 
-    An extract may span any number of batches. Its ``MANIFEST``, a JSON line that is put in
-    ``manifest_folder`` ahead of its rows, tells when it is complete.
+    An extract may span any number of batches. Its ``MANIFEST``, a JSON line in ``manifest_folder``,
+    tells when it is complete. That folder is watched too, so a manifest may come after its rows.
     """
+    manifests = watch_json(store.spark, manifest_folder, MANIFEST).selectExpr("true AS is_manifest")
 
     def take(batch: DataFrame, label: str) -> None:
-        tallies = batch.groupBy(*SNAPSHOT_AND_ID).agg(
+        rows = batch.where("is_manifest IS NULL")
+        tallies = rows.groupBy(*SNAPSHOT_AND_ID).agg(
             F.count("*").alias("n_rows"), F.count_if(is_eligible()).alias("n_eligible")
         )
         store.save(tallies, _ARRIVAL_TABLE, label)
         alert_on_complete_snapshots(store, delivered, manifest_folder)
 
-    return [for_each_batch(registry, store, ALERT_TABLE, trigger, take)]
+    return [for_each_batch(stack(registry, manifests), store, ALERT_TABLE, trigger, take)]
 
 
 def start_review_pairs(

@@ -3,6 +3,7 @@
 import json
 import os
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,8 +13,8 @@ from ballotlink.layouts import PERSON_ID, TABLES, layout
 from ballotlink.sources.store import Store
 from ballotlink.streaming import collection, upkeep
 from ballotlink.streaming.runtime import (
-    STATE_SETTINGS,
     KeyedTable,
+    land_files,
     read_appended,
     wait_for,
     watch_files,
@@ -38,8 +39,8 @@ class Inbox:
 
 
 @pytest.fixture(autouse=True)
-def state_on_disk_in_two_partitions(configured):
-    configured({"spark.sql.shuffle.partitions": "2", **STATE_SETTINGS})
+def state_in_two_partitions(configured):
+    configured({"spark.sql.shuffle.partitions": "2"})
 
 
 @pytest.fixture
@@ -68,6 +69,25 @@ def test_each_file_is_taken_in_once_however_old(spark, tmp_path, store):
     assert_rows(rejected, [(2, "cut")] * 2)
 
 
+def test_a_file_of_any_name_lands_with_its_id_and_name(spark, tmp_path, store):
+    names = ["_a.csv", ".a.csv", "a 10:30.csv", "../é/*.csv", "x" * 600 + ".csv", "_a.csv", ""]
+    text, folder = "figure_name;figure_id;url\nVEL;007;u\n", str(tmp_path / "drop")
+    files = table(spark, "batch_files", *[{"file_name": name, "file_text": text} for name in names])
+    for arrivals in (files.where("file_id < 4"), files):
+        land_files(arrivals, folder)
+        wait_for(collection.start_file_intake(watch_files(spark, folder), store))
+    lines = collection.intake_lines(store).select("file_id", "file_name")
+    assert_rows(lines, enumerate(names[:-1], start=1))
+
+
+def test_state_goes_to_rocksdb_without_changing_the_session(spark, profiles, store, out_dir):
+    profiles.land({"url": "a"})
+    wait_for(collection.start_distinct_profiles(profiles.stream, store))
+    settings = Path(out_dir, "progress", collection.DISTINCT_TABLE, "offsets", "0").read_text()
+    assert "RocksDBStateStoreProvider" in settings
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_repeat_is_suppressed_across_restarts_and_replays(profiles, store, monkeypatch):
     def catch_up():
         wait_for(collection.start_distinct_profiles(profiles.stream, store))
@@ -166,6 +186,21 @@ def test_half_a_snapshot_raises_no_alert(spark, tmp_path, store):
     assert_rows(alerts_after(*rest), first + later)
 
 
+def test_a_manifest_that_comes_after_its_rows_releases_their_alerts(spark, tmp_path, store):
+    inbox, manifests = Inbox(spark, tmp_path, "registry"), tmp_path / "manifests"
+    manifests.mkdir()
+    delivered = table(spark, "delivered", {PERSON_ID: "a"})
+
+    def alerts():
+        wait_for(upkeep.start_withdrawal_alerts(inbox.stream, str(manifests), delivered, store))
+        return upkeep.registration_alerts(store)
+
+    inbox.land(listed("01", "a", "INAPTO"))
+    assert_rows(alerts(), [])
+    (manifests / "01").write_text(json.dumps({"snapshot_label": "01", "n_rows": 1}))
+    assert_rows(alerts(), [("a", "01", "withdrawn")])
+
+
 def test_either_side_of_a_review_pair_may_come_first(spark, tmp_path, profiles, store):
     reviews, page = Inbox(spark, tmp_path, "reviews"), {"figure_name": "V", "figure_id": "1"}
 
