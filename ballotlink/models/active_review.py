@@ -9,12 +9,14 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType
 
 from ballotlink.election import LATEST_SNAPSHOT
 from ballotlink.layouts import layout
-from ballotlink.models.pair_classifier import FEATURES, PAIR, read_pairs
+from ballotlink.models.pair_classifier import FEATURES, PAIR, block_pairs, labelled_pairs
 from ballotlink.models.scorecard import Scorecard, Tally, quality, tally
 from ballotlink.operators.columns import literal_table
 from ballotlink.operators.groups import keep_first
 from ballotlink.operators.joins import anti_join, join
+from ballotlink.plans.registry import snapshot_of
 from ballotlink.sources.store import Store
+from ballotlink.sources.tables import read_tables
 
 # The fold whose verdicts are never asked for and serve only to measure progress.
 HELD_OUT_FOLD = 0
@@ -65,15 +67,18 @@ def active_review(
     snapshot: str = LATEST_SNAPSHOT,
     cycles: int = 6,
     batch_size: int = 30,
+    queue: bool = False,
 ) -> DataFrame:
     """In cycles, ask for the verdicts on the least certain links and retrain on all answers so far.
 
     The labelled pairs stand in for the review desk: a verdict is seen only once its pair was asked
     for, and an undecided one is budget spent in vain. The result has one row per question, with the
-    held-out quality that its cycle reached. The job also saves the model, reports it against the
-    same budget spent at random, and queues the next batch from the pairs that have no label yet.
+    held-out quality that its cycle reached. The job also saves the model and reports it against the
+    same budget spent at random. With ``queue`` it goes on to score the pairs without a label,
+    which costs as much as a full linking run, and saves the next batch of them.
     """
-    blocked, labelled = read_pairs(spark, data_dir, snapshot)
+    tables = read_tables(spark, data_dir, "profiles", "registry", "match_labels")
+    (profiles, registry, _), labelled = tables, labelled_pairs(*tables)
     is_held_out = F.col("fold") == HELD_OUT_FOLD
     pool, held_out = labelled.where(~is_held_out), tally(labelled.where(is_held_out), FEATURES)
 
@@ -94,6 +99,8 @@ def active_review(
     store = Store(spark, out_dir)
     store.save_json(asdict(model), "models/active_review")
     store.report("active_review", {"least_sure": measured(model), "at_random": measured(at_random)})
-    queue = least_sure(anti_join(blocked, labelled, PAIR), model, batch_size)
-    store.save(queue.select(*PAIR, "score"), "review_queue", snapshot)
+    if queue:
+        blocked = block_pairs(profiles, snapshot_of(registry, snapshot))
+        unasked = least_sure(anti_join(blocked, labelled, PAIR), model, batch_size)
+        store.save(unasked.select(*PAIR, "score"), "review_queue", snapshot)
     return store.save(literal_table(spark, log, REVIEW_LOG), "review_log", snapshot)

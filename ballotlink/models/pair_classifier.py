@@ -15,7 +15,7 @@ from ballotlink.plans.terms import PROFILE, REGISTRY, SLOT, Side
 from ballotlink.session import side_by_side
 from ballotlink.sources.folders import materialize, materialize_all
 from ballotlink.sources.store import Store
-from ballotlink.sources.tables import read_table, read_tables
+from ballotlink.sources.tables import read_tables
 
 MODEL_NAME = "match_classifier"
 PAIR = ("profile_row_id", "registry_row_id")
@@ -33,7 +33,7 @@ FEATURES = {
 }
 
 
-def _with_fields(rows: DataFrame, side: Side, name: str) -> DataFrame:
+def with_fields(rows: DataFrame, side: Side, name: str) -> DataFrame:
     """Add a struct of all that the features look at in one row."""
     terms = ("name_key", "name_words", "ballot_key", "ballot_words", *SLOT, "party_name")
     return rows.withColumn(name, F.struct(*[side.term(term).alias(term) for term in terms]))
@@ -60,8 +60,8 @@ def _likeness(key: str, words: str) -> Column:
     )
 
 
-def _features() -> dict[str, Column]:
-    """The fold and the ``FEATURES`` of a pair."""
+def pair_features() -> dict[str, Column]:
+    """The fold and the ``FEATURES`` of a profile's ``fields_x`` and an entry's ``fields_y``."""
     return {
         "fold": fold_of("fields_x.name_key", "fields_x.number"),
         "name_level": _likeness("name_key", "name_words"),
@@ -79,9 +79,9 @@ def labelled_pairs(profiles: DataFrame, registry: DataFrame, labels: DataFrame)
     verdicts = labels.groupBy(*PAIR).agg(
         F.count_if(is_match).alias("positives"), F.count_if(~is_match).alias("negatives")
     )
-    pairs = _with_fields(with_both_rows(verdicts, profiles, registry), PROFILE, "fields_x")
-    pairs = _with_fields(pairs, REGISTRY, "fields_y")
-    return materialize(pairs.select(*verdicts.columns, "snapshot_label", *named(_features())))
+    pairs = with_fields(with_both_rows(verdicts, profiles, registry), PROFILE, "fields_x")
+    pairs = with_fields(pairs, REGISTRY, "fields_y")
+    return materialize(pairs.select(*verdicts.columns, "snapshot_label", *named(pair_features())))
 
 
 def block_pairs(profiles: DataFrame, registry: DataFrame) -> DataFrame:
@@ -89,19 +89,19 @@ def block_pairs(profiles: DataFrame, registry: DataFrame) -> DataFrame:
 
     def described(rows: DataFrame, side: Side, row_id: str) -> DataFrame:
         columns = [f"row_id AS {row_id}", "fields", *[f"fields.{term}" for term in BLOCK]]
-        return _with_fields(rows, side, "fields").selectExpr(*columns)
+        return with_fields(rows, side, "fields").selectExpr(*columns)
 
     rows, entries = materialize_all(
         described(profiles, PROFILE, PAIR[0]), described(registry, REGISTRY, PAIR[1])
     )
     pairs = tiled_join(rows, entries, BLOCK, PAIR, null_safe=False)
-    return pairs.select(*PAIR, *named(_features()))
+    return pairs.select(*PAIR, *named(pair_features()))
 
 
 def read_pairs(spark: SparkSession, data_dir: str, snapshot: str) -> list[DataFrame]:
     """The :func:`block_pairs` of a snapshot, and the :func:`labelled_pairs`."""
-    profiles, labels = read_tables(spark, data_dir, "profiles", "match_labels")
-    registry = read_table(spark, data_dir, "registry", spread=True)
+    tables = read_tables(spark, data_dir, "profiles", "registry", "match_labels")
+    profiles, registry, labels = tables
     return side_by_side(
         spark,
         lambda: block_pairs(profiles, snapshot_of(registry, snapshot)),

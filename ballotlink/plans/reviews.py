@@ -19,7 +19,6 @@ from ballotlink.sources.tables import read_tables
 from ballotlink.sources.text_files import write_csv
 
 SHEET_EXPORT = "exports/review_sheet"
-MAX_CASE_ROWS = 1_000_000
 
 _WELL_FORMED_ID = rf"\A[0-9]{{{PERSON_ID_DIGITS}}}\z"
 
@@ -34,14 +33,12 @@ def is_settled() -> Column:
     return F.col("dup").eqNullSafe(1)
 
 
-def write_sheet(store: Store, rows: DataFrame, case: str, label: str) -> str:
-    """Write a CSV sheet in which the ``dup`` rows of a case stand together in one file.
-
-    Only a case that no spreadsheet could open is shared among several tasks, and so files.
-    """
-    salt = F.pmod(F.xxhash64(*rows.columns), F.ceil(F.col("dup") / MAX_CASE_ROWS))
-    grouped = rows.repartition(case, salt).sortWithinPartitions(case, "url")
-    return store.export(SHEET_EXPORT, label, lambda folder: write_csv(grouped, folder))
+def write_sheet(
+    store: Store, rows: DataFrame, case: str, label: str, export: str = SHEET_EXPORT
+) -> str:
+    """Write a CSV sheet in which the rows of a case stand together in one file, at any size."""
+    grouped = rows.repartition(case).sortWithinPartitions(case, "url")
+    return store.export(export, label, lambda folder: write_csv(grouped, folder))
 
 
 def with_verdicts(reviews: DataFrame, registry: DataFrame) -> DataFrame:

@@ -11,22 +11,6 @@ from ballotlink.session import side_by_side
 from ballotlink.sources.folders import Location
 from ballotlink.sources.store import Store
 
-# The large tables on whose rows nearly every job computes costly keys straight from the scan.
-SPREAD_TABLES = ("profiles", "legacy_profiles")
-_TINY_FILE_BYTES = 2**20
-_ROW_GROUP_BYTES = 2**27
-
-
-def _spread(rows: DataFrame, table: Location) -> DataFrame:
-    """Share out a lone file that has too few row groups to keep all cores busy.
-
-    Tables that come as a folder, or as a file of many row groups, are not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _TINY_FILE_BYTES < table.file_size() < cores * _ROW_GROUP_BYTES:
-        return rows.repartition(cores, "row_id")
-    return rows
-
 
 def _check_footer(table: Location, declared: StructType, what: str) -> None:
     """A declared schema alone would turn a missing column into nulls."""
@@ -41,16 +25,17 @@ def _check_footer(table: Location, declared: StructType, what: str) -> None:
         require_layout(in_files, stored, what)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, declared: StructType | None = None
+) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, or else the snapshots imported under that name.
 
-    ``spread`` treats any table like the ``SPREAD_TABLES``.
+    The schema need only be ``declared`` for a table that is not one of the usual inputs.
     """
-    table, declared = Location(spark, data_dir) / f"{name}.parquet", TABLES[name]
+    table, declared = Location(spark, data_dir) / f"{name}.parquet", declared or TABLES[name]
     if table.exists():
         _check_footer(table, declared, f"input table {name}")
-        rows = spark.read.schema(declared).parquet(table.path).selectExpr(*declared.names)
-        return _spread(rows, table) if spread or name in SPREAD_TABLES else rows
+        return spark.read.schema(declared).parquet(table.path).selectExpr(*declared.names)
     imports = Store(spark, data_dir)
     if labels := imports.labels(name):
         return imports.load_many(name, labels, declared)
