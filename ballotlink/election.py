@@ -1,5 +1,7 @@
 """Calendar and vocabulary of the election that the jobs serve by default."""
 
+ELECTION_YEAR = "2026"
+
 # Labels (day and month) of the registry extracts behind the three releases.
 FIRST_SNAPSHOT = "0309"
 SECOND_SNAPSHOT = "1209"
@@ -9,6 +11,8 @@ FIRST_RELEASE = "0905"
 
 # The length of a person's ID, leading zeros included.
 PERSON_ID_DIGITS = 11
+# What the court writes for an ID that it does not publish; many different people have it.
+WITHHELD_ID = "0" * PERSON_ID_DIGITS
 
 # The court's words for candidacies that are not delivered.
 INELIGIBLE_STATUS = "INAPTO"

@@ -5,8 +5,9 @@ ID and right ID, and accepting a pair if both sides are still free.
 
 Members with the same text form a queue in ID order. The greedy order only ever takes from the front
 of a queue, so distances are measured between queues and whole runs can be paired by rank. Equal
-texts are paired first. A block with few candidates left is then finished by one task; a crowded one
-is thinned out in distributed steps, each of which pairs the queues that are each other's best.
+texts are paired first, then typos, which signatures find; only the rest of a block is compared in
+full. A block with few candidates is finished by one task; a crowded one is thinned out in
+distributed steps, each of which pairs the queues that are each other's best.
 """
 
 from collections.abc import Sequence
@@ -18,10 +19,12 @@ from ballotlink.operators.columns import stack, with_computed
 from ballotlink.operators.duplicates import split_by
 from ballotlink.operators.groups import with_rank
 from ballotlink.operators.joins import join, left_join, tiled_join
+from ballotlink.operators.similarity import edit_distance_join
 from ballotlink.sources.folders import materialize
 
 # The most candidate pairs of one block that a single task goes through.
 MAX_BLOCK_PAIRS = 10_000
+TYPO_DISTANCE = 2
 
 _IS_PAIR = "left_id IS NOT NULL AND right_id IS NOT NULL"
 
@@ -53,13 +56,16 @@ def _fronts(free: DataFrame, block: Sequence[str], side: str) -> DataFrame:
     )
 
 
+def _limit(max_share: float) -> str:
+    return f"int(greatest(length(left_text), length(right_text)) * {max_share})"
+
+
 def _near_queues(free: DataFrame, block: Sequence[str], max_share: float) -> DataFrame:
     """The edges: two queues of a block whose texts are close enough."""
     texts = ("left_text", "right_text")
     met = tiled_join(_fronts(free, block, "left"), _fronts(free, block, "right"), block, texts)
-    limit = f"int(greatest(length(left_text), length(right_text)) * {max_share})"
-    measured = with_computed(met, distance=F.expr(f"levenshtein(left_text, right_text, {limit})"))
-    return measured.where("distance >= 0").drop("n_left", "n_right")
+    distance = F.expr(f"levenshtein(left_text, right_text, {_limit(max_share)})")
+    return with_computed(met, distance=distance).where("distance >= 0").drop("n_left", "n_right")
 
 
 def _refreshed(edges: DataFrame, free: DataFrame, block: Sequence[str]) -> DataFrame:
@@ -70,6 +76,13 @@ def _refreshed(edges: DataFrame, free: DataFrame, block: Sequence[str]) -> DataF
     return live
 
 
+def _close_queues(free: DataFrame, block: Sequence[str], max_share: float) -> DataFrame:
+    """The edges of at most ``TYPO_DISTANCE``, found by signatures. A block with a null has none."""
+    sides = [free.where(f"{side}_id IS NOT NULL") for side in ("left", "right")]
+    close = edit_distance_join(*sides, block, "text", TYPO_DISTANCE)
+    return _refreshed(close.where(f"distance <= {_limit(max_share)}"), free, block)
+
+
 def _offers(edges: DataFrame, block: Sequence[str]) -> DataFrame:
     """For both queues of each edge that both rank first: where its run starts and must stop.
 
@@ -134,6 +147,26 @@ def _finish(edges: DataFrame, free: DataFrame, block: Sequence[str]) -> DataFram
     return blocks.select(F.inline(F.aggregate("pairs", F.slice("pairs", 1, 0), accept_if_free)))
 
 
+def _settle(
+    edges: DataFrame, free: DataFrame, block: Sequence[str], max_block_pairs: int
+) -> DataFrame:
+    """The pairs that the greedy order accepts along the given edges."""
+    accepted = []
+    while True:
+        loads = edges.groupBy(*block).agg(F.expr("sum(double(left_size) * right_size) AS pairs"))
+        crowded = loads.where(F.col("pairs") > max_block_pairs)
+        if crowded.isEmpty():
+            return stack(*accepted, _finish(edges, free, block))
+        accepted.append(materialize(_finish(join(edges, crowded, block, "anti"), free, block)))
+
+        edges, free = (join(rows, crowded, block, "semi") for rows in (edges, free))
+        seated = materialize(_pair_runs(free, _offers(edges, block), block))
+        pairs, alone = split_by(seated, F.expr(_IS_PAIR))
+        accepted.append(pairs.select("left_id", "right_id", "distance"))
+        free = alone.drop("distance")
+        edges = materialize(_refreshed(edges, free, block))
+
+
 def assign_closest(
     left: DataFrame,
     right: DataFrame,
@@ -151,18 +184,10 @@ def assign_closest(
     """
     seated = materialize(_pair_equal_texts(left, right, block, band))
     equal, free = split_by(seated, F.expr(_IS_PAIR))
-    accepted = [equal.selectExpr("left_id", "right_id", "0 AS distance")]
-    edges = materialize(_near_queues(free, block, max_share))
-    while True:
-        loads = edges.groupBy(*block).agg(F.expr("sum(double(left_size) * right_size) AS pairs"))
-        crowded = loads.where(F.col("pairs") > max_block_pairs)
-        if crowded.isEmpty():
-            return stack(*accepted, _finish(edges, free, block))
-        accepted.append(materialize(_finish(join(edges, crowded, block, "anti"), free, block)))
-
-        edges, free = (join(rows, crowded, block, "semi") for rows in (edges, free))
-        seated = materialize(_pair_runs(free, _offers(edges, block), block))
-        pairs, alone = split_by(seated, F.expr(_IS_PAIR))
-        accepted.append(pairs.select("left_id", "right_id", "distance"))
-        free = alone.drop("distance")
-        edges = materialize(_refreshed(edges, free, block))
+    close = materialize(_close_queues(free, block, max_share))
+    typos = materialize(_settle(close, free, block, max_block_pairs))
+    for member in ("left_id", "right_id"):
+        free = join(free, typos, [member], "anti")
+    free = materialize(free)
+    rest = _settle(materialize(_near_queues(free, block, max_share)), free, block, max_block_pairs)
+    return stack(equal.selectExpr("left_id", "right_id", "0 AS distance"), typos, rest)

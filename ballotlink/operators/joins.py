@@ -8,12 +8,13 @@ that of a grouping. No broadcast is forced: Spark picks one when a side is below
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotlink.errors import LayoutError
 from ballotlink.operators.columns import quoted, require_columns, stack
 from ballotlink.session import shuffle_tasks
+from ballotlink.sources.folders import materialize
 
 # The same names on both sides, or each left name with its right name.
 Keys = Sequence[str] | Mapping[str, str]
@@ -83,11 +84,6 @@ def anti_join(rows: DataFrame, other: DataFrame, on: Keys, *, null_safe: bool =
     return join(rows, _distinct_keys(other, on), on, "anti", null_safe=null_safe)
 
 
-def replace_by_key(rows: DataFrame, replacements: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The replacements, and the rows whose key none of them has."""
-    return stack(anti_join(rows, replacements, on), replacements)
-
-
 def with_membership(
     rows: DataFrame, on: Keys, *, null_safe: bool = True, **lists: DataFrame
 ) -> DataFrame:
@@ -102,21 +98,21 @@ def with_membership(
     return flagged.withColumns({flag: F.isnotnull(flag) for flag in lists})
 
 
-def _tilings(left: DataFrame, right: DataFrame, on: Sequence[str], tile_pairs: int) -> DataFrame:
-    """Per key of both sides: their sizes, and into how many slices each is cut.
+def _tilings(left: DataFrame, right: DataFrame, tile_pairs: int) -> DataFrame:
+    """Per large ``tile_key``: the sizes of its sides, and into how many slices each is cut.
 
     Tiles are about square, which copies the fewest rows (Okcan and Riedewald, SIGMOD 2011), and a
     key gets no more of them than it takes to occupy every task.
     """
-    sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
-    n_left, n_right = F.col("n_left"), F.col("n_right")
+    sides = left.selectExpr("tile_key", "1 AS side").union(right.selectExpr("tile_key", "2"))
+    n_left, n_right = (F.greatest(name, F.lit(1)) for name in ("n_left", "n_right"))
     most_tiles = 4 * shuffle_tasks(left.sparkSession)
     tiles = F.least(F.ceil(n_left / tile_pairs * n_right), F.lit(most_tiles))
     left_slices = F.least(F.ceil(F.sqrt(tiles * n_left / n_right)), tiles)
     return (
-        sides.groupBy(*on)
-        .agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
-        .where("n_left > 0 AND n_right > 0")
+        sides.groupBy("tile_key")
+        .agg(F.expr("count_if(side = 1) AS n_left"), F.expr("count_if(side = 2) AS n_right"))
+        .where(tiles > 1)
         .withColumns({"left_slices": left_slices, "right_slices": F.ceil(tiles / left_slices)})
     )
 
@@ -126,39 +122,48 @@ def tiled_join(
     right: DataFrame,
     on: Sequence[str],
     ids: tuple[str, str],
+    how: str = "inner",
     *,
     null_safe: bool = True,
     tile_pairs: int = TILE_PAIRS,
 ) -> DataFrame:
-    """An inner many-to-many join whose large keys are cut into tiles and shared among all tasks.
+    """An inner or left many-to-many join whose large keys are cut into tiles that tasks share.
 
     A key's output grows with the product of its two sides, which adaptive execution cannot see in
-    the size of its input. So each side of a key is salted into slices by its column in ``ids``, and
-    every two slices meet under a join key of their own. Keys of at most ``tile_pairs`` pairs are
-    not copied. ``n_left`` and ``n_right`` give the sizes of each pair's key.
+    the size of its input. So each side of a key with over ``tile_pairs`` pairs is salted into
+    slices by its column in ``ids``, and every two slices meet under a join key of their own. Any
+    other key is one tile, and each side is shuffled once. ``n_left`` and ``n_right`` give the sizes
+    of each row's key. Both sides are read twice, so they should come from storage.
     """
-    tilings = _tilings(left, right, on, tile_pairs)
     # Arrays are equal even where both hold null, so tiles can meet in a plain equality join.
     key = F.array(*[F.col(name).cast("string") for name in on]).cast("array<string>")
     tile = ["tile_key", "left_slice", "right_slice"]
+    clashes = (set(left.columns) & set(right.columns)) - set(on)
+    left = left.withColumn("tile_key", key)
+    right = (right if null_safe else right.dropna(subset=list(on))).withColumn("tile_key", key)
+    tilings = materialize(_tilings(left, right, tile_pairs))
 
-    def tiled(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+    def tiled(rows: DataFrame, row_id: str, own: str, other: str, suffix: str) -> DataFrame:
+        own_slices, other_slices = (F.coalesce(f"{s}_slices", F.lit(1)) for s in (own, other))
         slices = {
-            f"{own}_slice": 1 + F.pmod(F.xxhash64(row_id), f"{own}_slices"),
-            f"{other}_slice": F.explode(F.sequence(F.lit(1), f"{other}_slices")),
+            f"{own}_slice": 1 + F.pmod(F.xxhash64(row_id), own_slices),
+            f"{other}_slice": F.explode(F.sequence(F.lit(1), other_slices)),
         }
         return (
-            join(rows, tilings, on, null_safe=null_safe)
+            left_join(rows, tilings, ["tile_key"])
             .withColumns(slices)
-            .withColumn("tile_key", key)
             .drop("left_slices", "right_slices")
             # A stated number of tasks keeps Spark from merging tiles again for their small input.
             .repartition(shuffle_tasks(rows.sparkSession), *tile)
+            .withColumn(f"n_{own}", F.coalesce(f"n_{own}", F.count("*").over(by_tile)))
+            .withColumnsRenamed({name: name + suffix for name in clashes})
         )
 
-    left_tiles = tiled(left, ids[0], "left", "right")
-    right_tiles = tiled(right, ids[1], "right", "left").drop(*on, "n_left", "n_right")
-    clashes = (set(left.columns) & set(right.columns)) - set(on)
-    left_tiles = left_tiles.withColumnsRenamed({name: f"{name}_x" for name in clashes})
-    right_tiles = right_tiles.withColumnsRenamed({name: f"{name}_y" for name in clashes})
-    return left_tiles.join(right_tiles.hint("merge"), tile).drop(*tile)
+    by_tile = Window.partitionBy(*tile)
+    lefts = tiled(left, ids[0], "left", "right", "_x").withColumnRenamed("n_right", "n_expected")
+    rights = tiled(right, ids[1], "right", "left", "_y").drop(*on, "n_left")
+    pairs = lefts.join(rights.hint("merge"), tile, how)
+    if how == "left":
+        # A row whose partners are all in other tiles has not gone without.
+        pairs = pairs.where("n_right > 0 OR nvl(n_expected, 0) = 0").fillna({"n_right": 0})
+    return pairs.drop(*tile, "n_expected")

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from ballotlink.functions.text import trigrams, words
 from ballotlink.operators.columns import with_computed
-from ballotlink.operators.joins import join
+from ballotlink.operators.joins import join, tiled_join
 from ballotlink.session import shuffle_tasks
+from ballotlink.sources.folders import materialize_all
 
 # With these, two texts of Jaccard similarity 0.7 share a signature more than 99 times in 100.
 SKETCH_SIZE = 4
@@ -40,8 +41,10 @@ def _distinct_texts(rows: DataFrame, block: Sequence[str], text: str, side: str)
 
 
 def _sharing_a_signature(left: DataFrame, right: DataFrame, block: Sequence[str]) -> DataFrame:
-    # The planner's size estimate ignores that a text has many signatures, so it must not broadcast.
-    return join(left, right.hint("merge"), ["signature", *block]).drop("signature")
+    """The texts that meet under a signature; a crowded signature is shared among all tasks."""
+    texts = ("left_text", "right_text")
+    met = tiled_join(*materialize_all(left, right), ["signature", *block], texts)
+    return met.select(*block, *texts)
 
 
 def _alignments(segments: int, drift: int) -> list[_Alignment]:

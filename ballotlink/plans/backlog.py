@@ -1,11 +1,12 @@
 """The backlog: profiles not delivered yet, and their spelling-tolerant link to the registry."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from ballotlink.election import LATEST_SNAPSHOT, SECOND_SNAPSHOT, STATE_ALIASES
+from ballotlink.election import LATEST_SNAPSHOT, SECOND_SNAPSHOT, STATE_ALIASES, WITHHELD_ID
 from ballotlink.functions.keys import fingerprint, match_key
 from ballotlink.functions.urls import is_placeholder
 from ballotlink.functions.values import either, first_that_applies
@@ -13,10 +14,10 @@ from ballotlink.layouts import BACKLOG, BACKLOG_COLUMNS, CANDIDACY_COLUMNS, PERS
 from ballotlink.operators.columns import as_rows, stack
 from ballotlink.operators.duplicates import prune_placeholders
 from ballotlink.operators.groups import keep_first, with_group_size
-from ballotlink.operators.joins import anti_join, left_join, with_membership
+from ballotlink.operators.joins import anti_join, join, left_join, with_membership
 from ballotlink.operators.quality import counted, each_value, require_balance
 from ballotlink.plans.publishing import Saved
-from ballotlink.plans.registry import deny_list_of, persons_of
+from ballotlink.plans.registry import entries_of
 from ballotlink.plans.reviews import is_settled, sheet_of, write_sheet
 from ballotlink.plans.terms import PROFILE, REGISTRY, TOLERANT, TOLERANT_ALIASED
 from ballotlink.session import side_by_side
@@ -59,14 +60,6 @@ def collect_backlog(profiles: DataFrame, delivered: DataFrame, sheet: DataFrame)
     return prune_placeholders(rows, CANDIDACY_COLUMNS, is_placeholder("url"))
 
 
-def _entries(registry: DataFrame, snapshot: str) -> DataFrame:
-    """The persons and the barred candidates of a snapshot."""
-    return stack(
-        persons_of(registry, snapshot).withColumn("is_barred", F.lit(False)),
-        deny_list_of(registry, snapshot).withColumn("is_barred", F.lit(True)),
-    )
-
-
 def _verdict(counts: Column) -> Column:
     """An aggregate of the entries that count: ``is_barred``, and the ID if they are one person."""
     is_barred = F.count_if(counts & F.col("is_barred")) > 0
@@ -80,17 +73,18 @@ def registry_verdicts(registry: DataFrame, snapshot: str) -> DataFrame:
     The ID is null unless the key stands for exactly one person and no barred candidate.
     """
     keys = TOLERANT_ALIASED
-    keyed = REGISTRY.add(_entries(registry, snapshot), *keys).groupBy(*keys)
+    keyed = REGISTRY.add(entries_of(registry, snapshot), *keys).groupBy(*keys)
     return keyed.agg(_verdict(F.lit(True)).alias("verdict")).select(*keys, "verdict.*")
 
 
 def with_outcome(profiles: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Add the ID and the ``outcome`` that the :func:`registry_verdicts` give each row on its own.
 
-    No row depends on another, so this works on a stream too.
+    No row depends on another, so this works on a stream too. Keys that the rows have are used.
     """
     keys = TOLERANT_ALIASED
-    hits = left_join(PROFILE.add(profiles, *keys), verdicts, keys, null_safe=False)
+    keyed = profiles if set(keys) <= set(profiles.columns) else PROFILE.add(profiles, *keys)
+    hits = left_join(keyed, verdicts, keys, null_safe=False)
     outcomes = {
         "unmatched": F.isnull("is_barred"),
         "denied": F.col("is_barred"),
@@ -100,24 +94,32 @@ def with_outcome(profiles: DataFrame, verdicts: DataFrame) -> DataFrame:
     return hits.select(*profiles.columns, PERSON_ID, outcome)
 
 
-def two_pass_index(registry: DataFrame, snapshot: str) -> DataFrame:
-    """The registry's verdicts under their own keys (``match_pass`` 1) and under state aliases (2).
-
-    An alias counts only where the key has no entry of its own. So one lookup answers both the
-    first attempt and the retry, and the backlog is shuffled once.
-    """
-    state_key, match_pass = F.col("state_key"), F.col("match_pass")
+def _by_spelling(entries: DataFrame) -> GroupedData:
+    """The entries under their own keys (``match_pass`` 1) and under state aliases (2)."""
+    state_key = F.col("state_key")
     spellings = [{"spelling": state_key, "match_pass": 1}]
     for label, meaning in STATE_ALIASES.items():
         alias = F.when(state_key == match_key(F.lit(meaning)), match_key(F.lit(label)))
         spellings.append({"spelling": alias, "match_pass": 2})
-    verdict = either(F.min(match_pass) == 1, _verdict(match_pass == 1), _verdict(match_pass == 2))
     return (
-        REGISTRY.add(_entries(registry, snapshot), *TOLERANT)
+        REGISTRY.add(entries, *TOLERANT)
         .select("*", as_rows(spellings))
         .where(F.isnotnull("spelling"))
         .groupBy("name_key", "number", F.col("spelling").alias("state_key"))
-        .agg(F.min(match_pass).alias("match_pass"), verdict.alias("verdict"))
+    )
+
+
+def two_pass_index(entries: DataFrame, verdict: Callable[[Column], Column] = _verdict) -> DataFrame:
+    """Per tolerant key: the ``match_pass`` that hits it, and the ``verdict`` on those hits.
+
+    An alias counts only where the key has no entry of its own. So one lookup answers both the
+    first attempt and the retry, and the backlog is shuffled once.
+    """
+    match_pass = F.col("match_pass")
+    first = either(F.min(match_pass) == 1, verdict(match_pass == 1), verdict(match_pass == 2))
+    return (
+        _by_spelling(entries)
+        .agg(F.min(match_pass).alias("match_pass"), first.alias("verdict"))
         .select(*TOLERANT, "match_pass", "verdict.*")
     )
 
@@ -146,11 +148,10 @@ def link_backlog(backlog: DataFrame, index: DataFrame, delivered: DataFrame) ->
     return checked.select(*BACKLOG_COLUMNS, outcome, "match_pass", PERSON_ID)
 
 
-def links_of(inputs: BacklogInputs, sheet: str, snapshot: str) -> DataFrame:
+def links_of(inputs: BacklogInputs, sheet: str, entries: DataFrame) -> DataFrame:
     """The links of the backlog that a review sheet leaves, without replacing any saved table."""
-    profiles, delivered, reviews, registry = inputs
-    backlog = collect_backlog(profiles, delivered, sheet_of(reviews, sheet))
-    return link_backlog(backlog, two_pass_index(registry, snapshot), delivered)
+    backlog = collect_backlog(inputs.profiles, inputs.delivered, sheet_of(inputs.reviews, sheet))
+    return link_backlog(backlog, two_pass_index(entries), inputs.delivered)
 
 
 def save_links(store: Store, backlog: DataFrame, links: DataFrame, label: str) -> Saved:
@@ -168,19 +169,26 @@ def save_links(store: Store, backlog: DataFrame, links: DataFrame, label: str) -
     return Saved(saved, outcomes())
 
 
-def prepare_backlog(store: Store, inputs: BacklogInputs, sheet: str, snapshot: str) -> Saved:
-    """Save the backlog that a review sheet leaves, and then its links to a later snapshot."""
+def prepare_backlog(
+    store: Store, inputs: BacklogInputs, sheet: str, snapshot: str, strict_deny_list: bool = False
+) -> tuple[Saved, DataFrame]:
+    """Save the backlog that a review sheet leaves, and then its links to a later snapshot.
+
+    The snapshot's persons are returned too, so that the rest of the job need not find them again.
+    """
     profiles, delivered, reviews, registry = inputs
 
     def save_backlog() -> None:
         backlog = collect_backlog(profiles, delivered, sheet_of(reviews, sheet))
         store.save(backlog, BACKLOG_TABLE, sheet)
 
-    _, index = side_by_side(
-        store.spark, save_backlog, lambda: materialize(two_pass_index(registry, snapshot))
-    )
+    def index_entries() -> tuple[DataFrame, DataFrame]:
+        entries = materialize(entries_of(registry, snapshot, strict_deny_list))
+        return materialize(two_pass_index(entries)), entries.where("NOT is_barred")
+
+    _, (index, persons) = side_by_side(store.spark, save_backlog, index_entries)
     backlog = store.load(BACKLOG_TABLE, sheet, BACKLOG)
-    return save_links(store, backlog, link_backlog(backlog, index, delivered), snapshot)
+    return save_links(store, backlog, link_backlog(backlog, index, delivered), snapshot), persons
 
 
 def distinct_unmatched(links: DataFrame) -> DataFrame:
@@ -229,10 +237,12 @@ def backlog_link(
     *,
     sheet: str = SECOND_SNAPSHOT,
     snapshot: str = LATEST_SNAPSHOT,
+    strict_deny_list: bool = False,
 ) -> DataFrame:
     """Link the backlog to eligible and barred candidates on tolerant keys, with an outcome each."""
     inputs, store = read_backlog_inputs(spark, data_dir), Store(spark, out_dir)
-    return prepare_backlog(store, inputs, sheet, snapshot).rows
+    links, _ = prepare_backlog(store, inputs, sheet, snapshot, strict_deny_list)
+    return links.rows
 
 
 def link_allow_deny(
@@ -251,9 +261,11 @@ def unmatched_profiles(
     *,
     sheet: str = SECOND_SNAPSHOT,
     snapshot: str = LATEST_SNAPSHOT,
+    strict_deny_list: bool = False,
 ) -> DataFrame:
     """Save the distinct backlog profiles found among neither eligible nor barred candidates."""
-    links = links_of(read_backlog_inputs(spark, data_dir), sheet, snapshot)
+    inputs = read_backlog_inputs(spark, data_dir)
+    links = links_of(inputs, sheet, entries_of(inputs.registry, snapshot, strict_deny_list))
     return Store(spark, out_dir).save(distinct_unmatched(links), UNMATCHED_TABLE, snapshot)
 
 
@@ -264,7 +276,36 @@ def review_export(
     *,
     sheet: str = SECOND_SNAPSHOT,
     snapshot: str = LATEST_SNAPSHOT,
+    strict_deny_list: bool = False,
 ) -> DataFrame:
     """Write the ambiguous backlog rows as a review sheet in which rival rows stand together."""
     inputs, store = read_backlog_inputs(spark, data_dir), Store(spark, out_dir)
-    return export_cases(store, links_of(inputs, sheet, snapshot), inputs.delivered, snapshot)
+    links = links_of(inputs, sheet, entries_of(inputs.registry, snapshot, strict_deny_list))
+    return export_cases(store, links, inputs.delivered, snapshot)
+
+
+def deny_list_escapes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sheet: str = SECOND_SNAPSHOT,
+    snapshot: str = LATEST_SNAPSHOT,
+) -> DataFrame:
+    """Find the backlog rows that only the strict deny list would stop, before turning it on.
+
+    The ``cause`` of an escape is a ``repeated_id`` among the barred entries that the row hits, or
+    ``no_id`` if all their IDs are missing or withheld.
+    """
+
+    def barred_hits(counts: Column) -> Column:
+        is_hit = counts & F.col("is_barred")
+        has_id = F.count_if(is_hit & (F.col(PERSON_ID) != WITHHELD_ID)) > 0
+        cause = either(has_id, "repeated_id", "no_id")
+        return F.struct(F.count_if(is_hit).alias("n_entries"), cause.alias("cause"))
+
+    inputs = read_backlog_inputs(spark, data_dir)
+    links = links_of(inputs, sheet, entries_of(inputs.registry, snapshot))
+    strict = two_pass_index(entries_of(inputs.registry, snapshot, strict=True), barred_hits)
+    undenied = PROFILE.add(links.where("outcome != 'denied'"), *TOLERANT)
+    escapes = join(undenied, strict.where("n_entries > 0"), TOLERANT, null_safe=False)
+    return escapes.select(*BACKLOG_COLUMNS, "outcome", PERSON_ID, "n_entries", "cause")

@@ -1,7 +1,8 @@
 """All deliveries from one entry point, each feeding the next through the store.
 
-A stage is finished once its row counts are in the audit table, which it writes last. Only the
-release of a finished stage is ever read, so a run that stopped anywhere can be started again.
+A stage marks itself unfinished before it writes anything, also when it is run again, and names its
+release when all else is written. Only such a release is ever read, so a run that stopped anywhere
+can be started again, and release, exports and audit then agree.
 """
 
 import logging
@@ -15,7 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from ballotlink.election import FIRST_RELEASE, FIRST_SNAPSHOT, LATEST_SNAPSHOT, SECOND_SNAPSHOT
+from ballotlink.election import (
+    CONTEST_EXCEPTION,
+    FIRST_RELEASE,
+    FIRST_SNAPSHOT,
+    LATEST_SNAPSHOT,
+    SECOND_SNAPSHOT,
+)
 from ballotlink.errors import JobError, MissingInputError
 from ballotlink.layouts import SOURCE_COLUMNS, STACKED_PROFILES, layout
 from ballotlink.operators.columns import literal_table, stack
@@ -26,18 +33,24 @@ from ballotlink.plans.backlog import (
     export_cases,
     prepare_backlog,
 )
-from ballotlink.plans.incremental import build_worklist, release_incremental, save_worklist
-from ballotlink.plans.initial import release_initial
+from ballotlink.plans.incremental import (
+    build_worklist,
+    release_incremental,
+    save_worklist,
+    worklist_inputs,
+)
+from ballotlink.plans.initial import ContestRules, read_contest_rules, release_initial
 from ballotlink.plans.intake import STACKED_TABLE, read_batches
-from ballotlink.plans.publishing import load_release
+from ballotlink.plans.publishing import RELEASE_TABLE, load_release
 from ballotlink.plans.recovery import REMAINING_TABLE, release_recovery, remaining_persons
-from ballotlink.plans.registry import persons_of, require_snapshot
+from ballotlink.plans.registry import require_snapshot
 from ballotlink.session import side_by_side
 from ballotlink.sources.store import Store
 from ballotlink.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
+STATE_TABLE = "stage_state"
 AUDIT_TABLE = "stage_audit"
 AUDIT = layout("stage", "release_label", "item", ("n_rows", LongType()))
 
@@ -61,7 +74,8 @@ class Cycle:
     data_dir: str
     snapshots: Sequence[str]
     first_release: str
-    id_overrides: Mapping[str, str] | None
+    contest: ContestRules
+    strict_deny_list: bool
 
     def stages(self) -> dict[str, Stage]:
         """``initial``, ``incremental``, ``recovery``, and then ``recovery_<label>``."""
@@ -73,8 +87,13 @@ class Cycle:
         return stages
 
     def finished(self) -> list[str]:
-        """The labels of the releases whose stage ran to its end."""
-        return self.store.labels(AUDIT_TABLE)
+        """The labels of the releases whose stage's last run came to its end."""
+        return [
+            label
+            for label in self.store.labels(STATE_TABLE)
+            if (version := self.store.load_json(STATE_TABLE, label)["release"])
+            and version == self.store.version(RELEASE_TABLE, label)
+        ]
 
     def run(self, name: str) -> None:
         """Run one stage, whether or not it ran before, and record it as finished."""
@@ -83,8 +102,11 @@ class Cycle:
             raise JobError(f"unknown stage {name!r}; the stages are {', '.join(stages)}")
         label, run = stages[name]
         log.info("running stage %s for release %s", name, label)
+        self.store.save_json({"release": None}, STATE_TABLE, label)
         lines = [(name, label, item, n_rows) for item, n_rows in run().items()]
         self.store.save(literal_table(self.store.spark, lines, AUDIT), AUDIT_TABLE, label)
+        version = self.store.version(RELEASE_TABLE, label)
+        self.store.save_json({"release": version}, STATE_TABLE, label)
 
     def resume(self) -> None:
         """Run the stages that are not finished, in order."""
@@ -114,14 +136,14 @@ class Cycle:
             self._registry(self.snapshots[0]),
             snapshot=self.snapshots[0],
             label=self.first_release,
-            id_overrides=self.id_overrides,
+            contest=self.contest,
         )
         return release.counts
 
     def _incremental(self, previous: str, label: str) -> dict[str, int]:
         profiles, delivered = self._handed_over(previous)
         corrections, reviews = self._read("corrections", "reviews")
-        persons = persons_of(self._registry(label), label)
+        profiles, persons = worklist_inputs(profiles, self._registry(label), label)
         leftovers = build_worklist(profiles, delivered, corrections, persons, SOURCE_COLUMNS)
         worklist, counts = save_worklist(self.store, leftovers, label)
         release = release_incremental(
@@ -133,9 +155,9 @@ class Cycle:
         profiles, delivered = self._handed_over(previous)
         reviews, parties = self._read("reviews", "parties")
         store, registry = self.store, self._registry(label)
-        persons = persons_of(registry, label)
         inputs = BacklogInputs(profiles, delivered, reviews, registry)
-        links, counts = prepare_backlog(store, inputs, sheet=previous, snapshot=label)
+        prepared = prepare_backlog(store, inputs, previous, label, self.strict_deny_list)
+        (links, counts), persons = prepared
         release, *_ = side_by_side(
             store.spark,
             lambda: release_recovery(store, links, delivered, reviews, persons, parties, label),
@@ -154,10 +176,15 @@ def delivery_cycle(
     stage: str | None = None,
     snapshots: Sequence[str] = (FIRST_SNAPSHOT, SECOND_SNAPSHOT, LATEST_SNAPSHOT),
     first_release: str = FIRST_RELEASE,
+    exception: str | None = CONTEST_EXCEPTION,
+    name_rules: str | None = None,
     id_overrides: Mapping[str, str] | None = None,
+    strict_deny_list: bool = False,
 ) -> DataFrame:
     """Run the unfinished deliveries in order, or one named stage, and return all releases."""
-    cycle = Cycle(Store(spark, out_dir), data_dir, snapshots, first_release, id_overrides)
+    contest = read_contest_rules(spark, data_dir, exception, name_rules, id_overrides)
+    store = Store(spark, out_dir)
+    cycle = Cycle(store, data_dir, snapshots, first_release, contest, strict_deny_list)
     if stage:
         cycle.run(stage)
     else:

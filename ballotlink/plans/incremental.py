@@ -19,7 +19,7 @@ from ballotlink.plans.publishing import RELEASE_TABLE, Saved, for_client, publis
 from ballotlink.plans.registry import persons_of
 from ballotlink.plans.reviews import is_settled, sheet_of, write_sheet
 from ballotlink.plans.terms import IDENTITY, PROFILE
-from ballotlink.sources.folders import materialize
+from ballotlink.sources.folders import materialize, materialize_all
 from ballotlink.sources.store import Store
 from ballotlink.sources.tables import read_tables
 
@@ -32,14 +32,18 @@ _EXACT_NAMES = {
 }
 
 
+def worklist_inputs(profiles: DataFrame, registry: DataFrame, snapshot: str) -> list[DataFrame]:
+    """The profiles with their identity, and a snapshot's persons, each computed only once."""
+    return materialize_all(PROFILE.add(profiles, *IDENTITY), persons_of(registry, snapshot))
+
+
 def leftovers(
-    profiles: DataFrame, delivered: DataFrame, corrections: DataFrame, order: Sequence[str]
+    rows: DataFrame, delivered: DataFrame, corrections: DataFrame, order: Sequence[str]
 ) -> DataFrame:
     """The distinct profiles that are quarantined or whose state and number were not delivered.
 
     Names that were corrected by hand are left to their corrections.
     """
-    rows = PROFILE.add(profiles, *IDENTITY)
     served = PROFILE.select(delivered, "place", "number")
     # All three tests depend on the identity alone, so they run before any whole row is moved.
     identities = with_membership(rows.groupBy(*IDENTITY).count(), served.columns, is_served=served)
@@ -58,7 +62,8 @@ def build_worklist(
 ) -> DataFrame:
     """The leftovers with the ID of the missing person who has their names, ``dup`` and ``status``.
 
-    ``order`` names the columns that identify a profile row and say which of two came first.
+    Profiles and persons come from :func:`worklist_inputs`. ``order`` names the columns that
+    identify a profile row and say which of two came first.
     """
     missing = anti_join(persons, delivered, [PERSON_ID]).groupBy(*_EXACT_NAMES.values())
     rows = leftovers(profiles, delivered, corrections, order)
@@ -142,7 +147,8 @@ def incremental_worklist(
     profiles, delivered, corrections, registry = read_tables(
         spark, data_dir, "profiles", "delivered", "corrections", "registry"
     )
-    worklist = build_worklist(profiles, delivered, corrections, persons_of(registry, snapshot))
+    profiles, persons = worklist_inputs(profiles, registry, snapshot)
+    worklist = build_worklist(profiles, delivered, corrections, persons)
     return save_worklist(Store(spark, out_dir), worklist, snapshot).rows
 
 
@@ -157,7 +163,8 @@ def incremental_delivery(
     profiles, delivered, corrections, reviews, registry = read_tables(
         spark, data_dir, "profiles", "delivered", "corrections", "reviews", "registry"
     )
-    persons, store = persons_of(registry, snapshot), Store(spark, out_dir)
+    profiles, persons = worklist_inputs(profiles, registry, snapshot)
+    store = Store(spark, out_dir)
     worklist = build_worklist(profiles, delivered, corrections, persons)
     linked = materialize(worklist.where(F.isnotnull(PERSON_ID)))
     release = release_incremental(store, linked, delivered, corrections, reviews, persons, snapshot)

@@ -1,22 +1,25 @@
 """The first delivery: stack the batches, quarantine repeats, and link by ballot slot.
 
 Every person of a slot is a partner of every row of that slot. All of them therefore face the same
-rivals, so a contest is settled once per slot and the pairs are never listed.
+rivals, so a contest is settled once per slot. Pairs are listed only if name rules must see them.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from ballotlink.election import CONTEST_EXCEPTION, FIRST_RELEASE, FIRST_SNAPSHOT
-from ballotlink.functions.values import override_by_pattern
-from ballotlink.layouts import PERSON_ID, PROFILE_COLUMNS, SOURCE_COLUMNS
+from ballotlink.errors import JobError
+from ballotlink.functions.values import holds, override_by_pattern
+from ballotlink.layouts import PERSON_ID, PROFILE_COLUMNS, SOURCE_COLUMNS, layout
 from ballotlink.operators.columns import stack
-from ballotlink.operators.duplicates import drop_all_duplicates, split_by, split_repeated
-from ballotlink.operators.groups import with_group_size
-from ballotlink.operators.joins import anti_join, join
+from ballotlink.operators.duplicates import split_by
+from ballotlink.operators.groups import with_group_size, with_group_stats
+from ballotlink.operators.joins import anti_join, join, tiled_join
 from ballotlink.operators.quality import counted, require_unique
 from ballotlink.plans.intake import (
     STACKED_IDENTITY,
@@ -25,6 +28,7 @@ from ballotlink.plans.intake import (
     read_batches,
     stack_batches,
 )
+from ballotlink.plans.linking import with_name_rule
 from ballotlink.plans.publishing import (
     RELEASE_TABLE,
     Saved,
@@ -32,7 +36,7 @@ from ballotlink.plans.publishing import (
     publish_csv,
     publish_json,
 )
-from ballotlink.plans.registry import persons_of
+from ballotlink.plans.registry import persons_of, require_snapshot
 from ballotlink.plans.reports import missing_required_values, totals_per_office
 from ballotlink.plans.terms import REGISTRY
 from ballotlink.session import side_by_side
@@ -43,6 +47,27 @@ from ballotlink.sources.tables import read_table
 # A ballot slot in stacked rows and in persons.
 SLOT_COLUMNS = {"figure_id": "nr_candidato", "district_id": "place", "office_title": "office"}
 _GAP_COLUMNS = (PERSON_ID, "nm_ue", "nm_candidato", "nm_urna_candidato", "ds_cargo", "nr_candidato")
+NAME_RULES = layout(("row_id", LongType()), "figure_name", PERSON_ID)
+
+
+class ContestRules(NamedTuple):
+    """The hand-written rules that settle contested slots; see :func:`resolve_slots`."""
+
+    exception: str | None = CONTEST_EXCEPTION
+    id_overrides: Mapping[str, str] | None = None
+    name_rules: DataFrame | None = None
+
+
+def read_contest_rules(
+    spark: SparkSession,
+    data_dir: str,
+    exception: str | None,
+    name_rules: str | None,
+    id_overrides: Mapping[str, str] | None = None,
+) -> ContestRules:
+    """The rules from a job's options; ``name_rules`` names a table of ``NAME_RULES``."""
+    table = read_table(spark, data_dir, name_rules, NAME_RULES) if name_rules else None
+    return ContestRules(exception, id_overrides, table)
 
 
 def slot_holders(registry: DataFrame, snapshot: str) -> DataFrame:
@@ -59,6 +84,14 @@ def link_by_slot(rows: DataFrame, persons: DataFrame) -> DataFrame:
     return join(rows, slots, SLOT_COLUMNS)
 
 
+def _is_excepted(exception: str | None) -> Column:
+    return holds(F.col("nome_urna").contains(exception)) if exception else F.lit(False)
+
+
+def _as_delivered(pairs: DataFrame) -> DataFrame:
+    return for_client(pairs.withColumn("party", F.coalesce("party", "nm_partido")))
+
+
 def winners(rows: DataFrame, contest: Sequence[str], exception: str | None) -> DataFrame:
     """The winning row of each contest that has one.
 
@@ -69,8 +102,7 @@ def winners(rows: DataFrame, contest: Sequence[str], exception: str | None) -> D
     row = F.struct(*SOURCE_COLUMNS, *[name for name in PROFILE_COLUMNS if name not in grouped])
     names = rows.groupBy(*grouped).agg(F.count("*").alias("rows"), F.min(row).alias("earliest"))
 
-    is_excepted = F.col("nome_urna").contains(exception) if exception else F.lit(False)
-    staying = F.when(is_excepted, F.col("rows")).otherwise(F.col("rows") - 1)
+    staying = F.when(_is_excepted(exception), F.col("rows")).otherwise(F.col("rows") - 1)
     contests = names.groupBy(*contest).agg(
         ((F.sum("rows") == 1) | (F.sum(staying) == 1)).alias("is_decided"),
         F.max_by(F.struct("nome_urna", "earliest"), staying).alias("best"),
@@ -78,17 +110,55 @@ def winners(rows: DataFrame, contest: Sequence[str], exception: str | None) -> D
     return contests.where("is_decided").select(*contest, "best.nome_urna", "best.earliest.*")
 
 
+def rewrite_pairs(
+    rows: DataFrame, persons: DataFrame, name_rules: DataFrame, exception: str | None
+) -> DataFrame:
+    """Every pair of a row and a person of its slot, with what the name rules make of it.
+
+    A ``conflicting`` pair, whose person has others too, gets the ID of the last rule within its
+    name as ``new_id``. It is ``kept`` on the terms of :func:`winners`, among the conflicting pairs
+    of that ID. A pair ``is_delivered`` if no other kept pair has its new ID.
+    """
+    slot, order = list(SLOT_COLUMNS), F.struct(*SOURCE_COLUMNS, "old_id")
+    holders = persons.select(*SLOT_COLUMNS.values(), PERSON_ID, "nm_partido")
+    pairs = tiled_join(
+        rows.select(*SOURCE_COLUMNS, *PROFILE_COLUMNS, F.xxhash64(*SOURCE_COLUMNS).alias("spread")),
+        holders.toDF(*slot, "old_id", "nm_partido"),
+        slot,
+        ("spread", "old_id"),
+    )
+    pairs = materialize(pairs.withColumn("conflicting", F.col("n_left") > 1))
+    conflicts, others = split_by(pairs, F.col("conflicting"))
+    ruled = with_name_rule(conflicts, name_rules).withColumns(
+        {"new_id": F.coalesce(f"rule.{PERSON_ID}", "old_id"), "rule_row_id": F.col("rule.row_id")}
+    )
+    ruled = with_group_stats(materialize(ruled), ["new_id", "nome_urna"], last=F.max(order))
+    judged = stack(
+        ruled.withColumn("kept", (order < F.col("last")) | _is_excepted(exception)),
+        others.withColumns({"new_id": F.col("old_id"), "kept": F.lit(True)}),
+    )
+    judged = with_group_stats(judged, ["new_id"], n_kept=F.count_if("kept"))
+    return judged.withColumn("is_delivered", F.expr("kept AND n_kept = 1"))
+
+
 def resolve_slots(
     rows: DataFrame,
     persons: DataFrame,
     exception: str | None = CONTEST_EXCEPTION,
     id_overrides: Mapping[str, str] | None = None,
+    name_rules: DataFrame | None = None,
 ) -> DataFrame:
     """One delivery row for each person whose slot has a winning row.
 
     ``id_overrides`` maps patterns of names to IDs. A row with rivals whose name has such a pattern
     leaves its slot and competes for that person alone, who in turn takes no row from the slot.
+    ``name_rules`` instead rewrite each of a row's pairs on its own; see :func:`rewrite_pairs`.
     """
+    if name_rules is not None:
+        if id_overrides:
+            raise JobError("give either name rules or ID overrides, not both")
+        pairs = rewrite_pairs(rows, persons, name_rules, exception).where("is_delivered")
+        return _as_delivered(pairs.withColumnRenamed("new_id", PERSON_ID))
     by_rule = []
     if id_overrides:
         ruled_id = override_by_pattern(F.lit(None), "figure_name", id_overrides)
@@ -98,8 +168,7 @@ def resolve_slots(
         by_rule = [join(winners(claimed, [PERSON_ID], exception), persons, [PERSON_ID])]
         persons = anti_join(persons, claimed, [PERSON_ID])
     by_slot = join(winners(rows, list(SLOT_COLUMNS), exception), persons, SLOT_COLUMNS)
-    pairs = stack(by_slot, *by_rule)
-    return for_client(pairs.withColumn("party", F.coalesce("party", "nm_partido")))
+    return _as_delivered(stack(by_slot, *by_rule))
 
 
 def coverage_gaps(stacked: DataFrame, persons: DataFrame) -> DataFrame:
@@ -115,7 +184,7 @@ def release_initial(
     *,
     snapshot: str = FIRST_SNAPSHOT,
     label: str = FIRST_RELEASE,
-    id_overrides: Mapping[str, str] | None = None,
+    contest: ContestRules = ContestRules(),
 ) -> Saved:
     """Make the first release and save everything that later runs and the client need."""
     counts = {}
@@ -131,19 +200,22 @@ def release_initial(
         lambda: keep(stack_batches(batches), STACKED_TABLE),
         lambda: materialize(slot_holders(registry, snapshot)),
     )
+    # Identities are counted once, on their four columns alone, and tell the gaps as well.
+    identities = materialize(stacked.groupBy(*STACKED_IDENTITY).count())
+    repeated = identities.where("count > 1")
 
     def deliver() -> DataFrame:
-        unique = drop_all_duplicates(stacked, STACKED_IDENTITY)
+        unique = join(stacked, repeated, STACKED_IDENTITY, "anti")
         linked = keep(link_by_slot(unique, persons), "linked_profiles")
-        resolved = resolve_slots(linked, persons, id_overrides=id_overrides)
+        resolved = resolve_slots(linked, persons, *contest)
         check = partial(require_unique, key=PERSON_ID, what=f"release {label}")
         return keep(resolved, RELEASE_TABLE, check=check)
 
     delivery, *_ = side_by_side(
         store.spark,
         deliver,
-        lambda: keep(split_repeated(stacked, STACKED_IDENTITY).removed, "quarantined_profiles"),
-        lambda: keep(coverage_gaps(stacked, persons), "registry_gaps"),
+        lambda: keep(join(stacked, repeated, STACKED_IDENTITY, "semi"), "quarantined_profiles"),
+        lambda: keep(coverage_gaps(identities, persons), "registry_gaps"),
     )
     side_by_side(
         store.spark,
@@ -162,9 +234,15 @@ def initial_delivery(
     *,
     snapshot: str = FIRST_SNAPSHOT,
     label: str = FIRST_RELEASE,
+    exception: str | None = CONTEST_EXCEPTION,
+    name_rules: str | None = None,
     id_overrides: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Turn the five batches and the first extract into a delivery of one profile per person."""
     batches, registry = read_batches(spark, data_dir), read_table(spark, data_dir, "registry")
-    options = {"snapshot": snapshot, "label": label, "id_overrides": id_overrides}
-    return release_initial(Store(spark, out_dir), batches, registry, **options).rows
+    contest = read_contest_rules(spark, data_dir, exception, name_rules, id_overrides)
+    store = Store(spark, out_dir)
+    if label in store.labels(RELEASE_TABLE):
+        require_snapshot(registry, snapshot)
+    options = {"snapshot": snapshot, "label": label, "contest": contest}
+    return release_initial(store, batches, registry, **options).rows

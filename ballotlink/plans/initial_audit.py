@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from ballotlink.election import CONTEST_EXCEPTION, FIRST_RELEASE, FIRST_SNAPSHOT
-from ballotlink.functions.urls import is_placeholder
+from ballotlink.functions.urls import page_key
 from ballotlink.functions.values import first_that_applies
 from ballotlink.layouts import PERSON_ID, SOURCE_COLUMNS, layout
 from ballotlink.operators.columns import literal_table, stack
@@ -14,17 +14,19 @@ from ballotlink.operators.groups import with_group_size
 from ballotlink.operators.joins import join, left_join
 from ballotlink.operators.quality import total
 from ballotlink.plans.initial import (
+    NAME_RULES,
     SLOT_COLUMNS,
     coverage_gaps,
     link_by_slot,
     resolve_slots,
+    rewrite_pairs,
     slot_holders,
     winners,
 )
 from ballotlink.plans.intake import STACKED_IDENTITY, file_rows, read_batches, stack_batches
 from ballotlink.plans.registry import is_eligible, snapshot_of
 from ballotlink.session import side_by_side
-from ballotlink.sources.folders import materialize
+from ballotlink.sources.folders import materialize, materialize_all
 from ballotlink.sources.store import Store
 from ballotlink.sources.tables import read_table
 
@@ -125,14 +127,33 @@ def quarantined_persons(
 ) -> DataFrame:
     """List the persons who have rows in quarantine, and how many different pages those offer.
 
-    Where they offer one page, the rows are mere repeats and can be released without a review.
+    Spellings of one address count once. Where the rows offer one page, they are mere repeats and
+    can be released without a review.
     """
     rows, persons = _sized_rows_and_persons(spark, data_dir, snapshot)
     is_held = F.col("dup") > 1
     slots = rows.groupBy(*SLOT_COLUMNS).agg(
         F.count_if(is_held).alias("quarantined_rows"),
-        F.count_distinct(F.when(is_held & ~is_placeholder("url"), F.col("url"))).alias("pages"),
+        F.count_distinct(F.when(is_held, page_key("url"))).alias("pages"),
         F.count_if(~is_held).alias("other_rows"),
     )
     held = join(slots.where("quarantined_rows > 0"), persons, SLOT_COLUMNS)
     return held.select(PERSON_ID, "nm_candidato", "quarantined_rows", "pages", "other_rows")
+
+
+def resolve_pair_conflicts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    snapshot: str = FIRST_SNAPSHOT,
+    name_rules: str = "corrections",
+    exception: str | None = CONTEST_EXCEPTION,
+) -> DataFrame:
+    """Show for every link of the first delivery what a table of name rules would make of it."""
+    unique, persons = materialize_all(
+        drop_all_duplicates(stack_batches(read_batches(spark, data_dir)), STACKED_IDENTITY),
+        slot_holders(read_table(spark, data_dir, "registry"), snapshot),
+    )
+    rules = read_table(spark, data_dir, name_rules, NAME_RULES)
+    results = ("old_id", "new_id", "rule_row_id", "conflicting", "kept", "is_delivered")
+    return rewrite_pairs(unique, persons, rules, exception).select(*SOURCE_COLUMNS, *results)

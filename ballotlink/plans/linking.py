@@ -8,7 +8,7 @@ from ballotlink.functions.text import words
 from ballotlink.functions.urls import is_placeholder
 from ballotlink.layouts import PERSON_ID
 from ballotlink.operators.assignment import assign_closest
-from ballotlink.operators.columns import stack, with_computed
+from ballotlink.operators.columns import with_computed
 from ballotlink.operators.duplicates import split_repeated
 from ballotlink.operators.joins import anti_join, join, left_join, tiled_join
 from ballotlink.operators.linkage import link_in_passes, with_sole_match
@@ -112,12 +112,10 @@ def link_normalized(
         PROFILE.select(profiles, "row_id", "name", *keys),
         REGISTRY.select(persons, PERSON_ID, "name", *keys),
     )
-    # Not a left join, in which Spark cannot split a key that is hot among the persons.
-    links = tiled_join(rows, entries, keys, ("row_id", PERSON_ID), null_safe=False).selectExpr(
+    links = tiled_join(rows, entries, keys, ("row_id", PERSON_ID), "left", null_safe=False)
+    return links.selectExpr(
         "row_id", PERSON_ID, "n_right AS n_persons", "name_x = name_y AS same_spelling"
     )
-    unlinked = anti_join(rows, entries, keys, null_safe=False)
-    return stack(links, unlinked.selectExpr("row_id", "0 AS n_persons"))
 
 
 def link_cascade(
@@ -172,9 +170,13 @@ def approx_similar_names(
     """Search each unlinked profile's whole state for similar names, whatever its ballot number."""
     rows, persons = unlinked_and_persons(*read_sides(spark, data_dir, snapshot), "place")
     similar = trigram_join(rows, persons, ["place"], "name_key", min_similarity)
-    for side, bearers, bearer_id in (("left", rows, "row_id"), ("right", persons, PERSON_ID)):
-        on = {"place": "place", f"{side}_text": "name_key"}
-        similar = join(similar, bearers.select(bearer_id, *on.values()), on)
+    for text, bearers, ids in (
+        ("left_text", rows, ("right_text", "row_id")),
+        ("right_text", persons, ("row_id", PERSON_ID)),
+    ):
+        named = bearers.selectExpr(ids[1], "place", f"name_key AS {text}")
+        similar = tiled_join(materialize(similar), named, ["place", text], ids)
+        similar = similar.drop("n_left", "n_right")
     return similar.select("row_id", PERSON_ID, "similarity")
 
 

@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from ballotlink.election import LATEST_SNAPSHOT, NOT_REGISTERED, REGISTERED
 from ballotlink.functions.urls import is_placeholder
-from ballotlink.functions.values import first_that_applies
-from ballotlink.layouts import PERSON_ID, PROFILE_COLUMNS, layout
+from ballotlink.functions.values import either, first_that_applies
+from ballotlink.layouts import DELIVERY_COLUMNS, PERSON_ID, PROFILE_COLUMNS, layout
 from ballotlink.operators.changes import before_and_after, change_kind
 from ballotlink.operators.columns import stack
 from ballotlink.operators.duplicates import apply_policies, split_by
 from ballotlink.operators.groups import keep_first, keep_last
-from ballotlink.operators.joins import replace_by_key, with_membership
+from ballotlink.operators.joins import anti_join, left_join, with_membership
+from ballotlink.operators.linkage import with_sole_match
 from ballotlink.operators.quality import counted, each_value
 from ballotlink.plans.publishing import for_client
-from ballotlink.plans.registry import deny_list_of, persons_of
+from ballotlink.plans.registry import deny_list_of, persons_of, require_snapshot, usable_id
 from ballotlink.plans.terms import PROFILE, REGISTRY, TOLERANT_ALIASED
 from ballotlink.session import side_by_side
+from ballotlink.sources.folders import materialize
 from ballotlink.sources.store import Store
 from ballotlink.sources.tables import read_table, read_tables
 
@@ -127,34 +129,61 @@ def deduplicate_delivery(
     *,
     policies: Sequence[str] = ("prune_all", "keep_first"),
 ) -> DataFrame:
-    """Thin out the delivered rows of repeated IDs by duplicate policies, applied in turn.
+    """Thin out the delivered rows of one ID and name by duplicate policies, applied in turn.
 
-    By default each ID keeps its first row with a real page, or else its first row. Rows without an
-    ID are nobody's duplicates and stay.
+    By default each keeps its first row with a real page, or else its first row. Rows that share an
+    ID under different tolerant names may be different people, and all stay. So do rows whose ID is
+    missing or withheld.
     """
-    identified, others = split_by(read_table(spark, data_dir, "delivered"), F.isnotnull(PERSON_ID))
-    marked = apply_policies(identified, [PERSON_ID], "row_id", is_placeholder("url"), policies)
+    delivered = read_table(spark, data_dir, "delivered")
+    identified, others = split_by(delivered, F.isnotnull(usable_id()))
+    keyed, keys = PROFILE.add(identified, "name_key"), [PERSON_ID, "name_key"]
+    marked = apply_policies(keyed, keys, "row_id", is_placeholder("url"), policies).drop("name_key")
     fate = F.when(F.isnull("removed_by"), "kept").otherwise("removed")
     saved = Store(spark, out_dir).save(stack(marked, others), "deduplication", parts=fate)
     return saved.select("row_id", PERSON_ID, "removed_by")
 
 
-def merge_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace all profiles of a hand-corrected candidate by the newest correction.
+def _with_candidate(corrections: DataFrame, persons: DataFrame) -> DataFrame:
+    """Add the ``person`` whom a correction means, and that ``candidate``'s tolerant keys."""
+    keys = TOLERANT_ALIASED
+    entries = materialize(REGISTRY.select(persons, PERSON_ID, *keys).toDF("person", *keys))
+    by_id = entries.select("person", F.struct(*keys).alias("registered"))
+    by_keys = with_sole_match(PROFILE.add(corrections, *keys), entries, keys, "person")
+    found = {
+        "person": either(F.isnull("registered"), F.col("person"), F.col(PERSON_ID)),
+        "candidate": F.coalesce("registered", F.struct(*keys)),
+    }
+    return left_join(by_keys, by_id, {PERSON_ID: "person"}).withColumns(found)
+
+
+def merge_corrections(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    snapshot: str = LATEST_SNAPSHOT,
+) -> DataFrame:
+    """Replace all profiles of a hand-corrected candidate by the newest correction, with its ID.
 
-    A candidate is a tolerant name, a ballot number and a state, so namesakes are left alone.
-    Corrections that lack one of the three are set aside.
+    Corrections often hold a partial name, so the candidate is the person with their ID, and only
+    failing that whoever has their tolerant name, ballot number and state. Namesakes under another
+    number or state are left alone. Corrections that can be placed in neither way are set aside.
     """
-    profiles, corrections = read_tables(spark, data_dir, "profiles", "corrections")
+    profiles, corrections, registry = read_tables(
+        spark, data_dir, "profiles", "corrections", "registry"
+    )
     store, keys = Store(spark, out_dir), TOLERANT_ALIASED
-    usable, incomplete = split_by(PROFILE.add(corrections, *keys), F.isnotnull(F.concat(*keys)))
-    merged = replace_by_key(
-        PROFILE.add(profiles, *keys).withColumn("origin", F.lit("profiles")),
-        keep_last(usable, keys, CORRECTION_ORDER).withColumn("origin", F.lit("corrections")),
-        keys,
+    placed = materialize(_with_candidate(corrections, persons_of(registry, snapshot)))
+    usable, incomplete = split_by(placed, F.isnotnull(F.coalesce("person", F.concat(*keys))))
+    newest = keep_last(usable, ["person", "candidate"], CORRECTION_ORDER).withColumns(
+        {"origin": F.lit("corrections"), PERSON_ID: F.coalesce("person", PERSON_ID)}
     )
-    store.save(incomplete.drop(*keys), "incomplete_corrections")
-    return store.save(merged.select("origin", "row_id", *PROFILE_COLUMNS), "corrected_profiles")
+    spellings = usable.select(*keys).union(usable.select("candidate.*"))
+    untouched = anti_join(PROFILE.add(profiles, *keys), spellings, keys, null_safe=False)
+    merged = stack(untouched.withColumn("origin", F.lit("profiles")), newest)
+    store.save(incomplete.select(*corrections.columns), "incomplete_corrections")
+    return store.save(merged.select("origin", "row_id", *DELIVERY_COLUMNS), "corrected_profiles")
 
 
 def delivery_upsert(
@@ -167,18 +196,19 @@ def delivery_upsert(
     """Merge the corrections into the stored delivery, and delete who is no longer a person.
 
     The first run makes the table from the delivered rows. A merge commits the new table and its
-    deleted rows together, so a stop leaves the old table in place.
+    deleted rows together, so a stop leaves the old table in place. Deleted rows go through every
+    later merge too: they stay on record, and return if their person is registered again.
     """
     delivered, corrections, registry = read_tables(
         spark, data_dir, "delivered", "corrections", "registry"
     )
     store = Store(spark, out_dir)
+    require_snapshot(registry, snapshot)
 
     def merge() -> None:
         if not store.labels(KEYED_TABLE):
             store.save(_as_keyed_table(delivered), KEYED_TABLE, parts=F.lit("live"))
-        table = store.load(KEYED_TABLE, schema=KEYED_DELIVERY, part="live")
-        merged = apply_corrections(table, corrections)
+        merged = apply_corrections(store.load(KEYED_TABLE, schema=KEYED_DELIVERY), corrections)
         checked = with_membership(merged, [PERSON_ID], is_person=persons_of(registry, snapshot))
         fate = F.when(F.col("is_person"), "live").otherwise("deleted")
         store.save(checked, KEYED_TABLE, parts=fate)

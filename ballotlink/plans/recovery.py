@@ -11,10 +11,10 @@ from ballotlink.operators.duplicates import drop_all_duplicates
 from ballotlink.operators.groups import keep_first
 from ballotlink.operators.joins import anti_join, natural_join, semi_join
 from ballotlink.operators.quality import counted, each_value
-from ballotlink.plans.backlog import links_of, prepare_backlog, read_backlog_inputs
+from ballotlink.plans.backlog import BacklogInputs, links_of, prepare_backlog, read_backlog_inputs
 from ballotlink.plans.lookups import party_lookup
 from ballotlink.plans.publishing import RELEASE_TABLE, Saved, for_client, publish_csv
-from ballotlink.plans.registry import persons_of
+from ballotlink.plans.registry import entries_of, persons_of
 from ballotlink.plans.reviews import sheet_of
 from ballotlink.plans.terms import PROFILE, REGISTRY
 from ballotlink.session import side_by_side
@@ -50,6 +50,16 @@ def recover(
     return retained.selectExpr(*columns).union(recovered.selectExpr(*columns))
 
 
+def rehearse_recovery(
+    inputs: BacklogInputs, parties: DataFrame, sheet: str, snapshot: str, strict_deny_list: bool
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The persons, the backlog's links and the delivery of a recovery, none of them published."""
+    entries = materialize(entries_of(inputs.registry, snapshot, strict_deny_list))
+    persons, links = entries.where("NOT is_barred"), links_of(inputs, sheet, entries)
+    answers = sheet_of(inputs.reviews, snapshot)
+    return persons, links, recover(links, answers, inputs.delivered, persons, parties)
+
+
 def remaining_persons(persons: DataFrame, delivery: DataFrame) -> DataFrame:
     """The persons whom a delivery covers neither by ID nor by tolerant name and state."""
     keys = ("name_key", "aliased_state_key")
@@ -99,12 +109,13 @@ def recovery_delivery(
     *,
     sheet: str = SECOND_SNAPSHOT,
     snapshot: str = LATEST_SNAPSHOT,
+    strict_deny_list: bool = False,
 ) -> DataFrame:
     """Add the persons recovered by tolerant links and by review to the delivery, and publish it."""
     inputs, store = read_backlog_inputs(spark, data_dir), Store(spark, out_dir)
-    _, delivered, reviews, registry = inputs
-    persons, parties = persons_of(registry, snapshot), read_table(spark, data_dir, "parties")
-    links = prepare_backlog(store, inputs, sheet, snapshot).rows
+    _, delivered, reviews, _ = inputs
+    parties = read_table(spark, data_dir, "parties")
+    (links, _), persons = prepare_backlog(store, inputs, sheet, snapshot, strict_deny_list)
     return release_recovery(store, links, delivered, reviews, persons, parties, snapshot).rows
 
 
@@ -115,13 +126,12 @@ def registry_remaining(
     *,
     sheet: str = SECOND_SNAPSHOT,
     snapshot: str = LATEST_SNAPSHOT,
+    strict_deny_list: bool = False,
 ) -> DataFrame:
     """Save the persons who would still be without a profile after the recovery."""
     inputs, store = read_backlog_inputs(spark, data_dir), Store(spark, out_dir)
-    _, delivered, reviews, registry = inputs
-    persons, parties = persons_of(registry, snapshot), read_table(spark, data_dir, "parties")
-    links = links_of(inputs, sheet, snapshot)
-    delivery = recover(links, sheet_of(reviews, snapshot), delivered, persons, parties)
+    parties = read_table(spark, data_dir, "parties")
+    persons, _, delivery = rehearse_recovery(inputs, parties, sheet, snapshot, strict_deny_list)
     covering = materialize(delivery.select(PERSON_ID, "figure_name", "district_id"))
     return store.save(remaining_persons(persons, covering), REMAINING_TABLE, snapshot)
 

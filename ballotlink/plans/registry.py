@@ -9,17 +9,21 @@ from ballotlink.election import (
     FILE_INCLUDE,
     INELIGIBLE_STATUS,
     SUBSTITUTE_OFFICE_WORD,
+    WITHHELD_ID,
 )
 from ballotlink.errors import MissingInputError
 from ballotlink.functions.values import first_that_applies
 from ballotlink.layouts import PERSON_ID, REGISTRY_COLUMNS, TABLES
+from ballotlink.operators.columns import quoted, stack
 from ballotlink.operators.duplicates import drop_all_duplicates, with_duplicate_flags
+from ballotlink.operators.groups import with_group_stats
 from ballotlink.operators.joins import join, left_join
 from ballotlink.operators.quality import count_values
-from ballotlink.plans.terms import REGISTRY
+from ballotlink.plans.terms import REGISTRY, TOLERANT_ALIASED
+from ballotlink.sources.folders import materialize
 from ballotlink.sources.store import Store
 from ballotlink.sources.tables import read_table
-from ballotlink.sources.text_files import read_csv_folder
+from ballotlink.sources.text_files import read_csv_folder, read_mixed_csv
 
 SNAPSHOT_AND_ID = ("snapshot_label", PERSON_ID)
 
@@ -34,6 +38,11 @@ def is_eligible() -> Column:
     )
 
 
+def usable_id(column: str = PERSON_ID) -> Column:
+    """An ID that stands for one person; null where it is withheld."""
+    return F.nullif(column, F.lit(WITHHELD_ID))
+
+
 def snapshot_of(registry: DataFrame, label: str) -> DataFrame:
     """The rows of one extract."""
     return registry.where(F.col("snapshot_label") == label)
@@ -77,6 +86,19 @@ def deny_list_of(registry: DataFrame, label: str, *, keep_repeated: bool = False
     return barred if keep_repeated else unambiguous(barred)
 
 
+def entries_of(registry: DataFrame, label: str, strict: bool = False) -> DataFrame:
+    """The persons and the deny list of a snapshot, told apart by ``is_barred``.
+
+    The ``strict`` deny list also has the rows whose ID is repeated, withheld or missing.
+    """
+    is_barred = F.col("ds_situacao_candidatura") == INELIGIBLE_STATUS
+    rows = snapshot_of(registry, label).select(*REGISTRY_COLUMNS, is_barred.alias("is_barred"))
+    counts_if_alone = is_eligible() if strict else is_eligible() | is_barred
+    identified = rows.where(counts_if_alone & F.isnotnull(PERSON_ID))
+    alone = drop_all_duplicates(identified, [PERSON_ID, "is_barred"])
+    return alone.union(rows.where(is_barred)) if strict else alone
+
+
 def import_extracts(
     spark: SparkSession,
     folder: str,
@@ -84,15 +106,44 @@ def import_extracts(
     *,
     include: str = FILE_INCLUDE,
     exclude: str | None = FILE_EXCLUDE,
+    multiline: bool = False,
     line_end: str | None = None,
 ) -> DataFrame:
-    """Import a folder of the court's CSV extracts, chosen by name, as one snapshot per label."""
+    """Import a folder of the court's CSV extracts, chosen by name, as one snapshot per label.
+
+    A large extract is read by many tasks, unless its values are declared to be ``multiline``.
+    """
     rows = read_csv_folder(
-        spark, folder, TABLES["registry"], include, exclude, multiline=True, line_end=line_end
+        spark, folder, TABLES["registry"], include, exclude, multiline=multiline, line_end=line_end
     )
     return Store(spark, out_dir).save_each(rows, "registry", "snapshot_label")
 
 
+def import_download(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str | None = None,
+    *,
+    include: str = FILE_INCLUDE,
+    exclude: str | None = FILE_EXCLUDE,
+) -> DataFrame:
+    """Import the court's download as it comes: a folder per day, with files of any layout.
+
+    The label is the name of a file's folder, after any ``=``. Columns that the jobs do not know are
+    kept, and rows get IDs above those of the days imported before.
+    """
+    store = Store(spark, out_dir)
+    rows = read_mixed_csv(spark, folder, include, exclude, REGISTRY_COLUMNS, "snapshot_label")
+    earlier = store.load_many("registry", store.labels("registry"), TABLES["registry"])
+    first_id = (earlier.agg(F.max("row_id")).first()[0] or 0) + 1
+    numbered = rows.select(
+        (first_id + F.monotonically_increasing_id()).alias("row_id"),
+        F.substring_index("snapshot_label", "=", -1).alias("snapshot_label"),
+        *[quoted(name) for name in rows.columns if name not in ("row_id", "snapshot_label")],
+    )
+    return store.save_each(numbered, "registry", "snapshot_label")
+
+
 def registry_prepare(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the persons of every snapshot, with state and office labels that profiles can match."""
     registry, store = read_table(spark, data_dir, "registry"), Store(spark, out_dir)
@@ -159,3 +210,46 @@ def registry_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "status_clash": F.col("n_statuses") > 1,
     }
     return conflicts.withColumn("kind", first_that_applies(kinds, "other"))
+
+
+def registry_candidate_index(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Give every registry row a candidate key that holds across snapshots, even without an ID.
+
+    The ``basis`` is the row's own ``id``, or else its tolerant keys: under them the registry has
+    one ID (``recovered``), none (``anonymous``) or several (``ambiguous``). A row that lacks a key
+    stays ``alone``. A candidate's key is its lowest row ID.
+    """
+    signed = REGISTRY.add(read_table(spark, data_dir, "registry"), *TOLERANT_ALIASED)
+    is_complete = F.expr(" AND ".join(f"{key} != ''" for key in TOLERANT_ALIASED))
+    signature = F.when(is_complete, F.struct(*TOLERANT_ALIASED)).alias("signature")
+    person_id = usable_id().alias("id")
+    rows = materialize(signed.select("row_id", "snapshot_label", person_id, signature))
+    known = rows.groupBy("signature").agg(F.min("id").alias("least"), F.max("id").alias("greatest"))
+    bases = {
+        "id": F.isnotnull("id"),
+        "alone": F.isnull("signature"),
+        "anonymous": F.isnull("least"),
+        "recovered": F.col("least") == F.col("greatest"),
+    }
+    unidentified = left_join(rows.where("id IS NULL"), known, ["signature"], null_safe=False)
+    placed = (
+        stack(rows.where("id IS NOT NULL"), unidentified)
+        .withColumn("basis", first_that_applies(bases, "ambiguous"))
+        .selectExpr(
+            "row_id",
+            "snapshot_label",
+            "basis",
+            "if(basis = 'recovered', least, id) AS person_id",
+            "if(basis = 'anonymous', signature, NULL) AS signature",
+            "if(basis IN ('alone', 'ambiguous'), row_id, NULL) AS lone_row",
+        )
+    )
+    index = with_group_stats(
+        placed,
+        ["person_id", "signature", "lone_row"],
+        candidate_key=F.min("row_id"),
+        n_snapshots=F.count_distinct("snapshot_label"),
+    ).select("row_id", "candidate_key", "person_id", "basis", "n_snapshots")
+    return Store(spark, out_dir).save(index, "candidate_index")

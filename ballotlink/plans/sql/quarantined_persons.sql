@@ -1,6 +1,6 @@
 SELECT nr_cpf_candidato, nm_candidato,
   count(*) FILTER (quarantined) AS quarantined_rows,
-  count(DISTINCT url) FILTER (quarantined AND NOT {is_placeholder: url}) AS pages,
+  count(DISTINCT {page_key: url}) FILTER (quarantined) AS pages,
   count(*) FILTER (NOT quarantined) AS other_rows
 FROM {registry_prepare}
 JOIN {slotted_rows} ON slot IS NOT DISTINCT FROM [nr_candidato, place, office]
