@@ -1,8 +1,16 @@
 """Every batch job by name, grouped as a team meets them in the course of a campaign."""
 
-from ballotlink.models import active_review, field_weights, pair_classifier, url_choice
+from ballotlink.models import (
+    active_review,
+    field_weights,
+    learned_links,
+    pair_classifier,
+    url_choice,
+)
 from ballotlink.plans import (
     backlog,
+    blocking,
+    collecting,
     cycle,
     diagnostics,
     incremental,
@@ -33,15 +41,19 @@ GROUPS = {
         recovery.recovery_delivery,
         backlog.unmatched_profiles,
         recovery.registry_remaining,
+        collecting.collection_sheets,
+        repairs.repaired_release,
         publishing.delivery_export_csv,
         publishing.delivery_export_json,
     ),
     "Registry": (
         registry.import_extracts,
+        registry.import_download,
         registry.registry_prepare,
         registry.filter_eligible,
         registry.flag_duplicates,
         registry.registry_id_conflicts,
+        registry.registry_candidate_index,
         registry_changes.registry_snapshot_diff,
         registry_changes.registry_history,
         registry_changes.status_transitions,
@@ -72,6 +84,7 @@ GROUPS = {
         linking.approx_similar_names,
         linking.one_to_one_assignment,
         linking.golden_profiles,
+        registry_changes.refresh_stored_links,
     ),
     "Reviews and upkeep": (
         backlog.review_export,
@@ -102,9 +115,12 @@ GROUPS = {
         initial_audit.initial_step_audit,
         initial_audit.initial_row_fates,
         initial_audit.quarantined_persons,
+        initial_audit.resolve_pair_conflicts,
     ),
     "Diagnostics": (
         diagnostics.unmatched_reasons,
+        backlog.deny_list_escapes,
+        blocking.blocking_rule_search,
         diagnostics.match_rule_yield,
         diagnostics.match_rule_quality,
         diagnostics.match_key_collisions,
@@ -119,6 +135,7 @@ GROUPS = {
         field_weights.match_weights_em,
         pair_classifier.match_classifier,
         pair_classifier.suspect_labels,
+        learned_links.learned_recovery,
         active_review.active_review,
         url_choice.url_choice_model,
     ),

@@ -1,10 +1,14 @@
 """How the registry changes from one extract to the next."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from ballotlink.election import FIRST_SNAPSHOT, LATEST_SNAPSHOT
-from ballotlink.errors import JobError
+from ballotlink.errors import JobError, MissingInputError
 from ballotlink.layouts import PERSON_ID, layout
 from ballotlink.operators.changes import (
     across_snapshots,
@@ -14,6 +18,7 @@ from ballotlink.operators.changes import (
 )
 from ballotlink.operators.duplicates import drop_all_duplicates
 from ballotlink.operators.joins import join, with_membership
+from ballotlink.plans.backlog import registry_verdicts, with_outcome
 from ballotlink.plans.registry import (
     SNAPSHOT_AND_ID,
     persons_of,
@@ -21,7 +26,8 @@ from ballotlink.plans.registry import (
     snapshot_of,
     unambiguous,
 )
-from ballotlink.plans.terms import REGISTRY
+from ballotlink.plans.terms import PROFILE, REGISTRY, TOLERANT_ALIASED
+from ballotlink.sources.folders import materialize
 from ballotlink.sources.store import Store
 from ballotlink.sources.tables import read_table, read_tables
 
@@ -30,8 +36,46 @@ _PARTY_AND_STATUS = ("nm_partido", "ds_situacao_candidatura")
 COMPARED_COLUMNS = (*_NAMES, "place", "office", *_PARTY_AND_STATUS)
 VERSIONED_COLUMNS = (*_NAMES, "ds_cargo", *_PARTY_AND_STATUS)
 
-HISTORY_TABLE = "registry_history"
-HISTORY = layout(PERSON_ID, "valid_from", "valid_to", *VERSIONED_COLUMNS)
+
+@dataclass(frozen=True)
+class History:
+    """A stored table of versions: a key, ``valid_from``, ``valid_to``, and their values."""
+
+    table: str
+    schema: StructType
+
+    def merge(self, store: Store, current: DataFrame, label: str) -> DataFrame:
+        """Merge in one snapshot's rows, and return the versions that it closes or leaves open.
+
+        A merge reads only the versions that were open before it, and saves those it closes apart
+        from the others. Closed versions are never rewritten, and the newest merge can be repeated.
+        """
+        merged = store.labels(self.table)
+        if merged and label < merged[-1]:
+            raise JobError(f"snapshot {label} is older than {merged[-1]}, which is already merged")
+        previous = [earlier for earlier in merged if earlier < label][-1:]
+        open_versions = store.load_many(self.table, previous, self.schema, part="open")
+        key, _, _, *columns = self.schema.names
+        versions = advance_history(open_versions, current, key, columns, label)
+        state = F.when(F.isnull("valid_to"), "open").otherwise("closed")
+        return store.save(versions, self.table, label, parts=state)
+
+    def due(self, store: Store, labels: Sequence[str]) -> list[str]:
+        """The labels from the newest merged one on, which may have been imported again since."""
+        newest = max(store.labels(self.table), default="")
+        return [label for label in labels if label >= newest]
+
+    def load(self, store: Store) -> DataFrame:
+        """All versions."""
+        merged = store.labels(self.table)
+        closed = store.load_many(self.table, merged, self.schema, part="closed")
+        return closed.union(store.load_many(self.table, merged[-1:], self.schema, part="open"))
+
+
+_VALIDITY = ("valid_from", "valid_to")
+CANDIDACIES = History("registry_history", layout(PERSON_ID, *_VALIDITY, *VERSIONED_COLUMNS))
+LINKS = History("link_history", layout(("row_id", LongType()), *_VALIDITY, "outcome", PERSON_ID))
+LINK_CHANGES_TABLE = "link_changes"
 
 
 def registry_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,27 +118,8 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_into_history(store: Store, registry: DataFrame, label: str) -> None:
-    """Merge one snapshot into the stored history.
-
-    A merge reads only the versions that were open before it, and saves those it closes apart from
-    those it leaves open. Closed versions are never rewritten, and the newest merge can be repeated.
-    """
-    merged = store.labels(HISTORY_TABLE)
-    if merged and label < merged[-1]:
-        raise JobError(f"snapshot {label} is older than {merged[-1]}, which is already merged")
-    previous = [earlier for earlier in merged if earlier < label][-1:]
-    open_versions = store.load_many(HISTORY_TABLE, previous, HISTORY, part="open")
-    current = unambiguous(snapshot_of(registry, label))
-    versions = advance_history(open_versions, current, PERSON_ID, VERSIONED_COLUMNS, label)
-    state = F.when(F.isnull("valid_to"), "open").otherwise("closed")
-    store.save(versions, HISTORY_TABLE, label, parts=state)
-
-
-def load_history(store: Store) -> DataFrame:
-    """All versions of the stored history."""
-    merged = store.labels(HISTORY_TABLE)
-    closed = store.load_many(HISTORY_TABLE, merged, HISTORY, part="closed")
-    return closed.union(store.load_many(HISTORY_TABLE, merged[-1:], HISTORY, part="open"))
+    """Merge one snapshot into the stored history of the candidacies."""
+    CANDIDACIES.merge(store, unambiguous(snapshot_of(registry, label)), label)
 
 
 def registry_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -104,11 +129,32 @@ def registry_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
     A stored history is continued from its newest snapshot.
     """
     registry, store = read_table(spark, data_dir, "registry"), Store(spark, out_dir)
-    newest = max(store.labels(HISTORY_TABLE), default="")
-    for label in snapshot_labels(registry):
-        if label >= newest:
-            merge_into_history(store, registry, label)
-    return load_history(store)
+    for label in CANDIDACIES.due(store, snapshot_labels(registry)):
+        merge_into_history(store, registry, label)
+    return CANDIDACIES.load(store)
+
+
+def refresh_stored_links(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, up_to: str | None = None
+) -> DataFrame:
+    """Bring the stored links up to date, and record when a profile's person or outcome changed.
+
+    Snapshots are applied in turn, from the newest stored one ``up_to`` a label or the last. The
+    versions that each one opens or closes are also saved apart.
+    """
+    profiles, registry = read_tables(spark, data_dir, "profiles", "registry")
+    store, labels = Store(spark, out_dir), snapshot_labels(registry)
+    if up_to is not None:
+        if up_to not in labels:
+            raise MissingInputError(f"the registry has no snapshot {up_to}; it has {labels}")
+        labels = labels[: labels.index(up_to) + 1]
+    keyed = materialize(PROFILE.select(profiles, "row_id", *TOLERANT_ALIASED))
+    for label in LINKS.due(store, labels):
+        standings = with_outcome(keyed, registry_verdicts(registry, label))
+        versions = LINKS.merge(store, standings, label)
+        changed = versions.where(F.coalesce("valid_to", "valid_from") == label)
+        store.save(changed, LINK_CHANGES_TABLE, label)
+    return LINKS.load(store)
 
 
 def ballot_substitutions(

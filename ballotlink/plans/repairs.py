@@ -5,30 +5,44 @@ from pyspark.sql import functions as F
 
 from ballotlink.election import LATEST_SNAPSHOT, PERSON_ID_DIGITS
 from ballotlink.functions.labels import normalize_place
+from ballotlink.functions.urls import is_placeholder
 from ballotlink.functions.values import either, first_that_applies, matches
-from ballotlink.layouts import PERSON_ID
+from ballotlink.layouts import DELIVERY, DELIVERY_COLUMNS, PERSON_ID, PROFILE_COLUMNS
 from ballotlink.operators.columns import rename_columns, with_computed
 from ballotlink.operators.duplicates import drop_all_duplicates
+from ballotlink.operators.groups import with_group_stats
 from ballotlink.operators.joins import left_join, natural_join, with_membership
 from ballotlink.operators.linkage import with_sole_match
+from ballotlink.operators.quality import (
+    counted,
+    each_value,
+    require_balance,
+    require_same_rows,
+    require_unique,
+)
 from ballotlink.plans.lookups import party_lookup
 from ballotlink.plans.profiles import with_repaired_state
-from ballotlink.plans.registry import persons_of
+from ballotlink.plans.publishing import for_client
+from ballotlink.plans.registry import persons_of, usable_id
 from ballotlink.plans.terms import PROFILE, REGISTRY, TOLERANT_ALIASED
+from ballotlink.sources.folders import materialize
+from ballotlink.sources.store import Store
 from ballotlink.sources.tables import read_tables
+from ballotlink.sources.text_files import read_records, write_records
 
+FATES = ("released", "duplicate", "withdrawn", "unresolved")
+REPAIRED_TABLE = "repaired_release"
+REPAIRED_EXPORT = "exports/repaired_csv"
 
-def repair_person_ids(
-    spark: SparkSession, data_dir: str, *, snapshot: str = LATEST_SNAPSHOT
-) -> DataFrame:
-    """Propose the right ID for delivered rows that a wrong one would get withdrawn or confused.
+
+def with_proposed_id(delivered: DataFrame, persons: DataFrame) -> DataFrame:
+    """The rows with their ID as ``old_id``, the ``new_id`` that the registry proposes, and why.
 
     A short ID has ``lost_zeros`` if, padded, it is that of a person with the row's ballot number.
-    Otherwise the one person with the row's tolerant keys decides, and the row's own ID is
-    ``missing``, that of an ``other_person``, or ``unknown``.
+    Otherwise the one person with the row's tolerant keys decides, and the ``fault`` of an ID that
+    differs is to be ``missing``, that of an ``other_person``, or ``unknown``.
     """
-    delivered, registry = read_tables(spark, data_dir, "delivered", "registry")
-    persons, keys = persons_of(registry, snapshot), TOLERANT_ALIASED
+    keys = TOLERANT_ALIASED
     is_short = matches("old_id", rf"\A[0-9]{{1,{PERSON_ID_DIGITS - 1}}}\z")
     rows = rename_columns(delivered, {PERSON_ID: "old_id"}).withColumn(
         "padded_id", F.when(is_short, F.lpad("old_id", PERSON_ID_DIGITS, "0"))
@@ -45,10 +59,73 @@ def repair_person_ids(
     }
     return rows.select(
         "row_id",
+        *PROFILE_COLUMNS,
         "old_id",
         either(F.col("lost_zeros"), F.col("padded_id"), F.col(PERSON_ID)).alias("new_id"),
         first_that_applies(faults, "unknown").alias("fault"),
-    ).where("new_id IS NOT NULL AND NOT new_id <=> old_id")
+    )
+
+
+def repair_person_ids(
+    spark: SparkSession, data_dir: str, *, snapshot: str = LATEST_SNAPSHOT
+) -> DataFrame:
+    """Propose the right ID for delivered rows that a wrong one would get withdrawn or confused."""
+    delivered, registry = read_tables(spark, data_dir, "delivered", "registry")
+    proposals = with_proposed_id(delivered, persons_of(registry, snapshot))
+    return proposals.where("new_id IS NOT NULL AND NOT new_id <=> old_id").drop(*PROFILE_COLUMNS)
+
+
+def with_fate(delivered: DataFrame, persons: DataFrame) -> DataFrame:
+    """The rows under their repaired IDs, each with one of the ``FATES``.
+
+    A row without a proposal keeps its own ID, unless that is withheld. Each person's first row with
+    a real page, or else their first row, is released.
+    """
+    repaired = F.coalesce("new_id", usable_id("old_id")).alias(PERSON_ID)
+    rows = with_proposed_id(delivered, persons).select("row_id", *PROFILE_COLUMNS, repaired)
+    rows = materialize(with_membership(rows, [PERSON_ID], is_person=persons))
+    best = F.min(F.struct(is_placeholder("url").alias("no_page"), "row_id"))["row_id"]
+    fates = {
+        "unresolved": F.isnull(PERSON_ID),
+        "withdrawn": ~F.col("is_person"),
+        "released": F.col("row_id") == F.col("best"),
+    }
+    ranked = with_group_stats(rows, [PERSON_ID], best=best)
+    fate = first_that_applies(fates, "duplicate").alias("fate")
+    return ranked.select("row_id", *DELIVERY_COLUMNS, fate)
+
+
+def repaired_release(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    snapshot: str = LATEST_SNAPSHOT,
+) -> DataFrame:
+    """Make a clean client release of the hand-kept delivery, and tell each row's fate.
+
+    The CSV counts only if it reads back exactly, with null, empty text and the text NA kept apart.
+    A released row comes with its ``csv_record`` from those files.
+    """
+    delivered, registry = read_tables(spark, data_dir, "delivered", "registry")
+    store = Store(spark, out_dir)
+    judged = with_fate(delivered, materialize(persons_of(registry, snapshot)))
+    judged, seen = counted(judged, each_value("fate", FATES))
+
+    def check(rows: DataFrame) -> None:
+        require_balance(delivered.count(), {fate: seen.get[fate] for fate in FATES}, "delivered")
+        require_unique(rows.where("fate = 'released'"), PERSON_ID, "the repaired release")
+
+    fates = store.save(judged, "release_fates", snapshot, parts=F.col("fate"), check=check)
+    release = store.save(for_client(fates.where("fate = 'released'")), REPAIRED_TABLE, snapshot)
+
+    def write(folder: str) -> None:
+        write_records(release, folder)
+        require_same_rows(release, read_records(spark, folder, DELIVERY), "the CSV export")
+
+    records = read_records(spark, store.export(REPAIRED_EXPORT, snapshot, write), DELIVERY)
+    records = records.selectExpr(PERSON_ID, "'released' AS fate", "csv_record")
+    return left_join(fates.select("row_id", PERSON_ID, "fate"), records, [PERSON_ID, "fate"])
 
 
 def state_code_arbitration(
