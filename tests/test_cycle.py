@@ -105,6 +105,26 @@ def test_a_stopped_run_resumes_at_its_unfinished_stage(
     assert store.folder("delivery", "0905") == first_release
 
 
+def test_a_stopped_rerun_of_a_finished_stage_is_redone_as_a_whole(
+    spark, small_data, finished, tmp_path, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError
+
+    tables = {name: rows_of(small_data, name) for name in TABLES} | {"corrections": []}
+    data_dir = write_tables(tmp_path, tables)
+    store = Store(spark, str(shutil.copytree(finished.root.path, tmp_path / "out")))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(incremental, "publish_csv", stop)
+        delivery_cycle(spark, data_dir, store.root.path, stage="incremental")
+    with pytest.raises(MissingInputError, match="release 1209 is not finished"):
+        delivery_cycle(spark, data_dir, store.root.path, stage="recovery")
+
+    n_rows = delivery_cycle(spark, data_dir, store.root.path).where("release_label = 1209").count()
+    assert n_rows != publishing.load_release(finished, "1209").count()
+    test_audit_and_export_agree_with_the_release(store, "1209", ";")
+
+
 def test_a_further_snapshot_adds_a_recovery_that_changes_no_delivered_row(
     spark, small_data, finished, tmp_path
 ):

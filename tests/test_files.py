@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 
 from ballotlink.errors import LayoutError, MissingInputError, QualityError
-from ballotlink.layouts import TABLES, layout
+from ballotlink.layouts import REGISTRY_COLUMNS, TABLES, layout
 from ballotlink.plans import publishing
 from ballotlink.plans.intake import batch_file_ingest
-from ballotlink.plans.registry import import_extracts
+from ballotlink.plans.registry import import_download, import_extracts
 from ballotlink.sources import text_files
 from ballotlink.sources.importing import table_from_csv, table_from_drop_folder
 from ballotlink.sources.tables import read_table
@@ -38,6 +38,27 @@ def test_csv_keeps_all_but_the_three_spellings_of_null(spark, store, separator):
     assert_rows(read, [(v, v) for v in [*VALUES, None, None, None]])
 
 
+def exported_bytes(store):
+    files = Path(store.folder(publishing.CSV_EXPORTS[";"])).glob("*.csv")
+    return [file.read_bytes() for file in files]
+
+
+def test_only_null_is_a_bare_na_and_every_file_has_a_header(spark, store):
+    rows = frame(spark, "n long, a string", (1, None), (2, "NA"), (3, ""), (None, 'é";\n'))
+    publishing.publish_csv(store, rows.coalesce(1), ";")
+    assert exported_bytes(store) == ['"n";"a"\n1;NA\n2;"NA"\n3;""\nNA;"é"";\n"\n'.encode()]
+    publishing.publish_csv(store, rows, ";")
+    assert all(content.startswith(b'"n";"a"\n') for content in exported_bytes(store))
+    publishing.publish_csv(store, rows.limit(0), ";")
+    assert exported_bytes(store) == [b'"n";"a"\n']
+
+
+def test_records_read_back_with_null_empty_text_and_na_apart(spark, out_dir):
+    listed = [(value, value) for value in [*VALUES, None, "", "NA", '""x' * 50_000]]
+    text_files.write_records(frame(spark, "a string, b string", *listed), out_dir)
+    assert_rows(text_files.read_records(spark, out_dir, layout("a", "b")).select("a", "b"), listed)
+
+
 def test_json_keeps_everything_and_writes_nulls_out(spark, store):
     listed = [(v, None) for v in [*VALUES, None, "", "NA"]]
     read = publishing.publish_json(store, frame(spark, "a string, b string", *listed))
@@ -83,6 +104,34 @@ def test_extracts_are_chosen_by_name_and_saved_per_label(spark, tmp_path, store,
         import_extracts(spark, folder, include="nothing")
 
 
+def test_a_large_extract_is_read_by_many_tasks_unless_its_values_span_lines(
+    spark, tmp_path, configured
+):
+    configured({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"})
+    lines = [HEADER, *[f"{n};0309;1;2;NAME;B;S;SENADOR;P;APTO" for n in range(100)]]
+    plain = put(tmp_path / "0309", a_csv="\n".join(lines))
+    for rows in (import_extracts(spark, plain), import_download(spark, plain)):
+        assert rows.count() == 100 and len(rows.inputFiles()) > 3
+    broken = put(tmp_path / "1209", a_csv="\n".join(lines).replace("NAME", '"A\nB"'))
+    for rows in (import_extracts(spark, broken, multiline=True), import_download(spark, broken)):
+        assert_rows(rows.select("nm_candidato"), [["A\nB"]] * 100)
+
+
+def test_a_download_is_stacked_by_column_name_and_labelled_by_folder(spark, tmp_path, out_dir):
+    known, download = [name.upper() for name in REGISTRY_COLUMNS], tmp_path / "down load"
+    download.mkdir()
+    put(download / "0309", a_csv=",".join(known) + '\r\n007,1," A;\nB",NA,,,,\r\n', ZZ_csv="x\ny")
+    reversed_header = "\ufeff" + ";".join(["ANO ELEIÇÃO", *known[::-1]])
+    put(download / "day=1209", **{"b [1]_csv": f"{reversed_header}\n2026;;;;;;C,D;2;008\n"})
+    rows = import_download(spark, str(download), out_dir)
+    found = rows.select("snapshot_label", "nr_cpf_candidato", "nm_candidato", "ano_eleicao")
+    assert_rows(found, [("0309", "007", " A;\nB", None), ("1209", "008", "C,D", "2026")])
+    import_download(spark, str(download), out_dir, include="^a")
+    assert read_table(spark, out_dir, "registry").select("row_id").distinct().count() == 2
+    with pytest.raises(LayoutError, match="ZZ.csv lacks the columns"):
+        import_download(spark, str(download), exclude=None)
+
+
 def test_files_whose_headers_differ_are_not_stacked(spark, tmp_path):
     folder = put(tmp_path, big_csv="A,B\n1,2\n3,4\n", swapped_csv="B,A\n2,1\n")
     with pytest.raises(Exception, match="swapped.csv"):

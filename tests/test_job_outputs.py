@@ -2,15 +2,17 @@
 
 import csv
 from collections import Counter
+from functools import partial
 from itertools import groupby
 from pathlib import Path
 
 import pytest
 
-from ballotlink.errors import JobError, LayoutError
+from ballotlink.errors import JobError, LayoutError, MissingInputError
 from ballotlink.layouts import DELIVERY, PERSON_ID
 from ballotlink.plans import (
     backlog,
+    collecting,
     incremental,
     initial,
     intake,
@@ -71,6 +73,20 @@ def test_an_override_settles_a_shared_slot_and_leaves_lone_rows_alone(spark):
     assert_rows(ruled, [("VEL LUN", "2"), ("ORA TIM", "1"), ("VEL LUNA", "3")])
 
 
+def test_the_exception_text_can_be_changed_or_turned_off(spark):
+    rows, persons = [("10", "FIRST", "D'ULM"), ("10", "SECOND", "DA LUZ")], [("1", "10")]
+    assert_rows(resolved(spark, rows, persons, exception="LUZ"), [("SECOND", "1")])
+    assert_rows(resolved(spark, rows, persons, exception=None), [])
+
+
+def test_a_name_rule_rewrites_each_conflicting_pair_before_the_rescue(spark):
+    rows = [("10", "VEL LUN", "VEL"), ("10", "ORA TIM", "ORA"), ("11", "VEL LUNA", "LUNA")]
+    persons = [("1", "10"), ("2", "10"), ("3", "11")]
+    rules = table(spark, "corrections", {"figure_name": "VEL", PERSON_ID: "9"})
+    ruled = resolved(spark, rows, persons, name_rules=rules)
+    assert_rows(ruled, [("VEL LUN", "9"), ("VEL LUNA", "3")])
+
+
 def test_a_batch_that_lacks_a_template_column_is_named(spark, small_data):
     batches = intake.read_batches(spark, small_data)
     cut = batches._replace(legacy_profiles=batches.legacy_profiles.drop("numero"))
@@ -177,10 +193,71 @@ def test_returned_reviews_go_to_three_trays(spark, awkward_data, store, out_dir)
 def test_merging_the_same_corrections_again_changes_nothing(spark, awkward_data, store, out_dir):
     expected = stated("delivery_upsert", awkward_data)
     maintenance.delivery_upsert(spark, awkward_data, out_dir)
-    deleted = store.load(maintenance.KEYED_TABLE, part="deleted").count()
-    assert deleted == len(stated("corrected_rows", awkward_data)) - len(expected)
+    deleted = store.load(maintenance.KEYED_TABLE, part="deleted").collect()
+    assert len(deleted) == len(stated("corrected_rows", awkward_data)) - len(expected)
     assert_rows(store.load("rows_without_id").select(PERSON_ID).distinct(), [[None]])
     assert_rows(maintenance.delivery_upsert(spark, awkward_data, out_dir), expected)
+    assert_rows(store.load(maintenance.KEYED_TABLE, part="deleted"), deleted)
+
+
+@pytest.mark.parametrize(
+    ("job", "output", "label"),
+    [
+        (maintenance.delivery_upsert, maintenance.KEYED_TABLE, "current"),
+        (initial.initial_delivery, "delivery", "0905"),
+    ],
+)
+def test_an_unknown_snapshot_cannot_empty_a_stored_table(
+    spark, awkward_data, store, out_dir, job, output, label
+):
+    store.save(table(spark, "delivered", {}), output, label)
+    with pytest.raises(MissingInputError, match="no snapshot 1409"):
+        job(spark, awkward_data, out_dir, snapshot="1409")
+    assert store.load(output, label).count() == 1
+
+
+def test_stored_links_go_on_from_their_newest_snapshot(spark, awkward_data, store, out_dir):
+    refresh = partial(registry_changes.refresh_stored_links, spark, awkward_data, out_dir)
+    refresh(up_to="1209")
+    first = store.version(registry_changes.LINKS.table, "0309")
+    with pytest.raises(MissingInputError, match="no snapshot 1409"):
+        refresh(up_to="1409")
+    expected = stated("refresh_stored_links", awkward_data)
+    assert_rows(refresh(), expected)
+    assert store.version(registry_changes.LINKS.table, "0309") == first
+    changes = store.load(registry_changes.LINK_CHANGES_TABLE, "1309")
+    assert_rows(changes, [row for row in expected if "1309" in row[1:3]])
+
+
+def test_the_strict_deny_list_stops_the_ordinary_rows_and_the_escapes(spark, awkward_data):
+    links = backlog.backlog_link(spark, awkward_data, strict_deny_list=True).collect()
+    escapes = stated("deny_list_escapes", awkward_data)
+    denied = [row for row in stated("backlog_link", awkward_data) if row[9] == "denied"] + escapes
+    assert escapes
+    assert_rows([row[:9] for row in links if row.outcome == "denied"], [row[:9] for row in denied])
+
+
+def test_the_first_delivery_follows_its_name_rules(spark, awkward_data):
+    delivery = initial.initial_delivery(spark, awkward_data, name_rules="corrections")
+    pairs = {(*pair[:3], pair[-1]): pair[3:-1] for pair in stated("initial_pairs", awkward_data)}
+    resolved = stated("resolve_pair_conflicts", awkward_data)
+    assert_rows(delivery, [(*pairs[pair[:4]], pair[4]) for pair in resolved if pair[-1]])
+
+
+@pytest.mark.parametrize("data", ["awkward_data", "empty_data"])
+def test_forms_fill_the_fewest_sheets_of_their_state(spark, request, data, store, out_dir):
+    data_dir = request.getfixturevalue(data)
+    forms = collecting.collection_sheets(spark, data_dir, out_dir, sheet_rows=4)
+    assert_rows(forms.drop("sheet_id"), stated("collection_forms", data_dir))
+    sheets = store.load(collecting.SHEET_LIST_TABLE, "1309").collect()
+    needed = {state: -(-n // 4) for state, n in forms.groupBy("nome_ue").count().collect()}
+    assert Counter(sheet.nome_ue for sheet in sheets) == needed
+    folder = Path(store.folder(collecting.SHEETS_EXPORT, "1309"))
+    for sheet in sheets:
+        [file] = folder.glob(f"sheet_id={sheet.sheet_id}/*.csv")
+        with file.open(newline="", encoding="utf-8") as lines:
+            header, *rows = csv.reader(lines)
+        assert header == collecting.FORM_COLUMNS and len(rows) == sheet.n_rows <= 4
 
 
 @pytest.mark.parametrize(

@@ -69,6 +69,15 @@ def test_tiles_give_each_pair_exactly_once(spark, null_safe):
     assert_rows(tiled.select("i", "j", "n_left", "n_right"), pairs)
 
 
+def test_a_left_join_keeps_a_row_once_whether_or_not_its_key_is_tiled(spark):
+    ours = list(enumerate(["hot"] * 3 + ["lonely"] * 9 + [None] * 3 + ["cold"]))
+    left = frame(spark, "i int, k string", *ours)
+    right = frame(spark, "j int, k string", *[(0, "hot")] * 9, (1, None))
+    tiled = joins.tiled_join(left, right, ["k"], ("i", "j"), "left", null_safe=False, tile_pairs=2)
+    expected = [(i, 0, 9) for i in range(3)] * 9 + [(i, None, 0) for i, _ in ours[3:]]
+    assert_rows(tiled.select("i", "j", "n_right"), expected)
+
+
 def test_only_a_sole_match_gives_an_id(spark, left):
     entries = frame(spark, "k string, id int", ("a", 1), ("a", 2), ("b", 3), (None, 4))
     linked = with_sole_match(left.distinct(), entries, ["k"], "id")

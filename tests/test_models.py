@@ -7,10 +7,11 @@ from collections import defaultdict
 import pytest
 
 from ballotlink.errors import MissingInputError
-from ballotlink.layouts import TABLES
-from ballotlink.models.active_review import active_review
+from ballotlink.layouts import DELIVERY, PERSON_ID, TABLES
+from ballotlink.models.active_review import active_review, least_sure
 from ballotlink.models.field_weights import FIELDS, match_weights_em
-from ballotlink.models.pair_classifier import match_classifier, suspect_labels
+from ballotlink.models.learned_links import DOUBTFUL_EXPORT, learned_recovery
+from ballotlink.models.pair_classifier import FEATURES, match_classifier, suspect_labels
 from ballotlink.models.scorecard import Scorecard, Tally
 from ballotlink.models.url_choice import url_choice_model
 from tests.awkward import awkward_tables
@@ -146,7 +147,7 @@ def test_a_cases_own_review_never_moves_its_scores(spark, awkward_data, tmp_path
 
 
 def test_a_small_review_budget_trains_a_good_model(spark, medium_data, store, out_dir):
-    log = active_review(spark, medium_data, out_dir, cycles=4, batch_size=20).collect()
+    log = active_review(spark, medium_data, out_dir, cycles=4, batch_size=20, queue=True).collect()
     asked = {(row.profile_row_id, row.registry_row_id) for row in log}
     labelled = set(map(pair_of, rows_of(medium_data, "match_labels")))
     assert len(log) == len(asked) == 80 and asked <= labelled
@@ -154,3 +155,39 @@ def test_a_small_review_budget_trains_a_good_model(spark, medium_data, store, ou
     assert max(log).held_out_accuracy >= 0.9
     queue = {row[:2] for row in store.load("review_queue", "1309").collect()}
     assert len(queue) == 20 and not queue & labelled
+
+
+def test_the_few_doubtful_pairs_are_chosen_from_among_many_sure_ones(spark):
+    weights = {name: [0.0] * levels for name, levels in FEATURES.items()}
+    model = Scorecard(0.0, weights | {"name_level": [6.0, -6.0, 0.3, -0.3]})
+    pairs = spark.range(2000).selectExpr(
+        "id AS profile_row_id",
+        "id AS registry_row_id",
+        "int(id % 2 + if(id < 40, 2, 0)) AS name_level",
+        *[f"0 AS {name}" for name in list(FEATURES)[1:]],
+    )
+    chosen = least_sure(pairs, model, 10).collect()
+    assert len(chosen) == 10 and {pair.name_level for pair in chosen} == {2, 3}
+
+
+def test_learned_links_recover_most_unmatched_profiles_and_a_saved_model_decides_alike(
+    spark, medium_data, store, out_dir
+):
+    rows = learned_recovery(spark, medium_data, out_dir).collect()
+    unmatched = [row[:1] for row in stated("link_allow_deny", medium_data) if row[1] == "unmatched"]
+    assert_rows([row[:1] for row in rows], unmatched)
+    scores = defaultdict(list)
+    for _, person_id, score, decision in rows:
+        assert (person_id is None) == (score is None) == (decision == "none")
+        scores[decision].append(score)
+    assert 1 >= min(scores["accept"]) > max(scores["review"]) > 0
+    report = store.load_json("reports/learned_recovery")
+    assert report["true_labels"] > 20 and report["precision"] >= 0.9 and report["recall"] >= 0.8
+    accepted = store.load("accepted_links", "1309", DELIVERY).select(PERSON_ID)
+    assert_rows(accepted, [row[1:2] for row in rows if row.decision == "accept"])
+    assert store.labels(DOUBTFUL_EXPORT) == ["1309"]
+    assert_rows(learned_recovery(spark, medium_data, out_dir, train=False, threshold=0), rows)
+
+
+def test_without_profiles_nothing_is_recovered(spark, empty_data):
+    assert learned_recovery(spark, empty_data).collect() == []

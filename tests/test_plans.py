@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ballotlink.operators import duplicates, groups, joins
+from ballotlink.operators import duplicates, groups, joins, similarity
 from ballotlink.operators.linkage import with_sole_match
+from ballotlink.plans import profiling
 from ballotlink.plans.linking import golden_profiles
 from ballotlink.plans.registry import persons_of
 from ballotlink.plans.terms import PROFILE
@@ -72,6 +73,31 @@ def test_the_pairs_of_one_key_are_shared_among_all_tasks(spark, n_left, n_right)
     assert max(per_task) < sum(per_task) / 3
 
 
+def test_a_join_without_large_keys_shuffles_each_side_once(hot_rows, plan_of):
+    ours, theirs = hot_rows.selectExpr("id AS i", "id AS k"), hot_rows.toDF("j", "k")
+    assert plan_of(joins.tiled_join(ours, theirs, ["k"], ("i", "j"))).count("hashpartitioning") == 2
+
+
+def test_the_texts_of_one_crowded_signature_are_compared_by_all_tasks(spark):
+    left, right = (
+        spark.range(1500).selectExpr(f"string(id) AS {side}_text", "1 AS block", "7 AS signature")
+        for side in ("left", "right")
+    )
+    met = similarity._sharing_a_signature(left, right, ["block"])
+    per_task = [count for _, count in met.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1500**2 and max(per_task) < sum(per_task) / 2
+
+
+@pytest.mark.parametrize("job", [profiling.approx_distinct_counts, profiling.approx_hot_keys])
+def test_sketches_leave_the_scan_all_its_tasks(spark, small_data, plan_of, monkeypatch, job):
+    frames, plans = type(spark.range(0)), []
+    collect = frames.collect
+    monkeypatch.setattr(frames, "collect", lambda own: plans.append(plan_of(own)) or collect(own))
+    job(spark, small_data).collect()
+    assert any("_bucket" in plan for plan in plans)
+    assert not any("Coalesce" in plan for plan in plans)
+
+
 def test_persons_are_filtered_and_pruned_in_the_scan_and_shuffled_once(spark, small_data, plan_of):
     persons = persons_of(read_table(spark, small_data, "registry"), "1309")
     plan = plan_of(persons.select("nr_cpf_candidato"), "formatted")

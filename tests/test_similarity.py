@@ -158,6 +158,16 @@ def test_many_copies_on_both_sides_are_assigned_in_one_step(spark, monkeypatch):
     assert len(steps) == 1
 
 
+def test_typos_in_a_crowded_block_are_paired_without_comparing_all_its_names(spark, monkeypatch):
+    chance = random.Random(6)
+    names = ["".join(chance.choices("abcdefghijklmnop", k=12)) for _ in range(120)]
+    left = [(1, name[: 8 if n < 3 else 11], n) for n, name in enumerate(names)]
+    compared = counting_calls(monkeypatch, assignment, "_near_queues")
+    assert_rows(*assigned(spark, left, [(1, name, str(n)) for n, name in enumerate(names)]))
+    [(leftovers, *_)] = compared
+    assert leftovers.count() == 6
+
+
 @pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
 def test_contested_slots_are_settled_closest_names_first(spark, request, data):
     data_dir = request.getfixturevalue(data)
