@@ -168,6 +168,10 @@ class Store:
         """Where the files of a snapshot or an export are."""
         return self._find(table, [label])[0].folder.path
 
+    def version(self, table: str, label: str = CURRENT) -> str:
+        """A name that changes whenever the snapshot is saved again."""
+        return self._find(table, [label])[0].version.path.rpartition("/")[2]
+
     def superseded(self, table: str) -> list[str]:
         """The folders of snapshots that a later save has replaced."""
         snapshots = self._snapshots(table)
