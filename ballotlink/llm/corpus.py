@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlink.operators.columns import require_columns
+from ballotlink.sources.folders import Location
 
 # The columns that each table must have; any others are passed on.
 REQUIRED_COLUMNS = {
@@ -22,6 +23,11 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
     return rows
 
 
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether a data folder holds the table."""
+    return Location(spark, f"{data_dir}/{table}.parquet").exists()
+
+
 def is_held_out() -> Column:
     """Whether a document's labels are kept from training, so that models can be tested on them."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT_FOLD

@@ -20,7 +20,7 @@ from ballotlink.llm import (
     warc,
 )
 from ballotlink.llm.arrays import ID
-from ballotlink.llm.corpus import is_held_out, read_corpus, training_labels
+from ballotlink.llm.corpus import has_table, is_held_out, read_corpus, training_labels
 from ballotlink.llm.vocabulary import BYTE_BPE_FILE, WORD_BPE_FILE, tokenizer_file
 from ballotlink.sources.folders import materialize, scratch_folder
 
@@ -119,9 +119,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every document, label its lines, and say whether it is kept."""
-    docs = read_corpus(spark, data_dir)
-    model = line_quality.train_line_model(docs, training_labels(spark, data_dir))
+    """Measure every document, label its lines, and say whether it is kept.
+
+    In a folder without labels, lines are judged by the rules of thumb alone.
+    """
+    docs, model = read_corpus(spark, data_dir), line_quality.UNTRAINED
+    if has_table(spark, data_dir, "labels"):
+        model = line_quality.train_line_model(docs, training_labels(spark, data_dir))
     return line_quality.quality_report(docs, model).drop("boilerplate_lines")
 
 

@@ -103,3 +103,9 @@ def test_the_job_agrees_with_the_sql_and_the_labels_of_the_sample_corpus(spark,
     labels = {row["doc_id"]: row["quality"] for row in rows_of(medium_data, "labels")}
     judged = [row for row in report if row.doc_id in labels and not row.base_failed]
     assert np.mean([row.kept == labels[row.doc_id] for row in judged]) > 0.99
+
+
+def test_the_job_needs_no_labels(spark, tmp_path):
+    documents(spark, [(1, prose(1)), (2, junk(2))]).write.parquet(f"{tmp_path}/documents.parquet")
+    verdicts = queries.quality_verdicts(spark, str(tmp_path))
+    assert_rows(verdicts.select("doc_id", "kept"), [(1, True), (2, False)])
