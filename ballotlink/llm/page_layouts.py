@@ -170,8 +170,10 @@ class _Layout:
             return self.several(1, 3, lambda: self.passage(self.random.choice(["p", "br"]), 4, 300))
         before = self.some("notice", rate=0.25) + self.some("header", "menu", "advert", rate=0.6)
         if self.name_rate == 1 and self.chance(0.12):
+            middle = ""
+        elif self.name_rate == 1 and self.chance(0.12):
             loose = self.several(0, 1, lambda: self.prose("h1", 4, 120))
-            middle = loose + self.several(0, 4, lambda: self.passage("p", 10, 900))
+            middle = loose + self.several(1, 4, lambda: self.passage("p", 10, 900))
         else:
             middle = self.article()
         middle += self.some("teasers", "comments", rate=0.3)
