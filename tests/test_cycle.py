@@ -111,7 +111,9 @@ def test_a_stopped_rerun_of_a_finished_stage_is_redone_as_a_whole(
     def stop(*_):
         raise InterruptedError
 
-    tables = {name: rows_of(small_data, name) for name in TABLES} | {"corrections": []}
+    tables = {name: rows_of(small_data, name) for name in TABLES}
+    gone = publishing.load_release(finished, "1209").first()[PERSON_ID]
+    tables["registry"] = [row for row in tables["registry"] if row[PERSON_ID] != gone]
     data_dir = write_tables(tmp_path, tables)
     store = Store(spark, str(shutil.copytree(finished.root.path, tmp_path / "out")))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -121,7 +123,7 @@ def test_a_stopped_rerun_of_a_finished_stage_is_redone_as_a_whole(
         delivery_cycle(spark, data_dir, store.root.path, stage="recovery")
 
     n_rows = delivery_cycle(spark, data_dir, store.root.path).where("release_label = 1209").count()
-    assert n_rows != publishing.load_release(finished, "1209").count()
+    assert n_rows == publishing.load_release(finished, "1209").count() - 1
     test_audit_and_export_agree_with_the_release(store, "1209", ";")
 
 

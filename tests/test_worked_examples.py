@@ -349,3 +349,48 @@ def test_the_fate_of_each_row_in_the_first_delivery(run):
     registry = [listed(number, "X", number, day="0309") for number in "123"]
     found = run("initial_row_fates", "source_id fate", registry=registry, profiles=profiles)
     assert_rows(found, enumerate(fates, start=1))
+
+
+def test_a_barred_namesake_outweighs_a_person(run):
+    registry = [*map(listed, "1234", ["ANA", "BIA", "BIA", "CAU"])]
+    registry += [listed("5", "CAU", status="INAPTO"), listed("6", "DAN", day="1209")]
+    profiles = map(row, ["Anna", "Bia", "Cau", "Dan"])
+    found = run("link_allow_deny", "row_id outcome ID", registry=registry, profiles=profiles)
+    others = [(2, "review", None), (3, "denied", None), (4, "unmatched", None)]
+    assert_rows(found, [(1, "matched", "1"), *others])
+
+
+def test_a_gap_is_closed_by_a_real_page_under_the_id_or_the_name_and_state(run):
+    found = run(
+        "registry_gaps",
+        "ID",
+        registry=map(listed, "1234", ["ANA", "BIA", "CAU", "DAN"]),
+        delivered=[row("X", person_id="1"), row("BIA", url="ne", person_id="2")],
+        corrections=[row("Cau", "99"), row("DAN", state="Elsewhere")],
+    )
+    assert_rows(found, [["2"], ["4"]])
+
+
+def test_the_registry_decides_between_a_state_label_and_a_district_code(run):
+    found = run(
+        "state_code_arbitration",
+        "row_id verdict",
+        states=[{"sigla": "TV", "uf": "Tavim"}],
+        registry=map(listed, "123", "ABC", ["10"] * 3, ["TAVIM", "ARUVÃ", "ELSEWHERE"]),
+        profiles=[
+            *[row(name, ocd_id="country:xz/fed:tv") for name in "ABCD"],
+            row("A", state="Tavim", ocd_id="country:xz/fed:tv"),
+        ],
+    )
+    assert_rows(found, enumerate(["code", "label", "neither", "unknown"], start=1))
+
+
+def test_the_party_list_is_held_against_the_majority_of_linked_candidates(run):
+    found = run(
+        "party_list_check",
+        "party_id support witnesses finding",
+        registry=[listed("1", "A"), listed("2", "B", nm_partido="PARTIDO B")],
+        profiles=[row(name, party_id=party) for name, party in ["Ap", "Ap", "Bp", "Bq", "Br"]],
+        parties=[{"party": "PARTIDO A", "party_id": party} for party in "pq"],
+    )
+    assert_rows(found, [("p", 2, 3, "agrees"), ("q", 1, 1, "differs"), ("r", 1, 1, "unlisted")])
