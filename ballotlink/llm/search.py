@@ -10,7 +10,6 @@ of the next wave, so later shards prune more, and return only the few hits that
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -22,16 +21,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ballotlink.llm.arrays import Pieces, binary_from, owners_of, rebatched, run_offsets
+from ballotlink.llm.arrays import Pieces, binary_from, offsets_of, owners_of, rebatched, run_offsets
 from ballotlink.llm.files import opened
 from ballotlink.llm.salting import salted_lookup
 from ballotlink.llm.tasks import per_partition, per_value, text_of
-from ballotlink.llm.wand import Shard
+from ballotlink.llm.wand import Queries, Shard
 from ballotlink.operators.joins import left_join
 from ballotlink.operators.quality import total
 from ballotlink.sources.folders import materialize
 
-SHARD_BYTES = 18 * 2**20
+SHARD_BYTES = 12 * 2**20
 WAVE_GROWTH = 16
 
 _SHARD_LAYOUT = (
@@ -39,7 +38,7 @@ _SHARD_LAYOUT = (
     "terms array<string>, sizes array<int>, documents binary, counts binary"
 )
 _HIT_LAYOUT = "query_id long, doc_id long, score double"
-_QUERIES_AT_ONCE = 256
+_QUERY_BLOCK_BYTES = 2**23
 
 
 class Bm25(NamedTuple):
@@ -135,20 +134,25 @@ def _load(row: pa.RecordBatch, mean_length: float, bm25: Bm25) -> Shard:
 
 
 def _query_blocks(files: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    waiting = []
     for uri in files:
         with opened(uri) as file:
-            yield from pq.ParquetFile(file).iter_batches(_QUERIES_AT_ONCE, use_threads=False)
+            for batch in pq.ParquetFile(file).iter_batches(256, use_threads=False):
+                waiting.append(batch)
+                if sum(batch.nbytes for batch in waiting) > _QUERY_BLOCK_BYTES:
+                    yield pa.concat_batches(waiting)
+                    waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
-def _search_block(shard: Shard, list_of: dict, queries: pa.RecordBatch, k: int) -> list[tuple]:
-    terms, weights = queries["terms"].flatten().flatten()
-    lists = np.fromiter(map(list_of.get, terms.to_numpy(False), repeat(-1)), np.intp)
-    borders = queries["terms"].value_lengths().to_numpy().cumsum()[:-1]
-    each = np.split(lists, borders), np.split(weights.to_numpy(), borders)
-    return [
-        shard.top(lists[lists >= 0], weights[lists >= 0], k, threshold or 0.0)
-        for lists, weights, threshold in zip(*each, queries["threshold"].to_pylist())
-    ]
+def _resolved(block: pa.RecordBatch, shard_terms: pa.Array) -> Queries:
+    """The queries with each term replaced by its list, or left out if the shard has none."""
+    terms, weights = block["terms"].flatten().flatten()
+    lists = pc.index_in(terms, shard_terms).fill_null(-1).to_numpy().astype(np.intp)
+    offsets = offsets_of(lists >= 0)[offsets_of(block["terms"].value_lengths().to_numpy())]
+    thresholds = block["threshold"].fill_null(0).to_numpy()
+    return Queries(offsets, lists[lists >= 0], weights.to_numpy()[lists >= 0], thresholds)
 
 
 def _search_shards(
@@ -156,14 +160,12 @@ def _search_shards(
 ) -> Iterator[dict]:
     for row in (batch[at : at + 1] for batch in batches for at in range(batch.num_rows)):
         shard = _load(row, mean_length, bm25)
-        list_of = {term: at for at, term in enumerate(row["terms"].flatten().to_numpy(False))}
-        for queries in _query_blocks(files):
-            documents, scores = zip(*_search_block(shard, list_of, queries, k))
-            asked_by = np.arange(queries.num_rows).repeat([len(found) for found in documents])
+        for block in _query_blocks(files):
+            asked_by, documents, scores = shard.top(_resolved(block, row["terms"].flatten()), k)
             yield {
-                "query_id": queries["query_id"].take(asked_by),
-                "doc_id": row["doc_ids"].flatten().take(np.concatenate(documents)),
-                "score": np.concatenate(scores),
+                "query_id": block["query_id"].take(asked_by),
+                "doc_id": row["doc_ids"].flatten().take(documents),
+                "score": scores,
             }
 
 

@@ -9,17 +9,41 @@ and bound a document by its own postings. The long lists hold most postings and
 they bound a document by their maximum in its block, and are opened only at the pivots.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
+
 import numpy as np
 
-from ballotlink.llm.arrays import offsets_of, ranges
+from ballotlink.llm.arrays import binary_from, bytes_of, offsets_of, owners_of, ranges
 
-BLOCK_DOCUMENTS = 16
+BLOCK_DOCUMENTS = 8
 # A list is long if it has at least this share of the shard's documents.
 LONG_LIST_SHARE = 1 / 8
 # Scores are rounded before ranking, so that equal documents tie in whatever order terms were added.
 SCORE_DECIMALS = 6
 
 _ROUNDING = 10.0**-SCORE_DECIMALS
+# Queries are searched in groups, and pivots scored in runs, that are small enough for a CPU cache.
+_BOUNDS_AT_ONCE = 2**18
+_PIVOTS_AT_ONCE = 2**9
+
+
+class Queries(NamedTuple):
+    """Query ``i`` has the ``lists`` and ``weights`` between two ``offsets``, and a threshold."""
+
+    offsets: np.ndarray
+    lists: np.ndarray
+    weights: np.ndarray
+    thresholds: np.ndarray
+
+    def groups(self, size: int) -> Iterator[tuple[int, "Queries"]]:
+        """Runs of ``size`` queries, each with the number of its first."""
+        for first in range(0, len(self.thresholds), size):
+            offsets = self.offsets[first : first + size + 1]
+            terms = slice(offsets[0], offsets[-1])
+            own = self.lists[terms], self.weights[terms], self.thresholds[first : first + size]
+            yield first, Queries(offsets - offsets[0], *own)
 
 
 class Shard:
@@ -32,9 +56,11 @@ class Shard:
     def __init__(
         self, sizes: np.ndarray, documents: np.ndarray, impacts: np.ndarray, tie_order: np.ndarray
     ):
-        self._sizes, self._starts = sizes, offsets_of(sizes)[:-1]
-        self._documents, self._impacts, self._tie_order = documents, impacts, tie_order
-        self._list_maxima = np.maximum.reduceat(impacts, self._starts)
+        offsets = offsets_of(sizes)
+        self._sizes, self._tie_order = sizes, tie_order
+        self._documents = binary_from(documents.astype(np.intp), offsets)
+        self._impacts = binary_from(impacts, offsets)
+        self._list_maxima = np.maximum.reduceat(impacts, offsets[:-1])
         self.n_scored = 0
 
         long = np.flatnonzero(sizes >= max(BLOCK_DOCUMENTS, LONG_LIST_SHARE * len(tie_order)))
@@ -42,46 +68,62 @@ class Shard:
         self._column_of[long] = np.arange(len(long))
         n_blocks = -(-len(tie_order) // BLOCK_DOCUMENTS)
         self._long_impacts = np.zeros((n_blocks * BLOCK_DOCUMENTS, len(long)))
-        at = ranges(self._starts[long], sizes[long])
+        at = ranges(offsets[long], sizes[long])
         self._long_impacts[documents[at], np.arange(len(long)).repeat(sizes[long])] = impacts[at]
         by_block = self._long_impacts.reshape(n_blocks, BLOCK_DOCUMENTS, len(long))
         self._block_maxima = np.ascontiguousarray(by_block.max(axis=1).T)
 
-    def top(
-        self, lists: np.ndarray, weights: np.ndarray, k: int, threshold: float = 0.0
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The best ``k`` matching documents that reach ``threshold``, and their scores."""
-        best, scores = np.zeros(0, np.intp), np.zeros(0)
-        if weights @ self._list_maxima[lists] < threshold - _ROUNDING:
-            return best, scores
-        columns = self._column_of[lists]
-        is_long = columns >= 0
-        known = self._walk(lists[~is_long], weights[~is_long])
-        block_bounds = weights[is_long] @ self._block_maxima[columns[is_long]]
-        bounds = known + block_bounds.repeat(BLOCK_DOCUMENTS)
-        long_weights = np.zeros(self._long_impacts.shape[1])
-        long_weights[columns[is_long]] = weights[is_long]
-
-        pivots, stride = np.flatnonzero(bounds > max(0, threshold - _ROUNDING)), 4 * k
-        while len(pivots):
-            # The highest bounds go first, since they raise the threshold soonest.
-            pivots = pivots[np.argpartition(-bounds[pivots], min(stride, len(pivots)) - 1)]
-            due, pivots = pivots[:stride], pivots[stride:]
-            full = (known[due] + self._long_impacts[due] @ long_weights).round(SCORE_DECIMALS)
-            self.n_scored += len(due)
-            if (enters := (full >= threshold) & (full > 0)).any():
-                best, scores = np.append(best, due[enters]), np.append(scores, full[enters])
-                order = np.lexsort((self._tie_order[best], -scores))[:k]
-                best, scores = best[order], scores[order]
-                if len(best) == k:
-                    threshold = scores[-1]
-                    pivots = pivots[bounds[pivots] > threshold - _ROUNDING]
-            stride *= 4
-        return best, scores
-
-    def _walk(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Each document's score in the given lists."""
+    def top(self, queries: Queries, k: int) -> list[np.ndarray]:
+        """Query, document and score of each query's best ``k`` matches that reach its threshold."""
+        hits = []
+        for first, group in queries.groups(max(1, _BOUNDS_AT_ONCE // len(self._long_impacts))):
+            asked_by, documents, scores = self._top_of_group(group, k)
+            hits.append((first + asked_by, documents, scores))
+        return [np.concatenate(column) for column in zip(*hits)]
+
+    def _top_of_group(self, queries: Queries, k: int) -> list[np.ndarray]:
+        offsets, lists, weights, thresholds = queries
+        owners, columns = owners_of(offsets), self._column_of[lists]
+        ceilings = np.bincount(owners, weights * self._list_maxima[lists], len(thresholds))
+        can_reach = (ceilings > thresholds - _ROUNDING)[owners]
+        long, short = can_reach & (columns >= 0), can_reach & (columns < 0)
+        long_weights = np.zeros((len(thresholds), len(self._block_maxima)))
+        long_weights[owners[long], columns[long]] = weights[long]
+        known = self._walk(offsets_of(short)[offsets], lists[short], weights[short])
+        bounds = known + (long_weights @ self._block_maxima).repeat(BLOCK_DOCUMENTS, axis=1)
+
+        def is_pivot() -> np.ndarray:
+            return bounds > np.maximum(thresholds - _ROUNDING, 0)[:, None]
+
+        def full_scores(asked_by: np.ndarray, documents: np.ndarray) -> np.ndarray:
+            scores = known[asked_by, documents]
+            for first in range(0, len(scores), _PIVOTS_AT_ONCE):
+                run = slice(first, first + _PIVOTS_AT_ONCE)
+                impacts = self._long_impacts.take(documents[run], axis=0)
+                scores[run] += np.vecdot(impacts, long_weights.take(asked_by[run], axis=0))
+            self.n_scored += len(scores)
+            return scores.round(SCORE_DECIMALS)
+
+        # Where pivots abound, those with the highest bounds go first and raise the threshold.
+        if len(crowded := np.flatnonzero(np.count_nonzero(is_pivot(), axis=1) > 8 * k)):
+            leaders = np.argpartition(-bounds[crowded], 4 * k)[:, : 4 * k]
+            scores = full_scores(crowded.repeat(4 * k), leaders.ravel()).reshape(leaders.shape)
+            thresholds = thresholds.copy()
+            thresholds[crowded] = np.maximum(thresholds[crowded], np.sort(scores)[:, -k])
+        asked_by, documents = np.divmod(np.flatnonzero(is_pivot()), bounds.shape[1])
+        scores = full_scores(asked_by, documents)
+        best = np.flatnonzero((scores >= thresholds[asked_by]) & (scores > 0))
+        best = best[np.lexsort((self._tie_order[documents[best]], -scores[best], asked_by[best]))]
+        best = best[np.arange(len(best)) - asked_by[best].searchsorted(asked_by[best]) < k]
+        return [asked_by[best], documents[best], scores[best]]
+
+    def _walk(self, offsets: np.ndarray, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Per query, each document's score in the given lists."""
         sizes = self._sizes[lists]
-        at = ranges(self._starts[lists], sizes)
-        gains = self._impacts.take(at) * weights.repeat(sizes)
-        return np.bincount(self._documents.take(at), gains, len(self._long_impacts))
+        documents = bytes_of(self._documents.take(lists))[0].view(np.intp)
+        gains = weights.repeat(sizes)
+        gains *= bytes_of(self._impacts.take(lists))[0].view(float)
+        scores = np.empty((len(offsets) - 1, len(self._long_impacts)))
+        for own, (start, stop) in zip(scores, pairwise(offsets_of(sizes)[offsets].tolist())):
+            own[:] = np.bincount(documents[start:stop], gains[start:stop], len(own))
+        return scores

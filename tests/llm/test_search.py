@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from ballotlink.llm import queries, search
-from ballotlink.llm.wand import Shard
+from ballotlink.llm.arrays import offsets_of
+from ballotlink.llm.wand import Queries, Shard
 from ballotlink.sources.folders import materialize
 from tests.llm.samples import ODD_TEXTS, documents, prose, stated, write_corpus
 from tests.support import assert_rows, frame
@@ -21,23 +22,33 @@ def random_shard(seed, n_documents=2000):
     return shard, impacts, tie_order
 
 
+def as_queries(asked, threshold=0):
+    lists, weights = map(np.concatenate, zip(*asked))
+    offsets = offsets_of([len(own) for own, _ in asked])
+    return Queries(offsets, lists, weights, np.full(len(asked), float(threshold)))
+
+
 @pytest.mark.parametrize("n_documents", [1, 17, 2000])
 @pytest.mark.parametrize("threshold", [0, 20])
 def test_pruning_keeps_the_exact_top_k_with_its_ties(n_documents, threshold):
     shard, impacts, tie_order = random_shard(1, n_documents)
     random = np.random.default_rng(2)
-    for n_terms in [0, 1, 1, 2, 3, 5, 8, 20, 60] * 5:
-        lists, weights = random.permutation(60)[:n_terms], random.integers(1, 5, n_terms) / 1
+    asked = [
+        (random.permutation(60)[:n_terms], random.integers(1, 5, n_terms) / 1)
+        for n_terms in [0, 1, 1, 2, 3, 5, 8, 20, 60] * 5
+    ]
+    expected = []
+    for number, (lists, weights) in enumerate(asked):
         scores = weights @ impacts[lists]
         ranked = np.lexsort((tie_order, -scores))
-        expected = ranked[scores[ranked] >= max(threshold, 1)][:10]
-        found, found_scores = shard.top(lists, weights, 10, threshold)
-        assert found.tolist() == expected.tolist() and (found_scores == scores[expected]).all()
+        best = ranked[scores[ranked] >= max(threshold, 1)][:10]
+        expected += [(number, document, scores[document]) for document in best]
+    assert list(zip(*shard.top(as_queries(asked, threshold), 10))) == expected
 
 
 def test_most_matching_documents_are_never_scored():
     shard, _, _ = random_shard(3, 20_000)
-    shard.top(np.array([0, 1, 2, 40, 50]), np.array([0.1, 0.7, 1.1, 3.7, 3.9]), 10)
+    shard.top(as_queries([([0, 1, 2, 40, 50], [0.1, 0.7, 1.1, 3.7, 3.9])]), 10)
     assert shard.n_scored < 1000
 
 
