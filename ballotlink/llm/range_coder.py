@@ -7,13 +7,15 @@ Three predictions are mixed into the probability of the next id:
 * order 2: the id that has been following the previous two.
 
 The mixing weights are learnt while coding, apart for each combination of the trust that the two
-guesses have earned. No table is stored: the decoder learns the same from the ids it has decoded,
-in whole numbers only, so that every machine gets the same result. Each block starts from nothing.
+guesses have earned. Only the set of ids in use is stored. The decoder learns the rest from the ids
+it has decoded, in whole numbers, so every machine gets the same result. Each block starts afresh.
 
 A block is cut into lanes of consecutive ids. Every lane has a range coder of its own, all lanes
 share the model, and they advance in step, which makes each step a few array operations.
 """
 
+import zlib
+
 import numpy as np
 
 from ballotlink.llm.arrays import ID, offsets_of, ranges
@@ -27,10 +29,8 @@ _ORDER2_SLOTS = 2**18
 _TRUST_BITS = 4
 _TRUSTS = 1 << _TRUST_BITS
 _REWEIGH_EVERY = 16
-
-# The trust in a guess after a miss, then after a hit. A guess without trust gives way to a new id.
-_NEXT_TRUST = np.concatenate((np.arange(_TRUSTS) - 1, np.arange(_TRUSTS) + 3))
-_NEXT_TRUST = _NEXT_TRUST.clip(0, _TRUSTS - 1).astype(np.int32)
+# A miss costs a guess 1 of its trust. A guess without trust gives way to the id that came.
+_TRUST_PER_HIT = 3
 
 
 class _Model:
@@ -50,6 +50,9 @@ class _Model:
         self.trials = np.full(2 * _TRUSTS**2, 2, np.int64)
         self.credit = np.full((2, 2 * _TRUSTS**2), 2**13, np.int64)
         self.step = 0
+        # Limits as arrays, with which NumPy compares several times faster than with numbers.
+        self.zeros = np.zeros((2, lanes), np.int32)
+        self.full_trust = self.zeros + (_TRUSTS - 1)
         self._set_frequencies()
         self._set_weights()
         self._predict()
@@ -83,14 +86,14 @@ class _Model:
         second_first = self.guesses[1] < self.guesses[0]
         beyond[0] -= self.spikes[1] * second_first
         beyond[1] -= self.spikes[0] * ~second_first
-        in_spikes = np.minimum(beyond.clip(0), self.spikes)
+        in_spikes = np.minimum(np.maximum(beyond, self.zeros), self.spikes)
         unspiked = points - in_spikes[0] - in_spikes[1]
         return self.inverse.take(unspiked // self.scale).astype(np.int32)
 
     def advance(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and the width of each id's interval; the model then learns from the ids."""
         index = ids.astype(np.intp)
-        hits = self.guesses == ids
+        hits = (self.guesses == ids).astype(np.int32)
         before, own = self.spikes * (self.guesses < ids), self.spikes * hits
         starts = self.scale * self.cumulative.take(index) + before[0] + before[1]
         widths = self.scale * self.frequencies.take(index) + own[0] + own[1]
@@ -104,9 +107,11 @@ class _Model:
         if self.step < _REWEIGH_EVERY or self.step % _REWEIGH_EVERY == 0:
             self._reweigh((own.astype(np.int64) << 16) // widths)
 
-        trust = _NEXT_TRUST.take(self.trust + hits.view(np.uint8) * np.uint8(_TRUSTS))
-        kept = ids + (self.guesses - ids) * np.minimum(trust, 1)
-        self.slots.put(self.contexts, kept << _TRUST_BITS | trust)
+        trust = np.maximum(self.trust + hits * (_TRUST_PER_HIT + 1) - 1, self.zeros)
+        trust = np.minimum(trust, self.full_trust)
+        kept = ids + (self.guesses - ids) * np.sign(trust)
+        # Where lanes share a context, the last lane's entry stays.
+        self.slots[self.contexts.ravel()] = (kept << _TRUST_BITS | trust).ravel()
         self.contexts[0] = index + _ORDER2_SLOTS
         self.contexts[1] = (self.previous * 40_503 + index) & _ORDER2_SLOTS - 1
         self.previous = index
@@ -127,13 +132,15 @@ def _lanes_and_steps(n_tokens: int) -> tuple[int, int]:
 
 
 def compress(ids: np.ndarray) -> bytes:
-    """Code ids below ``MAX_IDS``: the alphabet's size, each lane's length, then their words."""
-    n_ids = int(ids.max(initial=0)) + 1
-    if n_ids > MAX_IDS:
-        raise ValueError(f"token ids must be below {MAX_IDS}, but one is {n_ids - 1}")
+    """Code ids below ``MAX_IDS``: a bitmap of those in use, each lane's length, then its words."""
+    if ids.max(initial=0) >= MAX_IDS:
+        raise ValueError(f"token ids must be below {MAX_IDS}, but one is {ids.max()}")
+    is_used = np.zeros(int(ids.max(initial=0)) + 1, bool)
+    is_used[ids] = True
+    numbers = is_used.cumsum(dtype=np.int32) - 1
     lanes, steps = _lanes_and_steps(len(ids))
-    padded = np.pad(ids.astype(np.int32), (0, lanes * steps - len(ids)))
-    model = _Model(n_ids, lanes)
+    padded = np.pad(numbers[ids], (0, lanes * steps - len(ids)))
+    model = _Model(max(int(is_used.sum()), 1), lanes)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     words = np.zeros(lanes * (steps + 2), "<u4")
     firsts = np.arange(lanes) * (steps + 2)
@@ -143,37 +150,41 @@ def compress(ids: np.ndarray) -> bytes:
         unit = span >> _TOTAL_BITS
         shift, span = unit * starts, unit * widths
         low += shift
-        carried = ends[np.flatnonzero(low < shift)] - 1
+        carried = ends[(low < shift).nonzero()] - 1
         while len(carried):
             words[carried] += 1
             carried = carried[words[carried] == 0] - 1
-        narrow = np.flatnonzero(span < 1 << _WORD_BITS)
+        (narrow,) = (span < 1 << _WORD_BITS).nonzero()
         at, settled = ends[narrow], low[narrow]
-        words[at], ends[narrow] = settled >> _WORD_BITS, at + 1
+        words[at], ends[narrow] = (settled >> _WORD_BITS).astype("<u4"), at + 1
         low[narrow] = settled << _WORD_BITS
         span[narrow] <<= _WORD_BITS
     words[ends], words[ends + 1] = low >> _WORD_BITS, low.astype(np.uint32)
     sizes = ends + 2 - firsts
-    parts = np.array([n_ids], "<u4"), sizes.astype("<u2"), words[ranges(firsts, sizes)]
-    return b"".join(part.tobytes() for part in parts)
+    bitmap = zlib.compress(np.packbits(is_used))
+    return bitmap + sizes.astype("<u2").tobytes() + words[ranges(firsts, sizes)].tobytes()
 
 
 def decompress(coded: bytes, n_tokens: int) -> np.ndarray:
     """The ``n_tokens`` ids that :func:`compress` coded."""
+    inflater = zlib.decompressobj()
+    used = np.flatnonzero(np.unpackbits(np.frombuffer(inflater.decompress(coded), np.uint8)))
+    used, coded = used.astype(ID), inflater.unused_data
     lanes, steps = _lanes_and_steps(n_tokens)
-    model = _Model(int.from_bytes(coded[:4], "little"), lanes)
-    words = np.frombuffer(coded, "<u4", offset=4 + 2 * lanes).astype(np.uint64)
-    ends = offsets_of(np.frombuffer(coded, "<u2", lanes, 4))[:-1] + 2
-    code = words[ends - 2] << _WORD_BITS | words[ends - 1]
+    model = _Model(max(len(used), 1), lanes)
+    words = np.frombuffer(coded[2 * lanes :], "<u4")
+    ends = offsets_of(np.frombuffer(coded, "<u2", lanes))[:-1] + 2
+    code = words[ends - 2].astype(np.uint64) << _WORD_BITS | words[ends - 1]
     span = np.full(lanes, 2**64 - 1, np.uint64)
     columns = np.empty((steps, lanes), ID)
     for step in range(steps):
         unit = span >> _TOTAL_BITS
-        columns[step] = column = model.find((code // unit).astype(np.int32))
+        column = model.find((code // unit).astype(np.int32))
+        columns[step] = used.take(column)
         starts, widths = model.advance(column)
         code -= unit * starts
         span = unit * widths
-        narrow = np.flatnonzero(span < 1 << _WORD_BITS)
+        (narrow,) = (span < 1 << _WORD_BITS).nonzero()
         at = ends[narrow]
         code[narrow], ends[narrow] = code[narrow] << _WORD_BITS | words[at], at + 1
         span[narrow] <<= _WORD_BITS
