@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 # Token ids travel in binary columns, as little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")

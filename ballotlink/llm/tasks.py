@@ -48,6 +48,12 @@ def text_of(column: str | Column) -> Column:
     return F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit(""))
 
 
+def _release_memory() -> None:
+    """Give freed memory back at the end of a task, since Spark keeps idle workers alive."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def per_value(
     spark: SparkSession, work: Callable[[pa.Array], pa.Array], returns: str
 ) -> Callable[[Column], Column]:
@@ -63,6 +69,7 @@ def per_value(
         for values in batches:
             for run in slices_of(values):
                 yield shared.value(values[run])
+        _release_memory()
 
     # Marked so that Catalyst does not copy the costly call into a filter on its result.
     return F.arrow_udf(in_slices, returns).asNondeterministic()
@@ -79,6 +86,7 @@ def per_partition(
     def as_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, schema)
+        _release_memory()
 
     return rows.mapInArrow(as_batches, layout)
 
