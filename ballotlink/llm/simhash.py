@@ -179,12 +179,14 @@ def drop_near_duplicates(
     It is the row with the least id; null ids come last, and of repeated rows one stays.
     """
     row = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("hash"))
-    winners = _grouped(docs, row, shingle_words, max_distance).groupBy("group").agg(F.min("row"))
-    copy = F.row_number().over(Window.partitionBy("row").orderBy("row"))
+    groups = _grouped(docs, row, shingle_words, max_distance).groupBy("group")
+    winners = groups.agg(F.min("row").alias("row"))
+    # With keys of the very same type, the window and an inner join share one shuffle of the texts.
+    row = row.cast(winners.schema["row"].dataType)
     return (
         docs.select(row.alias("row"), F.struct("*").alias("document"))
-        .withColumn("copy", copy)
+        .withColumn("copy", F.row_number().over(Window.partitionBy("row").orderBy("row")))
         .where("copy = 1")
-        .join(winners.toDF("group", "row"), "row", "semi")
+        .join(winners, "row")
         .select("document.*")
     )

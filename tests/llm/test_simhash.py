@@ -87,3 +87,12 @@ def test_the_job_writes_fingerprints_as_sixteen_hex_digits(spark, tmp_path):
     rows = [(1, None), *[(n, prose(n)) for n in range(2, 9)]]
     found = queries.near_duplicates(spark, write_corpus(tmp_path, rows))
     assert_rows(found, [(id_, f"{plain_fingerprint(text):016x}", id_) for id_, text in rows])
+
+
+def test_dropping_shuffles_the_texts_only_once(spark, configured, capsys):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = documents(spark, [(1, "a"), (2, "a"), (3, "b")])
+    simhash.drop_near_duplicates(docs).explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    shuffles = [step for step in steps if ") Exchange\n" in step]
+    assert len([step for step in shuffles if re.search("document#|text#", step)]) == 1
