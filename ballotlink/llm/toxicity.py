@@ -6,6 +6,7 @@ the weights then trusts the n-grams that naive Bayes trusts, which helps most wh
 
 N-grams lie within words, so they are found once per distinct word of a batch. A feature is the
 n-gram's rate in the text, with diminishing returns: a stray match in a long text counts little.
+Only n-grams that toxic texts favour are features, since a harmless word does not excuse an insult.
 """
 
 import string
@@ -28,10 +29,10 @@ PASSAGE_WORDS = 1000
 THRESHOLD = 0.3
 
 # A feature is one half at this many matches per word; the padding steadies very short texts.
-_HALF_RATE, _PADDING_WORDS = 0.003, 20
-# The G statistic that one n-gram in a thousand reaches by chance.
-_MIN_ASSOCIATION = 10.8
-_LASSO, _RIDGE = 0.3, 0.5
+_HALF_RATE, _PADDING_WORDS = 0.015, 20
+# The G statistic that one n-gram in a hundred reaches by chance.
+_MIN_ASSOCIATION = 6.6
+_LASSO, _RIDGE = 0.02, 0.2
 # The log odds that every text gets as long as no label says otherwise.
 _PRIOR_BIAS = -3.0
 _COUNTING_BYTES = 2**20
@@ -108,7 +109,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _telling_grams(examples: DataFrame, max_features: int) -> np.ndarray:
-    """The n-grams whose presence depends most clearly on the label, by the G-test."""
+    """The n-grams that are most clearly commoner in toxic texts than in others, by the G-test."""
     n_texts, n_toxic = examples.agg(F.count("*"), F.count_if("label")).first()
 
     def log_likelihood(toxic: Column, texts: Column) -> Column:
@@ -123,7 +124,7 @@ def _telling_grams(examples: DataFrame, max_features: int) -> np.ndarray:
     best = (
         per_partition(examples, _count_grams, "gram long, toxic long, texts long")
         .groupBy("gram")
-        .agg(association.alias("association"))
+        .agg(F.when(toxic * n_texts > texts * n_toxic, association).alias("association"))
         .where(F.col("association") > _MIN_ASSOCIATION)
         .orderBy(F.desc("association"), "gram")
         .limit(max_features)

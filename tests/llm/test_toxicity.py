@@ -32,6 +32,14 @@ def test_abuse_at_the_end_of_a_very_long_text_is_not_diluted(model):
     assert clean < 0.1 and spoilt > 0.9
 
 
+def test_words_that_only_clean_texts_have_do_not_excuse_an_insult(spark):
+    training = [(n, text if n % 5 == 0 else f"{text} kindly") for n, text in TRAINING]
+    labels = frame(spark, "doc_id long, toxic int", *[(n, int(n % 5 == 0)) for n, _ in TRAINING])
+    model = toxicity.train_toxicity(documents(spark, training), labels)
+    disguised = [f"{rude(n)} kindly kindly kindly" for n in range(1000, 1010)]
+    assert min(model.scores(pa.array(disguised)).to_pylist()) > toxicity.THRESHOLD
+
+
 def test_odd_rows_are_scored_and_filtered_with_their_columns(spark, model):
     docs = documents(spark, [*odd_rows(), (99, rude(1))])
     scored = toxicity.with_toxicity(docs, model).where("score BETWEEN 0 AND 1")
