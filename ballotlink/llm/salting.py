@@ -7,7 +7,7 @@ keys form a group like any other. The rows are read twice, so they should come f
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotlink.operators.joins import left_join
@@ -29,10 +29,15 @@ def with_group_value(
     combine: Callable[[Column | str], Column],
     value: Column | str,
 ) -> DataFrame:
-    """Add ``name``, the sum, minimum or maximum (``combine``) of ``value`` in each row's group."""
+    """Add ``name``, the sum, minimum or maximum (``combine``) of ``value`` in each row's group.
+
+    A group's cells are merged within each task before they meet. The list of its salts is bounded
+    by the number of tasks, however many rows it has.
+    """
     salted = _salted(rows, spread_by)
     cells = salted.groupBy(key, "_salt").agg(combine(value).alias(name))
-    totals = cells.withColumn(name, combine(name).over(Window.partitionBy(key)))
+    groups = cells.groupBy(key).agg(combine(name).alias(name), F.array_agg("_salt").alias("_salts"))
+    totals = groups.select(key, F.explode("_salts").alias("_salt"), name)
     return left_join(salted, totals, [key, "_salt"]).drop("_salt")
 
 
