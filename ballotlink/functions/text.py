@@ -95,9 +95,10 @@ def fold_accents(text: Text) -> Column:
     """Decompose a text, drop its accents, and spell out letters such as ß and Æ; case is kept."""
     text = as_column(text)
     in_letters = F.array_join(F.transform(F.split(text, ""), _jamo), "")
-    text = F.when(text.rlike(f"[{'-'.join(_HANGUL)}]"), in_letters).otherwise(text)
-    plain = F.regexp_replace(F.translate(text, *_base_letters()), r"\p{M}", "")
-    return replace_chain(plain, LIGATURES.items())
+    decomposed = F.when(text.rlike(f"[{'-'.join(_HANGUL)}]"), in_letters).otherwise(text)
+    plain = F.regexp_replace(F.translate(decomposed, *_base_letters()), r"\p{M}", "")
+    is_ascii = F.octet_length(text) == F.char_length(text)
+    return F.when(is_ascii, text).otherwise(replace_chain(plain, LIGATURES.items()))
 
 
 def plain_words(text: Text) -> Column:

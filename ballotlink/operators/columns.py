@@ -112,9 +112,11 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add new columns that are costly to compute, so that each is evaluated once per row.
 
     Catalyst copies a projected expression into every filter on it, including the null checks that
-    it infers for joins. It does not look through a generator.
+    it infers for joins. It does not look through a generator. The values are projected before the
+    generator, which would interpret a whole expression for the sake of one lambda in it.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*named(columns)))))
+    computed = rows.select("*", F.struct(*named(columns)).alias("_computed"))
+    return computed.select("*", F.inline(F.array("_computed"))).drop("_computed")
 
 
 def as_rows(records: Iterable[Mapping[str, Any]]) -> Column:

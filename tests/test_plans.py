@@ -112,6 +112,12 @@ def test_a_filter_on_a_key_does_not_compute_it_again(spark, small_data, plan_of)
     assert plan_of(keyed.where("name_key != ''")).count("translate(") == 1
 
 
+def test_a_key_is_compiled_in_a_projection_and_not_interpreted_by_a_generator(hot_rows, plan_of):
+    keyed = PROFILE.select(hot_rows.selectExpr("string(id) AS figure_name"), "name_key")
+    (computing,) = [step for step in plan_of(keyed).splitlines() if "translate(" in step]
+    assert "Project" in computing and keyed.columns == ["name_key"]
+
+
 def test_a_linking_job_stays_in_the_jvm(spark, small_data, plan_of):
     plan = plan_of(golden_profiles(spark, small_data))
     assert not any(step in plan for step in ("Python", "Cartesian", "NestedLoop", "Window"))
