@@ -394,3 +394,22 @@ def test_the_party_list_is_held_against_the_majority_of_linked_candidates(run):
         parties=[{"party": "PARTIDO A", "party_id": party} for party in "pq"],
     )
     assert_rows(found, [("p", 2, 3, "agrees"), ("q", 1, 1, "differs"), ("r", 1, 1, "unlisted")])
+
+
+def test_office_counts_hold_each_snapshots_persons_at_three_levels(run):
+    found = run(
+        "registry_office_counts",
+        "level snapshot_label office ds_cargo persons",
+        registry=[
+            listed("1", "A"),
+            listed("2", "B", ds_cargo="SENADOR "),  # the same office, padded
+            listed("3", "C", status="INAPTO"),
+            *[listed("4", name) for name in "DE"],  # a repeated ID is nobody's
+            listed("4", "D", day="1209"),
+        ],
+    )
+    expected = [("court_office", "1309", "Senador", label, 1) for label in ("SENADOR", "SENADOR ")]
+    expected += [("court_office", "1209", "Senador", "SENADOR", 1)]
+    for day, persons in [("1209", 1), ("1309", 2)]:
+        expected += [("office", day, "Senador", None, persons), ("total", day, None, None, persons)]
+    assert_rows(found, expected)
