@@ -32,6 +32,8 @@ THRESHOLD = 0.3
 _HALF_RATE, _PADDING_WORDS = 0.015, 20
 # The G statistic that one n-gram in a hundred reaches by chance.
 _MIN_ASSOCIATION = 6.6
+# In a large sample a slight excess passes the test, and common n-grams would fill every row.
+_MIN_LIFT = 1.5
 _LASSO, _RIDGE = 0.02, 0.2
 # The log odds that every text gets as long as no label says otherwise.
 _PRIOR_BIAS = -3.0
@@ -121,10 +123,11 @@ def _telling_grams(examples: DataFrame, max_features: int) -> np.ndarray:
     toxic, texts = F.sum("toxic"), F.sum("texts")
     apart = log_likelihood(toxic, texts) + log_likelihood(n_toxic - toxic, n_texts - texts)
     association = 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_texts)))
+    is_favoured = toxic * (n_texts - n_toxic) > _MIN_LIFT * (texts - toxic) * n_toxic
     best = (
         per_partition(examples, _count_grams, "gram long, toxic long, texts long")
         .groupBy("gram")
-        .agg(F.when(toxic * n_texts > texts * n_toxic, association).alias("association"))
+        .agg(F.when(is_favoured, association).alias("association"))
         .where(F.col("association") > _MIN_ASSOCIATION)
         .orderBy(F.desc("association"), "gram")
         .limit(max_features)
