@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A delivery runs dozens of plans that share most of their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, the compiler of generated code looks up classes remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the plan anew after every stage, and keys make plans long.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
