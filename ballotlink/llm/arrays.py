@@ -62,6 +62,13 @@ def binary_from(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def translated(texts: pa.Array, table: bytes) -> pa.Array:
+    """The texts with their bytes mapped by a table that changes only ASCII into ASCII."""
+    data, offsets = bytes_of(texts)
+    mapped = np.frombuffer(data.tobytes().translate(table), np.uint8)
+    return binary_from(mapped, offsets).view(pa.string())
+
+
 def packed_ids(lists: Sequence[Sequence[int]]) -> pa.Array:
     """One binary value per list of token ids."""
     ids = pa.array(lists, pa.large_list(pa.uint32()))

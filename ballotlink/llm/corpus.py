@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballotlink.errors import MissingInputError
 from ballotlink.operators.columns import require_columns
 from ballotlink.sources.folders import Location
 
@@ -11,13 +12,16 @@ REQUIRED_COLUMNS = {
     "documents": ("doc_id", "text"),
     "pages": ("page_id", "url", "html"),
     "labels": ("doc_id",),
+    "benchmark": ("item_id", "text"),
 }
 FOLDS = 4
 HELD_OUT_FOLD = 2
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``."""
+    """Read ``<data_dir>/<table>.parquet``; a missing table or column is named in the error."""
+    if not has_table(spark, data_dir, table):
+        raise MissingInputError(f"input table {table} not found in {data_dir}")
     rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
     require_columns(rows, REQUIRED_COLUMNS[table], f"input table {table}")
     return rows

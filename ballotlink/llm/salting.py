@@ -7,13 +7,14 @@ keys form a group like any other. The rows are read twice, so they should come f
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotlink.operators.joins import left_join
 from ballotlink.session import shuffle_tasks
 
 _CELLS_PER_TASK = 8
+_CELLS_PER_MERGE = 8
 
 
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
@@ -48,3 +49,22 @@ def salted_lookup(
     salted = _salted(rows, spread_by)
     cells = left_join(salted.select(*keys, "_salt").distinct(), facts, keys)
     return left_join(salted, cells, [*keys, "_salt"]).drop("_salt")
+
+
+def top_per_group(
+    rows: DataFrame, key: str, spread_by: str, order: Sequence[Column | str], k: int
+) -> DataFrame:
+    """The first ``k`` rows of each group in the given order, with their ``rank`` from 1.
+
+    Each cell keeps its own first ``k``, and cells are merged a few at a time. So the task that
+    ranks a group at last reads a small multiple of ``k`` of its rows, at any number of tasks.
+    """
+    cells = shuffle_tasks(rows.sparkSession)
+    rank = F.row_number().over(Window.partitionBy(key, "_cell").orderBy(*order))
+    rows = rows.withColumn("_cell", F.pmod(F.xxhash64(spread_by), cells))
+    while True:
+        rows = rows.withColumn("rank", rank).where(F.col("rank") <= k)
+        if cells == 1:
+            return rows.drop("_cell")
+        cells = -(-cells // _CELLS_PER_MERGE)
+        rows = rows.withColumn("_cell", F.col("_cell") % cells)

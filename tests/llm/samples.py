@@ -16,7 +16,8 @@ SYLLABLES = "ka lo mi ne su ta ri vo pe da gu bé ño".split()
 # Names that the operators use themselves, for their results or along the way.
 CLASHING_COLUMNS = (
     "fingerprint group row copy document ids length piece offset sequence_id start score "
-    "predicted kept label term content original payload host logit report _salt"
+    "predicted kept label term content original payload host logit report _salt "
+    "phrase a l r n rank node digest bucket buckets cluster component_id weight"
 ).split()
 
 ODD_TEXTS = [
@@ -77,7 +78,7 @@ def documents(spark, rows):
     return with_clashes(frame(spark, "doc_id long, text string", *rows).coalesce(3))
 
 
-def write_corpus(folder, docs=(), labels=(), pages=()) -> str:
+def write_corpus(folder, docs=(), labels=(), pages=(), benchmark=()) -> str:
     """A data folder from ``(id, text)``, ``(id, quality, toxic)`` and ``(id, url, html)``."""
     number, text = pa.int64(), pa.string()
     tables = {
@@ -87,6 +88,7 @@ def write_corpus(folder, docs=(), labels=(), pages=()) -> str:
         ),
         "labels": (labels, {"doc_id": number, "quality": pa.int32(), "toxic": pa.int32()}),
         "pages": (pages, {"page_id": number, "url": text, "html": text}),
+        "benchmark": (benchmark, {"item_id": number, "text": text}),
     }
     for name, (rows, columns) in tables.items():
         table = pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns))
@@ -97,7 +99,7 @@ def write_corpus(folder, docs=(), labels=(), pages=()) -> str:
 def stated(name: str, data_dir: str) -> list[tuple]:
     """The rows of one of the package's SQL statements."""
     connection = duckdb.connect()
-    for table in ("documents", "pages"):
+    for table in ("documents", "pages", "benchmark"):
         connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
     return connection.execute(STATEMENTS.render(name)).fetchall()
 
