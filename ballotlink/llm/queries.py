@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from ballotlink.llm import (
     bpe,
+    collocations,
     extraction,
     line_quality,
+    minhash,
     packing,
+    ranking,
     search,
     simhash,
     site_quality,
@@ -31,6 +34,8 @@ PACKED_END_ID = 1
 STORED_END_ID = 2
 QUERY_EVERY = 100
 TOP_K = 10
+JACCARD = minhash.Similarity(shingle_words=4, percent=80)
+BENCHMARK_TOP_K = 20
 
 
 def _n_tokens() -> Column:
@@ -137,3 +142,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir)
     classifier = site_quality.train_text_classifier(docs, training_labels(spark, data_dir))
     return site_quality.quality_scores(docs, classifier, F.col("source"), F.col("lang"))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's 2000 most cohesive phrases of two or three words."""
+    return collocations.mine_collocations(read_corpus(spark, data_dir)).phrases
+
+
+def jaccard_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of shingles are nearly the same, and keep one per group."""
+    return minhash.similarity_groups(read_corpus(spark, data_dir), JACCARD)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents for each benchmark item, to show where the corpus may hold its text."""
+    index = materialize(ranking.build_index(read_corpus(spark, data_dir)))
+    items = read_corpus(spark, data_dir, "benchmark").selectExpr("item_id AS query_id", "text")
+    ranked = ranking.rank_documents(index, items, BENCHMARK_TOP_K)
+    return ranked.withColumnRenamed("query_id", "item_id")

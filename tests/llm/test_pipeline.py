@@ -43,6 +43,9 @@ def test_each_stage_removes_its_own_cases_from_what_the_one_before_kept(spark, t
         queries.toxicity_scores,
         queries.quality_verdicts,
         queries.quality_scores,
+        queries.top_collocations,
+        queries.jaccard_duplicates,
+        queries.benchmark_matches,
         corpus_pipeline.run,
     ],
 )
