@@ -15,3 +15,7 @@ class LayoutError(JobError):
 
 class QualityError(JobError):
     """A result broke a rule that must hold before it is published."""
+
+
+class ConflictError(JobError):
+    """Another writer changed what a result was made from before it could be published."""

@@ -1,10 +1,16 @@
 """Folder listings and small files on any file system that Spark can reach, and scratch tables."""
 
+import re
+import string
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
 from functools import partial
 from typing import Self
+from urllib.parse import quote
+from weakref import WeakKeyDictionary
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from ballotlink.errors import MissingInputError
@@ -12,6 +18,9 @@ from ballotlink.session import side_by_side
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder that was made for each materialized table.
+_scratch_of: WeakKeyDictionary[DataFrame, "Location"] = WeakKeyDictionary()
+
 
 class Location:
     """A path on a Hadoop file system. It serves for names and notes, never for table data."""
@@ -35,17 +44,16 @@ class Location:
         system, path = self._hadoop()
         return system.makeQualified(path).toUri().toString()
 
+    def absolute(self) -> str:
+        """The :meth:`uri` without escapes, as Spark's readers and writers take it."""
+        system, path = self._hadoop()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         system, path = self._hadoop()
         return system.exists(path)
 
-    def file_size(self) -> int:
-        """The bytes of the file here; 0 for a folder."""
-        system, path = self._hadoop()
-        status = system.getFileStatus(path)
-        return status.getLen() if status.isFile() else 0
-
     def find(self, pattern: str) -> list[str]:
         """The sorted relative paths under this folder that match a glob pattern."""
         system, path = (self / pattern)._hadoop()
@@ -99,6 +107,25 @@ class Location:
             stream.close()
 
 
+def file_writer(folder: Location) -> Callable[[str, Iterable[bytes]], None]:
+    """A function with which tasks put files into a folder, each whole or not at all.
+
+    It refers to nothing of this library, which therefore need not be installed on the executors.
+    """
+    uri = quote(re.sub("^s3[an]:", "s3:", folder.uri()), string.punctuation)
+
+    def write(name: str, chunks: Iterable[bytes]) -> None:
+        system, root = FileSystem.from_uri(uri)
+        draft = f"{root}/.{uuid.uuid4().hex}"
+        system.create_dir(root)
+        with system.open_output_stream(draft, compression=None) as file:
+            for chunk in chunks:
+                file.write(chunk)
+        system.move(draft, f"{root}/{name}")
+
+    return write
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that every executor can reach and that outlives any of them.
 
@@ -135,10 +162,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     table's true size. The folder is made here and is removed when the application ends.
     """
     spark = rows.sparkSession
-    scratch = scratch_folder(spark, "scratch") / "rows"
+    folder = scratch_folder(spark, "scratch")
     # Dictionaries slow the write, and would make a table of many copies look fit to broadcast.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(scratch.path)
-    return spark.read.schema(rows.schema).parquet(scratch.path)
+    rows.write.option("parquet.enable.dictionary", "false").parquet((folder / "rows").path)
+    stored = spark.read.schema(rows.schema).parquet((folder / "rows").path)
+    _scratch_of[stored] = folder
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Free the files of a result of :func:`materialize` early. Any other table is left alone."""
+    if folder := _scratch_of.pop(stored, None):
+        system, path = folder._hadoop()
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:

@@ -1,37 +1,44 @@
 """The output folder of a job: labelled snapshots of tables, exports and reports.
 
-Every save writes a new version folder and then a commit note::
+Every save writes a new version folder, and then a commit that makes it count::
 
-    <root>/<table>/v00000002-<random>/snapshot=1209/part-*.parquet
-    <root>/<table>/v00000002-<random>/_commit.json
+    <root>/<table>/v-<random>/snapshot=1209/part-*.parquet
+    <root>/_log/0000000007/commit.json
 
-A label stands for the newest committed version that holds it. So saving a label again replaces it
-and no other, a stopped write is never read, and a table can be rebuilt from its own last version.
-Nothing is deleted: :meth:`Store.superseded` lists the folders that may be cleared away.
+So saving a label again replaces it and no other, a stopped write is never read, and a table can be
+rebuilt from its own last version. :meth:`Store.transact` publishes many saves in one commit and
+keeps two writers from undoing each other's work. Nothing is deleted: :meth:`Store.history` reads
+the earlier versions, and :meth:`Store.superseded` lists their folders.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from typing import Any, NamedTuple
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from copy import copy
+from itertools import count, islice
+from typing import Any, Self, TypeVar
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ballotlink.errors import MissingInputError
+from ballotlink.errors import ConflictError, MissingInputError
 from ballotlink.layouts import require_layout
-from ballotlink.operators.columns import literal_table
+from ballotlink.operators.columns import conform, literal_table
+from ballotlink.session import shuffle_tasks
+from ballotlink.sources.buckets import read_buckets, write_buckets
+from ballotlink.sources.commits import CommitLog, Draft, Version
 from ballotlink.sources.folders import Location, new_folder
 
 log = logging.getLogger(__name__)
 
 CURRENT = "current"
+ATTEMPTS = 8
+
+Result = TypeVar("Result")
 
-_VERSIONS = "v" + "[0-9]" * 8 + "-*"
-_COMMIT_NOTE = "_commit.json"
 _SNAPSHOT = "snapshot"
 _PART = "part"
 # Spark's folder name for a partition value that is null or empty.
@@ -47,10 +54,8 @@ def _label_of(folder_name: str) -> str:
     return "" if value == _EMPTY_LABEL else unquote(value)
 
 
-class _Snapshot(NamedTuple):
-    label: str
-    version: Location
-    folder: Location
+def _new_version() -> str:
+    return f"v-{uuid.uuid4().hex}"
 
 
 class Store:
@@ -59,6 +64,24 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = Location(spark, root) if root else new_folder(spark, "run")
+        self._log: CommitLog | Draft = CommitLog(self.root / "_log")
+
+    def transact(self, work: Callable[[Self], Result], attempts: int = ATTEMPTS) -> Result:
+        """Run ``work`` on a private view of the store, and publish all that it saves or nothing.
+
+        If another writer has replaced a snapshot that the work looked at, it is run again on the
+        newer state. So it must read the store only through the view that it is given.
+        """
+        for attempt in count(1):
+            draft = Draft(self._log)
+            result = work(self._viewed_through(draft))
+            try:
+                draft.publish()
+                return result
+            except ConflictError as conflict:
+                if attempt >= attempts:
+                    raise
+                log.warning("%s; starting again", conflict)
 
     def save(
         self,
@@ -86,19 +109,33 @@ class Store:
         return self._read([self.export(table, label, write, rows.schema)], rows.schema)
 
     def save_each(
-        self, rows: DataFrame, table: str, label_column: str, labels: Iterable[str] = ()
+        self,
+        rows: DataFrame,
+        table: str,
+        label_column: str,
+        labels: Iterable[str] = (),
+        *,
+        bucketed_by: str | None = None,
     ) -> DataFrame:
         """Save one snapshot per value of a column, in one pass and one commit.
 
-        Any of ``labels`` that no row carries is saved as an empty snapshot.
+        Any of ``labels`` that no row carries is saved as an empty snapshot. A snapshot that is
+        ``bucketed_by`` a column, once loaded, is not shuffled for an equality join on it.
         """
-        version = self._next_version(table)
+        name = _new_version()
+        folder, n_buckets = self.root / table / name, bucketed_by and shuffle_tasks(self.spark)
         labelled = rows.withColumn(_SNAPSHOT, F.col(label_column))
-        labelled.write.partitionBy(_SNAPSHOT).parquet(version.path)
-        for label in set(labels) - set(map(_label_of, version.find(f"{_SNAPSHOT}=*"))):
-            (version / _folder_name(label)).make_folder()
-        self._commit(version, rows.schema)
-        return self._read([version.path], rows.schema)
+        if bucketed_by:
+            write_buckets(labelled, folder, bucketed_by, n_buckets, _SNAPSHOT)
+        else:
+            labelled.write.partitionBy(_SNAPSHOT).parquet(folder.path)
+        written = {_label_of(found): found for found in folder.find(f"{_SNAPSHOT}=*")}
+        for label in set(labels) - written.keys():
+            written[label] = _folder_name(label)
+            (folder / written[label]).make_folder()
+        layout = rows.schema.json(), bucketed_by, n_buckets
+        self._commit(table, {at: Version(f"{name}/{own}", *layout) for at, own in written.items()})
+        return self._read([folder.path], rows.schema)
 
     def export(
         self,
@@ -108,16 +145,16 @@ class Store:
         schema: StructType | None = None,
     ) -> str:
         """Have ``write`` fill a new folder, which replaces the snapshot unless it raises."""
-        version = self._next_version(table)
-        folder = version / _folder_name(label)
+        name = f"{_new_version()}/{_folder_name(label)}"
+        folder = self.root / table / name
         write(folder.path)
-        self._commit(version, schema or StructType())
+        self._commit(table, {label: Version(name, (schema or StructType()).json())})
         return folder.path
 
     def save_json(self, document: Mapping[str, Any], name: str, label: str = CURRENT) -> None:
         """Save a small document, such as a job's figures or a model's weights."""
-        text = json.dumps(dict(document), ensure_ascii=False)
-        self.export(name, label, lambda folder: self._document(folder).write_text(text))
+        content = json.dumps(dict(document), ensure_ascii=False).encode()
+        self.export(name, label, lambda folder: self._document(folder).fill(content))
 
     def load_json(self, name: str, label: str = CURRENT) -> dict[str, Any]:
         """The document last saved under this name and label."""
@@ -148,35 +185,58 @@ class Store:
         part: str | None = None,
     ) -> DataFrame:
         """Several snapshots in one scan, with the declared schema or else the one last saved."""
-        found = self._find(table, labels)
+        found = [self._find(table, label) for label in labels]
         if found:
-            saved = StructType.fromJson(json.loads((found[0].version / _COMMIT_NOTE).read_text()))
+            saved = StructType.fromJson(json.loads(found[0].schema))
             schema = schema or saved
             require_layout(saved, schema, f"the saved table {table}")
         elif schema is None:
             raise MissingInputError(f"{table} has no snapshot in {self.root.path}")
-        folders = [snapshot.folder for snapshot in found]
+        folders = [self.root / table / version.name for version in found]
         if part is not None:
             folders = filter(Location.exists, [folder / f"{_PART}={part}" for folder in folders])
+        elif len(found) == 1 and found[0].bucket_key:
+            rows = read_buckets(folders[0], saved, found[0].bucket_key, found[0].n_buckets)
+            return conform(rows, schema.names)
         return self._read([folder.path for folder in folders], schema)
 
+    def has(self, table: str, label: str = CURRENT) -> bool:
+        """Whether there is a finished snapshot of that label."""
+        return self._log.look_up((table, label)) is not None
+
     def labels(self, table: str) -> list[str]:
         """The labels of a table's finished snapshots, in text order."""
-        return sorted({snapshot.label for snapshot in self._snapshots(table)})
+        return sorted(self._log.look_up((table, None)))
 
     def folder(self, table: str, label: str = CURRENT) -> str:
         """Where the files of a snapshot or an export are."""
-        return self._find(table, [label])[0].folder.path
+        return (self.root / table / self._find(table, label).name).path
 
     def version(self, table: str, label: str = CURRENT) -> str:
         """A name that changes whenever the snapshot is saved again."""
-        return self._find(table, [label])[0].version.path.rpartition("/")[2]
+        return self._find(table, label).name.partition("/")[0]
+
+    def history(self, table: str, label: str = CURRENT) -> Iterator[Self]:
+        """Per published version of a snapshot, newest first: the whole store as it was then."""
+        version = CommitLog(self.root / "_log").look_up((table, label))
+        commit = version and version.commit
+        while commit:
+            past = CommitLog(self.root / "_log", up_to=commit)
+            yield self._viewed_through(past)
+            commit = past.look_up((table, label)).replaces
 
     def superseded(self, table: str) -> list[str]:
         """The folders of snapshots that a later save has replaced."""
-        snapshots = self._snapshots(table)
-        newest = {snapshot.label: snapshot for snapshot in snapshots}
-        return [old.folder.path for old in snapshots if old is not newest[old.label]]
+        return [
+            past.folder(table, label)
+            for label in self.labels(table)
+            for past in islice(self.history(table, label), 1, None)
+        ]
+
+    def _viewed_through(self, commits: CommitLog | Draft) -> Self:
+        view = copy(self)
+        view._log = commits
+        return view
 
     def _document(self, folder: str) -> Location:
         return Location(self.spark, folder) / "document.json"
@@ -186,33 +246,15 @@ class Store:
             return literal_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _next_version(self, table: str) -> Location:
-        taken = (self.root / table).find(_VERSIONS)
-        number = int(taken[-1][1:9]) + 1 if taken else 1
-        return self.root / table / f"v{number:08d}-{uuid.uuid4().hex[:8]}"
-
-    def _commit(self, version: Location, schema: StructType) -> None:
-        (version / _COMMIT_NOTE).write_text(schema.json())
-        log.info("saved %s", version.path)
-
-    def _snapshots(self, table: str) -> list[_Snapshot]:
-        """The snapshots of all committed versions, oldest first."""
-        home = self.root / table
-        committed = {note.split("/")[0] for note in home.find(f"{_VERSIONS}/{_COMMIT_NOTE}")}
-        written = [path.split("/") for path in home.find(f"{_VERSIONS}/{_SNAPSHOT}=*")]
-        return [
-            _Snapshot(_label_of(name), home / version, home / version / name)
-            for version, name in written
-            if version in committed
-        ]
-
-    def _find(self, table: str, labels: Iterable[str]) -> list[_Snapshot]:
-        """The newest snapshot of each label."""
-        newest = {snapshot.label: snapshot for snapshot in self._snapshots(table)}
-        try:
-            return [newest[label] for label in labels]
-        except KeyError as unknown:
-            raise MissingInputError(
-                f"{table} has no finished snapshot {unknown.args[0]} in {self.root.path}; "
-                f"it has {sorted(newest)}"
-            ) from None
+    def _commit(self, table: str, versions: Mapping[str, Version]) -> None:
+        if versions:
+            self._log.append({table: versions}, {})
+            log.info("saved %s (%s)", table, ", ".join(versions))
+
+    def _find(self, table: str, label: str) -> Version:
+        if version := self._log.look_up((table, label)):
+            return version
+        raise MissingInputError(
+            f"{table} has no finished snapshot {label} in {self.root.path}; "
+            f"it has {self.labels(table)}"
+        )
