@@ -16,6 +16,7 @@ from ballotlink.jobs import GROUPS, JOBS
 from ballotlink.layouts import TABLES
 from ballotlink.plans.registry import require_snapshot
 from ballotlink.session import build_session
+from ballotlink.sources.csv_scan import ENCODINGS, Dialect
 from ballotlink.sources.importing import import_table
 from ballotlink.sources.store import Store
 from ballotlink.sources.tables import read_table
@@ -123,7 +124,7 @@ def _import(arguments: argparse.Namespace) -> None:
         arguments.table,
         arguments.data,
         dict(setting.partition("=")[::2] for setting in arguments.set),
-        multiline=arguments.multiline,
+        Dialect(arguments.separator, arguments.encoding, arguments.multiline),
     )
 
 
@@ -158,7 +159,14 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument(
         "--set", action="append", default=[], metavar="COLUMN=VALUE", help="fill an absent column"
     )
-    load.add_argument("--multiline", action="store_true", help="values may hold line breaks")
+    load.add_argument("--separator", help="by default found for each file")
+    load.add_argument("--encoding", choices=ENCODINGS, help="by default found for each file")
+    load.add_argument(
+        "--multiline",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="whether values may hold line breaks; if not, a bare value may hold a lone quote",
+    )
 
     watch = add("watch", _watch, "run a streaming job")
     watch.add_argument("stream", choices=_STREAMS)

@@ -12,7 +12,7 @@ from ballotlink.operators.quality import counted, require_balance, require_same_
 from ballotlink.session import side_by_side
 from ballotlink.sources.store import CURRENT, Store
 from ballotlink.sources.tables import read_table
-from ballotlink.sources.text_files import read_csv, read_json, write_json, write_records
+from ballotlink.sources.text_files import read_export, read_json, write_json, write_records
 
 RELEASE_TABLE = "delivery"
 CSV_EXPORTS = {",": "exports/comma_csv", ";": "exports/semicolon_csv"}
@@ -36,18 +36,20 @@ def for_client(rows: DataFrame) -> DataFrame:
     return conform(rows, DELIVERY_COLUMNS, "the delivery")
 
 
-def publish_csv(store: Store, rows: DataFrame, separator: str, label: str = CURRENT) -> DataFrame:
+def publish_csv(
+    store: Store, rows: DataFrame, separator: str, label: str = CURRENT, export: str | None = None
+) -> DataFrame:
     """Replace a CSV export if the new files hold as many rows as were written; return them."""
 
     def read(folder: str) -> DataFrame:
-        return read_csv(store.spark, folder, rows.schema, separator, multiline=True, line_end="\n")
+        return read_export(store.spark, folder, rows.schema, separator)
 
     def write(folder: str) -> None:
         watched, written = counted(rows)
         write_records(watched, folder, separator)
         require_balance(written.get["rows"], {"read back": read(folder).count()}, "the CSV export")
 
-    return read(store.export(CSV_EXPORTS[separator], label, write))
+    return read(store.export(export or CSV_EXPORTS[separator], label, write))
 
 
 def publish_json(store: Store, rows: DataFrame, label: str = CURRENT) -> DataFrame:

@@ -14,7 +14,8 @@ from ballotlink.election import FILE_EXCLUDE, FILE_INCLUDE
 from ballotlink.functions.values import first_that_applies
 from ballotlink.layouts import PROFILE_COLUMNS
 from ballotlink.operators.columns import with_computed
-from ballotlink.sources.text_files import NULL_TOKEN, is_chosen, unquoted
+from ballotlink.sources.csv_scan import NULL_TOKEN, unquoted
+from ballotlink.sources.text_files import is_chosen
 
 REQUIRED_COLUMNS = ("figure_name", "figure_id", "url")
 

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from ballotlink.errors import JobError
 from ballotlink.layouts import TABLES
-from ballotlink.operators.columns import clean_column_names, require_columns
 from ballotlink.sources.batch_files import files_of
-from ballotlink.sources.folders import materialize
+from ballotlink.sources.csv_scan import Dialect, scan_csv
 from ballotlink.sources.store import Store
-from ballotlink.sources.text_files import ROW_BITS, read_csv
 
 # The tables that arrive one day at a time, and the column that names the day.
 LABEL_COLUMNS = {"registry": "snapshot_label", "reviews": "sheet"}
@@ -23,6 +21,9 @@ OPTIONAL_COLUMNS = {
     "reviews": ("district_name", "party", "correcao", "reviewed_at"),
 }
 
+# A made-up row ID holds the line within its split in this many low bits.
+_LINE_BITS = 33
+
 
 def _numbered(listing: DataFrame) -> DataFrame:
     """Number files or splits from 1. There are no more of them than Spark lists to plan a scan."""
@@ -35,25 +36,25 @@ def table_from_csv(
     table: str,
     constants: Mapping[str, str] | None = None,
     after_row_id: int = 0,
-    **options,
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
-    """A CSV file or folder in the layout of an input table; ``options`` go to :func:`read_csv`.
+    """A CSV file or folder in the layout of an input table.
 
     Columns are bound by their cleaned header names, and others are dropped. ``constants`` fills
     columns that the files lack, such as the label of an extract. If the files have no ``row_id``,
     it is made to rise from ``after_row_id``, with gaps, by file name and position in the file.
     """
-    rows = clean_column_names(read_csv(spark, path, split_column="csv_split", **options))
+    scan = scan_csv(spark, path, dialect=dialect)
     filled = dict.fromkeys(OPTIONAL_COLUMNS.get(table, ())) | dict(constants or {})
-    absent = filled.keys() - rows.columns
-    rows = rows.withColumns({name: F.lit(filled[name]) for name in absent})
-    if "row_id" in TABLES[table].names and "row_id" not in rows.columns:
-        in_task = F.monotonically_increasing_id() % 2**ROW_BITS
-        rows = materialize(rows.withColumn("in_task", in_task))
-        row_id = after_row_id + F.shiftleft("listed_as", ROW_BITS) + F.col("in_task")
-        splits = _numbered(rows.select("csv_split").distinct())
-        rows = rows.join(splits, "csv_split").withColumn("row_id", row_id)
-    require_columns(rows, TABLES[table].names, path)
+    is_numbered = "row_id" in scan.headings or "row_id" not in TABLES[table].names
+    supplied = filled.keys() if is_numbered else {*filled, "row_id"}
+    scan.require_columns([name for name in TABLES[table].names if name not in supplied])
+    absent = filled.keys() - scan.headings.keys()
+    rows = scan.rows().withColumns({name: F.lit(filled[name]) for name in absent})
+    if not is_numbered:
+        row_id = after_row_id + F.shiftleft("listed_as", _LINE_BITS) + F.col("_line")
+        splits = _numbered(scan.splits.selectExpr("file AS _file", "start AS _start"))
+        rows = rows.join(splits, ["_file", "_start"]).withColumn("row_id", row_id)
     return rows.select(*[F.col(field.name).cast(field.dataType) for field in TABLES[table]])
 
 
@@ -71,7 +72,7 @@ def import_table(
     table: str,
     data_dir: str,
     constants: Mapping[str, str] | None = None,
-    **options,
+    dialect: Dialect = Dialect(),
 ) -> None:
     """Replace an input table by the files at a path, or only their labels if it has labels."""
     tables = Store(spark, data_dir)
@@ -82,7 +83,7 @@ def import_table(
     elif table in LABEL_COLUMNS:
         earlier = tables.load_many(table, tables.labels(table), TABLES[table])
         last_row_id = earlier.agg(F.max("row_id")).first()[0] or 0
-        rows = table_from_csv(spark, path, table, constants, last_row_id, **options)
+        rows = table_from_csv(spark, path, table, constants, last_row_id, dialect)
         tables.save_each(rows, table, LABEL_COLUMNS[table])
     else:
-        tables.save(table_from_csv(spark, path, table, constants, **options), table)
+        tables.save(table_from_csv(spark, path, table, constants, dialect=dialect), table)

@@ -5,31 +5,21 @@ null. :func:`read_records` and JSON Lines keep them apart. Writers never overwri
 each export a new folder.
 """
 
-import csv
-import re
-from collections.abc import Sequence
-from urllib.parse import unquote
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
-from ballotlink.errors import LayoutError, MissingInputError
+from ballotlink.errors import JobError, LayoutError
 from ballotlink.functions.text import Text
 from ballotlink.functions.values import matches
-from ballotlink.layouts import layout
-from ballotlink.operators.columns import (
-    clean_column_names,
-    clean_names,
-    quoted,
-    stack,
-    with_computed,
-)
-from ballotlink.sources.folders import Location
-
-NULL_TOKEN = "NA"
-# monotonically_increasing_id counts the rows of a task in this many low bits.
-ROW_BITS = 33
+from ballotlink.operators.columns import quoted
+from ballotlink.sources.csv_scan import NULL_TOKEN, UTF_8, Dialect, scan_csv
+from ballotlink.sources.folders import Location, file_writer
 
 # By default Spark writes times to the millisecond only.
 _TIME_FORMATS = {
@@ -64,102 +54,82 @@ def _in_quotes(text: Column) -> Column:
     return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
 
 
-def unquoted(field: Column) -> Column:
-    """A raw CSV field without its quotes, if it has any."""
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inside).otherwise(field)
+def write_lines(lines: DataFrame, path: str, header: bytes) -> None:
+    """Write a binary column of ended lines to a new folder, as a ``.csv`` file per task.
 
-
-def write_records(rows: DataFrame, path: str, separator: str = ",") -> None:
+    Each task gives its file the final name itself, which is the same in every attempt. A table
+    without rows gives one file with the header alone.
+    """
+    folder = Location(lines.sparkSession, path)
+    if folder.exists():
+        raise JobError(f"the output folder {path} exists already")
+    write_file = file_writer(folder)
+
+    def joined(batch: pa.RecordBatch) -> pa.Buffer:
+        values = batch[0].cast(pa.large_binary())
+        _, offsets, data = values.buffers()
+        bounds = memoryview(offsets).cast("q")[values.offset :]
+        return data[bounds[0] : bounds[len(values)]]
+
+    def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = map(joined, batches)
+        if (first := next(chunks, None)) is not None:
+            name = f"part-{TaskContext.get().partitionId():06d}.csv"
+            write_file(name, chain([header, first], chunks))
+        return iter(())
+
+    lines.mapInArrow(write_part, lines.schema).write.format("noop").mode("append").save()
+    if not folder.exists():
+        (folder / "part-000000.csv").write_bytes(header)
+
+
+def write_records(
+    rows: DataFrame, path: str, separator: str = ",", headings: Sequence[str] | None = None
+) -> None:
     """Write CSV files with a header in which only text is quoted, so null is a bare ``NA``.
 
-    Spark's CSV writer quotes its null token whenever it quotes all text. The records are therefore
-    put together by an expression and written as lines, with the header before each task's first.
+    Spark's CSV writer quotes its null token whenever it quotes all text, and with quoting off it
+    still puts NUL characters around a line break. The records are therefore put together by an
+    expression, and tasks only copy their bytes to the files.
     """
     cells = []
     for name, kind in rows.dtypes:
         value = F.col(quoted(name))
         cell = _in_quotes(value) if kind == "string" else value.cast("string")
         cells.append(F.coalesce(cell, F.lit(NULL_TOKEN)))
-    header = separator.join('"' + name.replace('"', '""') + '"' for name in rows.columns) + "\n"
-    heading = F.when(F.monotonically_increasing_id() % 2**ROW_BITS == 0, header).otherwise("")
-    records = with_computed(rows, _record=F.concat_ws(separator, *cells))
-    lines = records.select(F.concat(heading, "_record"))
-    lines.write.option("maxRecordsPerFile", 0).text(path, compression="none", lineSep="\n")
-    folder = Location(rows.sparkSession, path)
-    for name in folder.find("part-*.txt"):
-        if not (folder / name).file_size():
-            (folder / name).fill(header.encode())
-        (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.csv")
+    headings = headings or rows.columns
+    header = separator.join('"' + name.replace('"', '""') + '"' for name in headings)
+    line = F.concat(F.concat_ws(separator, *cells), F.lit("\n")).cast("binary")
+    write_lines(rows.select(line.alias("line")), path, f"{header}\n".encode())
+
+
+def _typed(names: Sequence[str], schema: StructType) -> list[Column]:
+    return [F.col(quoted(name)).cast(f.dataType).alias(f.name) for name, f in zip(names, schema)]
 
 
 def read_records(
     spark: SparkSession, path: str, schema: StructType, separator: str = ","
 ) -> DataFrame:
-    """The exact values that :func:`write_records` wrote, and each ``csv_record`` as it stands.
+    """The exact values that :func:`write_records` wrote, and each ``csv_record`` as it stands."""
+    scan = scan_csv(spark, path, dialect=Dialect(separator, UTF_8))
+    values = _typed(list(scan.headings), schema)
+    return scan.rows(exact=True).select(*values, F.col("_record").alias("csv_record"))
 
-    A file is read whole; it is as large as the partition that was written to it.
-    """
-    records = F.regexp_extract_all("value", F.lit(r'\G((?:"[^"]*+"|[^"\n]++)*+)\n'))
-    field = rf'\G((?:"[^"]*+")++|[^"{separator}]*+){separator}'
-    fields = F.regexp_extract_all(F.concat("csv_record", F.lit(separator)), F.lit(field))
-    values = [
-        unquoted(F.nullif(F.get("fields", at), F.lit(NULL_TOKEN))).cast(f.dataType).alias(f.name)
-        for at, f in enumerate(schema)
-    ]
-    return (
-        spark.read.text(path, wholetext=True)
-        .select(F.posexplode(records).alias("position", "csv_record"))
-        .where("position > 0")
-        .withColumn("fields", fields)
-        .select(*values, "csv_record")
-    )
-
-
-def _first_line(files: DataFrame, path: str) -> str:
-    line = files.where(F.col("value") != "").first()
-    if line is None:
-        raise MissingInputError(f"no file to read in {path}")
-    return line.value
-
-
-def _separator_of(header: str) -> str:
-    return ";" if ";" in header else ","
-
-
-def _scan_csv(spark: SparkSession, path: str, schema: StructType | None, **options) -> DataFrame:
-    reader = spark.read.options(**_CSV_OPTIONS, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path, schema, **options)
 
+def read_export(spark: SparkSession, path: str, schema: StructType, separator: str) -> DataFrame:
+    """One of our exports as a client's ordinary CSV reader sees it; a broken line is an error.
 
-def _empty_as_null(rows: DataFrame) -> DataFrame:
-    cells = [(quoted(field.name), isinstance(field.dataType, StringType)) for field in rows.schema]
+    A file is streamed by one task, just as one task wrote it.
+    """
+    reader = spark.read.options(**_CSV_OPTIONS, enforceSchema=False, mode="FAILFAST")
+    rows = reader.csv(path, schema, sep=separator, multiLine=True, lineSep="\n")
+    cells = [(quoted(field.name), isinstance(field.dataType, StringType)) for field in schema]
     return rows.selectExpr(*[f"nullif({c}, '') AS {c}" if is_text else c for c, is_text in cells])
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = None,
-    separator: str | None = None,
-    *,
-    multiline: bool = False,
-    line_end: str | None = None,
-    split_column: str | None = None,
-) -> DataFrame:
-    """Read CSV with a header. A broken line or a header that differs from the schema is an error.
-
-    Without a schema every column is text, and without a separator the first line decides between
-    semicolon and comma. ``multiline`` allows line breaks inside quotes, at the price that a file
-    is read by one task; naming the ``line_end`` then keeps carriage returns inside values.
-    ``split_column`` adds the file and the offset of the split that each row came from.
-    """
-    separator = separator or _separator_of(_first_line(spark.read.text(path), path))
-    rows = _scan_csv(spark, path, schema, sep=separator, multiLine=multiline, lineSep=line_end)
-    if split_column:
-        split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-        rows = rows.withColumn(split_column, split)
-    return _empty_as_null(rows)
+def read_csv(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> DataFrame:
+    """A file or a folder of CSV in any dialect, as text under clean column names."""
+    return scan_csv(spark, path, dialect=dialect).values()
 
 
 def read_csv_folder(
@@ -168,73 +138,18 @@ def read_csv_folder(
     schema: StructType,
     include: str,
     exclude: str | None = None,
-    *,
-    multiline: bool = False,
-    line_end: str | None = None,
-) -> DataFrame:
-    """Stack the files of a folder that :func:`is_chosen` picks, under clean column names.
-
-    One file's header must clean to the declared names, and every other file must have that header.
-    The test on the name prunes the file listing, so excluded files are never opened.
-    """
-    chosen = is_chosen("_metadata.file_name", include, exclude)
-    first_line = _first_line(spark.read.text(folder).where(chosen), folder)
-    separator = _separator_of(first_line)
-    header = next(csv.reader([first_line], delimiter=separator))
-    if clean_names(header) != schema.names:
-        raise LayoutError(f"a file in {folder} has the header {header}, expected {schema.names}")
-    as_sent = StructType([StructField(name, field.dataType) for name, field in zip(header, schema)])
-    rows = _scan_csv(spark, folder, as_sent, sep=separator, multiLine=multiline, lineSep=line_end)
-    return clean_column_names(_empty_as_null(rows.where(chosen)))
-
-
-def _layouts(spark: SparkSession, folder: str, chosen: Column) -> list[Row]:
-    """Each ``header`` line with the ``paths`` of its files, and whether values span lines there."""
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(chosen)
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    files = (
-        lines.where(~F.col("value").isin("", "\r"))
-        .select("_metadata.file_path", "value", place.alias("place"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "place").alias("header"), F.max(quotes % 2 == 1).alias("multiline"))
-    )
-    paths = F.sort_array(F.collect_list("file_path")).alias("paths")
-    return sorted(files.groupBy("header", "multiline").agg(paths).collect(), key=lambda f: f.paths)
-
-
-def read_mixed_csv(
-    spark: SparkSession,
-    folder: str,
-    include: str,
-    exclude: str | None,
-    required: Sequence[str],
-    folder_column: str,
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
-    """Stack the chosen files under a folder as text, by their clean column names.
+    """Stack the files of a folder that :func:`is_chosen` picks, in a declared schema.
 
-    A first pass finds each file's header, and with it the separator. Files with one header are then
-    read in one scan, split among tasks unless their own values hold line breaks. ``folder_column``
-    gets the name of each file's folder. A file without a ``required`` column is an error.
+    Every file's header must clean to the declared names. The test on the name prunes the file
+    listing, so excluded files are never opened.
     """
-    parent = F.expr("url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B'))")
-    chosen, tables = is_chosen("_metadata.file_name", include, exclude), []
-    for line, multiline, paths in _layouts(spark, folder, chosen):
-        separator = _separator_of(line)
-        names = clean_names(next(csv.reader([line], delimiter=separator)))
-        if missing := [name for name in required if name not in names]:
-            raise LayoutError(f"{unquote(paths[0])} lacks the columns {missing}")
-        rows = spark.read.options(**_CSV_OPTIONS, mode="FAILFAST").csv(
-            [re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(path)) for path in paths],
-            layout(*names),
-            sep=separator,
-            multiLine=multiline,
-            lineSep=None if line.endswith("\r") else "\n",
-        )
-        tables.append(_empty_as_null(rows.withColumn(folder_column, parent)))
-    if not tables:
-        raise MissingInputError(f"no file to read in {folder}")
-    return stack(*tables)
+    scan = scan_csv(spark, folder, is_chosen("_metadata.file_name", include, exclude), dialect)
+    for found in scan.layouts:
+        if found.names != schema.names:
+            raise LayoutError(f"{found.example} is headed {found.header}, expected {schema.names}")
+    return scan.rows().select(*_typed(schema.names, schema))
 
 
 def write_json(rows: DataFrame, path: str) -> None:

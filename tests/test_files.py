@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from ballotlink.errors import LayoutError, MissingInputError, QualityError
+from ballotlink.errors import JobError, LayoutError, MissingInputError, QualityError
 from ballotlink.layouts import REGISTRY_COLUMNS, TABLES, layout
 from ballotlink.plans import publishing
 from ballotlink.plans.intake import batch_file_ingest
@@ -59,6 +59,17 @@ def test_records_read_back_with_null_empty_text_and_na_apart(spark, out_dir):
     assert_rows(text_files.read_records(spark, out_dir, layout("a", "b")).select("a", "b"), listed)
 
 
+def test_tasks_name_the_files_of_an_export_themselves(spark, out_dir, monkeypatch):
+    for call in ("find", "move_to"):
+        monkeypatch.delattr(text_files.Location, call)
+    text_files.write_records(spark.range(30_000, numPartitions=2), out_dir)
+    texts = {file.name: file.read_text().split() for file in Path(out_dir).iterdir()}
+    halves = [['"id"', *map(str, range(start, start + 15_000))] for start in (0, 15_000)]
+    assert texts == {"part-000000.csv": halves[0], "part-000001.csv": halves[1]}
+    with pytest.raises(JobError, match="exists already"):
+        text_files.write_records(spark.range(1), out_dir)
+
+
 def test_json_keeps_everything_and_writes_nulls_out(spark, store):
     listed = [(v, None) for v in [*VALUES, None, "", "NA"]]
     read = publishing.publish_json(store, frame(spark, "a string, b string", *listed))
@@ -104,7 +115,7 @@ def test_extracts_are_chosen_by_name_and_saved_per_label(spark, tmp_path, store,
         import_extracts(spark, folder, include="nothing")
 
 
-def test_a_large_extract_is_read_by_many_tasks_unless_its_values_span_lines(
+def test_a_large_extract_is_read_by_many_tasks_even_if_its_values_span_lines(
     spark, tmp_path, configured
 ):
     configured({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"})
@@ -113,7 +124,7 @@ def test_a_large_extract_is_read_by_many_tasks_unless_its_values_span_lines(
     for rows in (import_extracts(spark, plain), import_download(spark, plain)):
         assert rows.count() == 100 and len(rows.inputFiles()) > 3
     broken = put(tmp_path / "1209", a_csv="\n".join(lines).replace("NAME", '"A\nB"'))
-    for rows in (import_extracts(spark, broken, multiline=True), import_download(spark, broken)):
+    for rows in (import_extracts(spark, broken), import_download(spark, broken)):
         assert_rows(rows.select("nm_candidato"), [["A\nB"]] * 100)
 
 
