@@ -22,12 +22,12 @@ Keys = Sequence[str] | Mapping[str, str]
 TILE_PAIRS = 250_000
 
 
-def _key_names(on: Keys) -> dict[str, str]:
+def key_names(on: Keys) -> dict[str, str]:
     return dict(on) if isinstance(on, Mapping) else {name: name for name in on}
 
 
 def _distinct_keys(rows: DataFrame, on: Keys) -> DataFrame:
-    names = dict.fromkeys(_key_names(on).values())
+    names = dict.fromkeys(key_names(on).values())
     require_columns(rows, names, "the right side")
     return rows.selectExpr(*map(quoted, names)).distinct()
 
@@ -40,7 +40,7 @@ def join(
     With ``null_safe`` two missing values are equal; without it a missing value matches nothing.
     Other columns that both sides have get the suffixes ``_x`` and ``_y``.
     """
-    keys = _key_names(on)
+    keys = key_names(on)
     require_columns(left, keys, "the left side")
     require_columns(right, keys.values(), "the right side")
     hidden = {name: f"_right_key_{position}" for position, name in enumerate(keys)}
@@ -91,13 +91,27 @@ def with_membership(
 
     The lists are merged first, so the rows are shuffled once however many there are.
     """
-    keys = [quoted(name) for name in _key_names(on).values()]
+    keys = [quoted(name) for name in key_names(on).values()]
     entries = stack(*[table.selectExpr(*keys, f"true AS {flag}") for flag, table in lists.items()])
     members = entries.groupBy(*keys).agg(*[F.max(flag).alias(flag) for flag in lists])
     flagged = left_join(rows, members, on, null_safe=null_safe)
     return flagged.withColumns({flag: F.isnotnull(flag) for flag in lists})
 
 
+def unlisted_keys(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of the rows, null included, that a table with one row per key lacks.
+
+    Neither side has a hot key once the rows' keys are distinct, so this join can use plain
+    equality, for which a table that is bucketed by the key is not shuffled.
+    """
+    return rows.select(key).distinct().join(listed.select(key), key, "anti")
+
+
+def unclaimed_rows(listed: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The reverse of :func:`unlisted_keys`: the listed rows whose key none of the rows has."""
+    return listed.join(rows.select(key).distinct(), key, "anti").select(*listed.columns)
+
+
 def _tilings(left: DataFrame, right: DataFrame, tile_pairs: int) -> DataFrame:
     """Per large ``tile_key``: the sizes of its sides, and into how many slices each is cut.
 
