@@ -16,8 +16,9 @@ from ballotlink.operators.duplicates import prune_placeholders
 from ballotlink.operators.groups import keep_first, with_group_size
 from ballotlink.operators.joins import anti_join, join, left_join, with_membership
 from ballotlink.operators.quality import counted, each_value, require_balance
+from ballotlink.operators.sifting import sift
 from ballotlink.plans.publishing import Saved
-from ballotlink.plans.registry import entries_of
+from ballotlink.plans.registry import deny_list_of, entries_of, require_snapshot, saved_persons
 from ballotlink.plans.reviews import is_settled, sheet_of, write_sheet
 from ballotlink.plans.terms import PROFILE, REGISTRY, TOLERANT, TOLERANT_ALIASED
 from ballotlink.session import side_by_side
@@ -51,12 +52,15 @@ def _in_backlog_layout(rows: DataFrame) -> DataFrame:
 
 def collect_backlog(profiles: DataFrame, delivered: DataFrame, sheet: DataFrame) -> DataFrame:
     """The distinct undelivered profiles and open reviews, without needless placeholders."""
+    # The filter looks at the keys that stand as written, so no row's labels are normalised twice.
+    doubtful, absent = sift(profiles, delivered, ["figure_id", "figure_name"])
     undelivered = anti_join(
-        _in_backlog_layout(profiles),
+        _in_backlog_layout(doubtful),
         _in_backlog_layout(delivered),
         ["figure_id", "figure_name", "district_id"],
     )
-    rows = undelivered.union(_in_backlog_layout(sheet.where(~is_settled()))).distinct()
+    others = [rows.select(*BACKLOG_COLUMNS) for rows in (absent, sheet.where(~is_settled()))]
+    rows = undelivered.union(_in_backlog_layout(stack(*others))).distinct()
     return prune_placeholders(rows, CANDIDACY_COLUMNS, is_placeholder("url"))
 
 
@@ -170,11 +174,17 @@ def save_links(store: Store, backlog: DataFrame, links: DataFrame, label: str) -
 
 
 def prepare_backlog(
-    store: Store, inputs: BacklogInputs, sheet: str, snapshot: str, strict_deny_list: bool = False
+    store: Store,
+    inputs: BacklogInputs,
+    sheet: str,
+    snapshot: str,
+    strict_deny_list: bool = False,
+    persons: DataFrame | None = None,
 ) -> tuple[Saved, DataFrame]:
     """Save the backlog that a review sheet leaves, and then its links to a later snapshot.
 
-    The snapshot's persons are returned too, so that the rest of the job need not find them again.
+    The snapshot's ``persons`` are the given ones, or the saved ones, or else found together with
+    the deny list. They are returned too, so that the rest of the job need not find them again.
     """
     profiles, delivered, reviews, registry = inputs
 
@@ -183,12 +193,18 @@ def prepare_backlog(
         store.save(backlog, BACKLOG_TABLE, sheet)
 
     def index_entries() -> tuple[DataFrame, DataFrame]:
-        entries = materialize(entries_of(registry, snapshot, strict_deny_list))
-        return materialize(two_pass_index(entries)), entries.where("NOT is_barred")
-
-    _, (index, persons) = side_by_side(store.spark, save_backlog, index_entries)
+        require_snapshot(registry, snapshot)
+        known = saved_persons(store, registry, snapshot) if persons is None else persons
+        if known is None:
+            entries = materialize(entries_of(registry, snapshot, strict_deny_list))
+            return two_pass_index(entries), entries.where("NOT is_barred")
+        barred = deny_list_of(registry, snapshot, keep_repeated=strict_deny_list)
+        entries = stack(known, barred.withColumn("is_barred", F.lit(True)))
+        return two_pass_index(entries.fillna({"is_barred": False})), known
+
+    _, (index, known) = side_by_side(store.spark, save_backlog, index_entries)
     backlog = store.load(BACKLOG_TABLE, sheet, BACKLOG)
-    return save_links(store, backlog, link_backlog(backlog, index, delivered), snapshot), persons
+    return save_links(store, backlog, link_backlog(backlog, index, delivered), snapshot), known
 
 
 def distinct_unmatched(links: DataFrame) -> DataFrame:
@@ -240,8 +256,10 @@ def backlog_link(
     strict_deny_list: bool = False,
 ) -> DataFrame:
     """Link the backlog to eligible and barred candidates on tolerant keys, with an outcome each."""
-    inputs, store = read_backlog_inputs(spark, data_dir), Store(spark, out_dir)
-    links, _ = prepare_backlog(store, inputs, sheet, snapshot, strict_deny_list)
+    inputs = read_backlog_inputs(spark, data_dir)
+    links, _ = Store(spark, out_dir).transact(
+        lambda store: prepare_backlog(store, inputs, sheet, snapshot, strict_deny_list)
+    )
     return links.rows
 
 
@@ -265,6 +283,7 @@ def unmatched_profiles(
 ) -> DataFrame:
     """Save the distinct backlog profiles found among neither eligible nor barred candidates."""
     inputs = read_backlog_inputs(spark, data_dir)
+    require_snapshot(inputs.registry, snapshot)
     links = links_of(inputs, sheet, entries_of(inputs.registry, snapshot, strict_deny_list))
     return Store(spark, out_dir).save(distinct_unmatched(links), UNMATCHED_TABLE, snapshot)
 
@@ -280,6 +299,7 @@ def review_export(
 ) -> DataFrame:
     """Write the ambiguous backlog rows as a review sheet in which rival rows stand together."""
     inputs, store = read_backlog_inputs(spark, data_dir), Store(spark, out_dir)
+    require_snapshot(inputs.registry, snapshot)
     links = links_of(inputs, sheet, entries_of(inputs.registry, snapshot, strict_deny_list))
     return export_cases(store, links, inputs.delivered, snapshot)
 

@@ -1,20 +1,22 @@
 """All deliveries from one entry point, each feeding the next through the store.
 
-A stage marks itself unfinished before it writes anything, also when it is run again, and names its
-release when all else is written. Only such a release is ever read, so a run that stopped anywhere
-can be started again, and release, exports and audit then agree.
+A stage publishes its release, exports, audit and errata in one commit, as an *edition*. A run that
+stops anywhere therefore leaves every release whole, at its old or its new edition. An edition
+records the version of everything that it was made from. It is stale if one of those has changed, or
+if a release that it builds on is stale.
 """
 
+import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType
 
 from ballotlink.election import (
     CONTEST_EXCEPTION,
@@ -33,33 +35,68 @@ from ballotlink.plans.backlog import (
     export_cases,
     prepare_backlog,
 )
+from ballotlink.plans.editions import ERRATA, ERRATA_TABLE, edition_of, publish_edition
 from ballotlink.plans.incremental import (
     build_worklist,
     release_incremental,
     save_worklist,
-    worklist_inputs,
+    with_identity,
 )
-from ballotlink.plans.initial import ContestRules, read_contest_rules, release_initial
-from ballotlink.plans.intake import STACKED_TABLE, read_batches
+from ballotlink.plans.initial import NAME_RULES, ContestRules, release_initial
+from ballotlink.plans.intake import STACKED_TABLE, Batches
 from ballotlink.plans.publishing import RELEASE_TABLE, load_release
 from ballotlink.plans.recovery import REMAINING_TABLE, release_recovery, remaining_persons
-from ballotlink.plans.registry import require_snapshot
+from ballotlink.plans.registry import PERSONS_TABLE, extract_of, prepare_persons, require_snapshot
+from ballotlink.plans.reviews import sheet_of
 from ballotlink.session import side_by_side
+from ballotlink.sources.lineage import changed_inputs, content_versions
 from ballotlink.sources.store import Store
-from ballotlink.sources.tables import read_tables
+from ballotlink.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+SNAPSHOTS = (FIRST_SNAPSHOT, SECOND_SNAPSHOT, LATEST_SNAPSHOT)
+SETTINGS_TABLE = "cycle_settings"
 STATE_TABLE = "stage_state"
 AUDIT_TABLE = "stage_audit"
 AUDIT = layout("stage", "release_label", "item", ("n_rows", LongType()))
+STATUS = layout(
+    "release_label",
+    "stage",
+    ("edition", IntegerType()),
+    "status",
+    ("changed_inputs", ArrayType(StringType())),
+)
+
+
+class Settings(NamedTuple):
+    """The options of a campaign; see :func:`initial_delivery` and :func:`recovery_delivery`."""
+
+    snapshots: Sequence[str] = SNAPSHOTS
+    first_release: str = FIRST_RELEASE
+    exception: str | None = CONTEST_EXCEPTION
+    name_rules: str | None = None
+    id_overrides: Mapping[str, str] | None = None
+    strict_deny_list: bool = False
 
 
 class Stage(NamedTuple):
-    """The release that a stage makes, and the function that makes it and returns its counts."""
+    """A release, all that it is made from, and the function that saves it and returns its counts.
+
+    ``tables`` names whole input tables, or one sheet as ``reviews/<label>``.
+    """
 
     label: str
-    run: Callable[[], dict[str, int]]
+    snapshot: str
+    tables: Sequence[str]
+    releases: Sequence[str]
+    options: Sequence[str]
+    run: Callable[[Store, DataFrame], dict[str, int]]
+
+    @property
+    def sources(self) -> list[str]:
+        """The tables, and the stage's extract of the registry."""
+        return [*self.tables, f"registry/{self.snapshot}"]
 
 
 @dataclass(frozen=True)
@@ -67,97 +104,151 @@ class Cycle:
     """The stages of a campaign, one per registry snapshot.
 
     The first snapshot gets the initial delivery, the second the incremental one, and each later
-    one a recovery from what is then the backlog.
+    one a recovery from what is then the backlog. An input is taken from ``tables``, or else read
+    from the data folder once, so its recorded version is that of the rows that were used.
     """
 
     store: Store
     data_dir: str
-    snapshots: Sequence[str]
-    first_release: str
-    contest: ContestRules
-    strict_deny_list: bool
+    settings: Settings = Settings()
+    tables: dict[str, DataFrame] = field(default_factory=dict)
+    _versions: dict[str, str] = field(default_factory=dict, init=False)
 
     def stages(self) -> dict[str, Stage]:
         """``initial``, ``incremental``, ``recovery``, and then ``recovery_<label>``."""
-        stages = {"initial": Stage(self.first_release, self._initial)}
-        for previous, label in pairwise([self.first_release, *self.snapshots[1:]]):
-            name = {1: "incremental", 2: "recovery"}.get(len(stages), f"recovery_{label}")
-            run = self._incremental if name == "incremental" else self._recovery
-            stages[name] = Stage(label, partial(run, previous, label))
+        first, (snapshot, *later) = self.settings.first_release, self.settings.snapshots
+        batches = [*Batches._fields, *["name_rules"] * bool(self.settings.name_rules)]
+        contest = ["exception", "id_overrides"]
+        stages = {"initial": Stage(first, snapshot, batches, [], contest, self._initial)}
+        for previous, label in pairwise([first, *later]):
+            if previous == first:
+                tables, run = ["corrections", f"reviews/{label}"], partial(self._incremental, label)
+                stages["incremental"] = Stage(label, label, tables, [first], [], run)
+            else:
+                name = f"recovery_{label}" if "recovery" in stages else "recovery"
+                tables = ["parties", f"reviews/{previous}", f"reviews/{label}"]
+                run, options = partial(self._recovery, previous, label), ["strict_deny_list"]
+                stages[name] = Stage(label, label, tables, [first, previous], options, run)
         return stages
 
     def finished(self) -> list[str]:
-        """The labels of the releases whose stage's last run came to its end."""
-        return [
-            label
-            for label in self.store.labels(STATE_TABLE)
-            if (version := self.store.load_json(STATE_TABLE, label)["release"])
-            and version == self.store.version(RELEASE_TABLE, label)
-        ]
+        """The labels of the releases whose stage came to its end when it was last asked for."""
+        labels = self.store.labels(STATE_TABLE)
+        return [label for label in labels if self.store.load_json(STATE_TABLE, label)["finished"]]
+
+    def stale(self) -> dict[str, list[str]]:
+        """Per stale release, in order: its inputs that have changed or are stale themselves."""
+        stages = self.stages().values()
+        published = [stage for stage in stages if edition_of(self.store, stage.label)]
+        self._measure([source for stage in published for source in stage.sources])
+        stale = {}
+        for stage in published:
+            recorded = edition_of(self.store, stage.label).inputs
+            changed = changed_inputs(recorded, self._inputs(self.store, stage))
+            inherited = [f"{RELEASE_TABLE}/{label}" for label in stage.releases if label in stale]
+            if changed or inherited:
+                stale[stage.label] = sorted({*changed, *inherited})
+        return stale
 
     def run(self, name: str) -> None:
-        """Run one stage, whether or not it ran before, and record it as finished."""
+        """Run one stage, whether or not it ran before. Until it ends, it counts as unfinished."""
         stages = self.stages()
         if name not in stages:
             raise JobError(f"unknown stage {name!r}; the stages are {', '.join(stages)}")
-        label, run = stages[name]
-        log.info("running stage %s for release %s", name, label)
-        self.store.save_json({"release": None}, STATE_TABLE, label)
-        lines = [(name, label, item, n_rows) for item, n_rows in run().items()]
-        self.store.save(literal_table(self.store.spark, lines, AUDIT), AUDIT_TABLE, label)
-        version = self.store.version(RELEASE_TABLE, label)
-        self.store.save_json({"release": version}, STATE_TABLE, label)
+        self._prepare([stages[name]])
+        self.store.save_json({"finished": False}, STATE_TABLE, stages[name].label)
+        self.store.transact(partial(self._publish, name))
 
     def resume(self) -> None:
         """Run the stages that are not finished, in order."""
-        for name, (label, _) in self.stages().items():
-            if label not in self.finished():
-                self.run(name)
-
-    def _read(self, *tables: str) -> list[DataFrame]:
-        return read_tables(self.store.spark, self.data_dir, *tables)
-
-    def _registry(self, snapshot: str) -> DataFrame:
-        [registry] = self._read("registry")
-        require_snapshot(registry, snapshot)
-        return registry
-
-    def _handed_over(self, previous: str) -> tuple[DataFrame, DataFrame]:
-        """The stacked batches of the first stage, and the release of the stage before."""
-        if previous not in self.finished():
-            raise MissingInputError(f"release {previous} is not finished in {self.store.root.path}")
-        profiles = self.store.load(STACKED_TABLE, self.first_release, STACKED_PROFILES)
-        return profiles, load_release(self.store, previous)
-
-    def _initial(self) -> dict[str, int]:
-        release = release_initial(
-            self.store,
-            read_batches(self.store.spark, self.data_dir),
-            self._registry(self.snapshots[0]),
-            snapshot=self.snapshots[0],
-            label=self.first_release,
-            contest=self.contest,
+        self._rebuild({stage.label for stage in self.stages().values()} - set(self.finished()))
+
+    def restate(self) -> None:
+        """Run the stages whose release is stale, in order, and no others."""
+        stale = self.stale()
+        self.store.report("stale_releases", stale)
+        self._rebuild(set(stale))
+
+    def _rebuild(self, labels: set[str]) -> None:
+        due = {name: stage for name, stage in self.stages().items() if stage.label in labels}
+        if due:
+            self._prepare(list(due.values()))
+        for name in due:
+            self.store.transact(partial(self._publish, name))
+
+    def _prepare(self, stages: Sequence[Stage]) -> None:
+        self._measure([source for stage in stages for source in stage.sources])
+        registry = self._table("registry")
+        for stage in stages:
+            require_snapshot(registry, stage.snapshot)
+        prepare_persons(self.store, registry, [stage.snapshot for stage in stages])
+
+    def _publish(self, name: str, store: Store) -> None:
+        stage = self.stages()[name]
+        if waiting := set(stage.releases) - set(self.finished()):
+            raise MissingInputError(f"release {max(waiting)} is not finished in {store.root.path}")
+        log.info("running stage %s for release %s", name, stage.label)
+        with publish_edition(store, stage.label, self._inputs(store, stage)):
+            counts = stage.run(store, store.load(PERSONS_TABLE, stage.snapshot))
+        lines = [(name, stage.label, item, n_rows) for item, n_rows in counts.items()]
+        store.save(literal_table(store.spark, lines, AUDIT).coalesce(1), AUDIT_TABLE, stage.label)
+        store.save_json({"finished": True}, STATE_TABLE, stage.label)
+        store.save_json(self.settings._asdict(), SETTINGS_TABLE)
+
+    def _table(self, name: str) -> DataFrame:
+        if name not in self.tables:
+            stored = (self.settings.name_rules, NAME_RULES) if name == "name_rules" else (name,)
+            self.tables[name] = read_table(self.store.spark, self.data_dir, *stored)
+        return self.tables[name]
+
+    def _source(self, name: str) -> DataFrame:
+        table, slash, label = name.partition("/")
+        if not slash:
+            return self._table(table)
+        return {"registry": extract_of, "reviews": sheet_of}[table](self._table(table), label)
+
+    def _measure(self, sources: Sequence[str]) -> None:
+        unknown = {name: self._source(name) for name in sources if name not in self._versions}
+        self._versions.update(content_versions(unknown))
+
+    def _inputs(self, store: Store, stage: Stage) -> dict[str, str]:
+        """The current version of everything that a stage is made from."""
+        self._measure(stage.sources)
+        return (
+            {name: self._versions[name] for name in stage.sources}
+            | {f"{RELEASE_TABLE}/{at}": store.version(RELEASE_TABLE, at) for at in stage.releases}
+            | {f"option/{name}": json.dumps(getattr(self.settings, name)) for name in stage.options}
         )
+
+    def _stacked(self, store: Store) -> DataFrame:
+        return store.load(STACKED_TABLE, self.settings.first_release, STACKED_PROFILES)
+
+    def _initial(self, store: Store, persons: DataFrame) -> dict[str, int]:
+        settings, batches = self.settings, Batches(*map(self._table, Batches._fields))
+        name_rules = self._table("name_rules") if settings.name_rules else None
+        contest = ContestRules(settings.exception, settings.id_overrides, name_rules)
+        release = release_initial(store, batches, lambda: persons, settings.first_release, contest)
         return release.counts
 
-    def _incremental(self, previous: str, label: str) -> dict[str, int]:
-        profiles, delivered = self._handed_over(previous)
-        corrections, reviews = self._read("corrections", "reviews")
-        profiles, persons = worklist_inputs(profiles, self._registry(label), label)
+    def _incremental(self, label: str, store: Store, persons: DataFrame) -> dict[str, int]:
+        delivered = load_release(store, self.settings.first_release)
+        corrections, reviews = self._table("corrections"), self._table("reviews")
+        profiles = with_identity(self._stacked(store))
         leftovers = build_worklist(profiles, delivered, corrections, persons, SOURCE_COLUMNS)
-        worklist, counts = save_worklist(self.store, leftovers, label)
+        worklist, counts = save_worklist(store, leftovers, label)
         release = release_incremental(
-            self.store, worklist, delivered, corrections, reviews, persons, label
+            store, worklist, delivered, corrections, reviews, persons, label
         )
         return counts | release.counts
 
-    def _recovery(self, previous: str, label: str) -> dict[str, int]:
-        profiles, delivered = self._handed_over(previous)
-        reviews, parties = self._read("reviews", "parties")
-        store, registry = self.store, self._registry(label)
-        inputs = BacklogInputs(profiles, delivered, reviews, registry)
-        prepared = prepare_backlog(store, inputs, previous, label, self.strict_deny_list)
-        (links, counts), persons = prepared
+    def _recovery(
+        self, previous: str, label: str, store: Store, persons: DataFrame
+    ) -> dict[str, int]:
+        delivered = load_release(store, previous)
+        reviews, parties, registry = map(self._table, ("reviews", "parties", "registry"))
+        inputs = BacklogInputs(self._stacked(store), delivered, reviews, registry)
+        strict = self.settings.strict_deny_list
+        (links, counts), _ = prepare_backlog(store, inputs, previous, label, strict, persons)
         release, *_ = side_by_side(
             store.spark,
             lambda: release_recovery(store, links, delivered, reviews, persons, parties, label),
@@ -168,13 +259,21 @@ class Cycle:
         return counts | release.counts
 
 
+def _published_cycle(spark: SparkSession, data_dir: str, out_dir: str) -> Cycle:
+    """The campaign in an output folder, with the options that it last ran with."""
+    store = Store(spark, out_dir)
+    if not store.has(SETTINGS_TABLE):
+        raise MissingInputError(f"delivery_cycle has published no release in {store.root.path}")
+    return Cycle(store, data_dir, Settings(**store.load_json(SETTINGS_TABLE)))
+
+
 def delivery_cycle(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
     stage: str | None = None,
-    snapshots: Sequence[str] = (FIRST_SNAPSHOT, SECOND_SNAPSHOT, LATEST_SNAPSHOT),
+    snapshots: Sequence[str] = SNAPSHOTS,
     first_release: str = FIRST_RELEASE,
     exception: str | None = CONTEST_EXCEPTION,
     name_rules: str | None = None,
@@ -182,9 +281,8 @@ def delivery_cycle(
     strict_deny_list: bool = False,
 ) -> DataFrame:
     """Run the unfinished deliveries in order, or one named stage, and return all releases."""
-    contest = read_contest_rules(spark, data_dir, exception, name_rules, id_overrides)
-    store = Store(spark, out_dir)
-    cycle = Cycle(store, data_dir, snapshots, first_release, contest, strict_deny_list)
+    options = snapshots, first_release, exception, name_rules, id_overrides, strict_deny_list
+    cycle = Cycle(Store(spark, out_dir), data_dir, Settings(*options))
     if stage:
         cycle.run(stage)
     else:
@@ -194,3 +292,21 @@ def delivery_cycle(
         for label in cycle.finished()
     ]
     return stack(*releases)
+
+
+def release_status(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Tell which published releases have gone stale, and through which inputs; change nothing."""
+    cycle, lines = _published_cycle(spark, data_dir, out_dir), []
+    stale = cycle.stale()
+    for name, (label, *_) in cycle.stages().items():
+        edition = edition_of(cycle.store, label)
+        status = "stale" if label in stale else "current" if edition else "unpublished"
+        lines.append((label, name, edition and edition.number, status, stale.get(label, [])))
+    return literal_table(spark, lines, STATUS)
+
+
+def restate_releases(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Rebuild only the stale releases, and return the errata of each release's newest edition."""
+    cycle = _published_cycle(spark, data_dir, out_dir)
+    cycle.restate()
+    return cycle.store.load_many(ERRATA_TABLE, cycle.store.labels(ERRATA_TABLE), ERRATA)

@@ -1,6 +1,7 @@
 """The second delivery: link the leftovers by exact names, and merge reviews and corrections."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +13,26 @@ from ballotlink.layouts import DELIVERY_COLUMNS, PERSON_ID, PROFILE_COLUMNS
 from ballotlink.operators.columns import stack
 from ballotlink.operators.duplicates import prune_placeholder_pairs, split_by
 from ballotlink.operators.groups import keep_first
-from ballotlink.operators.joins import anti_join, join, left_join, semi_join, with_membership
+from ballotlink.operators.joins import (
+    anti_join,
+    join,
+    left_join,
+    semi_join,
+    unclaimed_rows,
+    with_membership,
+)
 from ballotlink.operators.quality import counted, each_value
 from ballotlink.plans.maintenance import registration_tests, with_registration
 from ballotlink.plans.publishing import RELEASE_TABLE, Saved, for_client, publish_csv
-from ballotlink.plans.registry import persons_of
+from ballotlink.plans.registry import persons_for
 from ballotlink.plans.reviews import is_settled, sheet_of, write_sheet
 from ballotlink.plans.terms import IDENTITY, PROFILE
-from ballotlink.sources.folders import materialize, materialize_all
+from ballotlink.session import side_by_side
+from ballotlink.sources.folders import materialize
 from ballotlink.sources.store import Store
 from ballotlink.sources.tables import read_tables
 
+WORKLIST_TABLE = "worklist"
 STATUSES = ("ready", "review", "unmatched")
 
 _EXACT_NAMES = {
@@ -32,9 +42,16 @@ _EXACT_NAMES = {
 }
 
 
-def worklist_inputs(profiles: DataFrame, registry: DataFrame, snapshot: str) -> list[DataFrame]:
-    """The profiles with their identity, and a snapshot's persons, each computed only once."""
-    return materialize_all(PROFILE.add(profiles, *IDENTITY), persons_of(registry, snapshot))
+def with_identity(profiles: DataFrame) -> DataFrame:
+    """The profiles with the terms of their identity, computed only once."""
+    return materialize(PROFILE.add(profiles, *IDENTITY))
+
+
+def _worklist_inputs(
+    store: Store, profiles: DataFrame, registry: DataFrame, snapshot: str
+) -> list[DataFrame]:
+    get_persons = partial(persons_for, store, registry, snapshot)
+    return side_by_side(store.spark, partial(with_identity, profiles), get_persons)
 
 
 def leftovers(
@@ -62,10 +79,10 @@ def build_worklist(
 ) -> DataFrame:
     """The leftovers with the ID of the missing person who has their names, ``dup`` and ``status``.
 
-    Profiles and persons come from :func:`worklist_inputs`. ``order`` names the columns that
-    identify a profile row and say which of two came first.
+    The profiles come from :func:`with_identity`. ``order`` names the columns that identify a
+    profile row and say which of two came first.
     """
-    missing = anti_join(persons, delivered, [PERSON_ID]).groupBy(*_EXACT_NAMES.values())
+    missing = unclaimed_rows(persons, delivered, PERSON_ID).groupBy(*_EXACT_NAMES.values())
     rows = leftovers(profiles, delivered, corrections, order)
     linked = left_join(rows, missing.agg(F.min(PERSON_ID).alias(PERSON_ID)), _EXACT_NAMES)
 
@@ -78,7 +95,7 @@ def build_worklist(
 def save_worklist(store: Store, worklist: DataFrame, label: str) -> Saved:
     """Save the worklist by status, and the rows that have an ID as a sheet for review."""
     watched, counts = counted(worklist, each_value("status", STATUSES))
-    saved = store.save(watched, "worklist", label, parts=F.col("status"))
+    saved = store.save(watched, WORKLIST_TABLE, label, parts=F.col("status"))
     write_sheet(store, saved.where(F.isnotnull(PERSON_ID)), PERSON_ID, label)
     store.report("worklist", counts.get, label)
     return Saved(saved, {f"worklist_{status}": counts.get[status] for status in STATUSES})
@@ -147,9 +164,13 @@ def incremental_worklist(
     profiles, delivered, corrections, registry = read_tables(
         spark, data_dir, "profiles", "delivered", "corrections", "registry"
     )
-    profiles, persons = worklist_inputs(profiles, registry, snapshot)
-    worklist = build_worklist(profiles, delivered, corrections, persons)
-    return save_worklist(Store(spark, out_dir), worklist, snapshot).rows
+
+    def publish(store: Store) -> DataFrame:
+        identified, persons = _worklist_inputs(store, profiles, registry, snapshot)
+        worklist = build_worklist(identified, delivered, corrections, persons)
+        return save_worklist(store, worklist, snapshot).rows
+
+    return Store(spark, out_dir).transact(publish)
 
 
 def incremental_delivery(
@@ -163,9 +184,11 @@ def incremental_delivery(
     profiles, delivered, corrections, reviews, registry = read_tables(
         spark, data_dir, "profiles", "delivered", "corrections", "reviews", "registry"
     )
-    profiles, persons = worklist_inputs(profiles, registry, snapshot)
-    store = Store(spark, out_dir)
-    worklist = build_worklist(profiles, delivered, corrections, persons)
-    linked = materialize(worklist.where(F.isnotnull(PERSON_ID)))
-    release = release_incremental(store, linked, delivered, corrections, reviews, persons, snapshot)
-    return release.rows
+
+    def publish(store: Store) -> Saved:
+        identified, persons = _worklist_inputs(store, profiles, registry, snapshot)
+        worklist = build_worklist(identified, delivered, corrections, persons)
+        found = materialize(worklist.where(F.isnotnull(PERSON_ID)))
+        return release_incremental(store, found, delivered, corrections, reviews, persons, snapshot)
+
+    return Store(spark, out_dir).transact(publish).rows

@@ -4,7 +4,7 @@ Every person of a slot is a partner of every row of that slot. All of them there
 rivals, so a contest is settled once per slot. Pairs are listed only if name rules must see them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -36,7 +36,7 @@ from ballotlink.plans.publishing import (
     publish_csv,
     publish_json,
 )
-from ballotlink.plans.registry import persons_of, require_snapshot
+from ballotlink.plans.registry import persons_for, persons_of
 from ballotlink.plans.reports import missing_required_values, totals_per_office
 from ballotlink.plans.terms import REGISTRY
 from ballotlink.session import side_by_side
@@ -180,13 +180,14 @@ def coverage_gaps(stacked: DataFrame, persons: DataFrame) -> DataFrame:
 def release_initial(
     store: Store,
     batches: Batches,
-    registry: DataFrame,
-    *,
-    snapshot: str = FIRST_SNAPSHOT,
+    get_persons: Callable[[], DataFrame],
     label: str = FIRST_RELEASE,
     contest: ContestRules = ContestRules(),
 ) -> Saved:
-    """Make the first release and save everything that later runs and the client need."""
+    """Make the first release and save everything that later runs and the client need.
+
+    ``get_persons`` gives stored :func:`slot_holders`, and runs while the batches are stacked.
+    """
     counts = {}
 
     def keep(rows: DataFrame, table: str, **options) -> DataFrame:
@@ -196,9 +197,7 @@ def release_initial(
         return saved
 
     stacked, persons = side_by_side(
-        store.spark,
-        lambda: keep(stack_batches(batches), STACKED_TABLE),
-        lambda: materialize(slot_holders(registry, snapshot)),
+        store.spark, lambda: keep(stack_batches(batches), STACKED_TABLE), get_persons
     )
     # Identities are counted once, on their four columns alone, and tell the gaps as well.
     identities = materialize(stacked.groupBy(*STACKED_IDENTITY).count())
@@ -241,8 +240,9 @@ def initial_delivery(
     """Turn the five batches and the first extract into a delivery of one profile per person."""
     batches, registry = read_batches(spark, data_dir), read_table(spark, data_dir, "registry")
     contest = read_contest_rules(spark, data_dir, exception, name_rules, id_overrides)
-    store = Store(spark, out_dir)
-    if label in store.labels(RELEASE_TABLE):
-        require_snapshot(registry, snapshot)
-    options = {"snapshot": snapshot, "label": label, "contest": contest}
-    return release_initial(store, batches, registry, **options).rows
+
+    def publish(store: Store) -> DataFrame:
+        get_persons = partial(persons_for, store, registry, snapshot, "place", "office")
+        return release_initial(store, batches, get_persons, label, contest).rows
+
+    return Store(spark, out_dir).transact(publish)

@@ -13,18 +13,27 @@ from ballotlink.operators.changes import before_and_after, change_kind
 from ballotlink.operators.columns import stack
 from ballotlink.operators.duplicates import apply_policies, split_by
 from ballotlink.operators.groups import keep_first, keep_last
-from ballotlink.operators.joins import anti_join, left_join, with_membership
+from ballotlink.operators.joins import left_join, unlisted_keys, with_membership
 from ballotlink.operators.linkage import with_sole_match
 from ballotlink.operators.quality import counted, each_value
+from ballotlink.operators.sifting import sifted_anti_join
 from ballotlink.plans.publishing import for_client
-from ballotlink.plans.registry import deny_list_of, persons_of, require_snapshot, usable_id
+from ballotlink.plans.registry import (
+    deny_list_of,
+    persons_for,
+    persons_of,
+    require_snapshot,
+    saved_persons,
+    usable_id,
+)
 from ballotlink.plans.terms import PROFILE, REGISTRY, TOLERANT_ALIASED
-from ballotlink.session import side_by_side
 from ballotlink.sources.folders import materialize
+from ballotlink.sources.ranges import RangeTable
 from ballotlink.sources.store import Store
 from ballotlink.sources.tables import read_table, read_tables
 
 KEYED_TABLE = "keyed_delivery"
+DELETED_TABLE = "deleted_from_delivery"
 KEYED_DELIVERY = layout(PERSON_ID, *PROFILE_COLUMNS, "action")
 
 # Which of a person's corrections is the newer; one without a time is the oldest.
@@ -33,9 +42,10 @@ CORRECTION_ORDER = ("corrected_at", "row_id")
 
 def with_registration(rows: DataFrame, persons: DataFrame) -> DataFrame:
     """Add ``registered``: yes for a person, no for another row with a ballot number, else null."""
-    marks = {REGISTERED: F.col("is_person"), NOT_REGISTERED: F.isnotnull("figure_id")}
-    flagged = with_membership(rows, [PERSON_ID], is_person=persons)
-    return flagged.withColumn("registered", first_that_applies(marks)).drop("is_person")
+    marks = {REGISTERED: ~F.col("is_unlisted"), NOT_REGISTERED: F.isnotnull("figure_id")}
+    unlisted = unlisted_keys(rows, persons, PERSON_ID)
+    flagged = with_membership(rows, [PERSON_ID], is_unlisted=unlisted)
+    return flagged.withColumn("registered", first_that_applies(marks)).drop("is_unlisted")
 
 
 def registration_tests() -> dict[str, Column]:
@@ -84,8 +94,9 @@ def revalidate_delivery(
     """Check every delivered row against the newest registry and set withdrawn rows apart."""
     delivered, registry = read_tables(spark, data_dir, "delivered", "registry")
     store, is_retained = Store(spark, out_dir), F.col("registered") == REGISTERED
-    marked = with_registration(delivered, persons_of(registry, snapshot))
-    marked, marks = counted(marked, registration_tests())
+    require_snapshot(registry, snapshot)
+    persons = saved_persons(store, registry, snapshot) or persons_of(registry, snapshot)
+    marked, marks = counted(with_registration(delivered, persons), registration_tests())
     fate = F.when(is_retained, "retained").otherwise("withdrawn")
     marked = store.save(marked, "revalidation", snapshot, parts=fate)
     store.save(for_client(marked.where(is_retained)), "retained_delivery", snapshot)
@@ -106,6 +117,7 @@ def deny_list_screen(
     Being an eligible person as well is flagged, but does not clear a row.
     """
     delivered, registry = read_tables(spark, data_dir, "delivered", "registry")
+    require_snapshot(registry, snapshot)
     barred = deny_list_of(registry, snapshot, keep_repeated=keep_repeated)
     keys = TOLERANT_ALIASED
     rows = with_membership(
@@ -173,6 +185,7 @@ def merge_corrections(
     profiles, corrections, registry = read_tables(
         spark, data_dir, "profiles", "corrections", "registry"
     )
+    require_snapshot(registry, snapshot)
     store, keys = Store(spark, out_dir), TOLERANT_ALIASED
     placed = materialize(_with_candidate(corrections, persons_of(registry, snapshot)))
     usable, incomplete = split_by(placed, F.isnotnull(F.coalesce("person", F.concat(*keys))))
@@ -180,46 +193,68 @@ def merge_corrections(
         {"origin": F.lit("corrections"), PERSON_ID: F.coalesce("person", PERSON_ID)}
     )
     spellings = usable.select(*keys).union(usable.select("candidate.*"))
-    untouched = anti_join(PROFILE.add(profiles, *keys), spellings, keys, null_safe=False)
+    keyed = PROFILE.add(profiles, *keys)
+    untouched = sifted_anti_join(keyed, spellings, keys, null_safe=False)
     merged = stack(untouched.withColumn("origin", F.lit("profiles")), newest)
     store.save(incomplete.select(*corrections.columns), "incomplete_corrections")
     return store.save(merged.select("origin", "row_id", *DELIVERY_COLUMNS), "corrected_profiles")
 
 
+def merge_into_delivery(
+    store: Store, table: RangeTable, corrections: DataFrame, persons: DataFrame
+) -> None:
+    """Apply corrections to a stored delivery, and move rows to and from its deleted ones.
+
+    Only the IDs of the table are read in full. Whole rows are read, and files rewritten, just where
+    a row is corrected or its person has left or come back.
+    """
+    leaving = unlisted_keys(table.read(store), persons, PERSON_ID)
+    affected = materialize(leaving.union(corrections.select(PERSON_ID).dropna()).distinct())
+    deleted = store.load_many(DELETED_TABLE, store.labels(DELETED_TABLE), KEYED_DELIVERY)
+    stored = stack(table.look_up(store, affected), deleted)
+    rows = materialize(apply_corrections(stored, corrections))
+    deleted = store.save(rows.join(persons, PERSON_ID, "anti"), DELETED_TABLE)
+    merged = table.merge(store, rows.join(deleted, PERSON_ID, "anti"), deleted)
+    store.report("merge", merged._asdict())
+
+
 def delivery_upsert(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
     snapshot: str = LATEST_SNAPSHOT,
+    file_rows: int = RangeTable.file_rows,
 ) -> DataFrame:
     """Merge the corrections into the stored delivery, and delete who is no longer a person.
 
-    The first run makes the table from the delivered rows. A merge commits the new table and its
-    deleted rows together, so a stop leaves the old table in place. Deleted rows go through every
-    later merge too: they stay on record, and return if their person is registered again.
+    The first run makes the table from the delivered rows. A merge commits the table and its deleted
+    rows together, so a stop leaves the old table in place, and of two merges at once the later is
+    done again on the earlier's result. Deleted rows go through every later merge too: they stay on
+    record, and return if their person is registered again.
     """
     delivered, corrections, registry = read_tables(
         spark, data_dir, "delivered", "corrections", "registry"
     )
     store = Store(spark, out_dir)
-    require_snapshot(registry, snapshot)
-
-    def merge() -> None:
-        if not store.labels(KEYED_TABLE):
-            store.save(_as_keyed_table(delivered), KEYED_TABLE, parts=F.lit("live"))
-        merged = apply_corrections(store.load(KEYED_TABLE, schema=KEYED_DELIVERY), corrections)
-        checked = with_membership(merged, [PERSON_ID], is_person=persons_of(registry, snapshot))
-        fate = F.when(F.col("is_person"), "live").otherwise("deleted")
-        store.save(checked, KEYED_TABLE, parts=fate)
-
+    table = RangeTable(KEYED_TABLE, KEYED_DELIVERY, PERSON_ID, file_rows)
+    persons = persons_for(store, registry, snapshot).select(PERSON_ID)
     received = stack(
         delivered.selectExpr("'delivered' AS origin", "*"),
         corrections.selectExpr("'corrections' AS origin", "*"),
     )
-    without_id = received.where(F.isnull(PERSON_ID))
-    side_by_side(spark, merge, lambda: store.save(without_id, "rows_without_id"))
-    return store.load(KEYED_TABLE, schema=KEYED_DELIVERY, part="live")
+
+    def create(view: Store) -> None:
+        if not view.has(KEYED_TABLE):
+            table.replace(view, _as_keyed_table(delivered))
+
+    def merge(view: Store) -> DataFrame:
+        merge_into_delivery(view, table, corrections, persons)
+        view.save(received.where(F.isnull(PERSON_ID)), "rows_without_id")
+        return table.read(view)
+
+    store.transact(create)
+    return store.transact(merge)
 
 
 def delivery_change_feed(
@@ -233,6 +268,7 @@ def delivery_change_feed(
     delivered, corrections, registry = read_tables(
         spark, data_dir, "delivered", "corrections", "registry"
     )
+    require_snapshot(registry, snapshot)
     winners = latest_corrections(corrections).selectExpr(PERSON_ID, *PROFILE_COLUMNS)
     merged = before_and_after(one_row_per_person(delivered), winners, PERSON_ID, PROFILE_COLUMNS)
     feed = (

@@ -9,12 +9,19 @@ from ballotlink.layouts import BACKLOG_COLUMNS, DELIVERY_COLUMNS, PERSON_ID
 from ballotlink.operators.columns import stack
 from ballotlink.operators.duplicates import drop_all_duplicates
 from ballotlink.operators.groups import keep_first
-from ballotlink.operators.joins import anti_join, natural_join, semi_join
+from ballotlink.operators.joins import (
+    anti_join,
+    natural_join,
+    semi_join,
+    unclaimed_rows,
+    unlisted_keys,
+)
 from ballotlink.operators.quality import counted, each_value
+from ballotlink.operators.sifting import sift
 from ballotlink.plans.backlog import BacklogInputs, links_of, prepare_backlog, read_backlog_inputs
 from ballotlink.plans.lookups import party_lookup
 from ballotlink.plans.publishing import RELEASE_TABLE, Saved, for_client, publish_csv
-from ballotlink.plans.registry import entries_of, persons_of
+from ballotlink.plans.registry import entries_of, persons_of, require_snapshot
 from ballotlink.plans.reviews import sheet_of
 from ballotlink.plans.terms import PROFILE, REGISTRY
 from ballotlink.session import side_by_side
@@ -45,7 +52,8 @@ def recover(
     recovered = natural_join(linked.union(reviewed), party_lookup(parties)).withColumns(
         {"district_name": F.lit(None), "party": F.col("listed_party")}
     )
-    retained = semi_join(delivered, persons, [PERSON_ID]).withColumn("origin", F.lit("previous"))
+    withdrawn = unlisted_keys(delivered, persons, PERSON_ID)
+    retained = anti_join(delivered, withdrawn, [PERSON_ID]).withColumn("origin", F.lit("previous"))
     columns = ("origin", *DELIVERY_COLUMNS)
     return retained.selectExpr(*columns).union(recovered.selectExpr(*columns))
 
@@ -54,6 +62,7 @@ def rehearse_recovery(
     inputs: BacklogInputs, parties: DataFrame, sheet: str, snapshot: str, strict_deny_list: bool
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The persons, the backlog's links and the delivery of a recovery, none of them published."""
+    require_snapshot(inputs.registry, snapshot)
     entries = materialize(entries_of(inputs.registry, snapshot, strict_deny_list))
     persons, links = entries.where("NOT is_barred"), links_of(inputs, sheet, entries)
     answers = sheet_of(inputs.reviews, snapshot)
@@ -61,10 +70,15 @@ def rehearse_recovery(
 
 
 def remaining_persons(persons: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The persons whom a delivery covers neither by ID nor by tolerant name and state."""
+    """The persons whom a delivery covers neither by ID nor by tolerant name and state.
+
+    Few delivered rows have the keys of a person without one, and only those few are shuffled.
+    """
     keys = ("name_key", "aliased_state_key")
-    undelivered = REGISTRY.select(anti_join(persons, delivery, [PERSON_ID]), *_PERSON, *keys)
-    remaining = anti_join(undelivered, PROFILE.select(delivery, *keys), keys)
+    undelivered = unclaimed_rows(persons, delivery, PERSON_ID)
+    undelivered = materialize(REGISTRY.select(undelivered, *_PERSON, *keys))
+    namesakes = sift(PROFILE.select(delivery, *keys), undelivered, keys).doubtful
+    remaining = anti_join(undelivered, namesakes, keys)
     return remaining.withColumnRenamed("aliased_state_key", "state_key")
 
 
@@ -112,11 +126,14 @@ def recovery_delivery(
     strict_deny_list: bool = False,
 ) -> DataFrame:
     """Add the persons recovered by tolerant links and by review to the delivery, and publish it."""
-    inputs, store = read_backlog_inputs(spark, data_dir), Store(spark, out_dir)
+    inputs, parties = read_backlog_inputs(spark, data_dir), read_table(spark, data_dir, "parties")
     _, delivered, reviews, _ = inputs
-    parties = read_table(spark, data_dir, "parties")
-    (links, _), persons = prepare_backlog(store, inputs, sheet, snapshot, strict_deny_list)
-    return release_recovery(store, links, delivered, reviews, persons, parties, snapshot).rows
+
+    def publish(store: Store) -> DataFrame:
+        (links, _), persons = prepare_backlog(store, inputs, sheet, snapshot, strict_deny_list)
+        return release_recovery(store, links, delivered, reviews, persons, parties, snapshot).rows
+
+    return Store(spark, out_dir).transact(publish)
 
 
 def registry_remaining(

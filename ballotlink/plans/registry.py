@@ -1,5 +1,7 @@
 """The court's registry: importing extracts, and deciding who may and who may not be delivered."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +21,18 @@ from ballotlink.operators.duplicates import drop_all_duplicates, with_duplicate_
 from ballotlink.operators.groups import with_group_stats
 from ballotlink.operators.joins import join, left_join
 from ballotlink.operators.quality import count_values
-from ballotlink.plans.terms import REGISTRY, TOLERANT_ALIASED
+from ballotlink.plans.terms import REGISTRY
+from ballotlink.sources.csv_scan import Dialect, scan_csv
 from ballotlink.sources.folders import materialize
+from ballotlink.sources.lineage import EMPTY_VERSION, content_version
 from ballotlink.sources.store import Store
 from ballotlink.sources.tables import read_table
-from ballotlink.sources.text_files import read_csv_folder, read_mixed_csv
+from ballotlink.sources.text_files import is_chosen, read_csv_folder
 
 SNAPSHOT_AND_ID = ("snapshot_label", PERSON_ID)
+PERSONS_TABLE = "persons"
+# Per label of the saved persons, the version of the extract that they were made from.
+PERSONS_SOURCES = "persons_sources"
 
 
 def is_eligible() -> Column:
@@ -48,6 +55,11 @@ def snapshot_of(registry: DataFrame, label: str) -> DataFrame:
     return registry.where(F.col("snapshot_label") == label)
 
 
+def extract_of(registry: DataFrame, label: str) -> DataFrame:
+    """What the court says in one extract, without the numbers that its rows got on import."""
+    return snapshot_of(registry, label).select(*REGISTRY_COLUMNS)
+
+
 def snapshot_labels(registry: DataFrame) -> list[str]:
     """The label of each extract, oldest first."""
     return sorted(label for (label,) in registry.select("snapshot_label").distinct().collect())
@@ -99,6 +111,75 @@ def entries_of(registry: DataFrame, label: str, strict: bool = False) -> DataFra
     return alone.union(rows.where(is_barred)) if strict else alone
 
 
+def _persons_sources(store: Store) -> dict[str, str]:
+    return store.load_json(PERSONS_SOURCES) if store.has(PERSONS_SOURCES) else {}
+
+
+def prepare_persons(
+    store: Store, registry: DataFrame, labels: Sequence[str] | None = None
+) -> DataFrame:
+    """Save the persons of some snapshots, or of all, unless they are saved and up to date.
+
+    They get the ``place`` and ``office`` that profiles can match, and are bucketed by ID. So the
+    registry is deduplicated and shuffled once per extract, however many jobs then join to it.
+    """
+    rows = registry if labels is None else registry.where(F.col("snapshot_label").isin(*labels))
+    sizes = rows.groupBy("snapshot_label").agg(
+        content_version(REGISTRY_COLUMNS), F.count("*"), F.count_if(is_eligible())
+    )
+    extracts = dict.fromkeys(labels or (), (EMPTY_VERSION, 0, 0))
+    extracts |= {label: figures for label, *figures in sizes.collect()}
+
+    def labelled(wanted: Sequence[str]) -> DataFrame:
+        chosen = registry.where(F.col("snapshot_label").isin(*wanted))
+        return REGISTRY.add(persons_of(chosen), "place", "office")
+
+    def refresh(view: Store) -> None:
+        sources = _persons_sources(view)
+        due = {at: extract for at, extract in extracts.items() if sources.get(at) != extract[0]}
+        if not due:
+            return
+        persons = view.save_each(
+            labelled(list(due)), PERSONS_TABLE, "snapshot_label", due, bucketed_by=PERSON_ID
+        )
+        kept = dict.fromkeys(due, 0) | dict(persons.groupBy("snapshot_label").count().collect())
+        removals = view.load_json("reports/persons") if sources else {}
+        for label, (version, n_rows, n_eligible) in sorted(due.items()):
+            sources[label] = version
+            removals[label] = {
+                "rows": n_rows,
+                "ineligible": n_rows - n_eligible,
+                "repeated_or_without_id": n_eligible - kept[label],
+                "persons": kept[label],
+            }
+        view.save_json(sources, PERSONS_SOURCES)
+        view.report("persons", removals)
+
+    store.transact(refresh)
+    return store.load_many(PERSONS_TABLE, sorted(extracts)) if extracts else labelled([])
+
+
+def saved_persons(store: Store, registry: DataFrame, label: str) -> DataFrame | None:
+    """The prepared persons of a snapshot, if they were made from the extract as it is now."""
+    if source := _persons_sources(store).get(label):
+        (version,) = extract_of(registry, label).agg(content_version(REGISTRY_COLUMNS)).first()
+        if version == source:
+            return store.load(PERSONS_TABLE, label)
+    return None
+
+
+def persons_for(store: Store, registry: DataFrame, label: str, *terms: str) -> DataFrame:
+    """The persons by whom a job may publish: the saved ones, or else a scratch table of them.
+
+    ``terms`` may ask for ``place`` and ``office``. An unknown label is refused.
+    """
+    require_snapshot(registry, label)
+    if (saved := saved_persons(store, registry, label)) is not None:
+        return saved
+    persons = persons_of(registry, label)
+    return materialize(REGISTRY.add(persons, *terms) if terms else persons)
+
+
 def import_extracts(
     spark: SparkSession,
     folder: str,
@@ -106,16 +187,13 @@ def import_extracts(
     *,
     include: str = FILE_INCLUDE,
     exclude: str | None = FILE_EXCLUDE,
-    multiline: bool = False,
-    line_end: str | None = None,
+    separator: str | None = None,
+    encoding: str | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
-    """Import a folder of the court's CSV extracts, chosen by name, as one snapshot per label.
-
-    A large extract is read by many tasks, unless its values are declared to be ``multiline``.
-    """
-    rows = read_csv_folder(
-        spark, folder, TABLES["registry"], include, exclude, multiline=multiline, line_end=line_end
-    )
+    """Import a folder of the court's CSV extracts, chosen by name, as one snapshot per label."""
+    dialect = Dialect(separator, encoding, multiline)
+    rows = read_csv_folder(spark, folder, TABLES["registry"], include, exclude, dialect)
     return Store(spark, out_dir).save_each(rows, "registry", "snapshot_label")
 
 
@@ -126,44 +204,36 @@ def import_download(
     *,
     include: str = FILE_INCLUDE,
     exclude: str | None = FILE_EXCLUDE,
+    separator: str | None = None,
+    encoding: str | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Import the court's download as it comes: a folder per day, with files of any layout.
 
     The label is the name of a file's folder, after any ``=``. Columns that the jobs do not know are
     kept, and rows get IDs above those of the days imported before.
     """
-    store = Store(spark, out_dir)
-    rows = read_mixed_csv(spark, folder, include, exclude, REGISTRY_COLUMNS, "snapshot_label")
-    earlier = store.load_many("registry", store.labels("registry"), TABLES["registry"])
-    first_id = (earlier.agg(F.max("row_id")).first()[0] or 0) + 1
-    numbered = rows.select(
-        (first_id + F.monotonically_increasing_id()).alias("row_id"),
-        F.substring_index("snapshot_label", "=", -1).alias("snapshot_label"),
-        *[quoted(name) for name in rows.columns if name not in ("row_id", "snapshot_label")],
-    )
-    return store.save_each(numbered, "registry", "snapshot_label")
+    chosen = is_chosen("_metadata.file_name", include, exclude)
+    scan = scan_csv(spark, folder, chosen, Dialect(separator, encoding, multiline))
+    scan.require_columns(REGISTRY_COLUMNS)
+    parent = F.expr("url_decode(replace(split_part(_file, '/', -2), '+', '%2B'))")
+
+    def save(store: Store) -> DataFrame:
+        earlier = store.load_many("registry", store.labels("registry"), TABLES["registry"])
+        first_id = (earlier.agg(F.max("row_id")).first()[0] or 0) + 1
+        numbered = scan.rows().select(
+            (first_id + F.monotonically_increasing_id()).alias("row_id"),
+            F.substring_index(parent, "=", -1).alias("snapshot_label"),
+            *[quoted(name) for name in scan.headings if name not in ("row_id", "snapshot_label")],
+        )
+        return store.save_each(numbered, "registry", "snapshot_label")
+
+    return Store(spark, out_dir).transact(save)
 
 
 def registry_prepare(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save the persons of every snapshot, with state and office labels that profiles can match."""
-    registry, store = read_table(spark, data_dir, "registry"), Store(spark, out_dir)
-    sizes = registry.groupBy("snapshot_label").agg(F.count("*"), F.count_if(is_eligible()))
-    sizes = {label: (rows, eligible) for label, rows, eligible in sizes.collect()}
-
-    labelled = REGISTRY.add(persons_of(registry), "place", "office")
-    persons = store.save_each(labelled, "persons", "snapshot_label", sizes)
-    kept = dict(persons.groupBy("snapshot_label").count().collect())
-    removals = {
-        label: {
-            "rows": rows,
-            "ineligible": rows - eligible,
-            "repeated_or_without_id": eligible - kept.get(label, 0),
-            "persons": kept.get(label, 0),
-        }
-        for label, (rows, eligible) in sorted(sizes.items())
-    }
-    store.report("persons", removals)
-    return persons
+    """Save the persons of every snapshot, for the deliveries that write to the same folder."""
+    return prepare_persons(Store(spark, out_dir), read_table(spark, data_dir, "registry"))
 
 
 def filter_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,20 +282,15 @@ def registry_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicts.withColumn("kind", first_that_applies(kinds, "other"))
 
 
-def registry_candidate_index(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Give every registry row a candidate key that holds across snapshots, even without an ID.
+def candidate_index(registry: DataFrame) -> DataFrame:
+    """Per registry row: its ``candidate_key``, ``person_id``, ``basis`` and ``signature``.
 
     The ``basis`` is the row's own ``id``, or else its tolerant keys: under them the registry has
     one ID (``recovered``), none (``anonymous``) or several (``ambiguous``). A row that lacks a key
     stays ``alone``. A candidate's key is its lowest row ID.
     """
-    signed = REGISTRY.add(read_table(spark, data_dir, "registry"), *TOLERANT_ALIASED)
-    is_complete = F.expr(" AND ".join(f"{key} != ''" for key in TOLERANT_ALIASED))
-    signature = F.when(is_complete, F.struct(*TOLERANT_ALIASED)).alias("signature")
-    person_id = usable_id().alias("id")
-    rows = materialize(signed.select("row_id", "snapshot_label", person_id, signature))
+    signed = REGISTRY.signed(registry).withColumn("id", usable_id())
+    rows = materialize(signed.select("row_id", "snapshot_label", "id", "signature"))
     known = rows.groupBy("signature").agg(F.min("id").alias("least"), F.max("id").alias("greatest"))
     bases = {
         "id": F.isnotnull("id"),
@@ -242,14 +307,22 @@ def registry_candidate_index(
             "snapshot_label",
             "basis",
             "if(basis = 'recovered', least, id) AS person_id",
-            "if(basis = 'anonymous', signature, NULL) AS signature",
+            "signature",
+            "if(basis = 'anonymous', signature, NULL) AS sole_mark",
             "if(basis IN ('alone', 'ambiguous'), row_id, NULL) AS lone_row",
         )
     )
-    index = with_group_stats(
+    return with_group_stats(
         placed,
-        ["person_id", "signature", "lone_row"],
+        ["person_id", "sole_mark", "lone_row"],
         candidate_key=F.min("row_id"),
         n_snapshots=F.count_distinct("snapshot_label"),
-    ).select("row_id", "candidate_key", "person_id", "basis", "n_snapshots")
+    ).select("row_id", "candidate_key", "person_id", "basis", "n_snapshots", "signature")
+
+
+def registry_candidate_index(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Give every registry row a candidate key that holds across snapshots, even without an ID."""
+    index = candidate_index(read_table(spark, data_dir, "registry")).drop("signature")
     return Store(spark, out_dir).save(index, "candidate_index")

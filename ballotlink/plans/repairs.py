@@ -1,5 +1,7 @@
 """Asking the registry which of two contradicting values is right, and proposing the repair."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from ballotlink.operators.quality import (
 from ballotlink.plans.lookups import party_lookup
 from ballotlink.plans.profiles import with_repaired_state
 from ballotlink.plans.publishing import for_client
-from ballotlink.plans.registry import persons_of, usable_id
+from ballotlink.plans.registry import persons_for, persons_of, usable_id
 from ballotlink.plans.terms import PROFILE, REGISTRY, TOLERANT_ALIASED
 from ballotlink.sources.folders import materialize
 from ballotlink.sources.store import Store
@@ -40,7 +42,8 @@ def with_proposed_id(delivered: DataFrame, persons: DataFrame) -> DataFrame:
 
     A short ID has ``lost_zeros`` if, padded, it is that of a person with the row's ballot number.
     Otherwise the one person with the row's tolerant keys decides, and the ``fault`` of an ID that
-    differs is to be ``missing``, that of an ``other_person``, or ``unknown``.
+    differs is to be ``missing``, that of an ``other_person``, or ``unknown``. Without such a person
+    a row keeps its ID, unless that is ``withheld``. An ID that stays has no fault.
     """
     keys = TOLERANT_ALIASED
     is_short = matches("old_id", rf"\A[0-9]{{1,{PERSON_ID_DIGITS - 1}}}\z")
@@ -52,36 +55,32 @@ def with_proposed_id(delivered: DataFrame, persons: DataFrame) -> DataFrame:
     padded = {"padded_id": PERSON_ID, "figure_id": "nr_candidato"}
     rows = with_membership(rows, padded, null_safe=False, lost_zeros=persons)
 
+    proposed = either(F.col("lost_zeros"), F.col("padded_id"), F.col(PERSON_ID))
     faults = {
+        "withheld": F.isnull("new_id"),
         "lost_zeros": F.col("lost_zeros"),
         "missing": F.isnull("old_id"),
         "other_person": F.col("is_taken"),
     }
-    return rows.select(
-        "row_id",
-        *PROFILE_COLUMNS,
-        "old_id",
-        either(F.col("lost_zeros"), F.col("padded_id"), F.col(PERSON_ID)).alias("new_id"),
-        first_that_applies(faults, "unknown").alias("fault"),
-    )
+    fault = F.when(F.expr("NOT new_id <=> old_id"), first_that_applies(faults, "unknown"))
+    repaired = rows.withColumn("new_id", F.coalesce(proposed, usable_id("old_id")))
+    return repaired.select("row_id", *PROFILE_COLUMNS, "old_id", "new_id", fault.alias("fault"))
 
 
 def repair_person_ids(
     spark: SparkSession, data_dir: str, *, snapshot: str = LATEST_SNAPSHOT
 ) -> DataFrame:
-    """Propose the right ID for delivered rows that a wrong one would get withdrawn or confused."""
+    """Give every delivered row the ID that it should be released under, and name any fault."""
     delivered, registry = read_tables(spark, data_dir, "delivered", "registry")
-    proposals = with_proposed_id(delivered, persons_of(registry, snapshot))
-    return proposals.where("new_id IS NOT NULL AND NOT new_id <=> old_id").drop(*PROFILE_COLUMNS)
+    return with_proposed_id(delivered, persons_of(registry, snapshot)).drop(*PROFILE_COLUMNS)
 
 
 def with_fate(delivered: DataFrame, persons: DataFrame) -> DataFrame:
     """The rows under their repaired IDs, each with one of the ``FATES``.
 
-    A row without a proposal keeps its own ID, unless that is withheld. Each person's first row with
-    a real page, or else their first row, is released.
+    Each person's first row with a real page, or else their first row, is released.
     """
-    repaired = F.coalesce("new_id", usable_id("old_id")).alias(PERSON_ID)
+    repaired = F.col("new_id").alias(PERSON_ID)
     rows = with_proposed_id(delivered, persons).select("row_id", *PROFILE_COLUMNS, repaired)
     rows = materialize(with_membership(rows, [PERSON_ID], is_person=persons))
     best = F.min(F.struct(is_placeholder("url").alias("no_page"), "row_id"))["row_id"]
@@ -109,21 +108,22 @@ def repaired_release(
     """
     delivered, registry = read_tables(spark, data_dir, "delivered", "registry")
     store = Store(spark, out_dir)
-    judged = with_fate(delivered, materialize(persons_of(registry, snapshot)))
+    judged = with_fate(delivered, persons_for(store, registry, snapshot))
     judged, seen = counted(judged, each_value("fate", FATES))
 
     def check(rows: DataFrame) -> None:
         require_balance(delivered.count(), {fate: seen.get[fate] for fate in FATES}, "delivered")
         require_unique(rows.where("fate = 'released'"), PERSON_ID, "the repaired release")
 
-    fates = store.save(judged, "release_fates", snapshot, parts=F.col("fate"), check=check)
-    release = store.save(for_client(fates.where("fate = 'released'")), REPAIRED_TABLE, snapshot)
-
-    def write(folder: str) -> None:
-        write_records(release, folder)
-        require_same_rows(release, read_records(spark, folder, DELIVERY), "the CSV export")
+    def publish(view: Store) -> tuple[DataFrame, DataFrame]:
+        fates = view.save(judged, "release_fates", snapshot, parts=F.col("fate"), check=check)
+        release = view.save(for_client(fates.where("fate = 'released'")), REPAIRED_TABLE, snapshot)
+        export = view.export(REPAIRED_EXPORT, snapshot, partial(write_records, release))
+        records = read_records(spark, export, DELIVERY)
+        require_same_rows(release, records, "the CSV export")
+        return fates, records
 
-    records = read_records(spark, store.export(REPAIRED_EXPORT, snapshot, write), DELIVERY)
+    fates, records = store.transact(publish)
     records = records.selectExpr(PERSON_ID, "'released' AS fate", "csv_record")
     return left_join(fates.select("row_id", PERSON_ID, "fate"), records, [PERSON_ID, "fate"])
 

@@ -12,11 +12,13 @@ WITH keyed AS (
       HAVING count(*) = 1) AS linked
   FROM keyed k
 )
-SELECT row_id, old_id, coalesce(padded, linked) AS new_id,
+SELECT row_id, old_id, coalesce(padded, linked, nullif(old_id, '00000000000')) AS new_id,
   CASE
+    WHEN new_id IS NOT DISTINCT FROM old_id THEN NULL
+    WHEN new_id IS NULL THEN 'withheld'
     WHEN padded IS NOT NULL THEN 'lost_zeros'
     WHEN old_id IS NULL THEN 'missing'
     WHEN {is_latest_person: old_id} THEN 'other_person'
     ELSE 'unknown'
   END AS fault
-FROM proposed WHERE new_id IS NOT NULL AND new_id IS DISTINCT FROM old_id
+FROM proposed

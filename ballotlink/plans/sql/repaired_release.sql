@@ -1,7 +1,6 @@
 WITH repaired AS (
-  SELECT row_id, {profile_columns},
-    coalesce(new_id, nullif(nr_cpf_candidato, '00000000000')) AS id
-  FROM delivered LEFT JOIN {repair_person_ids} USING (row_id)
+  SELECT row_id, {profile_columns}, new_id AS id
+  FROM delivered JOIN {repair_person_ids} USING (row_id)
 ), judged AS (
   SELECT *,
     CASE

@@ -60,6 +60,13 @@ class Side:
         """The rows with one more column per term."""
         return with_computed(rows, **{term: self.term(term) for term in terms})
 
+    def signed(self, rows: DataFrame) -> DataFrame:
+        """The rows with their aliased tolerant keys as ``signature``; null if any key is blank."""
+        is_complete = F.expr(" AND ".join(f"{key} != ''" for key in TOLERANT_ALIASED))
+        signature = F.when(is_complete, F.struct(*TOLERANT_ALIASED))
+        keyed = self.add(rows, *TOLERANT_ALIASED)
+        return keyed.withColumn("signature", signature).drop(*TOLERANT_ALIASED)
+
     def select(self, rows: DataFrame, *names: str) -> DataFrame:
         """Only the named columns and terms."""
         terms = [name for name in names if name not in rows.columns]

@@ -8,7 +8,7 @@ import pytest
 
 from ballotlink.errors import JobError, MissingInputError
 from ballotlink.layouts import DELIVERY_COLUMNS, PERSON_ID, TABLES
-from ballotlink.plans import cycle, incremental, publishing
+from ballotlink.plans import cycle, editions, incremental, publishing, recovery
 from ballotlink.plans.cycle import delivery_cycle
 from ballotlink.sources.store import Store
 from tests.support import STATEMENTS, assert_rows, connect, rows_of, stated, write_tables
@@ -36,6 +36,26 @@ def stated_cycle(data_dir):
     return releases, left
 
 
+def stated_errata(old_data, new_data):
+    """The changes from the releases of one data folder to those of another."""
+    old, new = (
+        {(row[0], row[-1]): row[1:-1] for row in stated_cycle(data_dir)[0]}
+        for data_dir in (old_data, new_data)
+    )
+    changes = {key: "update" if key in old else "insert" for key, _ in new.items() - old.items()}
+    changes |= dict.fromkeys(old.keys() - new.keys(), "delete")
+    return [(*key, change, *(new.get(key) or old[key])) for key, change in changes.items()]
+
+
+def all_tables(data_dir):
+    return {name: rows_of(data_dir, name) for name in TABLES}
+
+
+def stale_in(store, data_dir):
+    status = cycle.release_status(store.spark, data_dir, store.root.path).where("status = 'stale'")
+    return dict(status.select("release_label", "changed_inputs").collect())
+
+
 @pytest.fixture(scope="module")
 def finished(spark, small_data, tmp_path_factory):
     store = Store(spark, str(tmp_path_factory.mktemp("cycle")))
@@ -81,11 +101,74 @@ def test_audit_and_export_agree_with_the_release(finished, label, separator):
     assert_rows(exported, [["NA" if v is None else v for v in row] for row in release])
 
 
-def test_rerunning_one_stage_leaves_the_other_releases_untouched(spark, small_data, finished):
+@pytest.mark.parametrize(
+    ("table", "lost", "stale"),
+    [
+        ("delivered", {}, {}),
+        ("reviews", {"sheet": "1309"}, {"1309": ["reviews/1309"]}),
+        ("corrections", {}, {"1209": ["corrections"], "1309": ["delivery/1209"]}),
+        (
+            "registry",
+            {"snapshot_label": "0309"},
+            {
+                "0905": ["registry/0309"],
+                "1209": ["delivery/0905"],
+                "1309": ["delivery/0905", "delivery/1209"],
+            },
+        ),
+    ],
+)
+def test_a_lost_row_makes_just_the_releases_stale_that_depend_on_it(
+    small_data, finished, tmp_path, table, lost, stale
+):
+    tables = {name: rows[::-1] for name, rows in all_tables(small_data).items()}
+    tables[table].remove(next(row for row in tables[table] if lost.items() <= row.items()))
+    assert stale_in(finished, write_tables(tmp_path, tables)) == stale
+
+
+def test_restating_survives_a_stop_keeps_the_first_editions_and_sends_errata(
+    spark, small_data, finished, tmp_path, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError
+
+    def numbers():
+        return [editions.edition_of(store, label).number for label in JOBS]
+
+    tables = all_tables(small_data)
+    tables["corrections"] = [row | {"url": "moved"} for row in tables["corrections"][::2]]
+    tables["reviews"] = [row for row in tables["reviews"] if row["sheet"] != "1209"]
+    data_dir = write_tables(tmp_path, tables)
+    store = Store(spark, str(shutil.copytree(finished.root.path, tmp_path / "out")))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(recovery, "publish_csv", stop)
+        cycle.restate_releases(spark, data_dir, store.root.path)
+    assert numbers() == [1, 2, 1]
+    assert store.version("delivery", "1309") == finished.version("delivery", "1309")
+    assert stale_in(store, data_dir) == {"1309": ["delivery/1209", "reviews/1209"]}
+
+    expected = stated_errata(small_data, data_dir)
+    assert {change for _, _, change, *_ in expected} == {"insert", "update", "delete"}
+    for _ in range(2):
+        assert_rows(cycle.restate_releases(spark, data_dir, store.root.path), expected)
+        assert numbers() == [1, 2, 2]
+    assert_rows(delivery_cycle(spark, data_dir, store.root.path), stated_cycle(data_dir)[0])
+    assert store.labels(editions.ERRATA_EXPORT) == ["1209", "1309"]
+    assert store.version("persons", "1209") == finished.version("persons", "1209")
+    first = editions.at_edition(store, "1209", 1)
+    assert_rows(first.load("delivery", "1209"), finished.load("delivery", "1209").collect())
+    test_audit_and_export_agree_with_the_release(first, "1209", ";")
+
+
+def test_rerunning_one_stage_leaves_the_other_releases_untouched_but_the_later_stale(
+    spark, small_data, finished, tmp_path
+):
+    finished = Store(spark, str(shutil.copytree(finished.root.path, tmp_path / "out")))
     before = {label: finished.folder("delivery", label) for label in JOBS}
     rerun = delivery_cycle(spark, small_data, finished.root.path, stage="incremental")
     assert_rows(rerun, stated_cycle(small_data)[0])
     assert [day for day in JOBS if finished.folder("delivery", day) != before[day]] == ["1209"]
+    assert stale_in(finished, small_data) == {"1309": ["delivery/1209"]}
 
 
 def test_a_stopped_run_resumes_at_its_unfinished_stage(
@@ -111,7 +194,7 @@ def test_a_stopped_rerun_of_a_finished_stage_is_redone_as_a_whole(
     def stop(*_):
         raise InterruptedError
 
-    tables = {name: rows_of(small_data, name) for name in TABLES}
+    tables = all_tables(small_data)
     gone = publishing.load_release(finished, "1209").first()[PERSON_ID]
     tables["registry"] = [row for row in tables["registry"] if row[PERSON_ID] != gone]
     data_dir = write_tables(tmp_path, tables)
@@ -130,7 +213,7 @@ def test_a_stopped_rerun_of_a_finished_stage_is_redone_as_a_whole(
 def test_a_further_snapshot_adds_a_recovery_that_changes_no_delivered_row(
     spark, small_data, finished, tmp_path
 ):
-    tables = {name: rows_of(small_data, name) for name in TABLES}
+    tables = all_tables(small_data)
     latest = [row for row in tables["registry"] if row["snapshot_label"] == "1309"]
     gone = publishing.load_release(finished, "1309").first()[PERSON_ID]
     next_day = {"snapshot_label": "1409"}

@@ -294,8 +294,10 @@ def test_the_repair_of_ids_and_the_release_made_from_it(run):
         ],
     }
     repairs = run("repair_person_ids", "row_id new_id fault", **tables)
-    assert_rows(repairs, [(1, ana, "lost_zeros"), (2, ana, "missing"), (3, bia, "other_person")])
-    release = sorted(run("repaired_release", "row_id fate csv_record", **tables).collect())
+    changed = [(1, ana, "lost_zeros"), (2, ana, "missing"), (3, bia, "other_person")]
+    assert_rows(repairs, [*changed, (4, "99999999999", None), (5, None, "withheld")])
+    release = sorted(run("repaired_release", "row_id ID fate csv_record", **tables).collect())
+    assert_rows(repairs.drop("fault"), [line[:2] for line in release])
     fates = ["duplicate", "released", "released", "withdrawn", "unresolved"]
     assert [line.fate for line in release] == fates
     record = f'"Aruva",NA,NA,"Senador","Anna","NA","10","","u",NA,"""A""","{ana}"'
