@@ -22,17 +22,22 @@ from ballotlink.plans import (
     profiles,
     profiling,
     publishing,
+    recoding,
+    reconciling,
     recovery,
     registry,
     registry_changes,
     repairs,
     reports,
     reviews,
+    supplement,
 )
 
 GROUPS = {
     "Deliveries": (
         cycle.delivery_cycle,
+        cycle.release_status,
+        cycle.restate_releases,
         initial.initial_delivery,
         incremental.incremental_worklist,
         incremental.incremental_delivery,
@@ -43,6 +48,7 @@ GROUPS = {
         recovery.registry_remaining,
         collecting.collection_sheets,
         repairs.repaired_release,
+        supplement.supplementary_delivery,
         publishing.delivery_export_csv,
         publishing.delivery_export_json,
     ),
@@ -60,6 +66,7 @@ GROUPS = {
         registry_changes.ballot_substitutions,
     ),
     "Batches and profiles": (
+        recoding.recode_folder,
         intake.batch_file_ingest,
         intake.batch_file_report,
         intake.conform_batches,
@@ -89,6 +96,7 @@ GROUPS = {
     "Reviews and upkeep": (
         backlog.review_export,
         reviews.review_import,
+        reconciling.reconcile_review_sheets,
         reviews.merge_reviews,
         maintenance.merge_corrections,
         maintenance.revalidate_delivery,

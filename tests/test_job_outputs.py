@@ -22,7 +22,9 @@ from ballotlink.plans import (
     recovery,
     registry,
     registry_changes,
+    repairs,
     reviews,
+    supplement,
 )
 from ballotlink.sources.importing import import_table
 from ballotlink.sources.tables import read_table
@@ -193,11 +195,12 @@ def test_returned_reviews_go_to_three_trays(spark, awkward_data, store, out_dir)
 def test_merging_the_same_corrections_again_changes_nothing(spark, awkward_data, store, out_dir):
     expected = stated("delivery_upsert", awkward_data)
     maintenance.delivery_upsert(spark, awkward_data, out_dir)
-    deleted = store.load(maintenance.KEYED_TABLE, part="deleted").collect()
+    deleted = store.load(maintenance.DELETED_TABLE).collect()
     assert len(deleted) == len(stated("corrected_rows", awkward_data)) - len(expected)
     assert_rows(store.load("rows_without_id").select(PERSON_ID).distinct(), [[None]])
     assert_rows(maintenance.delivery_upsert(spark, awkward_data, out_dir), expected)
-    assert_rows(store.load(maintenance.KEYED_TABLE, part="deleted"), deleted)
+    assert_rows(store.load(maintenance.DELETED_TABLE), deleted)
+    assert store.load_json("reports/merge")["files_written"] == 0
 
 
 @pytest.mark.parametrize(
@@ -205,6 +208,12 @@ def test_merging_the_same_corrections_again_changes_nothing(spark, awkward_data,
     [
         (maintenance.delivery_upsert, maintenance.KEYED_TABLE, "current"),
         (initial.initial_delivery, "delivery", "0905"),
+        (incremental.incremental_delivery, "delivery", "1409"),
+        (recovery.recovery_delivery, "delivery", "1409"),
+        (repairs.repaired_release, repairs.REPAIRED_TABLE, "1409"),
+        (maintenance.revalidate_delivery, "retained_delivery", "1409"),
+        (maintenance.delivery_change_feed, "exports/change_feed", "1409"),
+        (supplement.supplementary_delivery, supplement.SUPPLEMENT_TABLE, "1409"),
     ],
 )
 def test_an_unknown_snapshot_cannot_empty_a_stored_table(
