@@ -4,16 +4,11 @@ Each job has a ``start_...`` function that returns its running queries, and a fu
 the table they maintain. Started again on the same store, a job goes on where it stopped.
 """
 
-import string
-import textwrap
 import threading
-import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
-from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -22,7 +17,7 @@ from pyspark.sql.types import StructType
 from ballotlink.layouts import TABLES
 from ballotlink.operators.groups import keep_last
 from ballotlink.sources.batch_files import files_of
-from ballotlink.sources.folders import Location
+from ballotlink.sources.folders import Location, file_writer
 from ballotlink.sources.store import Store
 
 # Arguments of DataStreamWriter.trigger, such as {"processingTime": "1 minute"}.
@@ -41,7 +36,9 @@ STATE_SETTINGS = {
 MAX_BATCH_BYTES = 64 * 2**30
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-_LANDED = r"/id(-?[0-9]+)-([0-9a-f/]*)\.landed\z"
+_LANDED = r"/id(-?[0-9]+)(?:-([0-9a-f/]*)\.landed|\.wrapped)\z"
+# The longest name, in hex digits, that fits into a file's own name.
+_NAME_DIGITS = 200
 _STARTING = threading.Lock()
 
 
@@ -66,22 +63,19 @@ def land_files(files: DataFrame, folder: str) -> None:
     """Put rows of ``file_id``, ``file_name`` and ``file_text`` into a watched folder as files.
 
     Spark skips files whose names start with ``.`` or ``_``, and fails on some others. So a file is
-    stored under its ID and the hex digits of its name, which :func:`watch_files` reads back. It
-    appears whole or not at all, and landing it again changes nothing.
+    stored under its ID and the hex digits of its name, which :func:`watch_files` reads back. A name
+    too long for a path goes into a first line instead. A file appears whole or not at all, and
+    landing it again changes nothing.
     """
-    uri = Location(files.sparkSession, folder).uri()
+    write_file = file_writer(Location(files.sparkSession, folder))
 
     def write(rows: Iterable[Row]) -> None:
-        system, root = FileSystem.from_uri(quote(uri, string.punctuation))
         for file_id, name, text in rows:
-            # A long name goes on in subfolders, since one level holds only 255 bytes.
-            digits = "/".join(textwrap.wrap(name.encode().hex(), 200))
-            parent, _, stored = f"{root}/id{file_id}-{digits}.landed".rpartition("/")
-            draft = f"{parent}/.{uuid.uuid4().hex}"
-            system.create_dir(parent)
-            with system.open_output_stream(draft, compression=None) as file:
-                file.write(text.encode())
-            system.move(draft, f"{parent}/{stored}")
+            digits = name.encode().hex()
+            if len(digits) <= _NAME_DIGITS:
+                write_file(f"id{file_id}-{digits}.landed", [text.encode()])
+            else:
+                write_file(f"id{file_id}.wrapped", [f"{digits}\n{text}".encode()])
 
     files.select("file_id", "file_name", "file_text").foreachPartition(write)
 
@@ -93,11 +87,14 @@ def watch_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     arrived = _watcher(spark).load(folder, "binaryFile", _BINARY_FILE)
     file_id, digits = (F.regexp_extract("path", _LANDED, group) for group in (1, 2))
+    is_wrapped, text = F.col("path").endswith(".wrapped") & (file_id != ""), F.col("file_text")
+    digits = F.when(is_wrapped, F.substring_index(text, "\n", 1)).otherwise(digits)
     sent_as = F.unhex(F.replace(digits, F.lit("/"))).cast("string")
     return files_of(arrived).withColumns(
         {
             "file_id": file_id.try_cast("long"),
             "file_name": F.when(file_id != "", sent_as).otherwise(F.col("file_name")),
+            "file_text": F.when(is_wrapped, F.substr(text, F.length(digits) + 2)).otherwise(text),
         }
     )
 

@@ -70,7 +70,7 @@ def test_each_file_is_taken_in_once_however_old(spark, tmp_path, store):
 
 
 def test_a_file_of_any_name_lands_with_its_id_and_name(spark, tmp_path, store):
-    names = ["_a.csv", ".a.csv", "a 10:30.csv", "../é/*.csv", "x" * 600 + ".csv", "_a.csv", ""]
+    names = ["_a.csv", ".a.csv", "a 10:30.csv", "../é/*.csv", "é" * 6000 + ".csv", "_a.csv", ""]
     text, folder = "figure_name;figure_id;url\nVEL;007;u\n", str(tmp_path / "drop")
     files = table(spark, "batch_files", *[{"file_name": name, "file_text": text} for name in names])
     for arrivals in (files.where("file_id < 4"), files):
