@@ -45,6 +45,7 @@ _SHARD_LAYOUT = (
     "n_documents long, n_terms long, doc_ids binary, lengths binary, terms array<string>, "
     "sizes array<int>, blocks binary, postings binary"
 )
+_HIT_LAYOUT = "query_id long, doc_id long, score long"
 
 
 class Saturation(NamedTuple):
@@ -196,14 +197,11 @@ def rank_documents(
     require_columns(queries, ("query_id", "text"), "the queries")
     corpus = _Corpus(*index.agg(total("n_documents"), total("n_terms")).first(), saturation)
     terms = materialize(_weighted_terms(queries, index, corpus.n_documents))
-    passes = materialize(terms.repartition(1 + terms.count() // pass_terms, "query_id"))
-    searches = [
-        per_partition(
-            index.drop("sizes"),
-            partial(_search_shards, queries_uri=uri, k=k, corpus=corpus),
-            "query_id long, doc_id long, score long",
-        )
-        for uri in passes.inputFiles()
-    ]
+    n_passes, searches = 1 + terms.count() // pass_terms, []
+    for number in range(n_passes):
+        own = terms.where(F.pmod(F.xxhash64("query_id"), n_passes) == number)
+        (uri,) = materialize(own.repartition(1)).inputFiles()
+        work = partial(_search_shards, queries_uri=uri, k=k, corpus=corpus)
+        searches.append(per_partition(index.drop("sizes"), work, _HIT_LAYOUT))
     best = top_per_group(stack(*searches), "query_id", "doc_id", [F.desc("score"), "doc_id"], k)
     return best.select("query_id", "rank", "doc_id", "score")

@@ -102,5 +102,6 @@ def test_odd_rows_in_many_shards_and_passes_merge_to_the_exact_result(spark):
 
 def test_the_job_returns_what_its_sql_says(spark, medium_data):
     found = queries.benchmark_matches(spark, medium_data)
-    assert found.schema.simpleString() == "struct<item_id:bigint,rank:int,doc_id:bigint,score:bigint>"
+    assert found.columns == ["item_id", "rank", "doc_id", "score"]
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "bigint"]
     assert_rows(found, stated("benchmark_matches", medium_data))
