@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotlink.llm.arrays import SLICE_BYTES, offsets_of, run_offsets
@@ -29,6 +29,7 @@ from ballotlink.llm.tasks import per_partition, per_value, record_of, text_of
 from ballotlink.operators.columns import require_columns
 from ballotlink.operators.graph import connected_components
 from ballotlink.operators.joins import join, left_join
+from ballotlink.operators.sifting import sift
 from ballotlink.session import shuffle_tasks
 from ballotlink.sources.folders import materialize
 
@@ -117,17 +118,19 @@ def _candidates(nodes: DataFrame, spare_bands: int) -> DataFrame:
     )
 
 
-def _with_component(nodes: DataFrame, links: DataFrame, name: str) -> DataFrame:
-    """Add the least node that links of ``one`` and ``other`` connect each ``node`` to."""
-    components = connected_components(links, "one", "other").toDF("node", name)
-    return left_join(nodes, components, ["node"]).withColumn(name, F.coalesce(name, "node"))
+def _renamed(nodes: DataFrame, names: DataFrame) -> DataFrame:
+    """Replace each ``group`` that is in the first column of ``names`` by the second."""
+    renamed = left_join(nodes, names.toDF("group", "new_name"), ["group"])
+    return renamed.withColumn("group", F.coalesce("new_name", "group")).drop("new_name")
 
 
 def _clustered(candidates: DataFrame) -> DataFrame:
     """``node``, ``centrality`` and ``cluster``, which all nodes of a bucket have in common."""
     entries = candidates.select(F.col("node").alias("one"), F.explode("buckets").alias("bucket"))
     links = with_group_value(entries, "bucket", "one", "other", F.min, "one")
-    return _with_component(candidates.drop("buckets"), links, "cluster")
+    alone = candidates.selectExpr("node", "centrality", "node AS group")
+    clustered = _renamed(alone, connected_components(links, "one", "other"))
+    return clustered.withColumnRenamed("group", "cluster")
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,38 +167,46 @@ def _verified(placed: DataFrame, similarity: Similarity) -> DataFrame:
     n_tasks = shuffle_tasks(placed.sparkSession)
     dealt = tiles.repartition(n_tasks, "tile").sortWithinPartitions("tile")
     work = partial(_verify_tiles, similarity=similarity)
-    return materialize(per_partition(dealt, work, "one long, other long"))
+    return per_partition(dealt, work, "one long, other long")
 
 
-def _links_within(members: DataFrame, similarity: Similarity, slice_bytes: int) -> DataFrame:
-    """Links that connect what all the similar pairs within the clusters would."""
-    n_slices = F.ceil(F.sum("weight") / slice_bytes)
-    centre = F.max(F.struct("centrality", "node"))["node"]
-    clusters = members.groupBy("cluster").agg(n_slices.alias("n_slices"), centre.alias("centre"))
-    sliced = materialize(
-        salted_lookup(members.drop("text"), clusters, ["cluster"], "node").withColumn(
-            "slice", F.pmod(F.xxhash64("node"), "n_slices")
-        )
-    )
-    texts = members.select("node", "text")
-    place = F.expr("explode(if(node = centre, sequence(0L, n_slices - 1), array(slice)))")
-    placed = sliced.join(texts, "node").withColumns({"place": place, "group": F.col("node")})
-    links = _verified(placed, similarity)
-    large = sliced.where("n_slices > 1")
-    if large.isEmpty():
-        return links
-
-    large = materialize(_with_component(large, links, "group"))
-    cores = large.where("node = centre").selectExpr("cluster", "group AS core")
-    large = materialize(salted_lookup(large, cores, ["cluster"], "node"))
-    strays = large.where("group != core").groupBy("cluster").agg(n_slices.alias("n_strays"))
+def _stray_links(
+    large: DataFrame, texts: DataFrame, similarity: Similarity, n_slices: Column
+) -> DataFrame:
+    """Links between groups, from comparing the nodes apart from their centre with all others."""
+    strays = large.where("group >= 0").groupBy("cluster").agg(n_slices.alias("n_strays"))
     large = salted_lookup(large, strays, ["cluster"], "node").where("n_strays > 0")
     # A place is a slice of the strays and a slice of the whole cluster.
     as_member = "transform(sequence(0L, n_strays - 1), stray -> stray * n_slices + slice)"
     own = "pmod(xxhash64(node, cluster), n_strays) * n_slices"
-    as_stray = f"if(group = core, array(), sequence({own}, {own} + n_slices - 1))"
+    as_stray = f"if(group < 0, array(), sequence({own}, {own} + n_slices - 1))"
     place = F.expr(f"explode(array_union({as_member}, {as_stray}))")
-    return links.union(_verified(large.join(texts, "node").withColumn("place", place), similarity))
+    return _verified(large.join(texts, "node").withColumn("place", place), similarity)
+
+
+def _groups_within(members: DataFrame, similarity: Similarity, slice_bytes: int) -> DataFrame:
+    """Each ``node`` with a ``group`` that it shares with just the nodes that it is connected to.
+
+    The centre of a cluster goes by a negative name. That is the least in every slice, so the slices
+    agree on the name of its group without being joined.
+    """
+    n_slices = F.ceil(F.sum("weight") / slice_bytes)
+    centre = F.max(F.struct("centrality", "node"))["node"]
+    clusters = members.groupBy("cluster").agg(n_slices.alias("n_slices"), centre.alias("centre"))
+    own = {
+        "slice": F.pmod(F.xxhash64("node"), "n_slices"),
+        "group": F.expr("if(node = centre, -1 - node, node)"),
+    }
+    sliced = salted_lookup(members.drop("text"), clusters, ["cluster"], "node").withColumns(own)
+    sliced, texts = materialize(sliced), members.select("node", "text")
+    place = F.expr("explode(if(node = centre, sequence(0L, n_slices - 1), array(slice)))")
+    links = _verified(sliced.join(texts, "node").withColumn("place", place), similarity)
+    grouped = materialize(_renamed(sliced, links))
+    large = grouped.where("n_slices > 1")
+    if not large.where("group >= 0").isEmpty():
+        links = _stray_links(large, texts, similarity, n_slices)
+        grouped = _renamed(grouped, connected_components(links, "one", "other"))
+    return grouped.select("node", "group")
 
 
 def similarity_groups(
@@ -224,10 +235,10 @@ def similarity_groups(
 
     clustered = _clustered(materialize(_candidates(banded, spare_bands)))
     wanted = materialize(nodes.join(clustered, "node"))
-    members = join(_texts(docs), wanted, ["doc_id", "digest"]).drop("doc_id", "digest")
-    links = _links_within(materialize(members.dropDuplicates(["node"])), similarity, slice_bytes)
+    texts = _texts(sift(docs.select("doc_id", "text"), wanted, ["doc_id"]).doubtful)
+    members = join(texts, wanted, ["doc_id", "digest"]).drop("doc_id", "digest")
+    groups = _groups_within(materialize(members.dropDuplicates(["node"])), similarity, slice_bytes)
 
-    groups = _with_component(nodes.select("node"), links, "group").where("group != node")
     grouped = salted_lookup(rows.drop("digest", "weight"), groups, ["node"], "row")
     grouped = materialize(grouped.withColumn("group", F.coalesce("group", "node")))
     named = with_group_value(grouped, "group", "row", "component_id", F.min, "doc_id")
