@@ -5,8 +5,9 @@ logistic regression is fitted (Wang and Manning, "Baselines and Bigrams", ACL 20
 the weights then trusts the n-grams that naive Bayes trusts, which helps most when labels are few.
 
 N-grams lie within words, so they are found once per distinct word of a batch. A feature is the
-n-gram's rate in the text, with diminishing returns: a stray match in a long text counts little.
-Only n-grams that toxic texts favour are features, since a harmless word does not excuse an insult.
+n-gram's rate in a passage, with diminishing returns: a stray match counts little. In training as in
+scoring, a text is as toxic as its worst passage, so length hides nothing. All the n-grams that
+toxic texts favour are features, and no others, since a harmless word does not excuse an insult.
 """
 
 import string
@@ -27,6 +28,8 @@ from ballotlink.llm.tasks import per_partition, per_value, record_of, text_of
 GRAM_LENGTHS = range(4, 8)
 PASSAGE_WORDS = 1000
 THRESHOLD = 0.3
+# N-grams are hashed to features of this many bits, which bounds the size of a model.
+FEATURE_BITS = 24
 
 # A feature is one half at this many matches per word; the padding steadies very short texts.
 _HALF_RATE, _PADDING_WORDS = 0.015, 20
@@ -57,45 +60,46 @@ def _grams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _grams_by_word(words: pa.Array, vocabulary: np.ndarray | None = None) -> Pieces:
-    """Each word as its n-grams: all of them, or only those in a vocabulary."""
+    """Each word as its n-grams: all of them, or as those features that are in a vocabulary."""
     hashes, owners = map(np.concatenate, zip(*_grams(words)))
     if vocabulary is None:
         encoded = pa.array(hashes).dictionary_encode()
         distinct, codes = encoded.dictionary, encoded.indices.to_numpy()
     else:
         distinct = pa.array(vocabulary)
-        codes = pc.index_in(hashes, distinct).fill_null(-1).to_numpy()
+        codes = pc.index_in(hashes >> 64 - FEATURE_BITS, distinct).fill_null(-1).to_numpy()
         codes, owners = codes[codes >= 0], owners[codes >= 0]
     offsets = offsets_of(np.bincount(owners, minlength=len(words)))
     return Pieces(distinct, codes[owners.argsort(kind="stable")], offsets)
 
 
-def _features(words: Pieces, vocabulary: np.ndarray) -> tuple[Pieces, np.ndarray]:
-    """The vocabulary's n-grams in each text, and their values from 0 to 1."""
-    grams, counts = words.refined(_grams_by_word(words.distinct, vocabulary)).counted()
-    rates = counts / (words.sizes + _PADDING_WORDS).repeat(grams.sizes)
-    return grams, rates / (rates + _HALF_RATE)
+def _features(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, Pieces, np.ndarray]:
+    """The texts' offsets among their equal passages, and each passage's features and values."""
+    words = Pieces.words(texts)
+    n_passages = np.maximum(1, -(-words.sizes // PASSAGE_WORDS))
+    shares = ranges(np.zeros_like(n_passages), n_passages) * words.sizes.repeat(n_passages)
+    starts = words.offsets[:-1].repeat(n_passages) + shares // n_passages.repeat(n_passages)
+    passages = Pieces(words.distinct, words.codes, np.append(starts, len(words.codes)))
+    grams, counts = passages.refined(_grams_by_word(words.distinct, vocabulary)).counted()
+    rates = counts / (passages.sizes + _PADDING_WORDS).repeat(grams.sizes)
+    return offsets_of(n_passages), grams, rates / (rates + _HALF_RATE)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the n-grams that matter, their weights times their ratios, and a bias."""
+    """The features that matter with their log-count ratios and their weights, and a bias."""
 
     grams: np.ndarray
+    ratios: np.ndarray
     weights: np.ndarray
     bias: float
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        """Score each text by the worst of its equally long passages, so length hides nothing."""
-        words = Pieces.words(texts)
-        counts = np.maximum(1, -(-words.sizes // PASSAGE_WORDS))
-        shares = ranges(np.zeros_like(counts), counts) * words.sizes.repeat(counts)
-        starts = words.offsets[:-1].repeat(counts) + shares // counts.repeat(counts)
-        passages = Pieces(words.distinct, words.codes, np.append(starts, len(words.codes)))
-        grams, values = _features(passages, self.grams)
-        evidence = values * self.weights[grams.codes]
-        logits = self.bias + np.bincount(owners_of(grams.offsets), evidence, len(starts))
-        return pa.array(sigmoid(np.maximum.reduceat(logits, offsets_of(counts)[:-1])))
+        """Score each text by the worst of its passages."""
+        passages, grams, values = _features(texts, self.grams)
+        evidence = values * (self.ratios * self.weights)[grams.codes]
+        logits = self.bias + np.bincount(owners_of(grams.offsets), evidence, passages[-1])
+        return pa.array(sigmoid(np.maximum.reduceat(logits, passages[:-1])))
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -110,8 +114,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         }
 
 
-def _telling_grams(examples: DataFrame, max_features: int) -> np.ndarray:
-    """The n-grams that are most clearly commoner in toxic texts than in others, by the G-test."""
+def _telling_grams(examples: DataFrame) -> np.ndarray:
+    """The features of all n-grams that are clearly commoner in toxic texts, by the G-test."""
     n_texts, n_toxic = examples.agg(F.count("*"), F.count_if("label")).first()
 
     def log_likelihood(toxic: Column, texts: Column) -> Column:
@@ -124,62 +128,68 @@ def _telling_grams(examples: DataFrame, max_features: int) -> np.ndarray:
     apart = log_likelihood(toxic, texts) + log_likelihood(n_toxic - toxic, n_texts - texts)
     association = 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_texts)))
     is_favoured = toxic * (n_texts - n_toxic) > _MIN_LIFT * (texts - toxic) * n_toxic
-    best = (
+    telling = (
         per_partition(examples, _count_grams, "gram long, toxic long, texts long")
         .groupBy("gram")
         .agg(F.when(is_favoured, association).alias("association"))
         .where(F.col("association") > _MIN_ASSOCIATION)
-        .orderBy(F.desc("association"), "gram")
-        .limit(max_features)
+        .select(F.shiftright("gram", 64 - FEATURE_BITS))
+        .distinct()
     )
-    return np.array([row.gram for row in best.collect()], np.int64)
+    return np.sort(telling.toArrow()[0].to_numpy())
 
 
 def _feature_lists(texts: pa.Array, vocabulary: np.ndarray) -> pa.Array:
-    grams, values = _features(Pieces.words(texts), vocabulary)
-    as_lists = partial(pa.ListArray.from_arrays, grams.offsets)
-    return record_of(codes=as_lists(grams.codes), values=as_lists(values.astype(np.float32)))
+    passages, grams, values = _features(texts, vocabulary)
+    as_lists = partial(pa.ListArray.from_arrays, grams.offsets[passages])
+    return record_of(
+        sizes=pa.ListArray.from_arrays(passages, grams.sizes),
+        codes=as_lists(grams.codes),
+        values=as_lists(values.astype(np.float32)),
+    )
 
 
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_features: int = 4096
-) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` marks with ``toxic`` 1 or 0.
 
-    At most ``max_examples`` texts are used, and only their values for at most ``max_features``
-    n-grams leave the executors. Without labels of both kinds every text gets the same score.
+    At most ``max_examples`` texts are used, and only the values of their features leave the
+    executors. Without labels of both kinds every text gets the same score.
     """
     examples = labelled_texts(docs, labels, "toxic", max_examples)
-    grams = _telling_grams(examples, max_features)
+    grams = _telling_grams(examples)
     featured = per_value(
         docs.sparkSession,
         partial(_feature_lists, vocabulary=grams),
-        "struct<codes: array<int>, values: array<float>>",
+        "struct<sizes: array<long>, codes: array<int>, values: array<float>>",
     )
     rows = examples.select("label", F.xxhash64("text").alias("key"), featured("text").alias("of"))
     sample = rows.select("label", "key", "of.*").toArrow().sort_by("key")
     is_toxic = sample["label"].to_numpy()
-    owners = owners_of(offsets_of(pc.list_value_length(sample["codes"]).to_numpy()))
-    codes = pc.list_flatten(sample["codes"]).to_numpy()
-    values = pc.list_flatten(sample["values"]).to_numpy()
+    passages = offsets_of(pc.list_value_length(sample["sizes"]).to_numpy())
+    sizes, codes, values = (pc.list_flatten(column).to_numpy() for column in sample.columns[2:])
+    owners, texts = owners_of(offsets_of(sizes)), owners_of(passages)
 
     def log_rates(in_class: np.ndarray) -> np.ndarray:
         counts = np.bincount(codes, values * in_class[owners], len(grams))
         return np.log(counts / max(1, in_class.sum()) + 1 / max(1, len(in_class)))
 
-    ratios = log_rates(is_toxic) - log_rates(~is_toxic)
+    ratios = log_rates(is_toxic[texts]) - log_rates(~is_toxic[texts])
     scaled, prior = values * ratios[codes], np.append(np.zeros(len(grams)), _PRIOR_BIAS)
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        logits = weights[-1] + np.bincount(owners, scaled * weights[codes], len(is_toxic))
+        of_passages = weights[-1] + np.bincount(owners, scaled * weights[codes], len(texts))
+        logits = np.maximum.reduceat(of_passages, passages[:-1])
         errors, moved = sigmoid(logits) - is_toxic, weights - prior
         value = np.sum(np.logaddexp(0, logits) - is_toxic * logits) + _RIDGE / 2 * moved @ moved
-        slopes = np.append(np.bincount(codes, scaled * errors[owners], len(grams)), errors.sum())
+        # A text's error falls on its worst passage, or evenly on several that tie.
+        is_worst = of_passages == logits[texts]
+        blame = is_worst * (errors / np.bincount(texts, is_worst))[texts]
+        slopes = np.append(np.bincount(codes, scaled * blame[owners], len(grams)), errors.sum())
         return value, slopes + _RIDGE * moved
 
     fitted = minimize(loss, prior, np.append(np.full(len(grams), _LASSO), 0))
     used = np.flatnonzero(fitted[:-1])
-    return ToxicityModel(grams[used], fitted[used] * ratios[used], float(fitted[-1]))
+    return ToxicityModel(grams[used], ratios[used], fitted[used], float(fitted[-1]))
 
 
 def toxicity_of(spark: SparkSession, text: str | Column, model: ToxicityModel) -> Column:
@@ -190,7 +200,8 @@ def toxicity_of(spark: SparkSession, text: str | Column, model: ToxicityModel) -
 def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``score``, which depends on ``text`` alone, and ``predicted``, 1 from ``threshold`` on.
 
-    Every row stays, repeats and null ids too. Columns with those two names are replaced.
+    Every row stays, repeats and null ids too. Columns with those two names are replaced, and an
+    empty table stays empty.
     """
     scored = docs.withColumn("score", toxicity_of(docs.sparkSession, "text", model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -1,6 +1,9 @@
 """The toxicity model on made-up insults and on held-out labels."""
 
+import math
+import string
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,43 @@ def model(spark):
     return toxicity.train_toxicity(documents(spark, TRAINING), labels)
 
 
+def plain_features(text):
+    """Per passage, the value of every hashed n-gram."""
+    words = [w.translate(dict.fromkeys(map(ord, string.punctuation), " ")) for w in text.split()]
+    n_passages = max(1, math.ceil(len(words) / 1000))
+    for number in range(n_passages):
+        passage = words[number * len(words) // n_passages : (number + 1) * len(words) // n_passages]
+        counts = Counter()
+        for word in (f" {word.lower()} " for word in passage):
+            for gram in (word[at : at + n] for n in range(4, 8) for at in range(len(word) - n + 1)):
+                code = 1
+                for letter in gram:
+                    code = (code + ord(letter)) * 0x9E3779B185EBCA87 % 2**64
+                counts[(code >> 40) - (code >> 63 << 24)] += 1
+        yield Counter({gram: n / (n + 0.015 * (len(passage) + 20)) for gram, n in counts.items()})
+
+
+def test_ratios_scores_and_the_fit_equal_a_plain_version(spark):
+    training = [*TRAINING[:100], (300, f"{prose(300, 1500)} {rude(2) * 3}"), (301, prose(1, 2100))]
+    labels = frame(spark, "doc_id long, toxic int", *[(n, int(n % 5 == 0)) for n, _ in training])
+    model = toxicity.train_toxicity(documents(spark, training), labels)
+    is_toxic = np.array([n % 5 == 0 for n, _ in training])
+    texts = [
+        np.array([[passage[gram] for gram in model.grams] for passage in plain_features(text)])
+        for _, text in training
+    ]
+    passages, in_toxic = np.concatenate(texts), is_toxic.repeat(list(map(len, texts)))
+    rates = [passages[rows].mean(axis=0) + 1 / len(passages) for rows in (in_toxic, ~in_toxic)]
+    ratios = np.log(rates[0] / rates[1])
+    assert model.ratios == pytest.approx(ratios, abs=1e-5) and ratios.std() > 0.1
+
+    worst = np.array([max(text * ratios, key=model.weights.dot) for text in texts])
+    scores = 1 / (1 + np.exp(-model.bias - worst @ model.weights))
+    assert model.scores(pa.array([text for _, text in training])).tolist() == pytest.approx(scores)
+    slopes = (scores - is_toxic) @ worst + 0.2 * model.weights + 0.02 * np.sign(model.weights)
+    assert abs(slopes).max() < 0.01
+
+
 def test_new_texts_and_new_forms_of_an_insult_are_told_apart(model):
     toxic = [*map(rude, range(1000, 1030)), prose(7, 30) + " DIMWITS! dimwitted (nitwits)"]
     assert min(model.scores(pa.array(toxic)).to_pylist()) > toxicity.THRESHOLD
