@@ -18,10 +18,20 @@ CUE_WORDS = {
     "notice": "cookie cookies consent gdpr notice alert modal popup dialog overlay paywall",
     "advert": "ad ads adv advert adverts advertisement advertising sponsor sponsored promo banner",
     "form": "form search login signup subscribe subscription newsletter",
-    "comments": "comment comments reply replies respond responses discussion feedback",
+    "comments": "comment comments reply replies respond responses discussion feedback disqus",
 }
-CUES = {cue: 1 << position for position, cue in enumerate(CUE_WORDS)}
+# The cue words that an article may also be about. In the id of a section or a heading, which is
+# usually made from the heading's text, they give only the weak cue "topic".
+TOPIC_WORDS = (
+    "navigation skip head foot copyright legal side rail complementary related recommended "
+    "recommendations popular trending more tags share social consent notice alert dialog overlay "
+    "advertising form search responses discussion feedback"
+).split()
+# Words that names glue to a cue word without a break, as in "commentlist".
+GLUED_WORDS = "list area box wrap wrapper section container block bar thread links form".split()
+CUES = {cue: 1 << position for position, cue in enumerate([*CUE_WORDS, "topic"])}
 CONTENT_CUES = CUES["article"] | CUES["content"]
+BOILERPLATE_CUES = sum(CUES.values()) - CONTENT_CUES - CUES["topic"]
 # The block elements, by the part they play in a text.
 KIND_TAGS = {
     "title": "h1",
@@ -36,7 +46,15 @@ KIND_TAGS = {
 }
 KINDS = {kind: code for code, kind in enumerate([*KIND_TAGS, "text", "page"])}
 
-_CUE_OF = {word: CUES[cue] for cue, words in CUE_WORDS.items() for word in words.split()}
+_CUE_OF = {
+    word + glued: CUES[cue]
+    for glued in [*GLUED_WORDS, ""]
+    for cue, words in CUE_WORDS.items()
+    for word in words.split()
+}
+_ANCHOR_CUE_OF = _CUE_OF | dict.fromkeys(TOPIC_WORDS, CUES["topic"])
+_ANCHORED = frozenset("section h1 h2 h3 h4 h5 h6".split())
+_CODE = frozenset({"code", "samp", "kbd", "tt"})
 _KIND_OF = {tag: KINDS[kind] for kind, tags in KIND_TAGS.items() for tag in tags.split()}
 _BREAKS = frozenset({"br", "hr"})
 _WITHOUT_CONTENT = frozenset(
@@ -89,17 +107,24 @@ class _Open(NamedTuple):
     is_link: bool
 
 
+def _name_words(name: str) -> tuple[str, ...]:
+    return tuple(map(str.lower, _NAME_WORD.findall(name)))
+
+
 @lru_cache(maxsize=4096)
-def _read_attributes(attributes: str) -> tuple[int, bool]:
-    """The cues in an element's names, and whether it is hidden."""
-    cues, is_hidden = 0, False
+def _read_attributes(attributes: str, is_anchor: bool) -> tuple[int, int, tuple[str, ...], bool]:
+    """The cues of an element's other names and of its id, the id's words, and if it is hidden."""
+    cues, id_cues, id_words, is_hidden = 0, 0, (), False
     for name, *forms in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(forms)
-        if name in ("class", "id", "role", "itemprop", "aria-label"):
-            for word in _NAME_WORD.findall(value):
-                cues |= _CUE_OF.get(word.lower(), 0)
+        if name == "id":
+            for word in (id_words := _name_words(value)):
+                id_cues |= (_ANCHOR_CUE_OF if is_anchor else _CUE_OF).get(word, 0)
+        elif name in ("class", "role", "itemprop", "aria-label"):
+            for word in _name_words(value):
+                cues |= _CUE_OF.get(word, 0)
         is_hidden |= name == "hidden" or (name == "style" and bool(_HIDING_STYLE.search(value)))
-    return cues, is_hidden
+    return cues, id_cues, id_words, is_hidden
 
 
 class _TreeBuilder:
@@ -111,6 +136,9 @@ class _TreeBuilder:
         self._n_open: dict[str, int] = defaultdict(int)
         self._parts: list[str] = []
         self._link_chars = 0
+        self._has_text = False
+        # The elements since the last text that have cues in their id: node, words and other cues.
+        self._anchors: list[tuple[int, tuple[str, ...], int]] = []
         nodes.append(Node(len(nodes), 0, KINDS["page"]))
 
     def add_text(self, text: str) -> None:
@@ -118,6 +146,7 @@ class _TreeBuilder:
         if not self._stack[-1].is_hidden:
             text = unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
             self._parts.append(text)
+            self._has_text |= bool(text) and not text.isspace()
             self._link_chars += len(text) * self._stack[-1].is_link
 
     def end_block(self) -> None:
@@ -128,14 +157,32 @@ class _TreeBuilder:
             parent, links = self._stack[-1].block, min(self._link_chars, len(text))
             depth = self._nodes[parent].depth + 1
             self._nodes.append(Node(parent, depth, KINDS["text"], 0, links, text))
-        self._parts, self._link_chars = [], 0
+            if self._anchors and self._nodes[parent].kind <= KINDS["heading"]:
+                self._discount_anchors(_name_words(text))
+            self._anchors = []
+        self._parts, self._link_chars, self._has_text = [], 0, False
+
+    def _discount_anchors(self, heading: tuple[str, ...]) -> None:
+        """An id that spells out its heading names a topic, unless it is nothing but cue words."""
+        if not all(word in _CUE_OF for word in heading):
+            for node, words, other_cues in self._anchors:
+                if words == heading:
+                    self._nodes[node] = self._nodes[node]._replace(cues=other_cues | CUES["topic"])
+
+    def is_within(self, *tags: str) -> bool:
+        """Whether any such element is open."""
+        return any(self._n_open[tag] for tag in tags)
+
+    def _is_in_prose(self) -> bool:
+        kind = _KIND_OF.get(self._stack[-1].block_tag, KINDS["page"])
+        return kind < KINDS["list"] or self._has_text or self.is_within(*_CODE)
 
     def start(self, tag: str, attributes: str) -> None:
         """Open an element. Most inline ones are tracked only if they hide or link their text."""
-        cues, is_hidden = _read_attributes(attributes) if attributes else (0, False)
-        # Between blocks, an inline element whose name marks it as boilerplate is a block too.
-        in_prose = _KIND_OF.get(self._stack[-1].block_tag, KINDS["page"]) < KINDS["list"]
-        if tag in _KIND_OF or "-" in tag or (cues & ~CONTENT_CUES and not in_prose):
+        cues, id_cues, id_words, is_hidden = _read_attributes(attributes, tag in _ANCHORED)
+        # Between blocks, a custom element or one that is named as boilerplate is a block too.
+        may_be_block = "-" in tag or (cues | id_cues) & BOILERPLATE_CUES
+        if tag in _KIND_OF or (may_be_block and not self._is_in_prose()):
             if not self._stack[-1].is_hidden:
                 self.end_block()
             while self._stack[-1].block_tag in _ENDS_OPEN.get(tag, ("p",)):
@@ -145,12 +192,16 @@ class _TreeBuilder:
                 cues |= _CUE_OF.get(word, 0)
             kind, depth = _KIND_OF.get(tag, KINDS["container"]), self._nodes[above.block].depth + 1
             block_tag, block, is_hidden = tag, len(self._nodes), is_hidden or tag in _NOT_PROSE
-            self._nodes.append(Node(above.block, depth, kind, cues))
+            self._nodes.append(Node(above.block, depth, kind, cues | id_cues))
+            if id_cues & BOILERPLATE_CUES:
+                self._anchors.append((block, id_words, cues))
         else:
             if tag == "a" == self._stack[-1].tag:
                 self.end(tag)
-            is_hidden = (is_hidden or tag in _NOT_PROSE) and not attributes.endswith("/")
-            if not (is_hidden or tag == "a" or self._n_open[tag]):
+            # An advert within a sentence is left out without cutting the sentence in two.
+            is_hidden = is_hidden or tag in _NOT_PROSE or (cues == CUES["advert"] and tag != "a")
+            is_hidden = is_hidden and not attributes.endswith("/")
+            if not (is_hidden or tag == "a" or tag in _CODE or self._n_open[tag]):
                 return
             above = self._stack[-1]
             block_tag, block = "" if tag in _NOT_PROSE else above.block_tag, above.block
@@ -187,7 +238,7 @@ def parse_page(html: str, nodes: list[Node]) -> None:
             builder.end(tag)
         elif tag not in _RAW_TEXT_ENDS:
             builder.start(tag, attributes)
-        elif not attributes.endswith("/"):
+        elif not (attributes.endswith("/") and builder.is_within("svg")):
             position = _RAW_TEXT_ENDS[tag].search(html, position).end()
     builder.add_text(html[position:])
     builder.end_block()

@@ -7,8 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from ballotlink.llm.arrays import offsets_of, owners_of, run_offsets
-from ballotlink.llm.dom import CONTENT_CUES, CUES, KINDS, Node, parse_page
-from ballotlink.llm.shapes import NOTICE_CHARS, NOTICE_PATTERN
+from ballotlink.llm.dom import BOILERPLATE_CUES, CONTENT_CUES, CUES, KINDS, Node, parse_page
+from ballotlink.llm.shapes import notice_share
 
 
 class Forest:
@@ -71,12 +71,11 @@ class Forest:
         link_density = self.within(self.link_chars) / np.maximum(chars, 1)
         page_share = chars / np.maximum(chars[root], 1)
         block_length = chars / np.maximum(blocks, 1)
-        short = pc.if_else(own_chars <= NOTICE_CHARS, self.texts, "")
-        is_notice = pc.match_substring_regex(short, NOTICE_PATTERN, ignore_case=True)
-        notice_share = self.within(own_chars * is_notice.to_numpy(False)) / np.maximum(chars, 1)
+        notice_chars = (own_chars * notice_share(self.texts)).astype(np.int64)
+        notice_density = self.within(notice_chars) / np.maximum(chars, 1)
         titles = self.within(self.kind == KINDS["title"])
         articles = self.within(self.cues & CUES["article"] > 0)
-        is_good, is_bad = self.cues & CONTENT_CUES > 0, self.cues & ~CONTENT_CUES > 0
+        is_good, is_bad = self.cues & CONTENT_CUES > 0, self.cues & BOILERPLATE_CUES > 0
         inherited = self._from_above(self.cues, np.bitwise_or)
         # A wrapper of the article may well be named after the sidebar or the comments beside it.
         is_wrapper = (titles > 0) & ((articles > 0) | is_good | (page_share > 0.5))
@@ -84,7 +83,7 @@ class Forest:
         is_marked_content = (inherited & CONTENT_CUES > 0) & ~is_marked_other
 
         rows = [self.is_text, self.depth, chars, blocks, chars / (self.end - self.node)]
-        rows += [link_density, notice_share, is_marked_content, articles[root], chars[root]]
+        rows += [link_density, notice_density, is_marked_content, articles[root], chars[root]]
         rows += [self.within(is_marked_content)[root] > 0, self.kind[element]]
         rows += [self.kind[parent[element]], self.kind[element] == KINDS["paragraph"]]
         rows += [inherited & cue > 0 for cue in CUES.values()]
@@ -95,7 +94,7 @@ class Forest:
         rows += [good != root, bad != root, np.sign(self.depth[good] - self.depth[bad])]
         for marked in (good, bad):
             rows += [self.depth[element] - self.depth[marked], page_share[marked], titles[marked]]
-        rows += [articles[bad], link_density[bad], notice_share[parent[element]]]
+        rows += [articles[bad], link_density[bad], notice_density[parent[element]]]
         rows += [row[element] for row in self._sibling_features(chars, link_density)]
 
         # The likeliest body of the article: the element whose single blocks hold the most prose.

@@ -60,7 +60,7 @@ def with_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> DataF
     Block elements and ``<br>`` end a block. Within a block, character references are decoded and
     white space becomes one space. Broken markup is read as far as it goes; null or empty html, or a
     page without main text, gives the empty text. Rows are independent, so repeats and null ids
-    stay. A column named ``text`` is replaced, and others are kept.
+    stay. A column named ``text`` is replaced, others are kept, and an empty table stays empty.
     """
     work = partial(main_texts, model=model or general_extractor())
     return pages.withColumn("text", per_value(pages.sparkSession, work, "string")(text_of("html")))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ballotlink.llm.arrays import Pieces, binary_from, offsets_of, owners_of, ranges, sums_of
 from ballotlink.llm.crf import ChainModel
 from ballotlink.llm.fitting import labelled_texts
-from ballotlink.llm.shapes import NOTICE_CHARS, NOTICE_PATTERN, SHAPES, SYMBOLS, count_of, shapes_of
+from ballotlink.llm.shapes import SHAPES, SYMBOLS, count_of, notice_share, shapes_of
 from ballotlink.llm.tasks import per_value, record_of, text_of
 
 WINDOW_WORDS = 8
@@ -98,7 +98,6 @@ class _Lines:
         self.is_copy = np.ones(len(lines), bool)
         self.is_copy[np.unique(kinds, return_index=True)[1]] = False
 
-        short = pc.if_else(pc.less_equal(pc.utf8_length(lines), NOTICE_CHARS), lines, "")
         self.features = np.column_stack(
             [
                 shapes_of(words),
@@ -106,7 +105,7 @@ class _Lines:
                 pc.match_substring_regex(lines, _SENTENCE_END).to_numpy(False),
                 np.ones(len(lines)),
                 self.is_copy,
-                pc.match_substring_regex(short, NOTICE_PATTERN, ignore_case=True).to_numpy(False),
+                notice_share(lines),
             ]
         )
 
@@ -147,7 +146,7 @@ def train_line_model(docs: DataFrame, labels: DataFrame, max_examples: int = 800
     features = np.concatenate(tables).astype(float)
     is_content = np.repeat([run.label for run in runs], [len(table) for table in tables])
     for sign in ("repeated_line", "notice"):
-        is_content &= features[:, FEATURES.index(sign)] == 0
+        is_content &= features[:, FEATURES.index(sign)] < 0.5
     length = min(_CHAIN_LINES, len(features))
     chains = np.arange(len(features) // length * length).reshape(-1, length).T
     return UNTRAINED.fitted(features[chains], is_content[chains], _PRIOR_STRENGTH)
@@ -192,7 +191,8 @@ def quality_report(
     outside the ``boilerplate_lines``, which are numbered from 0.
 
     A null or wordless text measures 0 throughout and is not kept. A value right at a limit passes.
-    Null ids and repeated rows are reported like any other, and further columns are ignored.
+    Null ids and repeated rows are reported like any other, and further columns are ignored. An
+    empty table gives an empty report.
     """
     report = _report_of(docs.sparkSession, model, limits)
     return docs.select("doc_id", report.alias("report")).select("doc_id", "report.*")

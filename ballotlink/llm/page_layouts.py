@@ -7,7 +7,7 @@ part is optional and varies in size, so that no single sign can be relied on.
 
 from random import Random
 
-from ballotlink.llm.dom import CUE_WORDS
+from ballotlink.llm.dom import CUE_WORDS, TOPIC_WORDS
 
 _LANDMARKS = {
     "menu": "nav",
@@ -71,7 +71,13 @@ class _Layout:
             names = self.random.choice(CUE_WORDS[cue].split())
             names += self.random.choice(["", "", "", "", "", "-content", "-main"])
         inner = f"<div>{inner}</div>" if self.chance(0.2) else inner
-        return f'<{tag} class="{names} {also}">{inner}</{tag}>'
+        by_id = not always_marked and not also and self.chance(0.2)
+        return f'<{tag} {"id" if by_id else "class"}="{names} {also}">{inner}</{tag}>'
+
+    def anchored(self, element: str) -> str:
+        """An element that may have an id made from its heading, with a word that misleads."""
+        anchor = f' id="{self.random.choice(TOPIC_WORDS)}">' if self.chance(0.5) else ">"
+        return element.replace(">", anchor, 1)
 
     def blurb(self, cue: str) -> str:
         notice = _NOTICES.get(cue, "") if self.chance(0.5) else ""
@@ -127,7 +133,7 @@ class _Layout:
     def passage(self, tag: str, least: int, most: int) -> str:
         draw = self.random.random()
         if draw < 0.08:
-            return self.prose("h2", 6, 70) + self.prose(tag, least, most)
+            return self.anchored(self.prose("h2", 6, 70)) + self.prose(tag, least, most)
         if draw < 0.13:
             return f"<ul>{self.several(2, 6, lambda: self.prose('li', 4, 200))}</ul>"
         if draw < 0.16:
@@ -152,9 +158,11 @@ class _Layout:
         sizes = self.random.choice([(4, 30), (4, 3000), (60, 900)] if is_marked else [(40, 1500)])
         most = self.random.choice([1, 3, 8, 20])
         body = self.several(2 - is_marked, most + 1, lambda: self.passage(tag, *sizes))
-        if self.chance(0.15):
+        if self.chance(0.25):
             more = self.several(1, 4, lambda: self.passage(tag, *sizes))
-            body = f"<section>{body}</section><section>{self.prose('h2', 6, 70)}{more}</section>"
+            more = self.several(0, 1, lambda: self.prose("h2", 6, 70)) + more
+            body = self.random.choice(["{}", "<section>{}</section>"]).format(body)
+            body += self.anchored(f"<section>{more}</section>")
         body = self.region("content", body) if self.chance(0.3) else body
         ends = ("teasers", "footer", "comments", "menu")
         end = "".join(self.boilerplate(cue, True) for cue in ends if self.chance(0.1))
@@ -168,6 +176,8 @@ class _Layout:
     def page(self) -> str:
         if self.chance(0.06):
             return self.several(1, 3, lambda: self.passage(self.random.choice(["p", "br"]), 4, 300))
+        if self.name_rate == 1 and self.chance(0.1):
+            return self.some("menu", rate=0.7) + self.some("sidebar", "comments", "footer")
         before = self.some("notice", rate=0.25) + self.some("header", "menu", "advert", rate=0.6)
         if self.name_rate == 1 and self.chance(0.12):
             middle = ""

@@ -9,14 +9,15 @@ import pyarrow.compute as pc
 from ballotlink.llm.arrays import Pieces, bytes_of, sums_of
 
 SYMBOLS = "#*$%&|<>"
-# Phrases of banners, footers and prompts. They only count in texts of at most NOTICE_CHARS.
+# Phrases of banners, footers and prompts.
 NOTICE_PATTERN = (
     r"©|all rights reserved|copyright \d|privacy policy|terms of (?:use|service)|uses? cookies"
     r"|accept (?:all|cookies)|enable javascript|our newsletter|subscribe (?:now|to)"
     r"|sign (?:in|up)\b|click here|read more|share (?:this|on)|follow us|advertisement|sponsored"
     r"|leave a (?:reply|comment)"
 )
-NOTICE_CHARS = 250
+# Such a phrase marks about the sentence around it, which is this many times as long.
+_NOTICE_REACH = 10
 
 SHAPES = (
     "length",
@@ -37,6 +38,15 @@ def count_of(characters: str, words: pa.Array) -> np.ndarray:
     return sums_of(np.isin(np.arange(256), list(characters.encode()))[data], offsets)
 
 
+def notice_share(texts: pa.Array) -> np.ndarray:
+    """The share of each text, from 0 to 1, that the phrases of notices account for."""
+    found = np.flatnonzero(pc.match_substring_regex(texts, NOTICE_PATTERN, ignore_case=True))
+    noticed, shares = texts.take(found), np.zeros(len(texts))
+    rest = pc.replace_substring_regex(noticed, f"(?i){NOTICE_PATTERN}", "")
+    shares[found] = 1 - pc.utf8_length(rest).to_numpy() / pc.utf8_length(noticed).to_numpy()
+    return np.minimum(_NOTICE_REACH * shares, 1)
+
+
 def shapes_of(words: Pieces) -> np.ndarray:
     """The ``SHAPES`` of each text as one row, each from 0 to 1; all are 0 without words."""
     distinct = words.distinct

@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from ballotlink.llm.arrays import Pieces, binary_from, bytes_of, owners_of
 from ballotlink.llm.fitting import labelled_texts, minimize, sigmoid
+from ballotlink.llm.hashing import hashes_of
 from ballotlink.llm.salting import salted_lookup
 from ballotlink.llm.shapes import SHAPES, shapes_of
 from ballotlink.llm.tasks import per_value, text_of
 from ballotlink.operators.quality import total
 from ballotlink.sources.folders import materialize
 
-COMMON_WORDS = 256
 THRESHOLD = 0.5
 # The least and the most documents that a prior can be worth.
 MIN_STRENGTH, MAX_STRENGTH = 2.0, 1e9
@@ -37,30 +37,28 @@ _CERTAIN_LOGIT = 30.0
 _TEXTS_AT_ONCE = 4096
 
 
-def _features(texts: pa.Array, vocabulary: list[str]) -> np.ndarray:
-    """Per text: whether it has words, its shapes, its variety and its rates of the common words."""
+def _features(texts: pa.Array, width: int) -> np.ndarray:
+    """Per text: whether it has words, its shapes, its variety and the rates of its hashed words."""
     words = Pieces.words(texts)
     distinct, counts = words.counted()
     variety = np.log1p(distinct.sizes) / np.log1p(np.maximum(words.sizes, 1))
-    known = pc.index_in(pc.utf8_lower(words.distinct), pa.array(vocabulary, pa.string()))
-    width = len(vocabulary) + 1
-    columns = known.fill_null(len(vocabulary)).to_numpy()[distinct.codes]
+    columns = (hashes_of(pc.utf8_lower(words.distinct)) % width).view(np.int64)[distinct.codes]
     cells = np.bincount(owners_of(distinct.offsets) * width + columns, counts, len(texts) * width)
     rates = cells.reshape(-1, width) / np.maximum(words.sizes, 1)[:, None]
     shapes = _SHAPE_SCALE * np.column_stack([shapes_of(words), variety])
     return np.column_stack([words.sizes > 0, shapes, np.sqrt(rates)])
 
 
-def _packed_features(texts: pa.Array, vocabulary: list[str]) -> pa.Array:
-    features = _features(texts, vocabulary).astype("<f4")
+def _packed_features(texts: pa.Array, width: int) -> pa.Array:
+    features = _features(texts, width).astype("<f4")
     return binary_from(features.ravel(), np.arange(len(texts) + 1) * features.shape[1])
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """A logistic regression over a text's shapes and its rates of the ``vocabulary``'s words."""
+    """A logistic regression over a text's shapes and its words, hashed to ``word_columns``."""
 
-    vocabulary: list[str]
+    word_columns: int
     weights: np.ndarray
 
     def logits(self, texts: pa.Array) -> pa.Array:
@@ -68,29 +66,25 @@ class TextClassifier:
         logits = np.zeros(len(texts))
         for first in range(0, len(texts), _TEXTS_AT_ONCE):
             run = slice(first, first + _TEXTS_AT_ONCE)
-            features = _features(texts[run], self.vocabulary)
+            features = _features(texts[run], self.word_columns)
             logits[run] = np.where(features[:, 0], features @ self.weights, -_CERTAIN_LOGIT)
         return pa.array(logits.clip(-_CERTAIN_LOGIT, _CERTAIN_LOGIT))
 
 
 def train_text_classifier(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, word_columns: int = 256
 ) -> TextClassifier:
     """Fit a classifier to at most ``max_examples`` documents with a ``quality`` label of 1 or 0.
 
     Without labels every text that has a word gets even odds.
     """
     examples = labelled_texts(docs, labels, "quality", max_examples)
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\S+"), 0))
-    counts = examples.select(F.explode(words).alias("word")).groupBy("word").count()
-    common = counts.orderBy(F.desc("count"), "word").limit(COMMON_WORDS)
-    vocabulary = [row.word for row in common.collect()]
-    work = partial(_packed_features, vocabulary=vocabulary)
+    work = partial(_packed_features, width=word_columns)
     packed = per_value(docs.sparkSession, work, "binary")("text").alias("features")
     sample = examples.select("label", F.xxhash64("text").alias("key"), packed).toArrow()
     sample = sample.sort_by("key")
     features = bytes_of(sample["features"].combine_chunks())[0].view("<f4").astype(float)
-    features = features.reshape(-1, len(SHAPES) + len(vocabulary) + 3)
+    features = features.reshape(-1, len(SHAPES) + word_columns + 2)
     is_good = sample["label"].to_numpy()
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
@@ -98,7 +92,7 @@ def train_text_classifier(
         value = np.sum(np.logaddexp(0, logits) - is_good * logits) + _RIDGE / 2 * weights @ weights
         return value, (sigmoid(logits) - is_good) @ features + _RIDGE * weights
 
-    return TextClassifier(vocabulary, minimize(loss, np.zeros(features.shape[1])))
+    return TextClassifier(word_columns, minimize(loss, np.zeros(features.shape[1])))
 
 
 def site_of(url: str | Column) -> tuple[Column, Column]:
@@ -178,8 +172,8 @@ def quality_scores(
 
     ``host`` and ``path`` say where a document is from; :func:`site_of` takes both from a URL. A
     null host is no site, and a null path is a path like any other. A null or wordless text scores
-    0. Null ids and repeated rows are scored and counted like any other. Further columns are
-    ignored, and an empty table gives an empty result.
+    0, and a text of any length is scored whole. Null ids and repeated rows are scored and counted
+    like any other. Further columns are ignored, and an empty table gives an empty result.
     """
     logit = per_value(docs.sparkSession, classifier.logits, "double")(text_of("text"))
     evidence = docs.select("doc_id", host.alias("host"), path.alias("path"), logit.alias("logit"))

@@ -97,6 +97,33 @@ def test_the_article_is_found_in_a_hand_written_layout(layout):
     assert extracted(PAGES[layout]) == [f"A title\n{ONE}\n{TWO}\n{THREE}"]
 
 
+# Per case: markup between two paragraphs of an article, and the blocks that it adds.
+INSERTS = {
+    **{
+        name: (f'<section id="{name}"><h2>Part two</h2><p>{TWO}</section>', ["Part two", TWO])
+        for name in ("discussion", "legal-history", "social-impact")
+    },
+    "bare section": (f'<section id="discussion"><p>{TWO}</p></section>', [TWO]),
+    "side-effects": ('<h2 id="side-effects">Side effects</h2>', ["Side effects"]),
+    "related-work": ('<h2 id="related-work">2. Related work</h2>', ["2. Related work"]),
+    "id as heading": (f"<div id=oat-cookies><h3>Oat cookies</h3>{TWO}</div>", ["Oat cookies", TWO]),
+    "script": ("<script data-base=https://x.example/>track()</script>", []),
+    "custom": ("<p>It fell <relative-time>today</relative-time>, too.", ["It fell today, too."]),
+    "advert": ('<p>It fell <span class="advert">Buy now</span> again.', ["It fell again."]),
+    "comment list": (f"<ol class=commentlist><li><p>{CHATTER}<li><p>{CHATTER}</ol>", []),
+    "comment service": (f"<div id=disqus_thread><p>{CHATTER}</div>", []),
+    "comment section": (f"<section id=comments><h2>Comments</h2><p>{CHATTER}</section>", []),
+    "code": ("<div><code><span class=comment>/* a */</span> b()</code></div>", ["/* a */ b()"]),
+}
+
+
+@pytest.mark.parametrize("case", INSERTS)
+def test_an_article_keeps_its_own_parts_whatever_they_are_named(case):
+    markup, added = INSERTS[case]
+    page = f"<nav>{MENU}</nav><article><h1>A title</h1><p>{ONE}</p>{markup}<p>{THREE}</article>"
+    assert extracted(page) == ["\n".join(["A title", ONE, *added, THREE])]
+
+
 def test_layouts_kept_from_training_are_extracted_almost_without_error():
     pages, texts = zip(*training_pages(400, first_seed=extraction.LAYOUT_PAGES))
     found, wanted = (

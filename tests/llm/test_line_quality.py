@@ -3,10 +3,12 @@
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ballotlink.llm import line_quality, queries
 from ballotlink.llm.crf import ChainModel
+from ballotlink.llm.shapes import notice_share
 from tests.llm.samples import documents, junk, odd_rows, prose, stated, write_corpus
 from tests.support import assert_rows, frame, rows_of
 
@@ -109,3 +111,8 @@ def test_the_job_needs_no_labels(spark, tmp_path):
     documents(spark, [(1, prose(1)), (2, junk(2))]).write.parquet(f"{tmp_path}/documents.parquet")
     verdicts = queries.quality_verdicts(spark, str(tmp_path))
     assert_rows(verdicts.select("doc_id", "kept"), [(1, True), (2, False)])
+
+
+def test_a_notice_counts_by_its_share_of_a_line_of_any_length():
+    lines = ["Click HERE", "x" * 390 + "click here", "Read more. " * 100, "plain", ""]
+    assert notice_share(pa.array(lines)) == pytest.approx([1, 0.25, 1, 0, 0])

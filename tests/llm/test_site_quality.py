@@ -52,6 +52,25 @@ def test_the_host_rate_is_the_beta_posterior_with_a_prior_from_the_moments(spark
     assert scored(spark, *sites)["host4", None, 0].host_rate == pytest.approx(expected)
 
 
+def test_all_rates_and_scores_equal_a_plain_analysis_of_variance(spark):
+    random = np.random.default_rng(1)
+    logits = sum(random.normal(size=shape) for shape in [(4, 1, 1), (4, 3, 1), (4, 3, 10)])
+    own = 1 / (1 + np.exp(-logits))
+    by_host, overall = own.reshape(4, 30), (own.sum() + 0.5) / 121
+    noise = by_host.var(axis=1, ddof=1).mean()
+    strength = max(2, noise / (by_host.mean(axis=1).var(ddof=1) - noise / 30))
+    hosts = (strength * overall + own.sum((1, 2), keepdims=True) - own) / (strength + 29)
+    noise = own.var(axis=2, ddof=1).mean()
+    strength = max(2, noise / (own.mean(axis=2).var(axis=1, ddof=1).mean() - noise / 10))
+    paths = (strength * hosts + own.sum(2, keepdims=True) - own) / (strength + 9)
+    odds = np.exp(logits) * paths / (1 - paths) * (1 - overall) / overall
+
+    rows = scored(spark, [(n, str(h), str(p), x) for (h, p, n), x in np.ndenumerate(logits)])
+    found = [rows[str(h), str(p), n][-3:] for h, p, n in np.ndindex(logits.shape)]
+    expected = np.stack([hosts, paths, odds / (1 + odds)], axis=-1).reshape(-1, 3)
+    assert np.array(found) == pytest.approx(expected)
+
+
 def test_a_url_gives_its_host_and_first_folder(spark):
     urls = "https://WWW.Example.org/blog/1?x=/y/", "http://example.org/page", "no url", None
     expected = [("example.org", "blog"), ("example.org", ""), (None, None), (None, None)]
