@@ -48,6 +48,12 @@ def creating(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     system.move(draft, f"{folder}/{name}")
 
 
+def file_exists(uri: str) -> bool:
+    """Whether there is a file of that name."""
+    system, path = _resolve(uri)
+    return system.get_file_info(path).is_file
+
+
 def opened(uri: str) -> pa.NativeFile:
     """A file for reading at any position."""
     system, path = _resolve(uri)

@@ -25,6 +25,7 @@ from ballotlink.llm import (
 from ballotlink.llm.arrays import ID
 from ballotlink.llm.corpus import has_table, is_held_out, read_corpus, training_labels
 from ballotlink.llm.vocabulary import BYTE_BPE_FILE, WORD_BPE_FILE, tokenizer_file
+from ballotlink.operators.columns import require_columns
 from ballotlink.sources.folders import materialize, scratch_folder
 
 SHINGLE_WORDS = 3
@@ -62,12 +63,21 @@ def bpe_round_trip(
     )
 
 
-def placed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents into sequences, and return each piece's place and the checksum of its ids."""
+def placed_pieces(
+    docs: DataFrame, tokenizer_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Pack documents into sequences, and return each piece's place and the checksum of its ids.
+
+    The new folder ``out_dir`` receives the sequences themselves as Parquet. Without one, the ids
+    are not carried through the shuffles.
+    """
     tokenizer = tokenizer_file(WORD_BPE_FILE, tokenizer_dir)
     pieces = packing.cut_into_pieces(docs, tokenizer, PACKED_END_ID, SEQUENCE_TOKENS)
-    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(digested, SEQUENCE_TOKENS)
+    digested = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    packed = packing.pack_pieces(digested if out_dir else digested.drop("ids"), SEQUENCE_TOKENS)
+    if out_dir:
+        packing.assemble_sequences(packed).write.parquet(out_dir)
+    return packed.drop("ids")
 
 
 def packed_sequences(
@@ -140,6 +150,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     Documents have no URL, so the source stands for the host and the language for its section.
     """
     docs = read_corpus(spark, data_dir)
+    require_columns(docs, ("source", "lang"), "input table documents")
     classifier = site_quality.train_text_classifier(docs, training_labels(spark, data_dir))
     return site_quality.quality_scores(docs, classifier, F.col("source"), F.col("lang"))
 

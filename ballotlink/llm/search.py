@@ -94,7 +94,8 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
 
     A shard holds the documents of about ``shard_bytes`` of text. Its ``lot``, from 0 to 1, decides
     its wave. Every row is a document, also a repeated one or one with a null id. A null or wordless
-    text counts in the statistics but is never found. Other columns are ignored.
+    text counts in the statistics but is never found, and a longer text than a shard's is indexed
+    whole as a shard of its own. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
     return per_partition(texts, partial(_build_shards, shard_bytes=shard_bytes), _SHARD_LAYOUT)

@@ -163,8 +163,8 @@ def near_duplicate_groups(
     """Per row: ``doc_id``, ``fingerprint`` and ``component_id``, the least id reachable by links.
 
     Null and wordless texts have the fingerprint 0 and link like any other. Repeated rows come back
-    as often as they went in. A null id never names a component, unless all its ids are null. Other
-    columns are ignored, and an empty table gives an empty result.
+    as often as they went in. A null id never names a component, unless all its ids are null. A
+    text of any length is read whole. Other columns are ignored, and an empty table stays empty.
     """
     grouped = materialize(_grouped(docs, F.col("doc_id"), shingle_words, max_distance))
     named = with_group_value(grouped, "group", "row", "component_id", F.min, "row")

@@ -1,6 +1,6 @@
 """Writing pages as WARC archives that store a repeated payload once, and reading archives."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
@@ -11,10 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlink.llm.arrays import SLICE_BYTES
-from ballotlink.llm.files import CorruptFileError, claim_folder, creating, opened, part_name
+from ballotlink.llm.files import (
+    CorruptFileError,
+    claim_folder,
+    creating,
+    file_exists,
+    opened,
+    part_name,
+)
 from ballotlink.llm.salting import with_group_value
 from ballotlink.llm.tasks import per_partition, text_of
 from ballotlink.llm.warc_records import Record, format_record, read_records, sha1_digest
+from ballotlink.sources.folders import Location
 
 # The standard's name for a revisit whose payload equals that of another record.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -37,6 +45,7 @@ _HTTP_HEADER = (
 )
 _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 _RECORDS_PER_BATCH = 10_000
+_STARTED, _FINISHED = "_STARTED", "_SUCCESS"
 
 
 def _record_id(page_id: int | None) -> str:
@@ -84,9 +93,11 @@ def write_archives(
     the others ``revisit`` it. Repeated rows are all written, under the same record id, and a null
     id ranks lowest. Null html is an empty payload. A missing URL becomes ``about:blank``, and
     characters that no URI may hold are percent-encoded. Other columns are ignored. An empty table
-    gives no archive. The file ``_SUCCESS`` marks the folder as finished.
+    gives no archive. A page of any length is one record. The folder is marked as started before
+    the first archive, and as finished after the last.
     """
     target = claim_folder(pages.sparkSession, folder)
+    (target / _STARTED).write_text("")
     payloads = pages.select(
         F.col("page_id").cast("long"),
         text_of("url").alias("url"),
@@ -98,7 +109,7 @@ def write_archives(
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_part, folder_uri=target.uri(), date=date)
     (n_records,) = per_partition(records, write, "n_records long").agg(F.sum("n_records")).first()
-    (target / "_SUCCESS").write_text("")
+    (target / _FINISHED).write_text("")
     return n_records or 0
 
 
@@ -113,9 +124,16 @@ def _as_row(uri: str, record: Record) -> tuple:
     return uri, record.position, *stated_fields, size, payload, record.problem
 
 
+def _require_finished(folder: str, exists: Callable[[str], bool]) -> None:
+    if exists(f"{folder}/{_STARTED}") and not exists(f"{folder}/{_FINISHED}"):
+        raise CorruptFileError(f"the writing of {folder} was started but not finished")
+
+
 def _read_files(batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[dict]:
     rows, size = [], 0
     for uri in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+        if strict:
+            _require_finished(uri.rpartition("/")[0], file_exists)
         with opened(uri) as file:
             for record in read_records(file):
                 if strict and record.problem:
@@ -135,7 +153,10 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFr
     Each file is streamed by one task, with its lengths and digests verified. A revisit has no
     ``payload``, but the size and digest of the one it refers to. Damage fails the job; without
     ``strict`` it gives a row with a ``problem``, and the sound records after it are still read.
+    Likewise, a folder that :func:`write_archives` left unfinished is read only without ``strict``.
     """
+    if strict:
+        _require_finished(path, lambda marker: Location(spark, marker).exists())
     listing = spark.read.format("binaryFile").load(
         path, pathGlobFilter="*.warc.gz", recursiveFileLookup=True
     )

@@ -8,14 +8,16 @@ again, so a lost executor never sends the work back to an earlier stage.
 from pyspark.sql import DataFrame, SparkSession
 
 from ballotlink.llm import line_quality, queries, simhash, toxicity
-from ballotlink.llm.corpus import read_corpus, training_labels
-from ballotlink.sources.folders import materialize
+from ballotlink.llm.corpus import has_table, read_corpus, training_labels
+from ballotlink.sources.folders import materialize, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The rows that a model trained on the labels finds harmless, with all their columns.
 
-    Null and empty texts show no sign of toxicity. Repeated rows share one fate.
+    Null and empty texts show no sign of toxicity, and a long one is judged by its worst passage. A
+    score right at the threshold goes. Repeated rows share one fate, no column's name can clash, and
+    an empty table stays empty. A folder without labels is refused.
     """
     model = toxicity.train_toxicity(docs, training_labels(spark, data_dir))
     return toxicity.drop_toxic(docs, model)
@@ -24,26 +26,34 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def remove_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The rows that pass the quality rules, with all their columns.
 
-    Null and empty texts have too few words and go. Repeated rows share one fate.
+    Null and empty texts have too few words and go, and a long one is measured whole. A value right
+    at a limit passes. Repeated rows share one fate, no column's name can clash, and an empty table
+    stays empty. In a folder without labels, lines are judged by the rules of thumb alone.
     """
-    model = line_quality.train_line_model(docs, training_labels(spark, data_dir))
+    model = line_quality.UNTRAINED
+    if has_table(spark, data_dir, "labels"):
+        model = line_quality.train_line_model(docs, training_labels(spark, data_dir))
     return line_quality.drop_low_quality(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The row with the least id of each group of near duplicates, with all its columns.
 
-    Null and empty texts form one group, null ids come last, and of repeated rows one stays.
+    Null and empty texts form one group, null ids come last, and of repeated rows one stays. A long
+    text is read whole, no column's name can clash, and an empty table stays empty.
     """
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
-def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a training sequence.
+def pack(
+    spark: SparkSession, docs: DataFrame, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """One row per piece of a document, with its place in the sequences that ``out_dir`` receives.
 
-    Every row is packed, a null or empty text as the end id alone. Other columns are ignored.
+    Every row is packed, repeats too: a null or empty text as the end id alone, and a long one in
+    several pieces. Other columns are ignored, and an empty table gives no pieces.
     """
-    return queries.placed_pieces(docs)
+    return queries.placed_pieces(docs, out_dir=out_dir)
 
 
 STAGES = [
@@ -54,9 +64,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a data folder; no documents give no sequences."""
+def run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the documents of a data folder, and return the places of their pieces.
+
+    The new folder ``out_dir`` receives the training sequences; without one they are only planned.
+    Each stage's result is freed as soon as the next is written. No documents give no sequences.
+    """
     docs = read_corpus(spark, data_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
+        options = {"out_dir": out_dir} if stage is pack else {}
+        docs, finished = materialize(stage(spark, docs, data_dir, **options)), docs
+        release(finished)
     return docs

@@ -1,11 +1,14 @@
 """The stages in a row on planted cases, and every job on a corpus without rows."""
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from ballotlink.errors import MissingInputError
 from ballotlink.llm import queries
-from ballotlink.sources.folders import materialize
-from tests.llm.samples import documents, junk, odd_rows, prose, rude, write_corpus
+from ballotlink.llm.vocabulary import WORD_BPE_FILE
+from ballotlink.sources.folders import Location, materialize
+from tests.llm.samples import documents, junk, library_ids, odd_rows, prose, rude, write_corpus
 from tests.support import bag
 
 
@@ -30,6 +33,27 @@ def test_each_stage_removes_its_own_cases_from_what_the_one_before_kept(spark, t
     }
 
 
+def test_a_run_writes_the_tokenizer_s_ids_and_frees_finished_stages(spark, tmp_path, monkeypatch):
+    def watched(rows):
+        stage_files.append((stored := materialize(rows)).inputFiles()[0])
+        return stored
+
+    stage_files, texts = [], {n: prose(n, 40 + 150 * n) for n in range(20)}
+    monkeypatch.setattr(corpus_pipeline, "materialize", watched)
+    data_dir, out_dir = write_corpus(tmp_path, [*texts.items(), (50, texts[3])]), f"{tmp_path}/out"
+    pieces = corpus_pipeline.run(spark, data_dir, out_dir).orderBy("piece").collect()
+    written = spark.read.parquet(out_dir).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in written}
+    found = {n: [] for n in texts}
+    for piece in pieces:
+        found[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.length]
+    assert found == {n: [*library_ids(WORD_BPE_FILE, text), 1] for n, text in texts.items()}
+    assert sum(map(len, sequences.values())) == sum(map(len, found.values()))
+    assert [Location(spark, file).exists() for file in stage_files] == [False, False, False, True]
+    with pytest.raises(MissingInputError, match="input table labels"):
+        corpus_pipeline.remove_toxic(spark, documents(spark, []), out_dir)
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -100,3 +100,16 @@ def test_the_job_returns_what_its_sql_says(spark, tmp_path):
     pages = [(n, "http://a/", html) for n, html in enumerate(htmls)]
     data_dir = write_corpus(tmp_path, pages=pages)
     assert_rows(queries.archived_pages(spark, data_dir), stated("archived_pages", data_dir))
+
+
+def test_an_unfinished_folder_is_refused_but_foreign_archives_need_no_marker(spark, tmp_path):
+    folder = tmp_path / "crawl"
+    pages = frame(spark, "page_id long, url string, html string", (1, None, "a"))
+    warc.write_archives(pages, str(folder))
+    (folder / "_SUCCESS").unlink()
+    for path in (folder, tmp_path):
+        with pytest.raises(Exception, match="started but not finished"):
+            warc.read_archives(spark, str(path)).count()
+    assert warc.read_archives(spark, str(folder), strict=False).count() == 1
+    (folder / "_STARTED").unlink()
+    assert warc.read_archives(spark, str(folder)).count() == 1
