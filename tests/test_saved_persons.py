@@ -9,7 +9,7 @@ from ballotlink.sources.lineage import content_versions
 from ballotlink.sources.store import Store
 from ballotlink.sources.tables import read_table
 from tests.support import assert_rows, frame, stated, table
-from tests.test_worked_examples import listed
+from tests.worked import listed
 
 
 @pytest.fixture(scope="module")

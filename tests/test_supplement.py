@@ -6,7 +6,7 @@ from pathlib import Path
 from ballotlink.layouts import PROFILE_COLUMNS
 from ballotlink.plans import supplement
 from tests.support import assert_rows, write_tables
-from tests.test_worked_examples import WITHHELD, listed, row
+from tests.worked import WITHHELD, listed, row
 
 PAGE, OTHER = "rede.example/one", "rede.example/two"
 

@@ -2,44 +2,8 @@
 
 from datetime import datetime
 
-import pytest
-
-from ballotlink.jobs import JOBS
-from ballotlink.layouts import PERSON_ID
-from tests.support import assert_rows, write_tables
-
-WITHHELD = "00000000000"
-
-
-def listed(person_id, name, number="10", state="ARUVÃ", status="APTO", day="1309", **more):
-    """A registry row."""
-    return {
-        "snapshot_label": day,
-        PERSON_ID: person_id,
-        "nr_candidato": number,
-        "nm_candidato": name,
-        "nm_ue": state,
-        "ds_cargo": "SENADOR",
-        "nm_partido": "PARTIDO A",
-        "ds_situacao_candidatura": status,
-    } | more
-
-
-def row(name, number="10", state="Aruva", url="u", person_id=None, **more):
-    """A collected, delivered, corrected or reviewed row."""
-    slot = {"figure_id": number, "district_id": state, "office_title": "Senador"}
-    return slot | {"figure_name": name, "url": url, PERSON_ID: person_id} | more
-
-
-@pytest.fixture
-def run(spark, tmp_path):
-    """Run a job on the given tables, whose rows are numbered from 1, and pick some columns."""
-
-    def result(job, columns, **tables):
-        rows = JOBS[job](spark, write_tables(tmp_path / job, tables))
-        return rows.select(columns.replace("ID", PERSON_ID).split())
-
-    return result
+from tests.support import assert_rows
+from tests.worked import WITHHELD, listed, row
 
 
 def test_the_worklist(run):
