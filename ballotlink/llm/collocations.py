@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballotlink.llm.arrays import Pieces, rebatched, run_offsets, translated
+from ballotlink.llm.arrays import SLICE_BYTES, Pieces, rebatched, run_offsets, translated
 from ballotlink.llm.hashing import Sieve, extended, hashes_of
 from ballotlink.llm.salting import salted_lookup, top_per_group
 from ballotlink.llm.tasks import per_partition, text_of
@@ -39,7 +39,6 @@ PIECE_ENDS = ".,;:!?\n\v\f\r"
 # A wave reaches down to the score of this many times more pairs than the wave before.
 _WAVE_GROWTH = 8
 _BANDS_PER_DOUBLING = 8
-_COUNTING_BYTES = 2**23
 _AS_PIECES = bytes.maketrans(
     (string.ascii_uppercase + PIECE_ENDS).encode(),
     (string.ascii_lowercase + "\n" * len(PIECE_ENDS)).encode(),
@@ -57,7 +56,7 @@ class Mining(NamedTuple):
 
 
 def _pieces_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, Pieces]]:
-    for batch in rebatched(batches, "text", _COUNTING_BYTES):
+    for batch in rebatched(batches, "text", SLICE_BYTES):
         for lang in batch["lang"].unique():
             texts = translated(batch["text"].filter(pc.equal(batch["lang"], lang)), _AS_PIECES)
             yield lang, Pieces.words(pc.split_pattern(texts, "\n").flatten())
