@@ -164,6 +164,7 @@ def encode(docs: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
 
     No special token is added, but the text of one becomes its id. A null or empty text has no ids.
     Rows are independent, so repeats stay. A column named ``ids`` is replaced, and others are kept.
+    An empty table stays empty.
     """
     encoded = per_value(docs.sparkSession, tokenizer.encode, "binary")
     return docs.withColumn("ids", encoded(text_of("text")))

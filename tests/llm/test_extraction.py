@@ -162,3 +162,24 @@ def test_the_job_returns_the_articles_of_the_sample_crawl(spark, medium_data):
         text = "\n".join(" ".join(unescape(part).split()) for part in parts if part.strip())
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_rows(queries.page_texts(spark, medium_data), expected)
+
+
+# Written after the model and its layouts, and never used to shape them.
+UNSEEN_PAGES = {
+    "manual": f"""<div class=topbar><ul>{MENU}</ul></div><div role=main>
+        <section id=search-syntax><h1>Search syntax</h1><p>{ONE}</p>
+        <section id=more-examples><h2>More examples</h2><p>{TWO}</p></section></section></div>
+        <div class=footer>&copy; The authors</div>""",
+    "blog": f"""<header id=masthead><ul>{MENU}</ul></header><div id=primary><article id=post-7>
+        <h1 class=entry-title>Search syntax</h1><div class=entry-content><p>{ONE}
+        <h2 id=more-examples>More examples</h2><p>{TWO}</p><div class=sharebox>{MENU}</div></div>
+        </article><div class=commentarea><p>{CHATTER}<p>{THREE}</div></div>""",
+    "components": f"""<site-header>{MENU}</site-header><main><h1>Search syntax</h1>
+        <p>{ONE}</p><ad-slot><p>{CHATTER}</p></ad-slot><h3>More examples</h3><p>{TWO}</p></main>
+        <cookie-notice><p>{THREE}</p></cookie-notice>""",
+}
+
+
+@pytest.mark.parametrize("page", UNSEEN_PAGES)
+def test_the_article_is_found_in_a_page_that_shaped_nothing(page):
+    assert extracted(UNSEEN_PAGES[page]) == [f"Search syntax\n{ONE}\nMore examples\n{TWO}"]
