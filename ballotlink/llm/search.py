@@ -4,12 +4,14 @@ Shards are cut from the documents where they lie, so building the index shuffles
 use the document frequencies and the mean length of the whole corpus, which makes them comparable
 between shards and the merge of the shards' top k exact.
 
-Shards are searched in waves of growing size. A query's k-th score so far is the starting threshold
-of the next wave, so later shards prune more, and return only the few hits that change the result.
+Shards are searched in waves of growing size. A query's k-th hit so far, score and id, is the one
+to beat in the next wave. So later shards prune more, and even a shard of copies returns only the
+few hits that change the result.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,18 +19,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ballotlink.llm.arrays import Pieces, binary_from, offsets_of, owners_of, rebatched, run_offsets
 from ballotlink.llm.files import opened
-from ballotlink.llm.salting import salted_lookup
+from ballotlink.llm.salting import salted_lookup, top_per_group
 from ballotlink.llm.tasks import per_partition, per_value, text_of
-from ballotlink.llm.wand import Queries, Shard
+from ballotlink.llm.wand import Shard, TopK
 from ballotlink.operators.joins import left_join
 from ballotlink.operators.quality import total
-from ballotlink.sources.folders import materialize
+from ballotlink.sources.folders import materialize, release
 
 SHARD_BYTES = 12 * 2**20
 WAVE_GROWTH = 16
@@ -39,6 +41,8 @@ _SHARD_LAYOUT = (
 )
 _HIT_LAYOUT = "query_id long, doc_id long, score double"
 _QUERY_BLOCK_BYTES = 2**23
+# A task opens shards together up to this size of their postings' document numbers.
+_OPEN_BYTES = 2**23
 
 
 class Bm25(NamedTuple):
@@ -125,13 +129,12 @@ def _weighted(queries: DataFrame, index: DataFrame, n_documents: int) -> DataFra
     )
 
 
-def _load(row: pa.RecordBatch, mean_length: float, bm25: Bm25) -> Shard:
+def _load(row: pa.RecordBatch, places: np.ndarray, mean_length: float, bm25: Bm25) -> Shard:
     documents = np.frombuffer(row["documents"][0].as_buffer(), "<i4")
     counts = np.frombuffer(row["counts"][0].as_buffer(), "<i4")
     damping = bm25.k1 * (1 - bm25.b + bm25.b * row["lengths"].flatten().to_numpy() / mean_length)
     impacts = counts * (bm25.k1 + 1) / (counts + damping[documents])
-    tie_order = row["doc_ids"].flatten().fill_null(-(2**63)).to_numpy()
-    return Shard(row["sizes"].flatten().to_numpy().astype(np.intp), documents, impacts, tie_order)
+    return Shard(row["sizes"].flatten().to_numpy(), documents, impacts, places)
 
 
 def _query_blocks(files: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -147,27 +150,50 @@ def _query_blocks(files: Sequence[str]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(waiting)
 
 
-def _resolved(block: pa.RecordBatch, shard_terms: pa.Array) -> Queries:
-    """The queries with each term replaced by its list, or left out if the shard has none."""
+def _hits_to_beat(block: pa.RecordBatch, sorted_ids: pa.Array, k: int) -> list[TopK]:
+    """An empty top k per query, which knows the k-th hit so far by its place among some ids."""
+    last_ids = block["last_id"]
+    before = sorted_ids.drop_null().to_numpy().searchsorted(last_ids.fill_null(0).to_numpy())
+    places = pc.if_else(last_ids.is_valid(), before + sorted_ids.null_count, 0).to_pylist()
+    return [TopK(k, *last) for last in zip(block["last_score"].fill_null(0).to_pylist(), places)]
+
+
+def _ask(shard: Shard, shard_terms: pa.Array, block: pa.RecordBatch, tops: list[TopK]) -> None:
+    """Search a shard for each query of a block, with the terms for which it has a list."""
     terms, weights = block["terms"].flatten().flatten()
     lists = pc.index_in(terms, shard_terms).fill_null(-1).to_numpy().astype(np.intp)
     offsets = offsets_of(lists >= 0)[offsets_of(block["terms"].value_lengths().to_numpy())]
-    thresholds = block["threshold"].fill_null(0).to_numpy()
-    return Queries(offsets, lists[lists >= 0], weights.to_numpy()[lists >= 0], thresholds)
+    lists, weights = lists[lists >= 0], weights.to_numpy()[lists >= 0]
+    for top, (start, stop) in zip(tops, pairwise(offsets.tolist())):
+        shard.search(lists[start:stop], weights[start:stop], top)
 
 
-def _search_shards(
-    batches: Iterator[pa.RecordBatch], files: Sequence[str], k: int, mean_length: float, bm25: Bm25
+def _search_together(
+    rows: pa.RecordBatch, files: Sequence[str], k: int, mean_length: float, bm25: Bm25
 ) -> Iterator[dict]:
-    for row in (batch[at : at + 1] for batch in batches for at in range(batch.num_rows)):
-        shard = _load(row, mean_length, bm25)
-        for block in _query_blocks(files):
-            asked_by, documents, scores = shard.top(_resolved(block, row["terms"].flatten()), k)
-            yield {
-                "query_id": block["query_id"].take(asked_by),
-                "doc_id": row["doc_ids"].flatten().take(documents),
-                "score": scores,
-            }
+    """Stream the queries past some shards, each of which starts from the hits of those before."""
+    ids = rows["doc_ids"].flatten()
+    order = np.lexsort((ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False)))
+    sorted_ids, ends = ids.take(order), rows["n_documents"].to_numpy().cumsum()
+    shards = [
+        _load(rows[at : at + 1], places, mean_length, bm25)
+        for at, places in enumerate(np.split(order.argsort(), ends[:-1]))
+    ]
+    for block in _query_blocks(files):
+        tops = _hits_to_beat(block, sorted_ids, k)
+        for shard, terms in zip(shards, rows["terms"]):
+            _ask(shard, terms.values, block, tops)
+        asked_by = np.arange(len(tops)).repeat([len(top.places) for top in tops])
+        yield {
+            "query_id": block["query_id"].take(asked_by),
+            "doc_id": sorted_ids.take(np.concatenate([top.places for top in tops])),
+            "score": np.concatenate([top.scores for top in tops]),
+        }
+
+
+def _search_shards(batches: Iterator[pa.RecordBatch], **settings) -> Iterator[dict]:
+    for rows in rebatched(batches, "documents", _OPEN_BYTES):
+        yield from _search_together(rows, **settings)
 
 
 def search(index: DataFrame, queries: DataFrame, k: int = 10, bm25: Bm25 = Bm25()) -> DataFrame:
@@ -178,24 +204,25 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, bm25: Bm25 = Bm25(
     Scores have six decimals, and ties go to the smaller id, null first.
 
     Queries are neither broadcast nor copied per shard: each task streams them in blocks from the
-    shared folder, so there may be any number of them.
+    shared folder, so there may be any number of them, of any length. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     sizes = index.agg(F.count("*"), total("n_documents"), total("n_words")).first()
     n_shards, n_documents, n_words = (max(size, 1) for size in sizes)
-    weighted = _weighted(queries, index, n_documents).withColumn("threshold", F.lit(0.0))
-    weighted = asked = materialize(weighted)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
+    no_hit = {"last_score": F.lit(None).cast("double"), "last_id": F.lit(None).cast("long")}
+    asked = materialize(_weighted(queries, index, n_documents).withColumns(no_hit))
     work = partial(_search_shards, k=k, mean_length=n_words / n_documents, bm25=bm25)
     best, searched, reach = None, 0.0, WAVE_GROWTH / n_shards
     while True:
         wave = index.where((F.col("lot") >= searched) & (F.col("lot") < reach))
         hits = per_partition(wave, partial(work, files=asked.inputFiles()), _HIT_LAYOUT)
-        hits = hits if best is None else hits.union(best.drop("rank"))
-        best = hits.withColumn("rank", rank).where(F.col("rank") <= k)
+        hits = hits if best is None else hits.unionByName(best.drop("rank"))
+        best = top_per_group(hits, "query_id", "doc_id", [F.desc("score"), "doc_id"], k)
         if reach >= 1:
             return best.select("query_id", "rank", "doc_id", "score")
         best, searched, reach = materialize(best), reach, reach * WAVE_GROWTH
-        thresholds = best.where(F.col("rank") == k).selectExpr("query_id", "score AS threshold")
-        asked = materialize(left_join(weighted.drop("threshold"), thresholds, ["query_id"]))
+        last = best.where(F.col("rank") == k)
+        last = last.selectExpr("query_id", "score AS last_score", "doc_id AS last_id")
+        asked, answered = materialize(left_join(asked.drop(*no_hit), last, ["query_id"])), asked
+        release(answered)

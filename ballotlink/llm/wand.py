@@ -1,129 +1,160 @@
 """Top-k retrieval in one shard of an inverted index, by block-max WAND.
 
-See Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", SIGIR 2011. The search
-keeps a threshold, the score that a document must reach to enter the top k. A document is a pivot,
-and is scored in full, only if the upper bounds of the query's lists add up to the threshold there.
-
-Cursors move a set of documents at a time. The short lists, which WAND advances first, are walked
-and bound a document by its own postings. The long lists hold most postings and are never walked:
-they bound a document by their maximum in its block, and are opened only at the pivots.
+See Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", SIGIR 2011. Each of a
+query's lists has a cursor, and the search repeats three steps:
+
+1. The cursors are put in document order. The pivot is where the upper bounds of their lists first
+   add up to the threshold. Nothing before it can win, so the cursors behind it jump there.
+2. The maxima of the blocks at the pivot give a closer bound. If that misses the threshold, every
+   list passes over its block without opening it.
+3. Otherwise the strong lists open theirs. The weak lists follow only if a document can still reach
+   the threshold with their maxima, and the full scores then raise the threshold.
+
+All lists are cut at the same documents, into zones (Dimopoulos et al., "Optimizing Top-k Document
+Retrieval Strategies for Block-Max Indexes", WSDM 2013), so a rare term raises a bound only near its
+postings. Steps 2 and 3 take a run of zones from the pivot on, which makes them array operations.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
-from ballotlink.llm.arrays import binary_from, bytes_of, offsets_of, owners_of, ranges
+from ballotlink.llm.arrays import offsets_of, owners_of, ranges, run_offsets
 
-BLOCK_DOCUMENTS = 8
-# A list is long if it has at least this share of the shard's documents.
-LONG_LIST_SHARE = 1 / 8
+ZONE_DOCUMENTS = 16
 # Scores are rounded before ranking, so that equal documents tie in whatever order terms were added.
 SCORE_DECIMALS = 6
 
 _ROUNDING = 10.0**-SCORE_DECIMALS
-# Queries are searched in groups, and pivots scored in runs, that are small enough for a CPU cache.
-_BOUNDS_AT_ONCE = 2**18
-_PIVOTS_AT_ONCE = 2**9
+# Without a threshold the runs start short and double, so that early hits prune the longer ones.
+_OPENING_ZONES, _RUN_ZONES = 32, 512
+# The weak lists of a query are those whose bounds add up to less than this share of its threshold.
+_WEAK_SHARE = 0.6
+
+
+class TopK:
+    """A query's best ``k`` hits so far, by falling ``scores`` and then by rising ``places``.
+
+    A hit must beat the given score and place, such as those of the k-th hit in other shards.
+    """
+
+    def __init__(self, k: int, score: float = 0.0, place: int = 0):
+        self._k, self._score, self._place = k, score, place
+        self.scores, self.places = np.zeros(0), np.zeros(0, np.int64)
+
+    @property
+    def threshold(self) -> float:
+        """What a bound must exceed for its document to win or tie after rounding."""
+        return max(self._score - _ROUNDING, 0.0)
+
+    def offer(self, scores: np.ndarray, places: np.ndarray) -> None:
+        """Take in those of some fully scored documents that beat the last hit."""
+        scores = scores.round(SCORE_DECIMALS)
+        wins = (scores > self._score) | ((scores == self._score) & (places < self._place))
+        scores, places = np.append(self.scores, scores[wins]), np.append(self.places, places[wins])
+        best = np.lexsort((places, -scores))[: self._k]
+        self.scores, self.places = scores[best], places[best]
+        if len(best) == self._k:
+            self._score, self._place = self.scores[-1], self.places[-1]
 
 
-class Queries(NamedTuple):
-    """Query ``i`` has the ``lists`` and ``weights`` between two ``offsets``, and a threshold."""
+class _Cursors(NamedTuple):
+    """A query's unfinished lists by rising bound, each ``at`` the next of its blocks."""
 
-    offsets: np.ndarray
     lists: np.ndarray
     weights: np.ndarray
-    thresholds: np.ndarray
+    bounds: np.ndarray
+    at: np.ndarray
 
-    def groups(self, size: int) -> Iterator[tuple[int, "Queries"]]:
-        """Runs of ``size`` queries, each with the number of its first."""
-        for first in range(0, len(self.thresholds), size):
-            offsets = self.offsets[first : first + size + 1]
-            terms = slice(offsets[0], offsets[-1])
-            own = self.lists[terms], self.weights[terms], self.thresholds[first : first + size]
-            yield first, Queries(offsets - offsets[0], *own)
+    def only(self, chosen: np.ndarray) -> Self:
+        return _Cursors(*(column[chosen] for column in self))
 
 
 class Shard:
-    """Posting lists over the documents ``0 .. len(tie_order) - 1``.
+    """Posting lists over the documents ``0 .. len(places) - 1``, with a maximum for every block.
 
-    The lists lie one after the other in ``documents`` and ``impacts``. A document's score is the
-    sum of its impacts times the weights of their lists, and the lower ``tie_order`` wins a tie.
+    The lists lie one after the other in ``documents`` and ``impacts``, and none is empty. A
+    document's score is the sum of its impacts times the weights of their lists, and its place names
+    it among the hits. ``n_bounded`` counts the blocks whose maximum searches have read so far, and
+    ``n_opened`` the postings.
     """
 
     def __init__(
-        self, sizes: np.ndarray, documents: np.ndarray, impacts: np.ndarray, tie_order: np.ndarray
+        self, sizes: np.ndarray, documents: np.ndarray, impacts: np.ndarray, places: np.ndarray
     ):
         offsets = offsets_of(sizes)
-        self._sizes, self._tie_order = sizes, tie_order
-        self._documents = binary_from(documents.astype(np.intp), offsets)
-        self._impacts = binary_from(impacts, offsets)
+        self._documents, self._impacts, self._places = documents, impacts, places
+        self._n_zones = -(-len(places) // ZONE_DOCUMENTS)
+        keys = owners_of(offsets) * self._n_zones + documents // ZONE_DOCUMENTS
+        borders = run_offsets(keys)
+        self._block_starts, self._block_sizes = borders[:-1], np.diff(borders)
+        self._block_keys = keys[self._block_starts]
+        self._block_zones = documents[self._block_starts].astype(np.intp) // ZONE_DOCUMENTS
+        self._block_maxima = np.maximum.reduceat(impacts, self._block_starts)
         self._list_maxima = np.maximum.reduceat(impacts, offsets[:-1])
-        self.n_scored = 0
-
-        long = np.flatnonzero(sizes >= max(BLOCK_DOCUMENTS, LONG_LIST_SHARE * len(tie_order)))
-        self._column_of = np.full(len(sizes), -1)
-        self._column_of[long] = np.arange(len(long))
-        n_blocks = -(-len(tie_order) // BLOCK_DOCUMENTS)
-        self._long_impacts = np.zeros((n_blocks * BLOCK_DOCUMENTS, len(long)))
-        at = ranges(offsets[long], sizes[long])
-        self._long_impacts[documents[at], np.arange(len(long)).repeat(sizes[long])] = impacts[at]
-        by_block = self._long_impacts.reshape(n_blocks, BLOCK_DOCUMENTS, len(long))
-        self._block_maxima = np.ascontiguousarray(by_block.max(axis=1).T)
-
-    def top(self, queries: Queries, k: int) -> list[np.ndarray]:
-        """Query, document and score of each query's best ``k`` matches that reach its threshold."""
-        hits = []
-        for first, group in queries.groups(max(1, _BOUNDS_AT_ONCE // len(self._long_impacts))):
-            asked_by, documents, scores = self._top_of_group(group, k)
-            hits.append((first + asked_by, documents, scores))
-        return [np.concatenate(column) for column in zip(*hits)]
-
-    def _top_of_group(self, queries: Queries, k: int) -> list[np.ndarray]:
-        offsets, lists, weights, thresholds = queries
-        owners, columns = owners_of(offsets), self._column_of[lists]
-        ceilings = np.bincount(owners, weights * self._list_maxima[lists], len(thresholds))
-        can_reach = (ceilings > thresholds - _ROUNDING)[owners]
-        long, short = can_reach & (columns >= 0), can_reach & (columns < 0)
-        long_weights = np.zeros((len(thresholds), len(self._block_maxima)))
-        long_weights[owners[long], columns[long]] = weights[long]
-        known = self._walk(offsets_of(short)[offsets], lists[short], weights[short])
-        bounds = known + (long_weights @ self._block_maxima).repeat(BLOCK_DOCUMENTS, axis=1)
-
-        def is_pivot() -> np.ndarray:
-            return bounds > np.maximum(thresholds - _ROUNDING, 0)[:, None]
-
-        def full_scores(asked_by: np.ndarray, documents: np.ndarray) -> np.ndarray:
-            scores = known[asked_by, documents]
-            for first in range(0, len(scores), _PIVOTS_AT_ONCE):
-                run = slice(first, first + _PIVOTS_AT_ONCE)
-                impacts = self._long_impacts.take(documents[run], axis=0)
-                scores[run] += np.vecdot(impacts, long_weights.take(asked_by[run], axis=0))
-            self.n_scored += len(scores)
-            return scores.round(SCORE_DECIMALS)
-
-        # Where pivots abound, those with the highest bounds go first and raise the threshold.
-        if len(crowded := np.flatnonzero(np.count_nonzero(is_pivot(), axis=1) > 8 * k)):
-            leaders = np.argpartition(-bounds[crowded], 4 * k)[:, : 4 * k]
-            scores = full_scores(crowded.repeat(4 * k), leaders.ravel()).reshape(leaders.shape)
-            thresholds = thresholds.copy()
-            thresholds[crowded] = np.maximum(thresholds[crowded], np.sort(scores)[:, -k])
-        asked_by, documents = np.divmod(np.flatnonzero(is_pivot()), bounds.shape[1])
-        scores = full_scores(asked_by, documents)
-        best = np.flatnonzero((scores >= thresholds[asked_by]) & (scores > 0))
-        best = best[np.lexsort((self._tie_order[documents[best]], -scores[best], asked_by[best]))]
-        best = best[np.arange(len(best)) - asked_by[best].searchsorted(asked_by[best]) < k]
-        return [asked_by[best], documents[best], scores[best]]
-
-    def _walk(self, offsets: np.ndarray, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Per query, each document's score in the given lists."""
-        sizes = self._sizes[lists]
-        documents = bytes_of(self._documents.take(lists))[0].view(np.intp)
-        gains = weights.repeat(sizes)
-        gains *= bytes_of(self._impacts.take(lists))[0].view(float)
-        scores = np.empty((len(offsets) - 1, len(self._long_impacts)))
-        for own, (start, stop) in zip(scores, pairwise(offsets_of(sizes)[offsets].tolist())):
-            own[:] = np.bincount(documents[start:stop], gains[start:stop], len(own))
-        return scores
+        list_borders = borders.searchsorted(offsets)
+        self._list_starts, self._list_ends = list_borders[:-1], list_borders[1:]
+        self.n_bounded = self.n_opened = 0
+
+    def search(self, lists: np.ndarray, weights: np.ndarray, best: TopK) -> None:
+        """Offer ``best`` every document that can enter it, for lists with positive weights."""
+        bounds = weights * self._list_maxima[lists]
+        cursors = _Cursors(lists, weights, bounds, self._list_starts[lists]).only(bounds.argsort())
+        length = _RUN_ZONES if best.threshold else _OPENING_ZONES
+        while (pivot := self._pivot(cursors, best.threshold)) is not None:
+            run = range(pivot, min(pivot + length, self._n_zones))
+            cursors = self._skipped_to(cursors, run.start)
+            beyond = self._skipped_to(cursors, run.stop)
+            self._evaluate(cursors, beyond.at - cursors.at, run, best)
+            cursors = beyond.only(beyond.at < self._list_ends[beyond.lists])
+            length = min(2 * length, _RUN_ZONES)
+
+    def _pivot(self, cursors: _Cursors, threshold: float) -> int | None:
+        """The first zone that enough cursors have reached to beat the threshold, if any."""
+        zones = self._block_zones[cursors.at]
+        order = zones.argsort()
+        needed = cursors.bounds[order].cumsum().searchsorted(threshold, "right")
+        return int(zones[order[needed]]) if needed < len(order) else None
+
+    def _skipped_to(self, cursors: _Cursors, zone: int) -> _Cursors:
+        """Move the cursors that are behind a zone to their first block from there on."""
+        if zone == self._n_zones:
+            return cursors._replace(at=self._list_ends[cursors.lists])
+        at, behind = cursors.at.copy(), self._block_zones[cursors.at] < zone
+        at[behind] = self._block_keys.searchsorted(cursors.lists[behind] * self._n_zones + zone)
+        return cursors._replace(at=at)
+
+    def _evaluate(self, cursors: _Cursors, n_blocks: np.ndarray, run: range, best: TopK) -> None:
+        """Bound a run of zones by the next ``n_blocks`` of each list, and score what survives."""
+        threshold = best.threshold
+        blocks, weights = ranges(cursors.at, n_blocks), cursors.weights.repeat(n_blocks)
+        zones = self._block_zones.take(blocks) - run.start
+        maxima = self._block_maxima.take(blocks) * weights
+        self.n_bounded += len(blocks)
+        n_weak = n_blocks[: cursors.bounds.cumsum().searchsorted(_WEAK_SHARE * threshold)].sum()
+        weak, strong = slice(0, n_weak), slice(n_weak, None)
+
+        def gains(part: slice, is_live: np.ndarray) -> np.ndarray:
+            live = part.start + is_live.take(zones[part]).nonzero()[0]
+            return self._open(blocks.take(live), weights.take(live), run)
+
+        lacking = threshold - np.bincount(zones[weak], maxima[weak], len(run))
+        is_live = np.bincount(zones[strong], maxima[strong], len(run)) > lacking
+        if not is_live.any():
+            return
+        scores = gains(strong, is_live)
+        is_live &= scores.reshape(-1, ZONE_DOCUMENTS).max(axis=1) > lacking
+        if not is_live.any():
+            return
+        scores += gains(weak, is_live)
+        if len(found := (scores > threshold).nonzero()[0]):
+            best.offer(scores[found], self._places[run.start * ZONE_DOCUMENTS + found])
+
+    def _open(self, blocks: np.ndarray, weights: np.ndarray, run: range) -> np.ndarray:
+        """What the postings of some blocks add to each document of a run."""
+        sizes = self._block_sizes.take(blocks)
+        postings = ranges(self._block_starts.take(blocks), sizes)
+        self.n_opened += len(postings)
+        documents = self._documents.take(postings) - run.start * ZONE_DOCUMENTS
+        gains = self._impacts.take(postings) * weights.repeat(sizes)
+        return np.bincount(documents, gains, len(run) * ZONE_DOCUMENTS)

@@ -1,55 +1,116 @@
 """BM25 search against scoring every document."""
 
+import math
+from collections import Counter
+from unicodedata import category
+
 import numpy as np
 import pytest
 
-from ballotlink.llm import queries, search
-from ballotlink.llm.arrays import offsets_of
-from ballotlink.llm.wand import Queries, Shard
+from ballotlink.llm import queries, search, wand
+from ballotlink.llm.wand import ZONE_DOCUMENTS, Shard, TopK
 from ballotlink.sources.folders import materialize
-from tests.llm.samples import ODD_TEXTS, documents, prose, stated, write_corpus
+from tests.llm.samples import ODD_TEXTS, documents, odd_rows, prose, stated, write_corpus
 from tests.support import assert_rows, frame
 
 
-def random_shard(seed, n_documents=2000):
+def shard_of(impacts, places=None):
+    """The shard of a table with a row per list and a column per document."""
+    is_in = impacts > 0
+    places = np.arange(impacts.shape[1]) if places is None else places
+    return Shard(is_in.sum(axis=1), is_in.nonzero()[1], impacts[is_in], places)
+
+
+def random_impacts(seed, n_documents):
     """Lists of falling length, with whole impacts so that many documents tie."""
     random = np.random.default_rng(seed)
-    is_in = random.random((60, n_documents)) < 1 / np.arange(1, 61)[:, None]
-    is_in[:, 0] = True
-    impacts = is_in * random.integers(1, 4, is_in.shape).astype(float)
-    tie_order = random.permutation(n_documents)
-    shard = Shard(is_in.sum(axis=1), is_in.nonzero()[1], impacts[is_in], tie_order)
-    return shard, impacts, tie_order
+    is_in = random.random((60, n_documents)) < np.arange(1, 61)[:, None] ** -1.5
+    is_in[np.arange(60), random.integers(n_documents, size=60)] = True
+    return is_in * random.integers(1, 4, is_in.shape).astype(float)
+
 
+def hits(shard, lists, weights, best):
+    shard.search(np.array(lists, int), np.array(weights, float), best)
+    return list(zip(best.places.tolist(), best.scores.tolist()))
 
-def as_queries(asked, threshold=0):
-    lists, weights = map(np.concatenate, zip(*asked))
-    offsets = offsets_of([len(own) for own, _ in asked])
-    return Queries(offsets, lists, weights, np.full(len(asked), float(threshold)))
+
+def plain_bm25(rows, asked, k):
+    """Score every text for every query."""
+
+    def terms(text):
+        lower = (letter.lower()[0] for letter in text or "")
+        return Counter("".join(c if category(c)[0] in "LNM" else " " for c in lower).split())
+
+    counted = [(doc_id, terms(text)) for doc_id, text in rows]
+    held_by = Counter(term for _, counts in counted for term in counts)
+    mean_length = sum(counts.total() for _, counts in counted) / len(rows)
+    for query_id, text in asked:
+        found, wanted = [], terms(text).keys()
+        for doc_id, counts in counted:
+            damping = 1.2 * (0.25 + 0.75 * counts.total() / mean_length)
+            score = sum(
+                math.log((len(rows) + 1) / (held_by[term] + 0.5))
+                * (counts[term] * 2.2 / (counts[term] + damping))
+                for term in wanted & counts.keys()
+            )
+            found += [(doc_id, round(score, 6))] if score else []
+        found.sort(key=lambda hit: (-hit[1], hit[0] is not None, hit[0] or 0))
+        yield from ((query_id, rank, *hit) for rank, hit in enumerate(found[:k], 1))
 
 
 @pytest.mark.parametrize("n_documents", [1, 17, 2000])
-@pytest.mark.parametrize("threshold", [0, 20])
-def test_pruning_keeps_the_exact_top_k_with_its_ties(n_documents, threshold):
-    shard, impacts, tie_order = random_shard(1, n_documents)
+@pytest.mark.parametrize("run_zones", [1, 3, 512])
+@pytest.mark.parametrize("to_beat", [(0, 0), (9, 700), (20, 0)])
+def test_pruning_keeps_the_exact_top_k_with_its_ties(monkeypatch, n_documents, run_zones, to_beat):
+    monkeypatch.setattr(wand, "_RUN_ZONES", run_zones)
     random = np.random.default_rng(2)
-    asked = [
-        (random.permutation(60)[:n_terms], random.integers(1, 5, n_terms) / 1)
-        for n_terms in [0, 1, 1, 2, 3, 5, 8, 20, 60] * 5
-    ]
-    expected = []
-    for number, (lists, weights) in enumerate(asked):
-        scores = weights @ impacts[lists]
-        ranked = np.lexsort((tie_order, -scores))
-        best = ranked[scores[ranked] >= max(threshold, 1)][:10]
-        expected += [(number, document, scores[document]) for document in best]
-    assert list(zip(*shard.top(as_queries(asked, threshold), 10))) == expected
-
-
-def test_most_matching_documents_are_never_scored():
-    shard, _, _ = random_shard(3, 20_000)
-    shard.top(as_queries([([0, 1, 2, 40, 50], [0.1, 0.7, 1.1, 3.7, 3.9])]), 10)
-    assert shard.n_scored < 1000
+    impacts, places = random_impacts(1, n_documents), random.permutation(n_documents)
+    shard = shard_of(impacts, places)
+    for n_terms in [0, 1, 1, 2, 3, 5, 8, 20, 60] * 5:
+        lists, weights = random.permutation(60)[:n_terms], random.integers(1, 5, n_terms)
+        ranked = sorted(zip(-(weights @ impacts[lists]), places))
+        winners = [hit for hit in ranked[:10] if hit < (-to_beat[0], to_beat[1])]
+        expected = [(place, -negated) for negated, place in winners]
+        assert hits(shard, lists, weights, TopK(10, *to_beat)) == expected
+
+
+def test_cursors_jump_to_the_pivot_without_reading_the_blocks_before_it():
+    impacts = np.zeros((2, 1000 * ZONE_DOCUMENTS))
+    impacts[0], impacts[1, -1] = 1, 5
+    shard = shard_of(impacts)
+    assert hits(shard, [0, 1], [1, 1], TopK(1, 2)) == [(impacts.shape[1] - 1, 6)]
+    assert (shard.n_bounded, shard.n_opened) == (2, ZONE_DOCUMENTS + 1)
+
+
+def test_block_maxima_skip_the_blocks_of_short_lists_too():
+    impacts = np.zeros((2, 100 * ZONE_DOCUMENTS))
+    impacts[0, [0, 500, 1500]], impacts[1, [1, 900, 1500]] = [1, 4, 3], [1, 4, 3]
+    shard = shard_of(impacts)
+    assert hits(shard, [0, 1], [1, 1], TopK(1, 5)) == [(1500, 6)]
+    assert (shard.n_bounded, shard.n_opened) == (6, 2)
+
+
+def test_a_shard_that_cannot_reach_the_threshold_is_not_read():
+    shard = shard_of(random_impacts(3, 2000))
+    assert hits(shard, [0, 1], [1, 1], TopK(10, 6.5)) == []
+    assert (shard.n_bounded, shard.n_opened) == (0, 0)
+
+
+def test_most_postings_stay_closed_even_without_a_starting_threshold():
+    impacts, lists = random_impacts(3, 50_000), [0, 1, 2, 20, 30]
+    shard = shard_of(impacts)
+    assert len(hits(shard, lists, [0.1, 0.7, 1.1, 3.7, 3.9], TopK(10))) == 10
+    assert shard.n_opened < np.count_nonzero(impacts[lists]) / 8
+
+
+def test_scores_and_ties_across_waves_equal_plain_bm25_of_the_texts(spark):
+    copies = [(n, prose(5, 40)) for n in [*range(400, 100, -1), 101, None, None, -(2**63)]]
+    rows = [*copies, *odd_rows(), *[(n, prose(n, n % 90)) for n in range(500, 700)]]
+    asked = [(1, prose(5, 40)), (2, prose(2)), (3, "KA"), *enumerate(ODD_TEXTS, 10)]
+    index = materialize(search.build_index(documents(spark, rows), shard_bytes=3000))
+    assert index.count() > 2 * search.WAVE_GROWTH
+    found = search.search(index, frame(spark, "query_id long, text string", *asked), k=6)
+    assert_rows(found, list(plain_bm25(rows, asked, 6)))
 
 
 def test_many_shards_in_several_waves_merge_to_the_exact_result(spark, tmp_path):
