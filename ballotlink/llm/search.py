@@ -41,8 +41,8 @@ _SHARD_LAYOUT = (
 )
 _HIT_LAYOUT = "query_id long, doc_id long, score double"
 _QUERY_BLOCK_BYTES = 2**23
-# A task opens shards together up to this size of their postings' document numbers.
-_OPEN_BYTES = 2**23
+# A task reads the queries once for as many shards as have this many bytes of document numbers.
+_OPEN_BYTES = 2**25
 
 
 class Bm25(NamedTuple):
@@ -129,14 +129,6 @@ def _weighted(queries: DataFrame, index: DataFrame, n_documents: int) -> DataFra
     )
 
 
-def _load(row: pa.RecordBatch, places: np.ndarray, mean_length: float, bm25: Bm25) -> Shard:
-    documents = np.frombuffer(row["documents"][0].as_buffer(), "<i4")
-    counts = np.frombuffer(row["counts"][0].as_buffer(), "<i4")
-    damping = bm25.k1 * (1 - bm25.b + bm25.b * row["lengths"].flatten().to_numpy() / mean_length)
-    impacts = counts * (bm25.k1 + 1) / (counts + damping[documents])
-    return Shard(row["sizes"].flatten().to_numpy(), documents, impacts, places)
-
-
 def _query_blocks(files: Sequence[str]) -> Iterator[pa.RecordBatch]:
     waiting = []
     for uri in files:
@@ -158,14 +150,28 @@ def _hits_to_beat(block: pa.RecordBatch, sorted_ids: pa.Array, k: int) -> list[T
     return [TopK(k, *last) for last in zip(block["last_score"].fill_null(0).to_pylist(), places)]
 
 
-def _ask(shard: Shard, shard_terms: pa.Array, block: pa.RecordBatch, tops: list[TopK]) -> None:
-    """Search a shard for each query of a block, with the terms for which it has a list."""
-    terms, weights = block["terms"].flatten().flatten()
-    lists = pc.index_in(terms, shard_terms).fill_null(-1).to_numpy().astype(np.intp)
-    offsets = offsets_of(lists >= 0)[offsets_of(block["terms"].value_lengths().to_numpy())]
-    lists, weights = lists[lists >= 0], weights.to_numpy()[lists >= 0]
-    for top, (start, stop) in zip(tops, pairwise(offsets.tolist())):
-        shard.search(lists[start:stop], weights[start:stop], top)
+def _load(
+    row: pa.RecordBatch, weights: np.ndarray, places: np.ndarray, mean_length: float, bm25: Bm25
+) -> Shard:
+    """A shard of those lists that have a weight, with what each posting adds to a score."""
+    sizes, is_asked = row["sizes"].flatten().to_numpy(), weights > 0
+    in_asked, sizes = is_asked.repeat(sizes), sizes[is_asked]
+    documents = np.frombuffer(row["documents"][0].as_buffer(), "<i4")[in_asked].astype(np.intp)
+    counts = np.frombuffer(row["counts"][0].as_buffer(), "<i4")[in_asked]
+    damping = bm25.k1 * (1 - bm25.b + bm25.b * row["lengths"].flatten().to_numpy() / mean_length)
+    impacts = counts * (bm25.k1 + 1) / (counts + damping[documents])
+    return Shard(sizes, documents, impacts * weights[is_asked].repeat(sizes), places)
+
+
+def _resolved(block: pa.RecordBatch, shard_terms: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The weight of each list that is asked for, else 0, and each query's lists among those."""
+    terms, term_weights = block["terms"].flatten().flatten()
+    lists = pc.index_in(terms, shard_terms).fill_null(-1).to_numpy()
+    is_listed, weights = lists >= 0, np.zeros(len(shard_terms))
+    weights[lists[is_listed]] = term_weights.to_numpy()[is_listed]
+    lists = offsets_of(weights > 0)[lists[is_listed]]
+    offsets = offsets_of(is_listed)[offsets_of(block["terms"].value_lengths().to_numpy())]
+    return weights, [lists[start:stop] for start, stop in pairwise(offsets.tolist())]
 
 
 def _search_together(
@@ -175,14 +181,14 @@ def _search_together(
     ids = rows["doc_ids"].flatten()
     order = np.lexsort((ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False)))
     sorted_ids, ends = ids.take(order), rows["n_documents"].to_numpy().cumsum()
-    shards = [
-        _load(rows[at : at + 1], places, mean_length, bm25)
-        for at, places in enumerate(np.split(order.argsort(), ends[:-1]))
-    ]
+    places_by_shard = np.split(order.argsort(), ends[:-1])
     for block in _query_blocks(files):
         tops = _hits_to_beat(block, sorted_ids, k)
-        for shard, terms in zip(shards, rows["terms"]):
-            _ask(shard, terms.values, block, tops)
+        for at, places in enumerate(places_by_shard):
+            weights, lists_by_query = _resolved(block, rows["terms"][at].values)
+            shard = _load(rows[at : at + 1], weights, places, mean_length, bm25)
+            for lists, top in zip(lists_by_query, tops):
+                shard.search(lists, top)
         asked_by = np.arange(len(tops)).repeat([len(top.places) for top in tops])
         yield {
             "query_id": block["query_id"].take(asked_by),

@@ -7,29 +7,29 @@ query's lists has a cursor, and the search repeats three steps:
    add up to the threshold. Nothing before it can win, so the cursors behind it jump there.
 2. The maxima of the blocks at the pivot give a closer bound. If that misses the threshold, every
    list passes over its block without opening it.
-3. Otherwise the strong lists open theirs. The weak lists follow only if a document can still reach
-   the threshold with their maxima, and the full scores then raise the threshold.
+3. Otherwise the strong lists open theirs. The weak lists move only to the documents that can still
+   reach the threshold with their maxima, and the full scores then raise the threshold.
 
 All lists are cut at the same documents, into zones (Dimopoulos et al., "Optimizing Top-k Document
 Retrieval Strategies for Block-Max Indexes", WSDM 2013), so a rare term raises a bound only near its
 postings. Steps 2 and 3 take a run of zones from the pivot on, which makes them array operations.
 """
 
-from typing import NamedTuple, Self
-
 import numpy as np
 
 from ballotlink.llm.arrays import offsets_of, owners_of, ranges, run_offsets
 
-ZONE_DOCUMENTS = 16
+# A block notes which documents of its zone it has in the bits of one word.
+ZONE_DOCUMENTS = 64
 # Scores are rounded before ranking, so that equal documents tie in whatever order terms were added.
 SCORE_DECIMALS = 6
 
 _ROUNDING = 10.0**-SCORE_DECIMALS
 # Without a threshold the runs start short and double, so that early hits prune the longer ones.
-_OPENING_ZONES, _RUN_ZONES = 32, 512
-# The weak lists of a query are those whose bounds add up to less than this share of its threshold.
-_WEAK_SHARE = 0.6
+_OPENING_ZONES, _RUN_ZONES = 8, 128
+# In an average zone, the maxima of a query's weak lists add up to this share of its threshold.
+_WEAK_SHARE = 0.4
+_BITS = 1 << np.arange(ZONE_DOCUMENTS, dtype="<u8")
 
 
 class TopK:
@@ -58,103 +58,101 @@ class TopK:
             self._score, self._place = self.scores[-1], self.places[-1]
 
 
-class _Cursors(NamedTuple):
-    """A query's unfinished lists by rising bound, each ``at`` the next of its blocks."""
-
-    lists: np.ndarray
-    weights: np.ndarray
-    bounds: np.ndarray
-    at: np.ndarray
-
-    def only(self, chosen: np.ndarray) -> Self:
-        return _Cursors(*(column[chosen] for column in self))
-
-
 class Shard:
     """Posting lists over the documents ``0 .. len(places) - 1``, with a maximum for every block.
 
-    The lists lie one after the other in ``documents`` and ``impacts``, and none is empty. A
-    document's score is the sum of its impacts times the weights of their lists, and its place names
-    it among the hits. ``n_bounded`` counts the blocks whose maximum searches have read so far, and
-    ``n_opened`` the postings.
+    The lists lie one after the other in ``documents`` and ``gains``, and none is empty. A document
+    scores the sum of its positive gains in a query's lists, and its place names it among the hits.
+    ``n_bounded`` counts the blocks whose maximum searches have read, and ``n_opened`` the postings.
     """
 
     def __init__(
-        self, sizes: np.ndarray, documents: np.ndarray, impacts: np.ndarray, places: np.ndarray
+        self, sizes: np.ndarray, documents: np.ndarray, gains: np.ndarray, places: np.ndarray
     ):
         offsets = offsets_of(sizes)
-        self._documents, self._impacts, self._places = documents, impacts, places
+        self._documents, self._gains, self._places = documents, gains, places
         self._n_zones = -(-len(places) // ZONE_DOCUMENTS)
         keys = owners_of(offsets) * self._n_zones + documents // ZONE_DOCUMENTS
         borders = run_offsets(keys)
-        self._block_starts, self._block_sizes = borders[:-1], np.diff(borders)
-        self._block_keys = keys[self._block_starts]
-        self._block_zones = documents[self._block_starts].astype(np.intp) // ZONE_DOCUMENTS
-        self._block_maxima = np.maximum.reduceat(impacts, self._block_starts)
-        self._list_maxima = np.maximum.reduceat(impacts, offsets[:-1])
+        starts = borders[:-1]
+        self._block_starts, self._block_sizes = starts, np.diff(borders)
+        self._block_members = np.bitwise_or.reduceat(_BITS[documents % ZONE_DOCUMENTS], starts)
+        self._block_keys, self._block_zones = keys[starts], keys[starts] % self._n_zones
+        self._block_maxima = np.maximum.reduceat(gains, starts)
         list_borders = borders.searchsorted(offsets)
         self._list_starts, self._list_ends = list_borders[:-1], list_borders[1:]
+        self._list_maxima = np.maximum.reduceat(self._block_maxima, self._list_starts)
+        self._zone_means = np.add.reduceat(self._block_maxima, self._list_starts) / self._n_zones
         self.n_bounded = self.n_opened = 0
 
-    def search(self, lists: np.ndarray, weights: np.ndarray, best: TopK) -> None:
-        """Offer ``best`` every document that can enter it, for lists with positive weights."""
-        bounds = weights * self._list_maxima[lists]
-        cursors = _Cursors(lists, weights, bounds, self._list_starts[lists]).only(bounds.argsort())
-        length = _RUN_ZONES if best.threshold else _OPENING_ZONES
-        while (pivot := self._pivot(cursors, best.threshold)) is not None:
+    def search(self, lists: np.ndarray, best: TopK) -> None:
+        """Offer ``best`` every document that can enter it. A cursor is its list's next block."""
+        lists = lists[self._list_maxima[lists].argsort()]
+        cursors, length = self._list_starts[lists], _RUN_ZONES if best.threshold else _OPENING_ZONES
+        while (pivot := self._pivot(lists, cursors, best.threshold)) is not None:
             run = range(pivot, min(pivot + length, self._n_zones))
-            cursors = self._skipped_to(cursors, run.start)
-            beyond = self._skipped_to(cursors, run.stop)
-            self._evaluate(cursors, beyond.at - cursors.at, run, best)
-            cursors = beyond.only(beyond.at < self._list_ends[beyond.lists])
+            cursors = self._skipped_to(lists, cursors, run.start)
+            beyond = self._skipped_to(lists, cursors, run.stop)
+            self._evaluate(lists, cursors, beyond - cursors, run, best)
+            unfinished = beyond < self._list_ends[lists]
+            lists, cursors = lists[unfinished], beyond[unfinished]
             length = min(2 * length, _RUN_ZONES)
 
-    def _pivot(self, cursors: _Cursors, threshold: float) -> int | None:
+    def _pivot(self, lists: np.ndarray, cursors: np.ndarray, threshold: float) -> int | None:
         """The first zone that enough cursors have reached to beat the threshold, if any."""
-        zones = self._block_zones[cursors.at]
-        order = zones.argsort()
-        needed = cursors.bounds[order].cumsum().searchsorted(threshold, "right")
-        return int(zones[order[needed]]) if needed < len(order) else None
+        reached = np.bincount(self._block_zones[cursors], self._list_maxima[lists]).cumsum()
+        zone = int(reached.searchsorted(threshold, "right"))
+        return zone if zone < len(reached) else None
 
-    def _skipped_to(self, cursors: _Cursors, zone: int) -> _Cursors:
+    def _skipped_to(self, lists: np.ndarray, cursors: np.ndarray, zone: int) -> np.ndarray:
         """Move the cursors that are behind a zone to their first block from there on."""
         if zone == self._n_zones:
-            return cursors._replace(at=self._list_ends[cursors.lists])
-        at, behind = cursors.at.copy(), self._block_zones[cursors.at] < zone
-        at[behind] = self._block_keys.searchsorted(cursors.lists[behind] * self._n_zones + zone)
-        return cursors._replace(at=at)
-
-    def _evaluate(self, cursors: _Cursors, n_blocks: np.ndarray, run: range, best: TopK) -> None:
+            return self._list_ends[lists]
+        moved, behind = cursors.copy(), (self._block_zones[cursors] < zone).nonzero()[0]
+        moved[behind] = self._block_keys.searchsorted(lists[behind] * self._n_zones + zone)
+        return moved
+
+    def _evaluate(
+        self, lists: np.ndarray, cursors: np.ndarray, n_blocks: np.ndarray, run: range, best: TopK
+    ) -> None:
         """Bound a run of zones by the next ``n_blocks`` of each list, and score what survives."""
-        threshold = best.threshold
-        blocks, weights = ranges(cursors.at, n_blocks), cursors.weights.repeat(n_blocks)
-        zones = self._block_zones.take(blocks) - run.start
-        maxima = self._block_maxima.take(blocks) * weights
+        threshold, blocks = best.threshold, ranges(cursors, n_blocks)
+        zones, maxima = self._block_zones.take(blocks), self._block_maxima.take(blocks)
+        zones -= run.start
         self.n_bounded += len(blocks)
-        n_weak = n_blocks[: cursors.bounds.cumsum().searchsorted(_WEAK_SHARE * threshold)].sum()
-        weak, strong = slice(0, n_weak), slice(n_weak, None)
-
-        def gains(part: slice, is_live: np.ndarray) -> np.ndarray:
-            live = part.start + is_live.take(zones[part]).nonzero()[0]
-            return self._open(blocks.take(live), weights.take(live), run)
+        n_weak = self._zone_means[lists].cumsum().searchsorted(_WEAK_SHARE * threshold)
+        weak = slice(0, n_blocks[:n_weak].sum())
+        strong = slice(weak.stop, None)
 
         lacking = threshold - np.bincount(zones[weak], maxima[weak], len(run))
         is_live = np.bincount(zones[strong], maxima[strong], len(run)) > lacking
-        if not is_live.any():
+        if not np.count_nonzero(is_live):
             return
-        scores = gains(strong, is_live)
-        is_live &= scores.reshape(-1, ZONE_DOCUMENTS).max(axis=1) > lacking
-        if not is_live.any():
+        live = blocks[strong].compress(is_live.take(zones[strong]))
+        postings = ranges(self._block_starts.take(live), self._block_sizes.take(live))
+        scores = self._read(postings, run)
+        is_hopeful = scores > lacking.repeat(ZONE_DOCUMENTS)
+        if not np.count_nonzero(is_hopeful):
             return
-        scores += gains(weak, is_live)
+        wanted = np.packbits(is_hopeful, bitorder="little").view("<u8").take(zones[weak])
+        scores = scores + self._read(self._postings_of(blocks[weak], wanted), run)
         if len(found := (scores > threshold).nonzero()[0]):
             best.offer(scores[found], self._places[run.start * ZONE_DOCUMENTS + found])
 
-    def _open(self, blocks: np.ndarray, weights: np.ndarray, run: range) -> np.ndarray:
-        """What the postings of some blocks add to each document of a run."""
-        sizes = self._block_sizes.take(blocks)
-        postings = ranges(self._block_starts.take(blocks), sizes)
+    def _postings_of(self, blocks: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Where each block has its wanted documents, by the number of its members below each."""
+        members = self._block_members.take(blocks)
+        wanted &= members
+        met = (wanted != 0).nonzero()[0]
+        bits = np.unpackbits(wanted.take(met).view(np.uint8), bitorder="little")
+        which, bit = np.divmod(bits.view(bool).nonzero()[0], ZONE_DOCUMENTS)
+        met = met.take(which)
+        earlier = np.bitwise_count(members.take(met) & (_BITS - 1).take(bit))
+        return self._block_starts.take(blocks.take(met)) + earlier
+
+    def _read(self, postings: np.ndarray, run: range) -> np.ndarray:
+        """What some postings add to each document of a run."""
         self.n_opened += len(postings)
-        documents = self._documents.take(postings) - run.start * ZONE_DOCUMENTS
-        gains = self._impacts.take(postings) * weights.repeat(sizes)
-        return np.bincount(documents, gains, len(run) * ZONE_DOCUMENTS)
+        documents = self._documents.take(postings)
+        documents -= run.start * ZONE_DOCUMENTS
+        return np.bincount(documents, self._gains.take(postings), len(run) * ZONE_DOCUMENTS)

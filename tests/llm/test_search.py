@@ -29,8 +29,8 @@ def random_impacts(seed, n_documents):
     return is_in * random.integers(1, 4, is_in.shape).astype(float)
 
 
-def hits(shard, lists, weights, best):
-    shard.search(np.array(lists, int), np.array(weights, float), best)
+def hits(shard, lists, best):
+    shard.search(np.array(lists, int), best)
     return list(zip(best.places.tolist(), best.scores.tolist()))
 
 
@@ -65,20 +65,21 @@ def test_pruning_keeps_the_exact_top_k_with_its_ties(monkeypatch, n_documents, r
     monkeypatch.setattr(wand, "_RUN_ZONES", run_zones)
     random = np.random.default_rng(2)
     impacts, places = random_impacts(1, n_documents), random.permutation(n_documents)
+    impacts *= random.integers(1, 5, (60, 1))
     shard = shard_of(impacts, places)
     for n_terms in [0, 1, 1, 2, 3, 5, 8, 20, 60] * 5:
-        lists, weights = random.permutation(60)[:n_terms], random.integers(1, 5, n_terms)
-        ranked = sorted(zip(-(weights @ impacts[lists]), places))
+        lists = random.permutation(60)[:n_terms]
+        ranked = sorted(zip(-impacts[lists].sum(axis=0), places))
         winners = [hit for hit in ranked[:10] if hit < (-to_beat[0], to_beat[1])]
         expected = [(place, -negated) for negated, place in winners]
-        assert hits(shard, lists, weights, TopK(10, *to_beat)) == expected
+        assert hits(shard, lists, TopK(10, *to_beat)) == expected
 
 
 def test_cursors_jump_to_the_pivot_without_reading_the_blocks_before_it():
     impacts = np.zeros((2, 1000 * ZONE_DOCUMENTS))
     impacts[0], impacts[1, -1] = 1, 5
     shard = shard_of(impacts)
-    assert hits(shard, [0, 1], [1, 1], TopK(1, 2)) == [(impacts.shape[1] - 1, 6)]
+    assert hits(shard, [0, 1], TopK(1, 2)) == [(impacts.shape[1] - 1, 6)]
     assert (shard.n_bounded, shard.n_opened) == (2, ZONE_DOCUMENTS + 1)
 
 
@@ -86,20 +87,21 @@ def test_block_maxima_skip_the_blocks_of_short_lists_too():
     impacts = np.zeros((2, 100 * ZONE_DOCUMENTS))
     impacts[0, [0, 500, 1500]], impacts[1, [1, 900, 1500]] = [1, 4, 3], [1, 4, 3]
     shard = shard_of(impacts)
-    assert hits(shard, [0, 1], [1, 1], TopK(1, 5)) == [(1500, 6)]
+    assert hits(shard, [0, 1], TopK(1, 5)) == [(1500, 6)]
     assert (shard.n_bounded, shard.n_opened) == (6, 2)
 
 
 def test_a_shard_that_cannot_reach_the_threshold_is_not_read():
     shard = shard_of(random_impacts(3, 2000))
-    assert hits(shard, [0, 1], [1, 1], TopK(10, 6.5)) == []
+    assert hits(shard, [0, 1], TopK(10, 6.5)) == []
     assert (shard.n_bounded, shard.n_opened) == (0, 0)
 
 
 def test_most_postings_stay_closed_even_without_a_starting_threshold():
     impacts, lists = random_impacts(3, 50_000), [0, 1, 2, 20, 30]
+    impacts[lists] *= np.array([[0.1], [0.7], [1.1], [3.7], [3.9]])
     shard = shard_of(impacts)
-    assert len(hits(shard, lists, [0.1, 0.7, 1.1, 3.7, 3.9], TopK(10))) == 10
+    assert len(hits(shard, lists, TopK(10))) == 10
     assert shard.n_opened < np.count_nonzero(impacts[lists]) / 8
 
 
