@@ -1,5 +1,6 @@
 """More jobs on a few rows whose results were worked out by hand. All people are made up."""
 
+from itertools import combinations
 from math import log
 
 from ballotlink.plans.collecting import collection_sheets
@@ -197,3 +198,122 @@ def test_drift_tells_spelling_from_missing_and_different_values(run):
         (1, "party", None, "PARTIDO A", "missing"),
     ]
     assert_rows(found, expected)
+
+
+def test_each_step_of_the_key_links_its_own_misspelling(run):
+    names = ["BIA", "CAU", "JOÃO", "LUCAS", "LUIS", "LUIZ", "MELLO", "ANNA", "DE VEL", None]
+    spellings = ["BIA", "BIA", "Cau", "Joao", "Luca", "LUIS", "Melo", "Ana", "Devel", None, "EVA"]
+    persons = [listed(str(number), name) for number, name in enumerate(names)]
+    found = run(
+        "match_rule_yield",
+        "n_steps linked_rows ambiguous_rows linked_persons",
+        registry=[*persons, listed("20", "EVA", status="INAPTO")],
+        profiles=[*map(row, spellings), row("BIA", "11"), row("BIA", state="Tor")],
+    )
+    counts = [(3, 0, 2), (4, 0, 3), (5, 0, 4), (6, 0, 5), (6, 1, 6), (7, 1, 7), (8, 1, 8)]
+    assert_rows(found, [(steps, *own) for steps, own in enumerate([*counts, (9, 1, 9)])])
+
+
+def test_an_alias_needs_two_unambiguous_witnesses_and_a_majority(run):
+    states = {"ANA": "DISTRITO FEDERAL", "BIA": "ARUVÃ", "CAU": "ARUVÃ", "EVA": None}
+    witnesses = {
+        "Federal District": "Ana Bia Eva",
+        "FEDERAL DISTRICT": "Anna",
+        "Tied": "Ana Ana Bia Bia",
+        "Lone": "Ana",
+        "Aruva": "Bia Bia",
+        "Namesakes": "Cau Cau",
+    }
+    found = run(
+        "place_alias_discovery",
+        "label_key registry_key support witnesses",
+        registry=[*[listed(n, n, state=state) for n, state in states.items()], listed("2", "CAU")],
+        profiles=[row(n, state=label) for label, names in witnesses.items() for n in names.split()],
+    )
+    assert_rows(found, [("federalditrict", "ditritofederal", 2, 3)])
+
+
+def test_coverage_counts_persons_once_and_keeps_a_missing_party_apart_from_the_total(run):
+    pages = [("1", "ne"), ("1", "u"), ("1", "u"), ("2", "NE"), ("2", None), ("4", "u")]
+    found = run(
+        "coverage_rollup",
+        "level place office nm_partido persons covered with_page page_share",
+        registry=[
+            listed("1", "ANA"),
+            listed("2", "BIA", nm_partido=None),
+            listed("3", "CAU", state="TOR"),
+            listed("4", "EVA", status="INAPTO"),
+        ],
+        delivered=[row("Any", url=url, person_id=person_id) for person_id, url in pages],
+    )
+    expected = [
+        ("place_office", "Aruva", "Senador", None, 2, 2, 1, 0.5),
+        ("place_office", "Tor", "Senador", None, 1, 0, 0, 0.0),
+        ("place", "Aruva", None, None, 2, 2, 1, 0.5),
+        ("place", "Tor", None, None, 1, 0, 0, 0.0),
+        ("office", None, "Senador", None, 3, 2, 1, 1 / 3),
+        ("party", None, None, "PARTIDO A", 2, 1, 1, 0.5),
+        ("party", None, None, None, 1, 1, 0, 0.0),
+        ("total", None, None, None, 3, 2, 1, 1 / 3),
+    ]
+    assert_rows(found, expected)
+
+
+def test_two_batches_conflict_only_where_both_have_pages_and_share_none(run):
+    old = [("Ana", "u"), ("Ana", "u"), ("Bia", "u"), ("Bia", "v"), ("Cau", "NE"), (None, "v")]
+    slot = {"state": "ARUVÃ", "title": "Senador", "numero": "10"}
+    found = run(
+        "batch_overlap",
+        "rank_a rank_b identities_a identities_b in_both conflicting",
+        legacy_profiles=[slot | {"nome_completo": n, "url": u} for n, u in [*old, ("EVA", "u")]],
+        profiles=[row(name, url="v") for name in ["Ana", "Bia", "Cau", None, "Eva", "Ivo"]],
+    )
+    sizes = {1: 5, 2: 0, 3: 6, 4: 0, 5: 0}
+    apart = set(combinations(sizes, 2)) - {(1, 3)}
+    assert_rows(found, [(1, 3, 5, 6, 4, 1), *[(a, b, sizes[a], sizes[b], 0, 0) for a, b in apart]])
+
+
+def test_rules_are_measured_on_every_decided_verdict_whose_rows_exist(run):
+    verdicts = [(1, 1, True), (1, 1, True), (2, 2, True), (3, 1, False), (3, 2, False)]
+    found = run(
+        "match_rule_quality",
+        "rule tp fp fn tn match_precision match_recall",
+        registry=[
+            listed("1", "ANA", nm_urna_candidato="A"),
+            listed("2", "BIA", state="DISTRITO FEDERAL"),
+        ],
+        profiles=[row("ANA", nome_urna="A"), row("BIA", state="Federal District"), row("Cau")],
+        match_labels=[
+            {"profile_row_id": profile, "registry_row_id": entry, "is_match": verdict}
+            for profile, entry, verdict in [*verdicts, (3, 1, None), (9, 1, True)]
+        ],
+    )
+    expected = [
+        ("slot", 3, 1, 0, 1, 0.75, 1.0),
+        ("exact_names", 2, 0, 1, 2, 1.0, 2 / 3),
+        ("tolerant", 2, 0, 1, 2, 1.0, 2 / 3),
+        ("tolerant_alias", 3, 0, 0, 2, 1.0, 1.0),
+    ]
+    assert_rows(found, expected)
+
+
+def test_the_audit_shows_what_each_step_removes_and_that_a_shared_slot_adds_rows(run):
+    numbers = [("1", "10"), ("2", "10"), ("3", "11"), ("4", "12"), ("4", "12")]
+    eligible = [listed(person_id, "ANY", number, day="0309") for person_id, number in numbers]
+    rivals = [row(name, "11", nome_urna=name) for name in ("Cau", "Cao")]
+    found = run(
+        "initial_step_audit",
+        "step rows_in rows_out rows_removed",
+        registry=[*eligible, listed("5", "ANY", status="INAPTO", day="0309"), listed("6", "ANY")],
+        profiles=[row("Ana"), *rivals, *[row("Eva", "12")] * 2, row("Ivo", office_title="Other")],
+        late_profiles=[{"nm_candidato": "WITHOUT YEAR"}],
+    )
+    expected = [
+        ("eligible", 6, 5, 1),
+        ("unique_id", 5, 3, 2),
+        ("conform", 7, 5, 2),
+        ("quarantine", 5, 3, 2),
+        ("link", 3, 4, -1),
+        ("resolve", 4, 2, 2),
+    ]
+    assert_rows(found, expected)
