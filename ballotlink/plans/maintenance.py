@@ -225,13 +225,15 @@ def delivery_upsert(
     *,
     snapshot: str = LATEST_SNAPSHOT,
     file_rows: int = RangeTable.file_rows,
+    compact: bool = False,
 ) -> DataFrame:
     """Merge the corrections into the stored delivery, and delete who is no longer a person.
 
     The first run makes the table from the delivered rows. A merge commits the table and its deleted
     rows together, so a stop leaves the old table in place, and of two merges at once the later is
     done again on the earlier's result. Deleted rows go through every later merge too: they stay on
-    record, and return if their person is registered again.
+    record, and return if their person is registered again. With ``compact``, the same commit joins
+    the files that deletions have left small.
     """
     delivered, corrections, registry = read_tables(
         spark, data_dir, "delivered", "corrections", "registry"
@@ -250,6 +252,8 @@ def delivery_upsert(
 
     def merge(view: Store) -> DataFrame:
         merge_into_delivery(view, table, corrections, persons)
+        if compact:
+            view.report("compaction", table.compact(view)._asdict())
         view.save(received.where(F.isnull(PERSON_ID)), "rows_without_id")
         return table.read(view)
 

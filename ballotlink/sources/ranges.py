@@ -65,11 +65,11 @@ class RangeTable:
         return self._read(store, wanted).join(keys, self.key, "semi").select(*self.schema.names)
 
     def replace(self, store: Store, rows: DataFrame) -> None:
-        """Make these the table's rows. Given its own, this evens out files that have shrunk."""
+        """Make these the table's rows."""
         rows = materialize(conform(rows, self.schema.names))
         self._require_keys(rows)
         placed = rows.withColumn("_range", F.lit(0))
-        store.save_json({"files": self._write(store, placed, {0: rows.count()})}, self.name)
+        self._list(store, self._write(store, placed, {0: rows.count()}))
 
     def merge(self, store: Store, upserts: DataFrame, deletes: DataFrame | None = None) -> Merged:
         """Insert or replace some rows, and remove the keys of ``deletes``; no key may come twice.
@@ -84,6 +84,40 @@ class RangeTable:
         self._require_keys(changes)
         return store.transact(lambda view: self._apply(view, changes))
 
+    def compact(self, store: Store) -> Merged:
+        """Join neighbouring files that have shrunk so far that they fit into one; leave the rest.
+
+        The rows stay the same. If a merge commits first, the files are chosen again after it.
+        """
+        return store.transact(self._compact)
+
+    def superseded(self, store: Store) -> list[str]:
+        """The files that only earlier versions of the table need. Nothing removes them for you."""
+        versions = ({file.path for file in self.files(past)} for past in store.history(self.name))
+        current = next(versions, set())
+        replaced = {path for earlier in versions for path in earlier - current}
+        return [(store.root / self.name / path).path for path in sorted(replaced)]
+
+    def _compact(self, store: Store) -> Merged:
+        runs, room = [], 0
+        for file in self.files(store):
+            if file.n_rows > room:
+                runs.append([])
+                room = self.file_rows
+            runs[-1].append(file)
+            room -= file.n_rows
+        kept, joined = [run[0] for run in runs if len(run) == 1], [run for run in runs if run[1:]]
+        if not joined:
+            return Merged(0, len(kept), 0, 0)
+        small = [file for run in joined for file in run]
+        of_run = self._range_of([run[0] for run in joined])
+        written = self._write(store, self._read(store, small).withColumn("_range", of_run), {})
+        self._list(store, kept + written)
+        return Merged(0, len(kept), len(small), len(written))
+
+    def _list(self, store: Store, files: Sequence[DataFile]) -> None:
+        store.save_json({"files": sorted(files, key=lambda file: file.low)}, self.name)
+
     def _apply(self, store: Store, changes: DataFrame) -> Merged:
         files = self.files(store)
         stored = self.look_up(store, changes).select(self.key, F.struct("*").alias("_old"))
@@ -98,7 +132,7 @@ class RangeTable:
         sizes = {at: n + (touched[at].n_rows if touched else 0) for at, n in counts.items()}
         written = self._write(store, rows.withColumn("_range", self._range_of(files)), sizes)
         kept = [file for at, file in enumerate(files) if at not in touched]
-        store.save_json({"files": sorted(kept + written, key=lambda file: file.low)}, self.name)
+        self._list(store, kept + written)
         return Merged(sum(counts.values()), len(kept), len(touched), len(written))
 
     def _require_keys(self, rows: DataFrame) -> None:

@@ -6,9 +6,11 @@ import pytest
 
 from ballotlink.errors import QualityError
 from ballotlink.layouts import layout
+from ballotlink.plans.maintenance import delivery_upsert
 from ballotlink.sources.ranges import RangeTable
 from ballotlink.sources.store import Store
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, write_tables
+from tests.worked import listed, row
 
 TABLE = RangeTable("keyed", layout("v", "k"), "k", file_rows=50)
 ROWS = {f"{n:04d}": str(n) for n in range(1000, 3000, 2)}
@@ -69,6 +71,34 @@ def test_both_of_two_merges_at_once_survive(spark, filled, out_dir):
     assert_holds(filled, ROWS | {"1000": "slow", "1002": "fast"})
 
 
+def test_compaction_joins_only_shrunken_neighbours_and_yields_to_a_merge(spark, filled, out_dir):
+    before, attempts = TABLE.files(filled), []
+    gone = {k: v for k, v in ROWS.items() if any(f.low < k < f.high for f in before[3:7])}
+    TABLE.merge(filled, as_table(spark, {}), as_table(spark, gone))
+    shrunken = TABLE.files(filled)[3:7]
+    tight = RangeTable(TABLE.name, TABLE.schema, TABLE.key, file_rows=20)
+
+    def slow_compaction(view):
+        attempts.append(tight.compact(view))
+        if len(attempts) == 1:
+            TABLE.merge(Store(spark, out_dir), as_table(spark, {"1000": "fast"}))
+
+    filled.transact(slow_compaction)
+    assert attempts == [(0, 16, 4, 1)] * 2 and tight.compact(filled) == (0, 17, 0, 0)
+    assert_holds(filled, {k: v for k, v in ROWS.items() if k not in gone} | {"1000": "fast"})
+    replaced = sorted(file.path for file in [before[0], *before[3:7], *shrunken])
+    assert TABLE.superseded(filled) == [f"{out_dir}/keyed/{path}" for path in replaced]
+
+
+def test_the_upsert_compacts_what_its_deletions_leave(spark, tmp_path, store, out_dir):
+    delivered = [row("Ana", person_id=f"{number:02d}") for number in range(12)]
+    tables = {"delivered": delivered, "registry": [listed("00", "ANA"), listed("11", "BIA")]}
+    data_dir = write_tables(tmp_path / "data", tables)
+    rows = delivery_upsert(spark, data_dir, out_dir, file_rows=4, compact=True)
+    assert rows.count() == 2 and len(rows.inputFiles()) == 1
+    assert store.load_json("reports/compaction")["files_replaced"] == 2
+
+
 def test_an_empty_table_takes_rows_but_no_null_or_repeated_key(spark, store):
     TABLE.replace(store, as_table(spark, {}))
     one = as_table(spark, {"a": "1"})
