@@ -165,7 +165,7 @@ def _parser() -> argparse.ArgumentParser:
         "--multiline",
         action=argparse.BooleanOptionalAction,
         default=True,
-        help="whether values may hold line breaks; if not, a bare value may hold a lone quote",
+        help="whether values may hold line breaks; if not, every line is a record",
     )
 
     watch = add("watch", _watch, "run a streaming job")

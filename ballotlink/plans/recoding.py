@@ -11,9 +11,14 @@ from ballotlink.sources.text_files import is_chosen, read_records, write_records
 
 RECODED_EXPORT = "exports/recoded_csv"
 FILE_REPORT = "reports/recoded_files"
+BROKEN_TABLE = "broken_records"
 SOURCE_HEADINGS = ("source_separator", "source_encoding")
 
 
+def _with_plain_paths(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("file", F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))))
+
+
 def recode_folder(
     spark: SparkSession,
     folder: str,
@@ -23,6 +28,8 @@ def recode_folder(
     exclude: str | None = None,
     separator: str | None = None,
     encoding: str | None = None,
+    multiline: bool = True,
+    quarantine: bool = False,
 ) -> DataFrame:
     """Convert CSV files of unknown separators and encodings to comma-separated UTF-8.
 
@@ -30,14 +37,17 @@ def recode_folder(
     has every column of any file under its original heading, and then the dialect that each record
     came in. It replaces the last one, together with a report per file, only if it reads back
     exactly. The records are returned as read back, under clean column names.
+
+    A record that does not fit its header stops the job. With ``quarantine`` it is saved whole among
+    the broken records instead, and those and the converted ones must add up to the files' records.
     """
     chosen = is_chosen("_metadata.file_name", include, exclude)
-    scan = scan_csv(spark, folder, chosen, Dialect(separator, encoding))
-    files = scan.files().replace(SEPARATORS, subset="separator")
-    files = files.withColumn("file", F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))))
+    scan = scan_csv(spark, folder, chosen, Dialect(separator, encoding, multiline))
+    files = _with_plain_paths(scan.files()).replace(SEPARATORS, subset="separator")
+    broken = _with_plain_paths(scan.broken() if quarantine else scan.broken().limit(0))
     headings = [*scan.headings.values(), *SOURCE_HEADINGS]
     rows = (
-        scan.rows()
+        scan.rows(skip_broken=quarantine)
         .select(*map(quoted, scan.headings), "_separator", "_encoding")
         .replace(SEPARATORS, subset="_separator")
         .toDF(*clean_names([*scan.headings, *SOURCE_HEADINGS]))
@@ -49,7 +59,8 @@ def recode_folder(
             RECODED_EXPORT, CURRENT, lambda path: write_records(watched, path, ",", headings)
         )
         (n_records,) = store.save(files, FILE_REPORT).agg(total("n_records")).first()
-        require_balance(n_records, {"converted": written.get["rows"]}, folder)
+        n_broken = store.save(broken, BROKEN_TABLE).count()
+        require_balance(n_records, {"converted": written.get["rows"], "broken": n_broken}, folder)
         converted = read_records(spark, export, rows.schema).select(*map(quoted, rows.columns))
         require_same_rows(rows, converted, "the converted CSV")
         return converted

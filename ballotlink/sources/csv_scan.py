@@ -3,21 +3,27 @@
 Spark's CSV reader must be told a separator, an encoding and one layout for all files, and gives a
 file to a single task if its values may span lines. This scan reads the files twice as plain lines.
 
-The first pass sums up each split: its lines with an odd number of quotes, whether it is valid
-UTF-8, its first line, and how steadily each possible separator occurs outside quotes. A running sum
-of the odd lines over a file's splits tells every split whether it starts inside a value. Only the
-splits that such values touch are shuffled, to join their lines into records. The sums per file give
-its encoding and its separator. Files stay rows of a table, and only distinct headers are collected.
+A quote opens a value only at the start of a field; elsewhere it is a letter, as in ``5" disk``. So
+where a line ends depends on where it starts, and each line is tried both ways: it ``opens`` a value
+if it ends within quotes when started outside, and ``stays`` in one if it does when started inside.
+Lines combine into splits with the same two facts (Ge et al., "Speculative Distributed CSV Data
+Parsing", SIGMOD 2019), and a prefix scan over a file's splits tells each where it really starts.
+
+The first pass sums up each split: those two facts, whether it is valid UTF-8, its first line, and
+how steadily each possible separator occurs outside quotes. Only the splits that values of several
+lines touch are shuffled, to join their lines into records. The sums per file give its encoding and
+its separator. Files stay rows of a table, and only distinct headers are collected.
 
 The second pass cuts the records of all layouts into fields, with built-in expressions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,17 +36,20 @@ NULL_TOKEN = "NA"
 # The separators that can be found; the earlier one wins a tie.
 SEPARATORS = {",": "comma", ";": "semicolon", "\t": "tab"}
 ENCODINGS = UTF_8, LATIN_1 = "UTF-8", "Latin-1"
+# A value that fills whole splits of more bytes than this is taken for a quote left open by mistake.
+RUNAWAY_BYTES = 2**26
 
 # Unless this is set, the splits of a file depend on how many executors happen to be alive.
 _LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 _SPLIT = ("file", "start", "split")
 _LAYOUTS = "layout long, separator string, width int, positions array<int>"
+_OPEN_VALUE = '"(?:[^"]++|"")*+'
 
 
 class Dialect(NamedTuple):
     """What the caller knows about the files; whatever is None is found for each file.
 
-    Without ``multiline`` every line is a record, which allows a lone quote in an unquoted value.
+    Without ``multiline`` every line is a record, so a quote left open spoils only its own line.
     """
 
     separator: str | None = None
@@ -72,6 +81,21 @@ def _count_of(character: str, text: str) -> Column:
     return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))).cast("long")
 
 
+def _escaped(separators: Iterable[str]) -> str:
+    return "".join(rf"\x{{{ord(separator):x}}}" for separator in separators)
+
+
+def _bare(text: str, separators: Iterable[str] = SEPARATORS) -> Column:
+    """A record without its quoted values."""
+    return F.regexp_replace(text, f'(?<![^{_escaped(separators)}]){_OPEN_VALUE}"', "")
+
+
+def _ends_inside(text: Column, separators: Iterable[str]) -> Column:
+    """Whether the start of a record ends within a quoted value."""
+    marks = _escaped(separators)
+    return text.rlike(rf'\A(?:(?:{_OPEN_VALUE}"|(?!"))[^{marks}]*+[{marks}])*+{_OPEN_VALUE}\z')
+
+
 def _has_text() -> Column:
     return ~F.col("value").isin("", "\r")
 
@@ -85,7 +109,7 @@ def _decoded(raw: str) -> Column:
 def _with_pattern(rows: DataFrame) -> DataFrame:
     """Add the ``pattern`` of a field and its ``separator``: wholly quoted, or else on one line."""
     separator = F.format_string(r"\x{%x}", F.ascii("separator"))
-    field = F.lit(r'\G("(?:[^"]++|"")*+"|(?!")[^,\n]*+),')
+    field = F.lit(rf'\G({_OPEN_VALUE}"|(?!")[^,\n]*+),')
     return rows.withColumn("pattern", F.replace(field, F.lit(","), separator))
 
 
@@ -98,30 +122,41 @@ def _is_whole(record: str) -> Column:
     return F.expr(f"size(fields) > 0 AND array_join(fields, separator) = {record}")
 
 
-def _lines(spark: SparkSession, path: str, chosen: Column, multiline: bool) -> DataFrame:
-    """Each raw line with its split, a ``line`` number that rises within that, and ``odd``."""
+def _lines(spark: SparkSession, path: str, chosen: Column, dialect: Dialect) -> DataFrame:
+    """Each raw line with its split, a rising ``line`` number, ``opens`` and ``stays``."""
     if spark.conf.get(_LEAST_SPLITS, None) is None:
         spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(chosen)
+    value, separators = F.col("value"), dialect.separator or SEPARATORS
+    has_quote = value.contains('"') & F.lit(dialect.multiline)
     return lines.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("start"),
         F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
-        (_count_of('"', "value") % 2 if multiline else F.lit(0)).alias("odd"),
+        (has_quote & _ends_inside(value, separators)).alias("opens"),
+        (~has_quote | _ends_inside(F.concat(F.lit('"'), value), separators)).alias("stays"),
         "value",
     )
 
 
 def _tally(lines: DataFrame) -> DataFrame:
-    """Per split, the sums from which its place among the quotes and its file's dialect follow."""
-    bare = with_computed(lines, bare=F.regexp_replace("value", '"[^"]*+"', ""))
+    """Per split, the sums from which its place among the quotes and its file's dialect follow.
+
+    A line that ends alike wherever it starts settles the state. After the last such line, only the
+    number of those that flip the state counts.
+    """
+    bare = with_computed(lines, bare=_bare("value"))
     counts = [_count_of(separator, "bare").cast("double") for separator in SEPARATORS]
     text_line = F.when(_has_text(), F.col("line"))
-    return bare.groupBy(*_SPLIT).agg(
+    splits = bare.groupBy(*_SPLIT).agg(
         F.min("line").alias("first_line"),
         F.max("line").alias("last_line"),
-        F.sum("odd").alias("n_odd"),
+        F.sum(F.octet_length("value") + 1).alias("n_bytes"),
+        F.count_if("opens").alias("n_opening"),
+        F.expr("min(line) FILTER (WHERE NOT stays) AS closing_line"),
+        F.expr("max(struct(line, opens)) FILTER (WHERE opens = stays) AS settled"),
+        F.expr("collect_list(line) FILTER (WHERE opens AND NOT stays) AS flips"),
         F.count(text_line).alias("n_texts"),
         F.min(text_line).alias("head_line"),
         F.min_by("value", text_line).alias("head"),
@@ -130,17 +165,43 @@ def _tally(lines: DataFrame) -> DataFrame:
         F.array(*[F.sum(count) for count in counts]).alias("sums"),
         F.array(*[F.sum(count * count) for count in counts]).alias("squares"),
     )
+    is_flipped = F.expr("size(filter(flips, line -> line > nvl(settled.line, -1))) % 2 = 1")
+    ends = {
+        "opens": F.expr("nvl(settled.opens, false)") != is_flipped,
+        "stays": F.expr("nvl(settled.opens, true)") != is_flipped,
+    }
+    return splits.withColumns(ends).drop("settled", "flips")
+
+
+def _with_states(rows: DataFrame, in_order: WindowSpec, is_entered: Column) -> DataFrame:
+    """Add whether each line or split ``starts_inside`` a value, and ``ends_inside`` one."""
+    rows = rows.withColumn("n_flips", F.expr("count_if(opens AND NOT stays)").over(in_order))
+    settled = F.last(F.expr("if(opens = stays, int(opens) + n_flips, NULL)"), ignorenulls=True)
+    n_changes = F.coalesce(settled.over(in_order), is_entered.cast("int")) + F.col("n_flips")
+    rows = rows.withColumn("ends_inside", n_changes % 2 == 1).drop("n_flips")
+    starts_inside = F.coalesce(F.lag("ends_inside").over(in_order), is_entered)
+    return rows.withColumn("starts_inside", starts_inside)
 
 
 def _placed(splits: DataFrame) -> DataFrame:
-    """Add the odd lines of the file before each split, and whether a long value touches it."""
-    in_file = Window.partitionBy("file")
-    odd_before = F.sum("n_odd").over(in_file.orderBy("start")) - F.col("n_odd")
-    return splits.withColumn("odd_before", odd_before).withColumns(
-        {
-            "is_tangled": F.expr("n_odd > 0 OR odd_before % 2 = 1"),
-            "is_unclosed": F.sum("n_odd").over(in_file) % 2 == 1,
-        }
+    """Add whether a long value touches each split, and the ``fault`` of one that does not end.
+
+    A record that runs into a split is ``carried_from`` the last earlier one in which any began.
+    """
+    in_file = Window.partitionBy("file").orderBy("start")
+    beginning = F.expr("if(NOT starts_inside OR closing_line < last_line, start, NULL)")
+    carried_from = F.max(beginning).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    swallowed = F.expr("sum(if(starts_inside AND closing_line IS NULL, n_bytes, 0))")
+    is_runaway = swallowed.over(Window.partitionBy("file", "carried_from")) > RUNAWAY_BYTES
+    faults = {
+        "leaves a quote open": F.col("ends_inside") & F.lead("start").over(in_file).isNull(),
+        f"leaves a quote open for over {RUNAWAY_BYTES} bytes": is_runaway,
+    }
+    return (
+        _with_states(splits, in_file, F.lit(False))
+        .withColumn("is_tangled", F.expr("n_opening > 0 OR starts_inside"))
+        .withColumn("carried_from", carried_from)
+        .withColumn("fault", first_that_applies(faults))
     )
 
 
@@ -157,28 +218,37 @@ def _as_surveyed(lines: DataFrame, splits: DataFrame) -> DataFrame:
 def _stitched(lines: DataFrame, splits: DataFrame) -> DataFrame:
     """The lines of the tangled splits as whole records, each at the place of its first line.
 
-    A record of several lines runs from one odd line to the next, so half the number of odd lines
-    before any of its lines names it, in whichever split that line is.
+    A record is named by the split in which it begins and the number of those that begin there after
+    it. That is none if it runs on, so later splits know its name without having seen its start.
     """
-    places = splits.select("split", "first_line", "last_line", "odd_before", "is_tangled")
-    in_split = F.sum("odd").over(Window.partitionBy("split").orderBy("line")) - F.col("odd")
-    n_before = (in_split + F.col("odd_before")).alias("n")
-    tangled = _as_surveyed(lines, places).where("is_tangled")
-    numbered = materialize(tangled.select(*lines.columns, n_before))
+    facts = "first_line", "last_line", "is_tangled", "carried_from", "starts_inside AS is_entered"
+    tangled = _as_surveyed(lines, splits.selectExpr("split", *facts)).where("is_tangled")
+    in_split, begun = Window.partitionBy("split").orderBy("line"), F.expr("NOT starts_inside")
+    whole_split = in_split.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far, in_all = (F.count_if(begun).over(frame) for frame in (in_split, whole_split))
+    named = materialize(
+        _with_states(tangled, in_split, F.col("is_entered")).select(
+            *_SPLIT,
+            "line",
+            "value",
+            F.expr("starts_inside OR ends_inside AS is_part"),
+            F.when(so_far > 0, F.col("start")).otherwise(F.col("carried_from")).alias("home"),
+            F.when(so_far > 0, in_all - so_far).otherwise(0).alias("n_later"),
+        )
+    )
     parts = F.sort_array(F.collect_list(F.struct("start", "line", "split", "value")))
-    is_record = F.expr("odd = 0 AND n % 2 = 0")
     joined = (
-        numbered.where(~is_record)
-        .groupBy("file", F.expr("n div 2"))
+        named.where("is_part")
+        .groupBy("file", "home", "n_later")
         .agg(parts.alias("parts"))
         .selectExpr(
             "file",
-            *[f"parts[0].{name}" for name in ("start", "split", "line")],
-            "0",
-            r"array_join(parts.value, '\n')",
+            *[f"parts[0].{name} AS {name}" for name in ("start", "split", "line")],
+            r"array_join(parts.value, '\n') AS value",
         )
     )
-    return numbered.where(is_record).drop("n").union(joined)
+    records = named.where("NOT is_part").select(*joined.columns).union(joined)
+    return records.withColumns({"opens": F.lit(False), "stays": F.lit(False)})
 
 
 def _elected() -> Column:
@@ -208,7 +278,7 @@ def _described(splits: DataFrame, dialect: Dialect) -> DataFrame:
     )
     encoding = dialect.encoding or F.when(F.col("is_utf8"), UTF_8).otherwise(LATIN_1)
     headed = with_computed(files.withColumn("encoding", F.lit(encoding)), header=_decoded("head"))
-    headed = with_computed(headed, bare_header=F.regexp_replace("header", '"[^"]*+"', ""))
+    headed = with_computed(headed, bare_header=_bare("header", dialect.separator or SEPARATORS))
     headed = with_computed(headed, separator=F.lit(dialect.separator or _elected()))
     faults = {
         f"is not valid {UTF_8}": (F.col("encoding") == UTF_8) & ~F.col("is_utf8"),
@@ -257,28 +327,17 @@ class CsvScan:
             if missing := [name for name in names if name not in layout.names]:
                 raise LayoutError(f"{layout.example} lacks the columns {missing}")
 
-    def rows(self, *, exact: bool = False) -> DataFrame:
+    def rows(self, *, exact: bool = False, skip_broken: bool = False) -> DataFrame:
         """The records of all files as text, stacked by clean column name, and where each is from.
 
         Empty fields and ``NA`` are null, or if ``exact`` only a ``NA`` without quotes. So is a
-        column that a file lacks. A record that does not have its header's fields is an error.
+        column that a file lacks. A :meth:`broken` record is an error, unless ``skip_broken``.
         ``_file``, ``_start`` and ``_line`` order the records; ``_separator``, ``_encoding`` and the
         ``_record`` as it stands follow. No clean name starts with an underscore.
         """
-        dialects = self.described.select("file", "layout", "encoding", "head_line")
-        splits = self.splits.select("file", "split", "first_line", "last_line", "is_tangled")
-        places = materialize(splits.join(dialects, "file", "left").drop("file"))
-        records = _as_surveyed(self.lines, places).where("NOT is_tangled")
-        if self.stitched is not None:
-            records = records.unionByName(self.stitched.join(places, "split"))
-        records = records.where(_has_text() & (F.col("line") != F.col("head_line")))
-        records = records.join(self._layout_table(), "layout")
-
-        is_sound = _is_whole("text") & (F.size("fields") == F.col("width"))
-        error = F.expr("raise_error(concat(file, ' has a broken record: ', left(text, 200)))")
-        parsed = with_computed(records, text=_decoded("value"))
-        parsed = with_computed(parsed, fields=_fields("text"))
-        parsed = with_computed(parsed, cells=F.when(is_sound, F.col("fields")).otherwise(error))
+        parsed = self._parsed.where("fault IS NULL") if skip_broken else self._parsed
+        error = "raise_error(concat(file, ' has a broken record: ', left(text, 200)))"
+        parsed = with_computed(parsed, cells=F.expr(f"if(fault IS NULL, fields, {error})"))
 
         def value(at: int) -> Column:
             field = F.get("cells", F.get("positions", at))
@@ -297,6 +356,32 @@ class CsvScan:
         """The :meth:`rows` with only the files' own columns."""
         return self.rows().select(*map(quoted, self.headings))
 
+    def broken(self) -> DataFrame:
+        """The ``file``, ``fault`` and whole ``record`` wherever that does not fit its header.
+
+        The fault is ``quoting``, ``too_few_fields`` or ``too_many_fields``. A quote left open takes
+        the lines up to the next quote into its record.
+        """
+        return self._parsed.where("fault IS NOT NULL").selectExpr("file", "fault", "text AS record")
+
+    @cached_property
+    def _parsed(self) -> DataFrame:
+        dialects = self.described.select("file", "layout", "encoding", "head_line")
+        splits = self.splits.select("file", "split", "first_line", "last_line", "is_tangled")
+        places = materialize(splits.join(dialects, "file", "left").drop("file"))
+        records = _as_surveyed(self.lines, places).where("NOT is_tangled")
+        if self.stitched is not None:
+            records = records.unionByName(self.stitched.join(places, "split"))
+        records = records.where(_has_text() & (F.col("line") != F.col("head_line")))
+        parsed = with_computed(records.join(self._layout_table(), "layout"), text=_decoded("value"))
+        faults = {
+            "quoting": ~_is_whole("text"),
+            "too_few_fields": F.size("fields") < F.col("width"),
+            "too_many_fields": F.size("fields") > F.col("width"),
+        }
+        parsed = with_computed(parsed, fields=_fields("text"))
+        return parsed.withColumn("fault", first_that_applies(faults))
+
     def _layout_table(self) -> DataFrame:
         columns, entries = list(self.headings), []
         for layout in self.layouts:
@@ -321,12 +406,12 @@ def scan_csv(
         raise JobError(f"the encoding must be one of {ENCODINGS}, not {dialect.encoding!r}")
     if len(dialect.separator or ",") != 1 or dialect.separator in ('"', "\r", "\n"):
         raise JobError(f"{dialect.separator!r} cannot be a separator")
-    lines = _lines(spark, path, F.lit(True) if chosen is None else chosen, dialect.multiline)
+    lines = _lines(spark, path, F.lit(True) if chosen is None else chosen, dialect)
     splits = materialize(_placed(_tally(lines)))
-    summary = splits.selectExpr("min(if(is_unclosed, file, NULL))", "any(is_tangled)")
-    unclosed, is_tangled = summary.first()
+    worst = "min(struct(file, fault)) FILTER (WHERE fault IS NOT NULL)"
+    unclosed, is_tangled = splits.selectExpr(worst, "any(is_tangled)").first()
     if unclosed:
-        raise LayoutError(f"{unquote(unclosed)} leaves a quote open")
+        raise LayoutError(f"{unquote(unclosed.file)} {unclosed.fault}")
     stitched, tallies = None, splits.where("NOT is_tangled")
     if is_tangled:
         stitched = _stitched(lines, splits)

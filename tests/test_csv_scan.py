@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ballotlink.errors import JobError, LayoutError
 from ballotlink.plans import recoding
+from ballotlink.sources import csv_scan
 from ballotlink.sources.csv_scan import Dialect, scan_csv
 from tests.support import assert_rows
 
@@ -49,11 +50,45 @@ def test_files_whose_values_span_lines_and_splits_are_read_exactly_by_many_tasks
     rows = scan.rows().orderBy("_file", "_start", "_line")
     assert rows.select("n", "obs_nota_data", "c", "_separator", "_encoding").collect() == expected
     assert_rows(scan.files().select("n_records"), [[232]] * 3)
-    kinds = Counter((s.is_tangled, s.n_odd > 0) for s in scan.splits.collect())
+    kinds = Counter((s.is_tangled, s.n_opening > 0) for s in scan.splits.collect())
     assert len(kinds) == 3 and kinds.total() > 20
     assert scan.lines.select(F.spark_partition_id()).distinct().count() > 20
 
 
+def test_lone_quotes_are_letters_even_between_values_that_span_lines(spark, tmp_path, configured):
+    configured(SMALL_SPLITS)
+    random = Random(1)
+
+    def field():
+        if random.random() < 0.5:
+            return random.choice(['5" disk', 'ZÉ "TUDO', 'a""', ' "x"', "plain", ""])
+        value = "".join(random.choices(PARTS, k=random.choice([0, 1, 2, 3, 5] * 20 + [900])))
+        return '"' + value.replace('"', '""') + '"'
+
+    texts = {}
+    for separator in ",;\t":
+        records = [['a"', 'b"', "c"], *[[field() for _ in "abc"] for _ in range(400)]]
+        texts[separator] = "\n".join(map(separator.join, records))
+    expected = [
+        tuple(None if value in ("", "NA") else value for value in row)
+        for separator, text in texts.items()
+        for row in list(csv.reader(io.StringIO(text, newline=""), delimiter=separator))[1:]
+    ]
+    files = {f"f{number}": text.encode() for number, text in enumerate(texts.values())}
+    rows = scan_csv(spark, put(tmp_path, **files)).rows().coalesce(2).collect()
+    assert [row[:3] for row in sorted(rows, key=lambda row: row[3:6])] == expected
+
+
+def test_a_runaway_value_is_refused_before_one_task_gathers_it(
+    spark, tmp_path, configured, monkeypatch
+):
+    configured(SMALL_SPLITS)
+    monkeypatch.setattr(csv_scan, "RUNAWAY_BYTES", 2000)
+    folder = put(tmp_path, bad=b'a,b\n1,"2\n' + b"3,4\n" * 1000 + b'5,6"\n')
+    with pytest.raises(LayoutError, match="bad.csv leaves a quote open for over 2000 bytes"):
+        scan_csv(spark, folder)
+
+
 def test_each_file_votes_for_its_own_separator_and_encoding(spark, tmp_path):
     cases = {
         "quoted": (b'a,"OBS; NOTA; X"\n1,"2;3;4"\n', ",", "UTF-8", "1"),
@@ -141,3 +176,22 @@ def test_a_folder_is_converted_with_all_its_columns_and_reported(spark, tmp_path
     with pytest.raises(LayoutError, match="old.csv is not valid UTF-8"):
         recoding.recode_folder(spark, folder, out_dir, encoding="UTF-8")
     assert store.folder(recoding.RECODED_EXPORT) == export
+
+
+def test_broken_records_are_quarantined_whole_until_their_file_is_mended(
+    spark, tmp_path, store, out_dir
+):
+    content = 'a;b\n1;2\nsão\n3;"x\ny";4\n"5"6;7\n8;"open\n9;"z"\n10;11\n'.encode("latin-1")
+    folder = put(tmp_path / "in", kept=content)
+    rows = recoding.recode_folder(spark, folder, out_dir, quarantine=True)
+    assert_rows(rows.select("a", "b"), [("1", "2"), ("10", "11")])
+    broken = [
+        ("too_few_fields", "são"),
+        ("too_many_fields", '3;"x\ny";4'),
+        ("quoting", '"5"6;7'),
+        ("quoting", '8;"open\n9;"z"'),
+    ]
+    file = f"file:{folder}/kept.csv"
+    assert_rows(store.load(recoding.BROKEN_TABLE), [(file, *record) for record in broken])
+    recoding.recode_folder(spark, put(tmp_path / "in", kept=b"a;b\n1;2\n"), out_dir)
+    assert store.load(recoding.BROKEN_TABLE).isEmpty()
