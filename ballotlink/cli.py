@@ -16,7 +16,7 @@ from ballotlink.jobs import GROUPS, JOBS
 from ballotlink.layouts import TABLES
 from ballotlink.plans.registry import require_snapshot
 from ballotlink.session import build_session
-from ballotlink.sources.csv_scan import ENCODINGS, Dialect
+from ballotlink.sources.csv_scan import ENCODINGS, LATIN_1, Dialect
 from ballotlink.sources.importing import import_table
 from ballotlink.sources.store import Store
 from ballotlink.sources.tables import read_table
@@ -124,7 +124,7 @@ def _import(arguments: argparse.Namespace) -> None:
         arguments.table,
         arguments.data,
         dict(setting.partition("=")[::2] for setting in arguments.set),
-        Dialect(arguments.separator, arguments.encoding, arguments.multiline),
+        Dialect(arguments.separator, arguments.encoding, arguments.multiline, arguments.fallback),
     )
 
 
@@ -161,6 +161,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     load.add_argument("--separator", help="by default found for each file")
     load.add_argument("--encoding", choices=ENCODINGS, help="by default found for each file")
+    load.add_argument(
+        "--fallback", choices=ENCODINGS, default=LATIN_1, help="for files that are not UTF-8"
+    )
     load.add_argument(
         "--multiline",
         action=argparse.BooleanOptionalAction,

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from ballotlink.operators.columns import conform, named
 from ballotlink.operators.joins import left_join
+from ballotlink.session import shuffle_tasks
+from ballotlink.sources.folders import materialize
 
 
 def with_group_stats(rows: DataFrame, keys: Sequence[str], **stats: Column) -> DataFrame:
@@ -69,3 +71,16 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: str, band: Column) ->
         .withColumn("rank", within_band + F.coalesce("_shift", F.lit(0)))
         .drop("_band", "_shift")
     )
+
+
+def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add each row's position from 1 in the whole table, by columns that are unique together.
+
+    Every task numbers one range of the order, and only the sizes of the ranges meet. The ranges are
+    stored first, because Spark draws their borders anew whenever it computes them.
+    """
+    ranged = rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *order)
+    columns = F.struct("*"), F.struct(*order), F.spark_partition_id()
+    stored = materialize(ranged.select(*columns).toDF("row", "order", "range"))
+    ranked = with_rank(stored, [], "order", F.col("range"))
+    return ranked.select("row.*", F.col("rank").alias(name))

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from ballotlink.operators.columns import clean_names, quoted
 from ballotlink.operators.quality import counted, require_balance, require_same_rows, total
-from ballotlink.sources.csv_scan import SEPARATORS, Dialect, scan_csv
+from ballotlink.sources.csv_scan import LATIN_1, SEPARATORS, Dialect, scan_csv
 from ballotlink.sources.store import CURRENT, Store
 from ballotlink.sources.text_files import is_chosen, read_records, write_records
 
 RECODED_EXPORT = "exports/recoded_csv"
 FILE_REPORT = "reports/recoded_files"
 BROKEN_TABLE = "broken_records"
+REFUSED_TABLE = "refused_files"
 SOURCE_HEADINGS = ("source_separator", "source_encoding")
 
 
@@ -29,6 +30,7 @@ def recode_folder(
     separator: str | None = None,
     encoding: str | None = None,
     multiline: bool = True,
+    fallback: str = LATIN_1,
     quarantine: bool = False,
 ) -> DataFrame:
     """Convert CSV files of unknown separators and encodings to comma-separated UTF-8.
@@ -38,11 +40,13 @@ def recode_folder(
     came in. It replaces the last one, together with a report per file, only if it reads back
     exactly. The records are returned as read back, under clean column names.
 
-    A record that does not fit its header stops the job. With ``quarantine`` it is saved whole among
-    the broken records instead, and those and the converted ones must add up to the files' records.
+    A record that does not fit its header stops the job, and so does a file that cannot be read.
+    With ``quarantine`` the record is saved whole among the broken records instead, and the file is
+    listed among the refused ones. Broken and converted records must add up to those of the files.
     """
     chosen = is_chosen("_metadata.file_name", include, exclude)
-    scan = scan_csv(spark, folder, chosen, Dialect(separator, encoding, multiline))
+    dialect = Dialect(separator, encoding, multiline, fallback)
+    scan = scan_csv(spark, folder, chosen, dialect, skip_refused=quarantine)
     files = _with_plain_paths(scan.files()).replace(SEPARATORS, subset="separator")
     broken = _with_plain_paths(scan.broken() if quarantine else scan.broken().limit(0))
     headings = [*scan.headings.values(), *SOURCE_HEADINGS]
@@ -59,6 +63,7 @@ def recode_folder(
             RECODED_EXPORT, CURRENT, lambda path: write_records(watched, path, ",", headings)
         )
         (n_records,) = store.save(files, FILE_REPORT).agg(total("n_records")).first()
+        store.save(_with_plain_paths(scan.refused), REFUSED_TABLE)
         n_broken = store.save(broken, BROKEN_TABLE).count()
         require_balance(n_records, {"converted": written.get["rows"], "broken": n_broken}, folder)
         converted = read_records(spark, export, rows.schema).select(*map(quoted, rows.columns))

@@ -22,8 +22,9 @@ from ballotlink.operators.groups import with_group_stats
 from ballotlink.operators.joins import join, left_join
 from ballotlink.operators.quality import count_values
 from ballotlink.plans.terms import REGISTRY
-from ballotlink.sources.csv_scan import Dialect, scan_csv
+from ballotlink.sources.csv_scan import LATIN_1, Dialect, scan_csv
 from ballotlink.sources.folders import materialize
+from ballotlink.sources.importing import numbered_rows
 from ballotlink.sources.lineage import EMPTY_VERSION, content_version
 from ballotlink.sources.store import Store
 from ballotlink.sources.tables import read_table
@@ -190,9 +191,10 @@ def import_extracts(
     separator: str | None = None,
     encoding: str | None = None,
     multiline: bool = True,
+    fallback: str = LATIN_1,
 ) -> DataFrame:
     """Import a folder of the court's CSV extracts, chosen by name, as one snapshot per label."""
-    dialect = Dialect(separator, encoding, multiline)
+    dialect = Dialect(separator, encoding, multiline, fallback)
     rows = read_csv_folder(spark, folder, TABLES["registry"], include, exclude, dialect)
     return Store(spark, out_dir).save_each(rows, "registry", "snapshot_label")
 
@@ -207,22 +209,22 @@ def import_download(
     separator: str | None = None,
     encoding: str | None = None,
     multiline: bool = True,
+    fallback: str = LATIN_1,
 ) -> DataFrame:
     """Import the court's download as it comes: a folder per day, with files of any layout.
 
     The label is the name of a file's folder, after any ``=``. Columns that the jobs do not know are
-    kept, and rows get IDs above those of the days imported before.
+    kept. Rows get IDs in the order of the files, above those of the days imported before.
     """
     chosen = is_chosen("_metadata.file_name", include, exclude)
-    scan = scan_csv(spark, folder, chosen, Dialect(separator, encoding, multiline))
+    scan = scan_csv(spark, folder, chosen, Dialect(separator, encoding, multiline, fallback))
     scan.require_columns(REGISTRY_COLUMNS)
     parent = F.expr("url_decode(replace(split_part(_file, '/', -2), '+', '%2B'))")
 
     def save(store: Store) -> DataFrame:
         earlier = store.load_many("registry", store.labels("registry"), TABLES["registry"])
-        first_id = (earlier.agg(F.max("row_id")).first()[0] or 0) + 1
-        numbered = scan.rows().select(
-            (first_id + F.monotonically_increasing_id()).alias("row_id"),
+        numbered = numbered_rows(scan, earlier.agg(F.max("row_id")).first()[0] or 0).select(
+            "row_id",
             F.substring_index(parent, "=", -1).alias("snapshot_label"),
             *[quoted(name) for name in scan.headings if name not in ("row_id", "snapshot_label")],
         )

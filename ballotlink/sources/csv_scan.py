@@ -12,7 +12,8 @@ Parsing", SIGMOD 2019), and a prefix scan over a file's splits tells each where
 The first pass sums up each split: those two facts, whether it is valid UTF-8, its first line, and
 how steadily each possible separator occurs outside quotes. Only the splits that values of several
 lines touch are shuffled, to join their lines into records. The sums per file give its encoding and
-its separator. Files stay rows of a table, and only distinct headers are collected.
+its separator. Files stay rows of a table, the refused ones too, and only distinct headers are
+collected.
 
 The second pass cuts the records of all layouts into fields, with built-in expressions.
 """
@@ -20,6 +21,7 @@ The second pass cuts the records of all layouts into fields, with built-in expre
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -35,7 +37,7 @@ from ballotlink.sources.folders import materialize
 NULL_TOKEN = "NA"
 # The separators that can be found; the earlier one wins a tie.
 SEPARATORS = {",": "comma", ";": "semicolon", "\t": "tab"}
-ENCODINGS = UTF_8, LATIN_1 = "UTF-8", "Latin-1"
+ENCODINGS = UTF_8, LATIN_1, WINDOWS_1252 = "UTF-8", "Latin-1", "Windows-1252"
 # A value that fills whole splits of more bytes than this is taken for a quote left open by mistake.
 RUNAWAY_BYTES = 2**26
 
@@ -44,17 +46,36 @@ _LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 _SPLIT = ("file", "start", "split")
 _LAYOUTS = "layout long, separator string, width int, positions array<int>"
 _OPEN_VALUE = '"(?:[^"]++|"")*+'
+# Where Latin-1 has control codes, Windows-1252 has signs such as curly quotes, or else nothing.
+_WINDOWS_SIGNS = {chr(code): bytes([code]).decode("cp1252", "ignore") for code in range(0x80, 0xA0)}
+# A first line with which a file tells spreadsheet programs its separator.
+_HINT = "sep="
 
 
 class Dialect(NamedTuple):
     """What the caller knows about the files; whatever is None is found for each file.
 
     Without ``multiline`` every line is a record, so a quote left open spoils only its own line.
+    ``fallback`` is the encoding that is found for a file that is not valid UTF-8.
     """
 
     separator: str | None = None
     encoding: str | None = None
     multiline: bool = True
+    fallback: str = LATIN_1
+
+    @property
+    def separators(self) -> list[str]:
+        """The separators that a file may have."""
+        return list(self.separator or SEPARATORS)
+
+    def validate(self) -> None:
+        """Raise a ``JobError`` for an unknown encoding or an impossible separator."""
+        for encoding in (self.encoding or UTF_8, self.fallback):
+            if encoding not in ENCODINGS:
+                raise JobError(f"the encoding must be one of {ENCODINGS}, not {encoding!r}")
+        if len(self.separator or ",") != 1 or self.separator in ('"', "\r", "\n"):
+            raise JobError(f"{self.separator!r} cannot be a separator")
 
 
 class Layout(NamedTuple):
@@ -100,9 +121,25 @@ def _has_text() -> Column:
     return ~F.col("value").isin("", "\r")
 
 
+def _as_latin(raw: str) -> Column:
+    return F.decode(F.col(raw).cast("binary"), "ISO-8859-1")
+
+
+def _has_unassigned_byte(dialect: Dialect) -> Column:
+    """Whether a line rules out Windows-1252, where a file could be taken for that."""
+    unassigned = _escaped(code for code, sign in _WINDOWS_SIGNS.items() if not sign)
+    is_possible = (dialect.encoding or dialect.fallback) == WINDOWS_1252
+    return F.lit(is_possible) & _as_latin("value").rlike(f"[{unassigned}]")
+
+
 def _decoded(raw: str) -> Column:
     """A record's bytes as text, without the carriage return of its line end."""
-    text = F.expr(f"if(encoding = '{LATIN_1}', decode(binary({raw}), 'ISO-8859-1'), {raw})")
+    codes = "".join(code for code, sign in _WINDOWS_SIGNS.items() if sign)
+    text = (
+        F.when(F.col("encoding") == UTF_8, F.col(raw))
+        .when(F.col("encoding") == LATIN_1, _as_latin(raw))
+        .otherwise(F.translate(_as_latin(raw), codes, "".join(_WINDOWS_SIGNS.values())))
+    )
     return F.when(F.col(raw).endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
@@ -127,7 +164,7 @@ def _lines(spark: SparkSession, path: str, chosen: Column, dialect: Dialect) ->
     if spark.conf.get(_LEAST_SPLITS, None) is None:
         spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(chosen)
-    value, separators = F.col("value"), dialect.separator or SEPARATORS
+    value, separators = F.col("value"), dialect.separators
     has_quote = value.contains('"') & F.lit(dialect.multiline)
     return lines.select(
         F.col("_metadata.file_path").alias("file"),
@@ -140,7 +177,7 @@ def _lines(spark: SparkSession, path: str, chosen: Column, dialect: Dialect) ->
     )
 
 
-def _tally(lines: DataFrame) -> DataFrame:
+def _tally(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """Per split, the sums from which its place among the quotes and its file's dialect follow.
 
     A line that ends alike wherever it starts settles the state. After the last such line, only the
@@ -148,7 +185,10 @@ def _tally(lines: DataFrame) -> DataFrame:
     """
     bare = with_computed(lines, bare=_bare("value"))
     counts = [_count_of(separator, "bare").cast("double") for separator in SEPARATORS]
-    text_line = F.when(_has_text(), F.col("line"))
+    hinted = [*SEPARATORS, *dialect.separators]
+    is_hint = F.col("value").isin([_HINT + mark + end for mark in hinted for end in ("", "\r")])
+    hint_line = F.when(is_hint, F.col("line"))
+    text_line = F.when(_has_text() & ~is_hint, F.col("line"))
     splits = bare.groupBy(*_SPLIT).agg(
         F.min("line").alias("first_line"),
         F.max("line").alias("last_line"),
@@ -157,11 +197,14 @@ def _tally(lines: DataFrame) -> DataFrame:
         F.expr("min(line) FILTER (WHERE NOT stays) AS closing_line"),
         F.expr("max(struct(line, opens)) FILTER (WHERE opens = stays) AS settled"),
         F.expr("collect_list(line) FILTER (WHERE opens AND NOT stays) AS flips"),
-        F.count(text_line).alias("n_texts"),
+        F.count_if(_has_text()).alias("n_texts"),
+        F.min(hint_line).alias("hint_line"),
+        F.min_by("value", hint_line).alias("hint"),
         F.min(text_line).alias("head_line"),
         F.min_by("value", text_line).alias("head"),
         # With a set among them, Spark keeps these aggregates in a hash table and sorts no line.
         F.array_min(F.collect_set(F.is_valid_utf8("value"))).alias("is_utf8"),
+        F.count_if(_has_unassigned_byte(dialect)).alias("n_unassigned"),
         F.array(*[F.sum(count) for count in counts]).alias("sums"),
         F.array(*[F.sum(count * count) for count in counts]).alias("squares"),
     )
@@ -205,6 +248,16 @@ def _placed(splits: DataFrame) -> DataFrame:
     )
 
 
+def _without(splits: DataFrame, files: DataFrame) -> DataFrame:
+    """The splits, with those of some files passed off as blank so that nothing reads them."""
+    marked = splits.join(files.select("file", F.lit(True).alias("is_out")), "file", "left")
+    blank = {
+        "is_tangled": F.expr("is_tangled AND is_out IS NULL"),
+        "n_texts": F.expr("if(is_out, 0, n_texts)"),
+    }
+    return marked.withColumns(blank).drop("is_out")
+
+
 def _as_surveyed(lines: DataFrame, splits: DataFrame) -> DataFrame:
     """The lines with the columns of their split; it is an error if they differ from the survey."""
     is_same = F.expr("line BETWEEN surveyed.first_line AND surveyed.last_line")
@@ -269,19 +322,30 @@ def _described(splits: DataFrame, dialect: Dialect) -> DataFrame:
     def summed(name: str) -> Column:
         return F.array(*[F.sum(F.get(name, at)) for at in range(len(SEPARATORS))]).alias(name)
 
+    def first(name: str) -> Column:
+        found = f"struct(start, {name}_line AS line, {name} AS value)"
+        return F.expr(f"min({found}) FILTER (WHERE {name} IS NOT NULL) AS first_{name}")
+
     files = splits.where("n_texts > 0").groupBy("file").agg(
-        *[F.min_by(name, "start").alias(name) for name in ("head", "head_line")],
-        F.sum("n_texts").alias("n_texts"),
+        first("head"),
+        first("hint"),
+        *[F.sum(name).alias(name) for name in ("n_texts", "n_unassigned")],
         F.min("is_utf8").alias("is_utf8"),
         summed("sums"),
         summed("squares"),
     )
-    encoding = dialect.encoding or F.when(F.col("is_utf8"), UTF_8).otherwise(LATIN_1)
+    # After the header, a line that looks like a hint is a record.
+    hint = F.expr("if(first_hint < first_head, first_hint, NULL)")
+    files = files.withColumns({"hint": hint, "head": F.col("first_head.value")})
+    files = files.where("head IS NOT NULL")
+    separator = F.coalesce(F.substring("hint.value", len(_HINT) + 1, 1), _elected())
+    encoding = dialect.encoding or F.when(F.col("is_utf8"), UTF_8).otherwise(dialect.fallback)
     headed = with_computed(files.withColumn("encoding", F.lit(encoding)), header=_decoded("head"))
-    headed = with_computed(headed, bare_header=_bare("header", dialect.separator or SEPARATORS))
-    headed = with_computed(headed, separator=F.lit(dialect.separator or _elected()))
+    headed = with_computed(headed, bare_header=_bare("header", dialect.separators))
+    headed = with_computed(headed, separator=F.lit(dialect.separator or separator))
     faults = {
         f"is not valid {UTF_8}": (F.col("encoding") == UTF_8) & ~F.col("is_utf8"),
+        f"is not valid {WINDOWS_1252}": F.expr(f"encoding = '{WINDOWS_1252}' AND n_unassigned > 0"),
         f"is neither {UTF_8} nor {LATIN_1} text": F.col("header").contains("\0"),
         "ends its lines without a line feed": F.col("bare_header").contains("\r"),
         "has a broken header": ~_is_whole("header"),
@@ -290,19 +354,20 @@ def _described(splits: DataFrame, dialect: Dialect) -> DataFrame:
         "file",
         "separator",
         "encoding",
-        (F.col("n_texts") - 1).alias("n_records"),
+        F.expr("n_texts - if(hint IS NULL, 1, 2) AS n_records"),
         F.transform("fields", unquoted).alias("names"),
         F.xxhash64("separator", "header").alias("layout"),
-        "head_line",
+        F.array_compact(F.array("hint.line", "first_head.line")).alias("head_lines"),
         first_that_applies(faults).alias("fault"),
     )
 
 
 @dataclass(frozen=True)
 class CsvScan:
-    """Files that have been surveyed by :func:`scan_csv`."""
+    """Files that :func:`scan_csv` has surveyed, and the ``file`` and ``fault`` of those refused."""
 
     layouts: Sequence[Layout]
+    refused: DataFrame
     described: DataFrame
     splits: DataFrame
     lines: DataFrame
@@ -366,13 +431,13 @@ class CsvScan:
 
     @cached_property
     def _parsed(self) -> DataFrame:
-        dialects = self.described.select("file", "layout", "encoding", "head_line")
+        dialects = self.described.select("file", "layout", "encoding", "head_lines")
         splits = self.splits.select("file", "split", "first_line", "last_line", "is_tangled")
         places = materialize(splits.join(dialects, "file", "left").drop("file"))
         records = _as_surveyed(self.lines, places).where("NOT is_tangled")
         if self.stitched is not None:
             records = records.unionByName(self.stitched.join(places, "split"))
-        records = records.where(_has_text() & (F.col("line") != F.col("head_line")))
+        records = records.where(_has_text() & ~F.array_contains("head_lines", F.col("line")))
         parsed = with_computed(records.join(self._layout_table(), "layout"), text=_decoded("value"))
         faults = {
             "quoting": ~_is_whole("text"),
@@ -392,36 +457,49 @@ class CsvScan:
         return _with_pattern(literal_table(self.lines.sparkSession, entries, schema))
 
 
+def _refuse_first(files: DataFrame) -> None:
+    if found := files.orderBy("file", "fault").first():
+        raise LayoutError(f"{unquote(found.file)} {found.fault}")
+
+
 def scan_csv(
-    spark: SparkSession, path: str, chosen: Column | None = None, dialect: Dialect = Dialect()
+    spark: SparkSession,
+    path: str,
+    chosen: Column | None = None,
+    dialect: Dialect = Dialect(),
+    *,
+    skip_refused: bool = False,
 ) -> CsvScan:
     """Survey a file, or the ``chosen`` ones under a folder; that test may use ``_metadata``.
 
-    A file is UTF-8 if all of it is valid as such, and else Latin-1. Its first line with any text is
-    its header; a byte order mark and empty lines are not data. A file that is invalid in a stated
-    encoding, leaves a quote open or has no readable header raises a ``LayoutError``, so no
-    character is ever replaced. The files must stay as they are until their rows have been read.
+    A file is UTF-8 if all of it is valid as such, and else in the dialect's fallback. Its first
+    line with any text is its header, or a hint such as ``sep=;`` that settles the vote. A byte
+    order mark and empty lines are not data. The files must not change until their rows are read.
+
+    A file that is invalid in its encoding, leaves a quote open or has no readable header is refused
+    with a ``LayoutError``, so no character is ever replaced. With ``skip_refused`` it is listed and
+    left out whole instead, as long as any other file can be read.
     """
-    if dialect.encoding not in (None, *ENCODINGS):
-        raise JobError(f"the encoding must be one of {ENCODINGS}, not {dialect.encoding!r}")
-    if len(dialect.separator or ",") != 1 or dialect.separator in ('"', "\r", "\n"):
-        raise JobError(f"{dialect.separator!r} cannot be a separator")
+    dialect.validate()
     lines = _lines(spark, path, F.lit(True) if chosen is None else chosen, dialect)
-    splits = materialize(_placed(_tally(lines)))
-    worst = "min(struct(file, fault)) FILTER (WHERE fault IS NOT NULL)"
-    unclosed, is_tangled = splits.selectExpr(worst, "any(is_tangled)").first()
-    if unclosed:
-        raise LayoutError(f"{unquote(unclosed.file)} {unclosed.fault}")
+    splits = materialize(_placed(_tally(lines, dialect)))
+    unclosed = splits.where("fault IS NOT NULL").groupBy("file").agg(F.max("fault").alias("fault"))
+    n_unclosed, is_tangled = splits.selectExpr("count(fault)", "any(is_tangled)").first()
+    if n_unclosed:
+        if not skip_refused:
+            _refuse_first(unclosed)
+        splits = materialize(_without(splits, unclosed))
     stitched, tallies = None, splits.where("NOT is_tangled")
     if is_tangled:
         stitched = _stitched(lines, splits)
-        tallies = tallies.unionByName(_tally(stitched), allowMissingColumns=True)
-    described, layouts = materialize(_described(tallies, dialect)), []
-    distinct = described.groupBy("layout", "separator", "names", "fault").agg(F.min("file"))
-    for *layout, fault, file in sorted(distinct.collect(), key=lambda found: found[-1]):
-        if fault:
-            raise LayoutError(f"{unquote(file)} {fault}")
-        layouts.append(Layout(*layout, unquote(file)))
-    if not layouts:
+        tallies = tallies.unionByName(_tally(stitched, dialect), allowMissingColumns=True)
+    described = materialize(_described(tallies, dialect))
+    refused = unclosed.union(described.where("fault IS NOT NULL").select("file", "fault"))
+    # All refused files make one row, since each may start with other rubbish.
+    header = F.expr("if(fault IS NULL, struct(layout, separator, names), NULL)")
+    distinct = sorted(described.groupBy(header).agg(F.min("file")).collect(), key=itemgetter(1))
+    layouts = [Layout(*layout, unquote(file)) for layout, file in distinct if layout]
+    if not layouts or (len(layouts) < len(distinct) and not skip_refused):
+        _refuse_first(refused)
         raise MissingInputError(f"no file to read in {path}")
-    return CsvScan(layouts, described, splits, lines, stitched)
+    return CsvScan(layouts, refused, described.where("fault IS NULL"), splits, lines, stitched)

@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlink.errors import JobError
 from ballotlink.layouts import TABLES
+from ballotlink.operators.groups import with_position
 from ballotlink.sources.batch_files import files_of
-from ballotlink.sources.csv_scan import Dialect, scan_csv
+from ballotlink.sources.csv_scan import CsvScan, Dialect, scan_csv
+from ballotlink.sources.folders import materialize
 from ballotlink.sources.store import Store
 
 # The tables that arrive one day at a time, and the column that names the day.
@@ -25,9 +27,17 @@ OPTIONAL_COLUMNS = {
 _LINE_BITS = 33
 
 
-def _numbered(listing: DataFrame) -> DataFrame:
-    """Number files or splits from 1. There are no more of them than Spark lists to plan a scan."""
-    return listing.withColumn("listed_as", F.count("*").over(Window.orderBy(*listing.columns)))
+def numbered_rows(scan: CsvScan, after_row_id: int = 0) -> DataFrame:
+    """A scan's rows with a ``row_id`` that rises, with gaps, by file name and position in the file.
+
+    It follows from where a record lies, so a task that is run again gives the same numbers.
+    """
+    splits = scan.splits.selectExpr("file AS _file", "start AS _start")
+    # Once stored, the numbers have a known size, and so need not make Spark shuffle the records.
+    numbers = materialize(with_position(splits, splits.columns, "_split"))
+    rows = scan.rows().join(numbers, splits.columns)
+    row_id = after_row_id + F.shiftleft("_split", _LINE_BITS) + F.col("_line")
+    return rows.withColumn("row_id", row_id).drop("_split")
 
 
 def table_from_csv(
@@ -50,19 +60,16 @@ def table_from_csv(
     supplied = filled.keys() if is_numbered else {*filled, "row_id"}
     scan.require_columns([name for name in TABLES[table].names if name not in supplied])
     absent = filled.keys() - scan.headings.keys()
-    rows = scan.rows().withColumns({name: F.lit(filled[name]) for name in absent})
-    if not is_numbered:
-        row_id = after_row_id + F.shiftleft("listed_as", _LINE_BITS) + F.col("_line")
-        splits = _numbered(scan.splits.selectExpr("file AS _file", "start AS _start"))
-        rows = rows.join(splits, ["_file", "_start"]).withColumn("row_id", row_id)
+    rows = scan.rows() if is_numbered else numbered_rows(scan, after_row_id)
+    rows = rows.withColumns({name: F.lit(filled[name]) for name in absent - {"row_id"}})
     return rows.select(*[F.col(field.name).cast(field.dataType) for field in TABLES[table]])
 
 
 def table_from_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty files of a folder as the ``batch_files`` table, numbered by arrival."""
     files = files_of(spark.read.load(folder, "binaryFile"))
-    listing = _numbered(files.select("modified_at", "file_name"))
-    ids = listing.select("file_name", F.col("listed_as").alias("file_id"))
+    listing = files.select("modified_at", "file_name")
+    ids = with_position(listing, listing.columns, "file_id").drop("modified_at")
     return files.join(ids, "file_name").select(*TABLES["batch_files"].names)
 
 

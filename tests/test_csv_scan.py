@@ -1,6 +1,7 @@
 """CSV of unknown dialect against Python's reader. All contents, broken ones too, are made up."""
 
 import csv
+import gzip
 import io
 from collections import Counter
 from pathlib import Path
@@ -10,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ballotlink.errors import JobError, LayoutError
-from ballotlink.plans import recoding
+from ballotlink.layouts import REGISTRY_COLUMNS
+from ballotlink.operators.groups import with_position
+from ballotlink.plans import recoding, registry
 from ballotlink.sources import csv_scan
 from ballotlink.sources.csv_scan import Dialect, scan_csv
 from tests.support import assert_rows
@@ -123,7 +126,7 @@ def test_what_the_caller_states_overrides_the_finding(spark, tmp_path):
     folder = put(tmp_path, one='a,b|c\né,2|5" disk\n'.encode())
     rows = scan_csv(spark, folder, dialect=Dialect("|", "Latin-1", multiline=False)).values()
     assert [row.asDict() for row in rows.collect()] == [{"a_b": "Ã©,2", "c": '5" disk'}]
-    for dialect in (Dialect("||"), Dialect(encoding="UTF-16")):
+    for dialect in (Dialect("||"), Dialect(encoding="UTF-16"), Dialect(fallback="UTF-16")):
         with pytest.raises(JobError):
             scan_csv(spark, folder, dialect=dialect)
 
@@ -132,6 +135,7 @@ def test_what_the_caller_states_overrides_the_finding(spark, tmp_path):
     ("content", "encoding", "message"),
     [
         (b"a,b\n\xe9,1\n", "UTF-8", "is not valid UTF-8"),
+        (b"a,b\n\x81,1\n", "Windows-1252", "is not valid Windows-1252"),
         (b'a,b\n1,"2\n3,4\n', None, "leaves a quote open"),
         ("a,b\n1,2\n".encode("utf-16"), None, "is neither"),
         (b'"a"x,b\n1,2\n', None, "has a broken header"),
@@ -195,3 +199,69 @@ def test_broken_records_are_quarantined_whole_until_their_file_is_mended(
     assert_rows(store.load(recoding.BROKEN_TABLE), [(file, *record) for record in broken])
     recoding.recode_folder(spark, put(tmp_path / "in", kept=b"a;b\n1;2\n"), out_dir)
     assert store.load(recoding.BROKEN_TABLE).isEmpty()
+
+
+def test_unreadable_files_are_listed_and_left_out_whole_while_the_others_are_converted(
+    spark, tmp_path, store, out_dir, configured
+):
+    configured(SMALL_SPLITS)
+    unreadable = {
+        "open": (b"a,lost\n" + b"1,2\n" * 400 + b'3,"4\n' + b"5,6\n" * 400, "leaves a quote open"),
+        "wide": ("a,b\n1,2\n".encode("utf-16"), "is neither UTF-8 nor Latin-1 text"),
+        "headless": (b'"a"x,b\n1,"2\n3"\n', "has a broken header"),
+    }
+    contents = {name: content for name, (content, _) in unreadable.items()}
+    folder = put(tmp_path / "in", **contents)
+    with pytest.raises(LayoutError, match="headless.csv has a broken header"):
+        scan_csv(spark, folder, skip_refused=True)
+    put(tmp_path / "in", good=b'a;b\n7;"x\ny"\n8;9\n')
+    rows = recoding.recode_folder(spark, folder, out_dir, quarantine=True)
+    assert_rows(rows, [("7", "x\ny", "semicolon", "UTF-8"), ("8", "9", "semicolon", "UTF-8")])
+    refused = [(f"file:{folder}/{name}.csv", fault) for name, (_, fault) in unreadable.items()]
+    assert_rows(store.load(recoding.REFUSED_TABLE), refused)
+    assert store.load(recoding.FILE_REPORT).count() == 1
+    assert store.load(recoding.BROKEN_TABLE).isEmpty()
+
+
+def test_windows_signs_are_decoded_only_in_the_files_that_are_not_utf_8(spark, tmp_path):
+    signs = bytes(range(0x80, 0x100)).decode("cp1252", "ignore")
+    # In UTF-8 the letter Á has a byte that Windows-1252 leaves unassigned.
+    folder = put(tmp_path, old=f"nome\nD’ÁVILA\n{signs}".encode("cp1252"), new="nome\nÁ’".encode())
+    rows = scan_csv(spark, folder, dialect=Dialect(fallback="Windows-1252")).rows()
+    expected = [("D’ÁVILA", "Windows-1252"), (signs, "Windows-1252"), ("Á’", "UTF-8")]
+    assert_rows(rows.select("nome", "_encoding"), expected)
+
+
+def test_a_hint_before_the_header_settles_the_vote_and_is_no_record(spark, tmp_path):
+    folder = put(
+        tmp_path,
+        tied=b"sep=;\r\na;b,c\r\n1,5;2\r\n",
+        marked=b'\xef\xbb\xbfsep=\t\n\na\tb,c\n"x\ny"\t3\n',
+        late=b"a;b c\nsep=;\n",
+        bare=b"sep=,\n",
+    )
+    scan = scan_csv(spark, folder)
+    assert_rows(scan.values(), [("1,5", "2"), ("x\ny", "3"), ("sep=", None)])
+    assert_rows(scan.files().select("separator", "n_records"), [(";", 1), ("\t", 1), (";", 1)])
+
+
+def test_a_download_is_numbered_in_the_order_of_its_files_and_records(
+    spark, tmp_path, out_dir, configured
+):
+    def extract(numbers):
+        rows = [[*REGISTRY_COLUMNS, n, "two\nlines" if n % 20 == 3 else ""] for n in numbers]
+        return as_csv([[*REGISTRY_COLUMNS, "n", "note"], *rows], ";", "\n", "UTF-8")
+
+    configured(SMALL_SPLITS)
+    folder = put(tmp_path / "1309", a=extract(range(5)), c=extract(range(20, 60)))
+    (tmp_path / "1309" / "b.csv.gz").write_bytes(gzip.compress(extract(range(5, 20))))
+    rows = registry.import_download(spark, folder, out_dir, include="csv").orderBy("row_id")
+    assert [int(row.n) for row in rows.collect()] == list(range(60))
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 1000])
+def test_positions_run_through_all_ranges_without_a_gap(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("nullif(id % 3, 0) AS rank", "-id AS row")
+    ordered = sorted(rows.collect(), key=lambda row: (row.rank or 0, row.row))
+    expected = [(*row, position) for position, row in enumerate(ordered, start=1)]
+    assert_rows(with_position(rows, ["rank", "row"], "position"), expected)
