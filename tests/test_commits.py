@@ -1,6 +1,9 @@
 """Several writers on one store, transactions, and earlier states."""
 
+import subprocess
+import sys
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +11,8 @@ from ballotlink.errors import ConflictError
 from ballotlink.session import side_by_side
 from ballotlink.sources import commits
 from ballotlink.sources.store import Store
+from tests import rival_writer
+from tests.support import assert_rows, frame
 
 
 def add_one(store):
@@ -26,6 +31,20 @@ def test_writers_that_race_for_the_same_commits_lose_no_update(spark, store, out
     ]
 
 
+def test_two_applications_that_share_only_the_folder_lose_no_update(spark, store, out_dir):
+    store.save_json({"entries": []}, "journal")
+    rival_writer.TABLE.replace(store, frame(spark, "k string, v string", ("old", "kept")))
+    command = [sys.executable, "-m", rival_writer.__name__, out_dir, "theirs"]
+    with subprocess.Popen(command, cwd=Path(__file__).parents[1], stdout=subprocess.PIPE) as rival:
+        assert b"ready\n" in rival.stdout
+        rival_writer.write(store, "ours")
+        assert rival.wait(timeout=300) == 0
+    entries = [(name, n) for name in ("ours", "theirs") for n in range(rival_writer.N_ENTRIES)]
+    assert_rows(store.load_json("journal")["entries"], entries)
+    rows = [("old", "kept"), ("ours", "merged"), ("theirs", "merged")]
+    assert_rows(rival_writer.TABLE.read(store), rows)
+
+
 def test_a_number_that_is_taken_at_the_last_moment_stays_with_its_owner(store):
     slow, fast = (commits.CommitLog(store.root / "_log") for _ in range(2))
     slow.state()
