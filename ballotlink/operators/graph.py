@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ballotlink.operators.groups import with_group_stats
 from ballotlink.operators.joins import left_join
 from ballotlink.operators.quality import counted
-from ballotlink.sources.folders import materialize
+from ballotlink.sources.folders import materialize, release
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -43,6 +43,7 @@ def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
         stepped = _small_star(_large_star(current))
         merged = stepped.groupBy("high", "low").agg(F.max("moved").alias("moved"))
         merged, counts = counted(merged, {"moved": F.col("moved")})
-        current = materialize(merged.drop("moved"))
+        current, finished = materialize(merged.drop("moved")), current
+        release(finished)
         if not counts.get["moved"]:
             return current.toDF("node", "component")
