@@ -5,9 +5,13 @@ filter of the other table's keys sends each row one of two ways: a row that it r
 where it lies, and only the rest take part in an exact join. The filter costs two bytes a key, so it
 serves for tables that are far too large to broadcast. A key's bits lie in one 64-bit word, which
 makes the test one lookup in generated code (Putze, Sanders and Singler, WEA 2007).
+
+The filter never exceeds its byte limit. More keys share it with fewer bits each, which only lets
+more rows through to the exact join.
 """
 
-from typing import NamedTuple
+from math import comb, exp
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +25,8 @@ MAX_FILTER_BYTES = 2**25
 
 # These let about one in two hundred absent keys pass.
 _KEYS_PER_WORD, _BITS_PER_KEY = 4, 5
+# A filter that lets more of the absent keys pass is not worth a second reading of the rows.
+_WORST_PASS_RATE = 0.5
 
 
 class Sifted(NamedTuple):
@@ -30,40 +36,74 @@ class Sifted(NamedTuple):
     absent: DataFrame
 
 
-def _word(n_words: int) -> Column:
-    return (F.shiftrightunsigned("_hash", 6 * _BITS_PER_KEY) % n_words).cast("int")
+class FilterShape(NamedTuple):
+    """The share of absent keys that a filter lets pass, the bits that a key sets, and its words."""
+
+    pass_rate: float
+    n_bits: int
+    n_words: int
+
+    @classmethod
+    def best_for(cls, n_keys: int, max_bytes: int) -> Self:
+        """The most selective filter within ``max_bytes``; everything passes one without words."""
+        n_words = min(1 + n_keys // _KEYS_PER_WORD, max_bytes // 8)
+        if not n_words:
+            return cls(1.0, 0, 0)
+        choices = range(1, _BITS_PER_KEY + 1)
+        return min(cls(_pass_rate(n_keys / n_words, n_bits), n_bits, n_words) for n_bits in choices)
+
+    def word(self) -> Column:
+        """The number of the word in which a ``_hash`` lies."""
+        return (F.shiftrightunsigned("_hash", 6 * _BITS_PER_KEY) % self.n_words).cast("int")
+
+    def bits(self) -> Column:
+        """The bits that a ``_hash`` sets in its word."""
+        bits = [f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(self.n_bits)]
+        return F.expr(" | ".join(bits))
+
+
+def _pass_rate(keys_per_word: float, n_bits: int) -> float:
+    """By inclusion and exclusion over the bits left unset by a Poisson number of keys."""
+    spared = (63 / 64) ** n_bits
+    return sum(
+        (-1) ** n * comb(n_bits, n) * exp(keys_per_word * (spared**n - 1))
+        for n in range(n_bits + 1)
+    )
 
 
-def _bits() -> Column:
-    bits = [f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(_BITS_PER_KEY)]
-    return F.expr(" | ".join(bits))
+def _shape_for(keys: DataFrame, max_bytes: int) -> FilterShape:
+    """Rows are cheap to count; only if they would crowd the filter are their repeats discounted."""
+    n_keys = keys.count()
+    if 8 * n_keys > _KEYS_PER_WORD * max_bytes:
+        (n_keys,) = keys.agg(F.approx_count_distinct(F.xxhash64("*"))).first()
+    return FilterShape.best_for(n_keys, max_bytes)
 
 
-def _filter_of(keys: DataFrame, n_words: int) -> Column:
+def _filter_of(keys: DataFrame, shape: FilterShape) -> Column:
     """The filter as an array. Tasks merge their bits, and no more than the array is collected."""
     hashes = with_computed(keys, _hash=F.xxhash64("*"))
-    filled = hashes.groupBy(_word(n_words)).agg(F.bit_or(_bits())).toArrow()
-    words = np.zeros(n_words, np.int64)
+    filled = hashes.groupBy(shape.word()).agg(F.bit_or(shape.bits())).toArrow()
+    words = np.zeros(shape.n_words, np.int64)
     words[filled[0].to_numpy()] = filled[1].to_numpy()
     # A subquery is sent to the tasks like a literal, but is not spelt out in the plan's text.
-    one_row = pa.table({"words": pa.ListArray.from_arrays([0, n_words], words)})
+    one_row = pa.table({"words": pa.ListArray.from_arrays([0, len(words)], words)})
     return keys.sparkSession.createDataFrame(one_row).scalar()
 
 
 def sift(rows: DataFrame, other: DataFrame, on: Keys, max_bytes: int = MAX_FILTER_BYTES) -> Sifted:
     """Part the rows without a shuffle. Two missing values count as equal.
 
-    If the other table needs a filter above ``max_bytes``, or has keys of other types, none is built
-    and all rows are doubtful. Both tables are read twice, so they should come from storage.
+    If a filter of ``max_bytes`` would let most absent keys pass, or the tables' keys have different
+    types, none is built and all rows are doubtful. Both tables are read more than once, so they
+    should come from storage.
     """
     names = key_names(on)
     own, keys = conform(rows, list(names)), conform(other, list(names.values()))
-    n_words = 1 + keys.count() // _KEYS_PER_WORD
     hashes_agree = all(ours[1] == theirs[1] for ours, theirs in zip(own.dtypes, keys.dtypes))
-    if 8 * n_words > max_bytes or not hashes_agree:
+    if not hashes_agree or (shape := _shape_for(keys, max_bytes)).pass_rate > _WORST_PASS_RATE:
         return Sifted(rows, rows.limit(0))
     hashed = with_computed(rows, _hash=F.xxhash64(*map(quoted, names)))
-    passes = F.get(_filter_of(keys, n_words), _word(n_words)).bitwiseAND(_bits()) == _bits()
+    passes = F.get(_filter_of(keys, shape), shape.word()).bitwiseAND(shape.bits()) == shape.bits()
     return Sifted(hashed.where(passes).drop("_hash"), hashed.where(~passes).drop("_hash"))
 
 

@@ -16,7 +16,7 @@ from ballotlink.operators.groups import keep_first, keep_last
 from ballotlink.operators.joins import left_join, unlisted_keys, with_membership
 from ballotlink.operators.linkage import with_sole_match
 from ballotlink.operators.quality import counted, each_value
-from ballotlink.operators.sifting import sifted_anti_join
+from ballotlink.operators.sifting import sift, sifted_anti_join
 from ballotlink.plans.publishing import for_client
 from ballotlink.plans.registry import (
     deny_list_of,
@@ -24,6 +24,7 @@ from ballotlink.plans.registry import (
     persons_of,
     require_snapshot,
     saved_persons,
+    snapshot_of,
     usable_id,
 )
 from ballotlink.plans.terms import PROFILE, REGISTRY, TOLERANT_ALIASED
@@ -156,6 +157,16 @@ def deduplicate_delivery(
     return saved.select("row_id", PERSON_ID, "removed_by")
 
 
+def _persons_near(corrections: DataFrame, extract: DataFrame) -> DataFrame:
+    """The persons who have the ID or the ballot number of a correction, and a few others.
+
+    A filter lets all rows of an ID pass or none, so the rest need no shuffle to rule out repeats.
+    """
+    numbered = sift(extract, corrections, {"nr_candidato": "figure_id"}).doubtful
+    ids = materialize(numbered.select(PERSON_ID).union(corrections.select(PERSON_ID)))
+    return persons_of(sift(extract, ids, [PERSON_ID]).doubtful)
+
+
 def _with_candidate(corrections: DataFrame, persons: DataFrame) -> DataFrame:
     """Add the ``person`` whom a correction means, and that ``candidate``'s tolerant keys."""
     keys = TOLERANT_ALIASED
@@ -187,7 +198,8 @@ def merge_corrections(
     )
     require_snapshot(registry, snapshot)
     store, keys = Store(spark, out_dir), TOLERANT_ALIASED
-    placed = materialize(_with_candidate(corrections, persons_of(registry, snapshot)))
+    persons = _persons_near(corrections, snapshot_of(registry, snapshot))
+    placed = materialize(_with_candidate(corrections, persons))
     usable, incomplete = split_by(placed, F.isnotnull(F.coalesce("person", F.concat(*keys))))
     newest = keep_last(usable, ["person", "candidate"], CORRECTION_ORDER).withColumns(
         {"origin": F.lit("corrections"), PERSON_ID: F.coalesce("person", PERSON_ID)}

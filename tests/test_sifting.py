@@ -1,9 +1,12 @@
 """The Bloom filter before an anti join: the same rows, and far fewer of them shuffled."""
 
+from functools import partial
+
 import pytest
 
 from ballotlink.operators.joins import anti_join
-from ballotlink.operators.sifting import sift, sifted_anti_join
+from ballotlink.operators.sifting import FilterShape, sift, sifted_anti_join
+from ballotlink.plans import maintenance
 from tests.support import assert_rows, frame
 
 
@@ -36,7 +39,7 @@ def test_no_member_is_rejected_and_few_others_pass_unless_no_filter_fits(spark):
     assert absent.where("id % 10 = 0").count() == 0
     assert 100_000 - absent.count() == doubtful.count() < 10_000 + 900
     assert sift(rows, members.limit(0), ["id"]).doubtful.count() == 0
-    assert sift(rows, members, ["id"], max_bytes=20_000).absent.count() == 0
+    assert sift(rows, members, ["id"], max_bytes=1000).absent.count() == 0
     assert sift(rows, members.selectExpr("int(id) AS id"), ["id"]).absent.count() == 0
 
 
@@ -47,3 +50,29 @@ def test_the_measured_shuffle_is_a_fraction_of_the_plain_join_s(spark, configure
     plain = bytes_shuffled_by(spark, lambda: anti_join(rows, other, ["id"]))
     sifted = bytes_shuffled_by(spark, lambda: sifted_anti_join(rows, other, ["id"]))
     assert 0 < sifted < plain / 10
+
+
+@pytest.mark.parametrize("max_bytes", [2500, 5000, 10_000, 20_000])
+def test_a_crowded_filter_loses_no_member_and_lets_the_foretold_share_pass(spark, max_bytes):
+    rows, members = spark.range(100_000), spark.range(0, 100_000, 10)
+    shape = FilterShape.best_for(10_000, max_bytes)
+    absent = sift(rows, members, ["id"], max_bytes).absent
+    n_absent, n_lost = absent.selectExpr("count(*)", "count_if(id % 10 = 0)").first()
+    assert n_lost == 0 and 8 * shape.n_words <= max_bytes
+    assert 1 - n_absent / 90_000 == pytest.approx(shape.pass_rate, rel=0.1, abs=0.003)
+
+
+def test_the_copies_of_a_hot_key_take_no_room_in_the_filter(spark):
+    members = spark.range(100_000).selectExpr("if(id < 500, id, 0) AS id")
+    assert 500 <= sift(spark.range(10_000), members, ["id"], max_bytes=1000).doubtful.count() < 700
+
+
+def test_the_filter_spares_merge_corrections_most_of_its_shuffle(
+    spark, medium_data, configured, monkeypatch
+):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    job = partial(maintenance.merge_corrections, spark, medium_data)
+    sifted = bytes_shuffled_by(spark, job)
+    monkeypatch.setattr(FilterShape, "best_for", lambda *_: FilterShape(1.0, 0, 0))
+    plain = bytes_shuffled_by(spark, job)
+    assert 0 < sifted < plain / 2
