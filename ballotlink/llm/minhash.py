@@ -3,16 +3,18 @@
 1. Every text is sketched where it lies, and copies of a text become one node.
 2. Nodes that agree on a band of their sketches share a bucket. Similar nodes share many, so each
    may pass over its most crowded ones. That is where a passage of many documents would lead it.
-3. Buckets tie nodes into clusters, through one link per member and not one per pair.
-4. Each text of a cluster travels once, to a task that compares whole shingle sets and returns
-   only the links that join something. A large cluster is cut into slices, each of which meets the
-   cluster's most central text. Only the texts that this leaves apart must then meet every slice.
+3. Every bucket goes whole to its most central member, whose buckets together are a cluster.
+   Clusters overlap, but do not grow along a chain of revisions or a bridge between two crowds.
+4. A text travels once to each of its few clusters, where a task compares whole shingle sets and
+   returns only the links that join something. A large cluster is cut into slices, each of which
+   meets its centre. Only the texts that all these links leave apart from that centre must then
+   meet every slice.
 
 No bucket or cluster is cut short, and no link is made without comparing the sets themselves.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate, pairwise
 from math import comb
 from typing import NamedTuple
@@ -31,7 +33,7 @@ from ballotlink.operators.graph import connected_components
 from ballotlink.operators.joins import join, left_join
 from ballotlink.operators.sifting import sift
 from ballotlink.session import shuffle_tasks
-from ballotlink.sources.folders import materialize
+from ballotlink.sources.folders import materialize, materialize_all
 
 CLUSTER_SLICE_BYTES = 2**22
 # What a text counts for in a slice besides its bytes, so that a slice has a few thousand at most.
@@ -124,13 +126,16 @@ def _renamed(nodes: DataFrame, names: DataFrame) -> DataFrame:
     return renamed.withColumn("group", F.coalesce("new_name", "group")).drop("new_name")
 
 
+def _standing() -> Column:
+    return F.struct("centrality", "node")
+
+
 def _clustered(candidates: DataFrame) -> DataFrame:
-    """``node``, ``centrality`` and ``cluster``, which all nodes of a bucket have in common."""
-    entries = candidates.select(F.col("node").alias("one"), F.explode("buckets").alias("bucket"))
-    links = with_group_value(entries, "bucket", "one", "other", F.min, "one")
-    alone = candidates.selectExpr("node", "centrality", "node AS group")
-    clustered = _renamed(alone, connected_components(links, "one", "other"))
-    return clustered.withColumnRenamed("group", "cluster")
+    """Each ``node`` once per ``cluster`` that it is in; all nodes of a bucket share one."""
+    own = "node", "weight", "centrality"
+    entries = candidates.select(*own, F.explode("buckets").alias("bucket"))
+    led = with_group_value(entries, "bucket", "node", "leader", F.max, _standing())
+    return led.select(*own, F.col("leader.node").alias("cluster")).distinct()
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,43 +175,51 @@ def _verified(placed: DataFrame, similarity: Similarity) -> DataFrame:
     return per_partition(dealt, work, "one long, other long")
 
 
-def _stray_links(
-    large: DataFrame, texts: DataFrame, similarity: Similarity, n_slices: Column
-) -> DataFrame:
-    """Links between groups, from comparing the nodes apart from their centre with all others."""
-    strays = large.where("group >= 0").groupBy("cluster").agg(n_slices.alias("n_strays"))
+def _sliced(members: DataFrame, n_slices: Column) -> DataFrame:
+    """The members of clusters of two or more, with ``centre``, ``n_slices`` and their ``slice``."""
+    centre = F.when(F.count("*") > 1, F.max(_standing())["node"])
+    clusters = members.groupBy("cluster").agg(n_slices.alias("n_slices"), centre.alias("centre"))
+    sliced = salted_lookup(members, clusters, ["cluster"], "node").where("centre IS NOT NULL")
+    return sliced.withColumn("slice", F.pmod(F.xxhash64("node"), "n_slices"))
+
+
+def _with_centre(sliced: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each text at the ``place`` of its slice, and a centre at those of all slices."""
+    place = F.expr("explode(if(node = centre, sequence(0L, n_slices - 1), array(slice)))")
+    return sliced.join(texts, "node").withColumn("place", place)
+
+
+def _with_strays(large: DataFrame, texts: DataFrame, n_slices: Column) -> DataFrame:
+    """Each text at every ``place`` that it takes for the strays to meet all of their cluster."""
+    strays = large.where("is_stray").groupBy("cluster").agg(n_slices.alias("n_strays"))
     large = salted_lookup(large, strays, ["cluster"], "node").where("n_strays > 0")
     # A place is a slice of the strays and a slice of the whole cluster.
     as_member = "transform(sequence(0L, n_strays - 1), stray -> stray * n_slices + slice)"
     own = "pmod(xxhash64(node, cluster), n_strays) * n_slices"
-    as_stray = f"if(group < 0, array(), sequence({own}, {own} + n_slices - 1))"
+    as_stray = f"if(is_stray, sequence({own}, {own} + n_slices - 1), array())"
     place = F.expr(f"explode(array_union({as_member}, {as_stray}))")
-    return _verified(large.join(texts, "node").withColumn("place", place), similarity)
+    return large.join(texts, "node").withColumn("place", place)
 
 
-def _groups_within(members: DataFrame, similarity: Similarity, slice_bytes: int) -> DataFrame:
-    """Each ``node`` with a ``group`` that it shares with just the nodes that it is connected to.
+def _renamings(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, slice_bytes: int
+) -> Iterator[DataFrame]:
+    """Tables for :func:`_renamed` that, one after the other, give connected nodes one name."""
+
+    def connected(placed: DataFrame) -> DataFrame:
+        return connected_components(_verified(placed, similarity), "one", "other")
 
-    The centre of a cluster goes by a negative name. That is the least in every slice, so the slices
-    agree on the name of its group without being joined.
-    """
     n_slices = F.ceil(F.sum("weight") / slice_bytes)
-    centre = F.max(F.struct("centrality", "node"))["node"]
-    clusters = members.groupBy("cluster").agg(n_slices.alias("n_slices"), centre.alias("centre"))
-    own = {
-        "slice": F.pmod(F.xxhash64("node"), "n_slices"),
-        "group": F.expr("if(node = centre, -1 - node, node)"),
-    }
-    sliced = salted_lookup(members.drop("text"), clusters, ["cluster"], "node").withColumns(own)
-    sliced, texts = materialize(sliced), members.select("node", "text")
-    place = F.expr("explode(if(node = centre, sequence(0L, n_slices - 1), array(slice)))")
-    links = _verified(sliced.join(texts, "node").withColumn("place", place), similarity)
-    grouped = materialize(_renamed(sliced, links))
-    large = grouped.where("n_slices > 1")
-    if not large.where("group >= 0").isEmpty():
-        links = _stray_links(large, texts, similarity, n_slices)
-        grouped = _renamed(grouped, connected_components(links, "one", "other"))
-    return grouped.select("node", "group")
+    sliced = materialize(_sliced(members, n_slices)).withColumn("group", F.col("node"))
+    names = connected(_with_centre(sliced, texts))
+    yield names
+
+    large = _renamed(sliced.where("n_slices > 1"), names)
+    homes = large.where("node = centre").selectExpr("cluster", "group AS home")
+    large = salted_lookup(large, homes, ["cluster"], "node")
+    large = materialize(large.selectExpr("*", "group != home AS is_stray"))
+    if not large.where("is_stray").isEmpty():
+        yield connected(_with_strays(large, texts, n_slices))
 
 
 def similarity_groups(
@@ -233,11 +246,13 @@ def similarity_groups(
     nodes = rows.where("row = node").select("node", "doc_id", "digest", "weight")
     banded = sketched.selectExpr("row AS node", "buckets").join(nodes, "node", "semi")
 
-    clustered = _clustered(materialize(_candidates(banded, spare_bands)))
-    wanted = materialize(nodes.join(clustered, "node"))
+    candidates = materialize(_candidates(banded, spare_bands).join(nodes, "node"))
+    wanted = candidates.select("node", "doc_id", "digest")
     texts = _texts(sift(docs.select("doc_id", "text"), wanted, ["doc_id"]).doubtful)
-    members = join(texts, wanted, ["doc_id", "digest"]).drop("doc_id", "digest")
-    groups = _groups_within(materialize(members.dropDuplicates(["node"])), similarity, slice_bytes)
+    texts = join(texts, wanted, ["doc_id", "digest"]).select("node", "text")
+    members, texts = materialize_all(_clustered(candidates), texts.dropDuplicates(["node"]))
+    alone = candidates.selectExpr("node", "node AS group")
+    groups = reduce(_renamed, _renamings(members, texts, similarity, slice_bytes), alone)
 
     grouped = salted_lookup(rows.drop("digest", "weight"), groups, ["node"], "row")
     grouped = materialize(grouped.withColumn("group", F.coalesce("group", "node")))

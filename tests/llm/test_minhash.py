@@ -110,6 +110,32 @@ def test_crowds_of_copies_and_a_common_passage_lose_no_link(spark, slice_bytes):
     assert_rows(found, by_comparing_all_pairs(rows, 5))
 
 
+def revisions(n_texts):
+    """Made-up texts that each link only with their next few neighbours."""
+    return [" ".join(f"w{n}" for n in range(4 * step, 4 * step + 100)) for step in range(n_texts)]
+
+
+def bridged_crowds(n_texts):
+    """Two made-up crowds of near copies, at the ends of a short chain."""
+    bridge = revisions(30)
+    return [*bridge, *[f"{bridge[-(n % 2)]} own{n}" for n in range(n_texts - len(bridge))]]
+
+
+@pytest.mark.parametrize("corpus", [revisions, bridged_crowds])
+def test_a_cluster_of_many_slices_is_verified_in_a_few_trips_per_text(spark, monkeypatch, corpus):
+    verified, trips = minhash._verified, []
+
+    def watched(placed, similarity):
+        trips.append(placed.count())
+        return verified(placed, similarity)
+
+    monkeypatch.setattr(minhash, "_verified", watched)
+    rows = list(enumerate(Random(0).sample(corpus(1200), 1200)))
+    found = minhash.similarity_groups(documents(spark, rows), slice_bytes=40_000)
+    assert_rows(found, by_comparing_all_pairs(rows, 5))
+    assert sum(trips) < 12 * len(rows)
+
+
 def test_bands_that_would_miss_pairs_are_refused():
     with pytest.raises(ValueError, match="more or shorter bands"):
         minhash.Similarity(percent=50).spare_bands()
