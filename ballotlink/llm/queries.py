@@ -91,7 +91,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search all documents with the whole text of every hundredth, and return the BM25 top ten."""
     docs = read_corpus(spark, data_dir)
     asked = docs.where(F.col("doc_id") % QUERY_EVERY == 0).selectExpr("doc_id AS query_id", "text")
-    return search.search(materialize(search.build_index(docs)), asked, TOP_K)
+    dealt = search.alike_together(docs, by=["lang"] if "lang" in docs.columns else [])
+    return search.search(materialize(search.build_index(dealt)), asked, TOP_K)
 
 
 def stored_tokens(

@@ -1,8 +1,8 @@
 """Exact BM25 top-k search over a sharded inverted index.
 
-Shards are cut from the documents where they lie, so building the index shuffles nothing. Scores
-use the document frequencies and the mean length of the whole corpus, which makes them comparable
-between shards and the merge of the shards' top k exact.
+Shards are cut from the documents where they lie; :func:`alike_together` can first deal them so that
+a query skips most shards. Scores use the document frequencies and the mean length of the whole
+corpus, which makes them comparable between shards and the merge of the shards' top k exact.
 
 Shards are searched in waves of growing size. A query's k-th hit so far, score and id, is the one
 to beat in the next wave. So later shards prune more, and even a shard of copies returns only the
@@ -11,7 +11,7 @@ few hits that change the result.
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +21,7 @@ import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
 from ballotlink.llm.arrays import Pieces, binary_from, offsets_of, owners_of, rebatched, run_offsets
@@ -28,6 +29,7 @@ from ballotlink.llm.files import opened
 from ballotlink.llm.salting import salted_lookup, top_per_group
 from ballotlink.llm.tasks import per_partition, per_value, text_of
 from ballotlink.llm.wand import Shard, TopK
+from ballotlink.operators.columns import literal_table
 from ballotlink.operators.joins import left_join
 from ballotlink.operators.quality import total
 from ballotlink.sources.folders import materialize, release
@@ -43,6 +45,10 @@ _HIT_LAYOUT = "query_id long, doc_id long, score double"
 _QUERY_BLOCK_BYTES = 2**23
 # A task reads the queries once for as many shards as have this many bytes of document numbers.
 _OPEN_BYTES = 2**25
+# Kinds of documents are hashed to so many values, which bounds the table of their sizes.
+_KINDS = 256
+# Partitions are filled by chance, so they aim below the size of a shard.
+_SHARD_FILL = 0.9
 
 
 class Bm25(NamedTuple):
@@ -93,6 +99,29 @@ def _build_shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterat
         yield {"lot": [lot], **_invert(docs)}
 
 
+def alike_together(
+    docs: DataFrame, by: Sequence[str] = (), shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
+    """Every ``doc_id`` and ``text``, in partitions of one shard each, by kind and by length.
+
+    ``by`` names columns that go with a text's vocabulary, such as its language. A shard of like
+    documents has fewer and fuller lists, and its maxima turn most unlike queries away at once. The
+    hits of a search do not depend on it.
+    """
+    size = F.octet_length(text_of("text")) + 1
+    kind = F.pmod(F.xxhash64(F.lit(0), *by), F.lit(_KINDS))
+    cell = F.shiftleft(kind, 8) + F.floor(4 * F.log2(size))
+    rows = docs.select("doc_id", "text", size.alias("size"), cell.alias("cell"))
+    sizes = dict(sorted(rows.groupBy("cell").sum("size").collect()))
+    starts = [0, *accumulate(sizes.values())]
+    layout = StructType.fromDDL("cell long, n_bytes long, start long")
+    cells = literal_table(docs.sparkSession, list(zip(sizes, sizes.values(), starts)), layout)
+    position = F.col("start") + F.pmod(F.xxhash64("doc_id", "text"), "n_bytes")
+    n_shards = 1 + int(starts[-1] / (_SHARD_FILL * shard_bytes))
+    shard = (position / (starts[-1] + 1) * n_shards).cast("int")
+    return rows.join(cells, "cell").repartitionById(n_shards, shard).select("doc_id", "text")
+
+
 def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """The inverted index of ``doc_id`` and ``text``, one row per shard; store it before searching.
 
@@ -163,14 +192,25 @@ def _load(
     return Shard(sizes, documents, impacts * weights[is_asked].repeat(sizes), places)
 
 
-def _resolved(block: pa.RecordBatch, shard_terms: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+def _asked_terms(block: pa.RecordBatch) -> tuple[Pieces, np.ndarray]:
+    """The terms of some queries, and the weight of each distinct one."""
+    listed, listed_weights = block["terms"].flatten().flatten()
+    terms = Pieces.of(listed, offsets_of(block["terms"].value_lengths().to_numpy()))
+    weights = np.zeros(len(terms.distinct))
+    weights[terms.codes] = listed_weights.to_numpy()
+    return terms, weights
+
+
+def _resolved(
+    terms: Pieces, term_weights: np.ndarray, shard_terms: pa.Array
+) -> tuple[np.ndarray, list[np.ndarray]]:
     """The weight of each list that is asked for, else 0, and each query's lists among those."""
-    terms, term_weights = block["terms"].flatten().flatten()
-    lists = pc.index_in(terms, shard_terms).fill_null(-1).to_numpy()
+    lists = pc.index_in(terms.distinct, shard_terms).fill_null(-1).to_numpy()
     is_listed, weights = lists >= 0, np.zeros(len(shard_terms))
-    weights[lists[is_listed]] = term_weights.to_numpy()[is_listed]
-    lists = offsets_of(weights > 0)[lists[is_listed]]
-    offsets = offsets_of(is_listed)[offsets_of(block["terms"].value_lengths().to_numpy())]
+    weights[lists[is_listed]] = term_weights[is_listed]
+    kept = is_listed.take(terms.codes).nonzero()[0]
+    lists = offsets_of(weights > 0)[lists].take(terms.codes.take(kept))
+    offsets = kept.searchsorted(terms.offsets)
     return weights, [lists[start:stop] for start, stop in pairwise(offsets.tolist())]
 
 
@@ -183,12 +223,11 @@ def _search_together(
     sorted_ids, ends = ids.take(order), rows["n_documents"].to_numpy().cumsum()
     places_by_shard = np.split(order.argsort(), ends[:-1])
     for block in _query_blocks(files):
-        tops = _hits_to_beat(block, sorted_ids, k)
+        tops, asked = _hits_to_beat(block, sorted_ids, k), _asked_terms(block)
         for at, places in enumerate(places_by_shard):
-            weights, lists_by_query = _resolved(block, rows["terms"][at].values)
+            weights, lists_by_query = _resolved(*asked, rows["terms"][at].values)
             shard = _load(rows[at : at + 1], weights, places, mean_length, bm25)
-            for lists, top in zip(lists_by_query, tops):
-                shard.search(lists, top)
+            shard.search_all(lists_by_query, tops)
         asked_by = np.arange(len(tops)).repeat([len(top.places) for top in tops])
         yield {
             "query_id": block["query_id"].take(asked_by),

@@ -13,8 +13,16 @@ query's lists has a cursor, and the search repeats three steps:
 All lists are cut at the same documents, into zones (Dimopoulos et al., "Optimizing Top-k Document
 Retrieval Strategies for Block-Max Indexes", WSDM 2013), so a rare term raises a bound only near its
 postings. Steps 2 and 3 take a run of zones from the pivot on, which makes them array operations.
+
+The maxima of many long lists add up to far more than any one document gains from them. So where
+queries share long lists, each query merges its own into one list, whose maxima are those of the
+sums. One matrix product does that for many queries, and the search then skips most other blocks.
 """
 
+from collections.abc import Sequence
+from itertools import compress
+from typing import NamedTuple
+
 import numpy as np
 
 from ballotlink.llm.arrays import offsets_of, owners_of, ranges, run_offsets
@@ -27,9 +35,26 @@ SCORE_DECIMALS = 6
 _ROUNDING = 10.0**-SCORE_DECIMALS
 # Without a threshold the runs start short and double, so that early hits prune the longer ones.
 _OPENING_ZONES, _RUN_ZONES = 8, 128
-# In an average zone, the maxima of a query's weak lists add up to this share of its threshold.
+# In an average zone, the maxima of a query's weak lists add up to this share of what its merged
+# list leaves to the threshold.
 _WEAK_SHARE = 0.4
 _BITS = 1 << np.arange(ZONE_DOCUMENTS, dtype="<u8")
+# Merging a list pays once it scores this share of all pairs of a query and a document.
+_MERGED_SHARE = 1 / 200
+# The most values in the table of the lists to merge, and in the merged lists held at one time.
+_MERGED_CELLS = 2**22
+
+
+class _Merged(NamedTuple):
+    """Some of a query's lists as one: what it adds at most to each document and in each zone.
+
+    The exact gains are the ``asked`` columns of ``gains``, which has a row per document.
+    """
+
+    bounds: np.ndarray
+    maxima: np.ndarray
+    gains: np.ndarray
+    asked: np.ndarray
 
 
 class TopK:
@@ -69,7 +94,7 @@ class Shard:
     def __init__(
         self, sizes: np.ndarray, documents: np.ndarray, gains: np.ndarray, places: np.ndarray
     ):
-        offsets = offsets_of(sizes)
+        self._offsets = offsets = offsets_of(sizes)
         self._documents, self._gains, self._places = documents, gains, places
         self._n_zones = -(-len(places) // ZONE_DOCUMENTS)
         keys = owners_of(offsets) * self._n_zones + documents // ZONE_DOCUMENTS
@@ -83,26 +108,69 @@ class Shard:
         self._list_starts, self._list_ends = list_borders[:-1], list_borders[1:]
         self._list_maxima = np.maximum.reduceat(self._block_maxima, self._list_starts)
         self._zone_means = np.add.reduceat(self._block_maxima, self._list_starts) / self._n_zones
+        nothing = np.zeros(self._n_zones * ZONE_DOCUMENTS)
+        no_gains = np.zeros((len(nothing), 0))
+        self._unmerged = _Merged(nothing, np.zeros(self._n_zones), no_gains, np.zeros(0))
         self.n_bounded = self.n_opened = 0
 
-    def search(self, lists: np.ndarray, best: TopK) -> None:
+    def search_all(self, queries: Sequence[np.ndarray], tops: Sequence[TopK]) -> None:
+        """:meth:`search` for several queries, with the lists that many of them share merged."""
+        can_win = [self._list_maxima[q].sum() > top.threshold for q, top in zip(queries, tops)]
+        if not any(can_win):
+            return
+        queries, tops = list(compress(queries, can_win)), list(compress(tops, can_win))
+        shared, gains = self._shared_lists(queries)
+        columns = np.full(len(self._list_starts), len(shared))
+        columns[shared] = np.arange(len(shared))
+        # Raised by more than single precision can lose in a sum, so that the sums are upper bounds.
+        raised = gains.astype(np.float32)
+        raised *= 1 + (len(shared) + 2) * np.finfo(np.float32).eps
+        step = max(_MERGED_CELLS // max(gains.shape) // 4, 1)
+        for start in range(0, len(queries), step):
+            some = queries[start : start + step]
+            asked = np.zeros((len(some), len(shared) + 1), np.float32)
+            for flags, lists in zip(asked, some):
+                flags[columns[lists]] = 1
+            bounds = asked[:, :-1] @ raised.T
+            maxima = bounds.reshape(len(some), -1, ZONE_DOCUMENTS).max(axis=2)
+            for at, lists in enumerate(some):
+                merged = _Merged(bounds[at], maxima[at], gains, asked[at, :-1])
+                self.search(lists[columns[lists] == len(shared)], tops[start + at], merged)
+
+    def search(self, lists: np.ndarray, best: TopK, merged: _Merged | None = None) -> None:
         """Offer ``best`` every document that can enter it. A cursor is its list's next block."""
         lists = lists[self._list_maxima[lists].argsort()]
         cursors, length = self._list_starts[lists], _RUN_ZONES if best.threshold else _OPENING_ZONES
-        while (pivot := self._pivot(lists, cursors, best.threshold)) is not None:
+        merged, run = merged or self._unmerged, range(0)
+        while (pivot := self._pivot(lists, cursors, merged, run.stop, best.threshold)) is not None:
             run = range(pivot, min(pivot + length, self._n_zones))
             cursors = self._skipped_to(lists, cursors, run.start)
             beyond = self._skipped_to(lists, cursors, run.stop)
-            self._evaluate(lists, cursors, beyond - cursors, run, best)
+            self._evaluate(lists, cursors, beyond - cursors, merged, run, best)
+            if run.stop == self._n_zones:
+                return
             unfinished = beyond < self._list_ends[lists]
             lists, cursors = lists[unfinished], beyond[unfinished]
             length = min(2 * length, _RUN_ZONES)
 
-    def _pivot(self, lists: np.ndarray, cursors: np.ndarray, threshold: float) -> int | None:
-        """The first zone that enough cursors have reached to beat the threshold, if any."""
-        reached = np.bincount(self._block_zones[cursors], self._list_maxima[lists]).cumsum()
-        zone = int(reached.searchsorted(threshold, "right"))
-        return zone if zone < len(reached) else None
+    def _shared_lists(self, queries: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The lists most worth merging, and their gains in a table with a column for each."""
+        sizes, n_rows = np.diff(self._offsets), self._n_zones * ZONE_DOCUMENTS
+        pairs = np.bincount(np.concatenate(queries), minlength=len(sizes)) * sizes
+        shared = (pairs > _MERGED_SHARE * len(queries) * n_rows).nonzero()[0]
+        shared = shared[(-pairs[shared]).argsort()[: _MERGED_CELLS // n_rows]]
+        postings = ranges(self._offsets[shared], sizes[shared])
+        gains, columns = np.zeros((n_rows, len(shared))), owners_of(offsets_of(sizes[shared]))
+        gains[self._documents[postings], columns] = self._gains[postings]
+        return shared, gains
+
+    def _pivot(
+        self, lists: np.ndarray, cursors: np.ndarray, merged: _Merged, start: int, threshold: float
+    ) -> int | None:
+        """The first zone from ``start`` that enough cursors have reached to beat the threshold."""
+        reached = np.bincount(self._block_zones[cursors], self._list_maxima[lists], self._n_zones)
+        zones = ((reached.cumsum() + merged.maxima)[start:] > threshold).nonzero()[0]
+        return start + int(zones[0]) if len(zones) else None
 
     def _skipped_to(self, lists: np.ndarray, cursors: np.ndarray, zone: int) -> np.ndarray:
         """Move the cursors that are behind a zone to their first block from there on."""
@@ -113,31 +181,43 @@ class Shard:
         return moved
 
     def _evaluate(
-        self, lists: np.ndarray, cursors: np.ndarray, n_blocks: np.ndarray, run: range, best: TopK
+        self,
+        lists: np.ndarray,
+        cursors: np.ndarray,
+        n_blocks: np.ndarray,
+        merged: _Merged,
+        run: range,
+        best: TopK,
     ) -> None:
         """Bound a run of zones by the next ``n_blocks`` of each list, and score what survives."""
         threshold, blocks = best.threshold, ranges(cursors, n_blocks)
         zones, maxima = self._block_zones.take(blocks), self._block_maxima.take(blocks)
         zones -= run.start
         self.n_bounded += len(blocks)
-        n_weak = self._zone_means[lists].cumsum().searchsorted(_WEAK_SHARE * threshold)
+        first, merged_maxima = run.start * ZONE_DOCUMENTS, merged.maxima[run.start : run.stop]
+        gap = threshold - float(merged_maxima.max())
+        n_weak = self._zone_means[lists].cumsum().searchsorted(_WEAK_SHARE * gap)
         weak = slice(0, n_blocks[:n_weak].sum())
         strong = slice(weak.stop, None)
 
         lacking = threshold - np.bincount(zones[weak], maxima[weak], len(run))
-        is_live = np.bincount(zones[strong], maxima[strong], len(run)) > lacking
+        is_live = np.bincount(zones[strong], maxima[strong], len(run)) + merged_maxima > lacking
         if not np.count_nonzero(is_live):
             return
         live = blocks[strong].compress(is_live.take(zones[strong]))
         postings = ranges(self._block_starts.take(live), self._block_sizes.take(live))
         scores = self._read(postings, run)
-        is_hopeful = scores > lacking.repeat(ZONE_DOCUMENTS)
-        if not np.count_nonzero(is_hopeful):
+        bounds = merged.bounds[first : first + len(scores)]
+        is_hopeful = scores + bounds > lacking.repeat(ZONE_DOCUMENTS)
+        if not len(found := is_hopeful.nonzero()[0]):
             return
-        wanted = np.packbits(is_hopeful, bitorder="little").view("<u8").take(zones[weak])
-        scores = scores + self._read(self._postings_of(blocks[weak], wanted), run)
-        if len(found := (scores > threshold).nonzero()[0]):
-            best.offer(scores[found], self._places[run.start * ZONE_DOCUMENTS + found])
+        if weak.stop:
+            wanted = np.packbits(is_hopeful, bitorder="little").view("<u8").take(zones[weak])
+            scores = scores + self._read(self._postings_of(blocks[weak], wanted), run)
+            found = found[scores[found] + bounds[found] > threshold]
+        if len(found):
+            exact = scores[found] + merged.gains[first + found] @ merged.asked
+            best.offer(exact, self._places[first + found])
 
     def _postings_of(self, blocks: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """Where each block has its wanted documents, by the number of its members below each."""

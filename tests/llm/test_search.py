@@ -105,6 +105,34 @@ def test_most_postings_stay_closed_even_without_a_starting_threshold():
     assert shard.n_opened < np.count_nonzero(impacts[lists]) / 8
 
 
+@pytest.mark.parametrize("n_documents", [1, 17, 2000])
+@pytest.mark.parametrize("cells", [1, 10_000, 2**22])
+def test_merging_lists_keeps_the_exact_top_k_with_its_ties(monkeypatch, n_documents, cells):
+    monkeypatch.setattr(wand, "_MERGED_CELLS", cells)
+    random = np.random.default_rng(4)
+    # Single precision cannot hold these gains to six decimals.
+    impacts, places = random_impacts(1, n_documents) * 100.000003, random.permutation(n_documents)
+    asked = [random.permutation(60)[:n_terms] for n_terms in [0, 1, 2, 5, 20, 60] * 5]
+    tops = [TopK(10) for _ in asked]
+    shard_of(impacts, places).search_all(asked, tops)
+    for lists, top in zip(asked, tops):
+        ranked = sorted(zip(-impacts[lists].sum(axis=0).round(6), places))
+        assert list(zip(-top.scores, top.places)) == [hit for hit in ranked[:10] if hit[0]]
+
+
+def test_long_queries_of_common_terms_leave_nearly_all_postings_closed():
+    random = np.random.default_rng(5)
+    shares = np.minimum(20 / np.arange(1, 1501), 0.9)[:, None] ** 1.5
+    impacts = (random.random((1500, 6000)) < shares) * -np.log(shares)
+    impacts = impacts[impacts.any(axis=1)]
+    asked = [impacts[:, document].nonzero()[0] for document in range(0, 6000, 100)]
+    together, alone, tops = shard_of(impacts), shard_of(impacts), [TopK(10) for _ in asked]
+    together.search_all(asked, tops)
+    for lists, top in zip(asked, tops):
+        assert hits(alone, lists, TopK(10)) == list(zip(top.places, top.scores))
+    assert together.n_opened < alone.n_opened / 10
+
+
 def test_scores_and_ties_across_waves_equal_plain_bm25_of_the_texts(spark):
     copies = [(n, prose(5, 40)) for n in [*range(400, 100, -1), 101, None, None, -(2**63)]]
     rows = [*copies, *odd_rows(), *[(n, prose(n, n % 90)) for n in range(500, 700)]]
@@ -133,6 +161,17 @@ def test_null_ids_and_repeated_rows_are_found_and_repeated_queries_answered_once
     assert_rows(found.drop("score"), [(None, 1, None), (None, 2, 2), (None, 3, 2)])
 
 
+def test_like_documents_share_partitions_of_even_size_and_none_is_lost(spark):
+    rows = [(n, "ab"[n % 2] * (20 if n % 10 > 1 else 200), "xy"[n % 2]) for n in range(2000)]
+    rows += [(None, None, None), (None, None, None), (7, "", "x")]
+    docs = frame(spark, "doc_id long, text string, lang string", *rows)
+    parts = search.alike_together(docs, ["lang"], shard_bytes=10_000).rdd.glom().collect()
+    assert_rows([row for part in parts for row in part], [row[:2] for row in rows])
+    assert max(sum(len(row.text or "") for row in part) for part in parts) < 15_000
+    assert sum(len({row.text for row in part if row.text}) > 1 for part in parts) <= 3
+    assert search.alike_together(docs.limit(0)).count() == 0
+
+
 def test_the_job_returns_what_its_sql_says(spark, medium_data):
     expected = stated("similar_documents", medium_data)
     assert_rows(queries.similar_documents(spark, medium_data), expected)
