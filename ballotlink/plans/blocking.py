@@ -6,8 +6,9 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType
 
 from ballotlink.election import LATEST_SNAPSHOT
 from ballotlink.layouts import layout
-from ballotlink.operators.columns import literal_table, stack
+from ballotlink.operators.columns import literal_table
 from ballotlink.operators.joins import join
+from ballotlink.operators.pair_counts import count_pairs
 from ballotlink.plans.registry import snapshot_of
 from ballotlink.plans.terms import PROFILE, REGISTRY
 from ballotlink.session import side_by_side
@@ -32,22 +33,6 @@ _REPORT = layout(
 )
 
 
-def _costs(rows: DataFrame, entries: DataFrame) -> dict[int, tuple[int, int]]:
-    """Per rule, its pairs and those of its largest block, from products of group sizes."""
-    sides = stack(rows.selectExpr(*_BITS, "true AS ours"), entries.selectExpr(*_BITS, "false ours"))
-    demanded = {term: F.col("rule").bitwiseAND(bit) > 0 for term, bit in _BITS.items()}
-    values = F.array(*[F.when(demanded[term], F.col(term)).otherwise("") for term in _BITS])
-    blocks = (
-        sides.withColumn("rule", F.explode(F.lit(list(_RULES))))
-        .select("rule", "ours", values.alias("block"))
-        .where(" AND ".join(f"block[{position}] IS NOT NULL" for position in range(len(_BITS))))
-        .groupBy("rule", "block")
-        .agg(F.expr("count_if(ours) * count_if(NOT ours) AS pairs"))
-    )
-    totals = blocks.groupBy("rule").agg(F.sum("pairs"), F.max("pairs")).collect()
-    return dict.fromkeys(_RULES, (0, 0)) | {rule: (pairs, most) for rule, pairs, most in totals}
-
-
 def _agreements(rows: DataFrame, entries: DataFrame, labels: DataFrame) -> dict[int, int]:
     """How many confirmed matches agree on exactly each set of fields."""
     verdicts = labels.groupBy("profile_row_id", "registry_row_id")
@@ -72,9 +57,11 @@ def blocking_rule_search(
         PROFILE.select(profiles, "row_id", *_BITS),
         REGISTRY.select(snapshot_of(registry, snapshot), "row_id", *_BITS),
     )
-    costs, agreed = side_by_side(spark, lambda: _costs(*sides), lambda: _agreements(*sides, labels))
+    costs, agreed = side_by_side(
+        spark, lambda: count_pairs(*sides, list(_BITS), _RULES), lambda: _agreements(*sides, labels)
+    )
     found = {rule: sum(n for bits, n in agreed.items() if bits & rule == rule) for rule in _RULES}
-    merits = {rule: (-costs[rule][0], found[rule]) for rule in _RULES}
+    merits = {rule: (-costs[rule].pairs, found[rule]) for rule in _RULES}
 
     def line(rule: int) -> tuple:
         name = "+".join(field for field, term in FIELDS.items() if rule & _BITS[term])

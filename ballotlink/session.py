@@ -43,6 +43,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(configured or spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, n_rows: int, task_rows: int) -> int:
+    """The :func:`shuffle_tasks`, or more where each would get over ``task_rows`` of the rows."""
+    return max(shuffle_tasks(spark), -(-n_rows // task_rows))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run actions that do not depend on each other at once, so that small ones fill idle cores.
 
