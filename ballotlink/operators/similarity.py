@@ -1,4 +1,4 @@
-"""Joins on similar texts that never compare all texts of a block with each other.
+"""Joins on similar texts that never compare all texts of a large block with each other.
 
 Each distinct text gets a fixed number of signatures, and only texts that share one are compared.
 Both inputs have the ``block`` columns, which must be equal and non-null, and a text column. The
@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from ballotlink.functions.text import trigrams, words
 from ballotlink.operators.columns import with_computed
-from ballotlink.operators.joins import join, tiled_join
-from ballotlink.session import shuffle_tasks
-from ballotlink.sources.folders import materialize_all
+from ballotlink.operators.joins import join, left_join, tiled_join
+from ballotlink.session import shuffle_tasks, tasks_for
+from ballotlink.sources.folders import materialize, materialize_all
 
 # With these, two texts of Jaccard similarity 0.7 share a signature more than 99 times in 100.
 SKETCH_SIZE = 4
 SKETCHES = 32
+# The sketches that one task joins, and the left texts with one sketch that meet in one task.
+TASK_SKETCHES = 2**20
+SLICE_TEXTS = 500
 
 
 class _Alignment(NamedTuple):
@@ -104,6 +107,53 @@ def jaccard(left: Column | str, right: Column | str) -> Column:
     return F.try_divide(F.array_size(shared), F.array_size(either))
 
 
+def _hashed_trigrams(text: str) -> Column:
+    return F.transform(trigrams(text), lambda gram: F.hash(gram))
+
+
+def _outlined(rows: DataFrame, block: Sequence[str], text: str, side: str) -> DataFrame:
+    """Each distinct text with its outline: an ID, its number of trigrams and a bit for each."""
+    name = f"{side}_text"
+    texts = _distinct_texts(rows, block, text, side).where(F.length(name) >= 3)
+    return with_computed(texts, grams=_hashed_trigrams(name)).selectExpr(
+        *block,
+        name,
+        f"monotonically_increasing_id() AS {side}_id",
+        f"size(grams) AS {side}_size",
+        f"aggregate(grams, 0L, (bits, gram) -> bits | shiftleft(1L, gram & 63)) AS {side}_bits",
+    )
+
+
+def _sketched(outlined: DataFrame, block: Sequence[str], side: str, sketches: int) -> DataFrame:
+    """A ``signature`` of the block and each sketch of a text, with its outline but not the text."""
+    # A member common to all sets lets a set of three fill the same sketch as a set of four.
+    members = F.array_append(_hashed_trigrams(f"{side}_text"), 0)
+    seeded = outlined.withColumn("members", members).withColumn(
+        "seed", F.explode(F.sequence(F.lit(1), F.lit(sketches)))
+    )
+    shuffled = F.sort_array(F.transform("members", lambda member: F.hash("seed", member)))
+    values = [F.col(name).cast("string") for name in block]
+    signature = F.xxhash64(*values, F.slice(shuffled, 1, SKETCH_SIZE)).alias("signature")
+    return seeded.select(signature, f"{side}_bits", f"{side}_id", f"{side}_size")
+
+
+def _sharing_a_sketch(left: DataFrame, right: DataFrame, n_tasks: int) -> DataFrame:
+    """The outlines that meet under a signature; one with many left texts is shared among tasks."""
+    left, most_slices = materialize(left), 4 * shuffle_tasks(left.sparkSession)
+    crowded = left.groupBy("signature").count().where(F.col("count") > SLICE_TEXTS)
+    crowded = materialize(crowded)
+    slices = F.expr(f"least(ceil(nvl(count, 1) / {SLICE_TEXTS}), {most_slices})")
+
+    def sliced(rows: DataFrame, number: Column) -> DataFrame:
+        numbered = left_join(rows, crowded, ["signature"]).withColumn("slice", number)
+        salted = numbered.withColumn("signature", F.xxhash64("signature", "slice"))
+        return salted.select(*rows.columns).repartition(n_tasks, "signature")
+
+    lefts = sliced(left, 1 + F.pmod(F.xxhash64("left_id"), slices))
+    rights = sliced(right, F.explode(F.sequence(F.lit(1), slices)))
+    return lefts.join(rights.hint("merge"), "signature")
+
+
 def trigram_join(
     left: DataFrame,
     right: DataFrame,
@@ -117,22 +167,24 @@ def trigram_join(
     A signature is the ``SKETCH_SIZE`` least trigrams under one hash function (Broder's bottom-k
     sketch). Sets of similarity s share it with a chance of about s ** SKETCH_SIZE, and equal sets
     always do. Lower thresholds need more ``sketches``.
-    """
-
-    def signed(rows: DataFrame, side: str) -> DataFrame:
-        name = f"{side}_text"
-        texts = _distinct_texts(rows, block, text, side).where(F.length(name) >= 3)
-        # A member common to all sets lets a set of three fill the same sketch as a set of four.
-        members = F.array_append(F.transform(trigrams(name), lambda gram: F.hash(gram)), 0)
-        seeded = texts.withColumn("members", members).withColumn(
-            "seed", F.explode(F.sequence(F.lit(1), F.lit(sketches)))
-        )
-        shuffled = F.sort_array(F.transform("members", lambda member: F.hash("seed", member)))
-        signature = F.xxhash64(F.slice(shuffled, 1, SKETCH_SIZE))
-        return seeded.select(*block, name, signature.alias("signature"))
 
+    Most texts that meet share no more than a common word. Every bit in which their outlines differ
+    stands for a trigram that only one of them has, which rules out nearly all of these pairs where
+    they meet, and never a similar one. Only the others are shuffled and get their texts back.
+    """
+    lefts, rights = materialize_all(
+        _outlined(left, block, text, "left"), _outlined(right, block, text, "right")
+    )
+    met = _sharing_a_sketch(
+        _sketched(lefts, block, "left", sketches),
+        _sketched(rights, block, "right", sketches),
+        tasks_for(left.sparkSession, sketches * (lefts.count() + rights.count()), TASK_SKETCHES),
+    )
+    both, unshared = F.expr("left_size + right_size"), F.expr("bit_count(left_bits ^ right_bits)")
+    hopeful = met.where((both - unshared) / (both + unshared) >= min_similarity)
+    pairs = join(hopeful.select("left_id", "right_id").distinct(), lefts, ["left_id"])
     candidates = with_computed(
-        _sharing_a_signature(signed(left, "left"), signed(right, "right"), block).distinct(),
+        join(pairs, rights, ["right_id", *block]).select(*block, "left_text", "right_text"),
         left_grams=trigrams("left_text"),
         right_grams=trigrams("right_text"),
     )

@@ -5,10 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ballotlink.operators import assignment, graph
+from ballotlink.operators import assignment, graph, similarity
 from ballotlink.operators.similarity import edit_distance_join, phrase_join, trigram_join
 from ballotlink.plans.linking import approx_similar_names, one_to_one_assignment
 from tests.support import assert_rows, bag, frame, stated
+from tests.test_sifting import bytes_shuffled_by
 
 
 def distance(one, other):
@@ -96,6 +97,23 @@ def test_similar_names_are_true_pairs_and_nearly_all_of_them(spark, request, dat
     assert_nearly_all(found, stated("exact_similar_names", data_dir))
 
 
+def test_a_text_is_not_shuffled_with_each_of_its_sketches(spark):
+    chance = random.Random(7)
+    texts = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=1000)) for _ in range(40)]
+    rows = frame(spark, "block int, text string", *[(1, text) for text in texts])
+    shuffled = bytes_shuffled_by(spark, lambda: trigram_join(rows, rows, ["block"], "text", 0.7))
+    assert shuffled < 12 * sum(map(len, texts))
+
+
+def test_slicing_crowded_sketches_loses_no_pair(spark, monkeypatch):
+    texts = misspelt(random.Random(8), ["abcdefghijklmnopqrstuvwxyz"], 99)
+    rows = frame(spark, "block int, text string", *texts)
+    whole = trigram_join(rows, rows, ["block"], "text", 0.7).collect()
+    monkeypatch.setattr(similarity, "SLICE_TEXTS", 3)
+    assert len(whole) > 100
+    assert_rows(trigram_join(rows, rows, ["block"], "text", 0.7), whole)
+
+
 def test_phrases_match_runs_of_whole_words(spark):
     texts = frame(spark, "name string", "A B\xa0C", "AB C", "B A", None)
     phrases = frame(spark, "phrase array<string>", ["B", "C"], ["A", "C"], ["A"], ["C", "D"])
