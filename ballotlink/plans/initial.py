@@ -21,6 +21,7 @@ from ballotlink.operators.duplicates import split_by
 from ballotlink.operators.groups import with_group_size, with_group_stats
 from ballotlink.operators.joins import anti_join, join, tiled_join
 from ballotlink.operators.quality import counted, require_unique
+from ballotlink.operators.sifting import sift
 from ballotlink.plans.intake import (
     STACKED_IDENTITY,
     STACKED_TABLE,
@@ -202,9 +203,10 @@ def release_initial(
     # Identities are counted once, on their four columns alone, and tell the gaps as well.
     identities = materialize(stacked.groupBy(*STACKED_IDENTITY).count())
     repeated = identities.where("count > 1")
+    doubtful, alone = sift(stacked, repeated, STACKED_IDENTITY)
 
     def deliver() -> DataFrame:
-        unique = join(stacked, repeated, STACKED_IDENTITY, "anti")
+        unique = join(doubtful, repeated, STACKED_IDENTITY, "anti").union(alone)
         linked = keep(link_by_slot(unique, persons), "linked_profiles")
         resolved = resolve_slots(linked, persons, *contest)
         check = partial(require_unique, key=PERSON_ID, what=f"release {label}")
@@ -213,7 +215,7 @@ def release_initial(
     delivery, *_ = side_by_side(
         store.spark,
         deliver,
-        lambda: keep(join(stacked, repeated, STACKED_IDENTITY, "semi"), "quarantined_profiles"),
+        lambda: keep(join(doubtful, repeated, STACKED_IDENTITY, "semi"), "quarantined_profiles"),
         lambda: keep(coverage_gaps(identities, persons), "registry_gaps"),
     )
     side_by_side(

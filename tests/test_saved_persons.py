@@ -1,5 +1,7 @@
 """Persons that are prepared once and then joined without a shuffle. All people are made up."""
 
+from hashlib import shake_128
+
 import pytest
 
 from ballotlink.layouts import PERSON_ID
@@ -9,6 +11,7 @@ from ballotlink.sources.lineage import content_versions
 from ballotlink.sources.store import Store
 from ballotlink.sources.tables import read_table
 from tests.support import assert_rows, frame, stated, table
+from tests.test_sifting import bytes_shuffled_by
 from tests.worked import listed
 
 
@@ -80,6 +83,16 @@ def test_only_the_persons_of_a_changed_extract_are_outdated_and_saved_again(spar
     assert registry.saved_persons(store, changed, "1309").count() == 0
 
 
+def test_the_rows_of_persons_are_shuffled_once_and_those_of_a_crowded_id_never(spark, store):
+    names = [shake_128(str(n).encode()).hexdigest(500) for n in range(1400)]
+    rows = [listed(str(min(n, 300)), name) for n, name in enumerate(names)]
+    extracts = table(spark, "registry", *rows, listed("0", "ANA"))
+    shuffled = bytes_shuffled_by(spark, lambda: registry.prepare_persons(store, extracts))
+    saved = store.load(registry.PERSONS_TABLE, "1309")
+    assert_rows(saved.select("nm_candidato"), zip(names[1:300]))
+    assert shuffled < 1.5 * sum(map(len, names[:300]))
+
+
 def test_a_version_ignores_the_order_of_rows_and_nothing_else(spark):
     contents = {
         "base": [("a", None), ("b", "c")],
