@@ -25,6 +25,8 @@ SKETCHES = 32
 # The sketches that one task joins, and the left texts with one sketch that meet in one task.
 TASK_SKETCHES = 2**20
 SLICE_TEXTS = 500
+# Comparing a text with up to this many others costs less than joining on its segments.
+FEW_TEXTS = 16
 
 
 class _Alignment(NamedTuple):
@@ -85,16 +87,22 @@ def edit_distance_join(
 
     A right text is cut into ``max_distance + 2`` segments. An edit damages one segment, so two of
     them reappear in any near text, shifted by at most the edits before them (Li, Deng, Wang and
-    Feng, "Pass-Join", VLDB 2011). Left texts try every such alignment, so no pair is missed.
+    Feng, "Pass-Join", VLDB 2011). Left texts try every such alignment, so no pair is missed. A
+    block with no more than ``FEW_TEXTS`` right texts needs no signatures, and is compared in full.
     """
     segments = max_distance + 2
+    lefts, rights = materialize_all(
+        _distinct_texts(left, block, text, "left"), _distinct_texts(right, block, text, "right")
+    )
+    large = materialize(rights.groupBy(*block).count().where(F.col("count") > FEW_TEXTS))
 
-    def signed(rows: DataFrame, side: str, drift: int) -> DataFrame:
-        texts = _distinct_texts(rows, block, text, side)
+    def signed(texts: DataFrame, side: str, drift: int) -> DataFrame:
+        texts = join(texts, large, block, "semi").repartition(shuffle_tasks(texts.sparkSession))
         return _segment_signatures(texts, f"{side}_text", segments, _alignments(segments, drift))
 
     return (
-        _sharing_a_signature(signed(left, "left", max_distance), signed(right, "right", 0), block)
+        _sharing_a_signature(signed(lefts, "left", max_distance), signed(rights, "right", 0), block)
+        .unionByName(join(lefts, join(rights, large, block, "anti"), block))
         .withColumn("distance", F.levenshtein("left_text", "right_text", max_distance))
         .where("distance >= 0")
         .distinct()

@@ -64,6 +64,17 @@ def test_edit_distance_join_misses_no_pair(spark, limit):
     assert_rows(edit_distance_join(*frames, ["block"], "text", limit), expected)
 
 
+def test_only_blocks_with_many_right_texts_get_signatures(spark, monkeypatch):
+    left = [(1, "anna"), (1, "berta"), (2, "anna7"), (3, "anna"), (None, "anna")]
+    right = [(1, "ana"), (1, "carla"), (None, "anna"), *[(2, f"anna{n}") for n in range(10, 40)]]
+    frames = [frame(spark, "block int, text string", *rows) for rows in (left, right)]
+    signed = counting_calls(monkeypatch, similarity, "_sharing_a_signature")
+    expected = [(1, "anna", "ana", 1), *[(2, "anna7", f"anna{n}7", 1) for n in (1, 2, 3)]]
+    assert_rows(edit_distance_join(*frames, ["block"], "text", 1), expected)
+    [(lefts, rights, _)] = signed
+    assert_rows(lefts.select("block").union(rights.select("block")).distinct(), [(2,)])
+
+
 def assert_nearly_all(found, true):
     found, true = bag(found), bag(true)
     assert not found - true
