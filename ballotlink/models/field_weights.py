@@ -7,14 +7,15 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from ballotlink.election import LATEST_SNAPSHOT
 from ballotlink.layouts import layout
-from ballotlink.operators.columns import literal_table, stack
+from ballotlink.operators.columns import literal_table
+from ballotlink.operators.pair_counts import count_pairs
 from ballotlink.plans.linking import read_sides
 from ballotlink.plans.terms import PROFILE, REGISTRY
+from ballotlink.sources.folders import materialize_all
 
 # The weighed fields, and the term on which each must be equal to agree.
 FIELDS = {"name": "name_key", "ballot_name": "ballot_key", "place": "place", "office": "office"}
@@ -35,20 +36,9 @@ def agreement_counts(
     group sizes under that set, and inclusion-exclusion turns those into exact patterns.
     """
     sets = range(2 ** len(columns))
-    sides = stack(left.selectExpr("*", "true is_left"), right.selectExpr("*", "false is_left"))
-    filled = " + ".join(f"if({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(columns))
-    values = [f"if(bit_get(agreed, {bit}) = 1, {name}, NULL)" for bit, name in enumerate(columns)]
-    products = (
-        sides.where(F.isnotnull(block))
-        .withColumn("agreed", F.explode(F.lit(list(sets))))
-        .where(f"agreed & ({filled}) = agreed")
-        .groupBy("agreed", block, *map(F.expr, values))
-        .agg(F.expr("cast(count_if(is_left) AS decimal(18)) * count_if(NOT is_left) AS pairs"))
-        .groupBy("agreed")
-        .sum("pairs")
-    )
-    at_least = dict(products.collect())
-    counts = [int(at_least.get(agreed, 0)) for agreed in sets]
+    in_block = [agreed | 1 << len(columns) for agreed in sets]
+    at_least = count_pairs(*materialize_all(left, right), [*columns, block], in_block)
+    counts = [at_least[agreed].pairs for agreed in in_block]
     for bit in (1 << position for position in range(len(columns))):
         for agreed in sets:
             if not agreed & bit:

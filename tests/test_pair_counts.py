@@ -7,6 +7,7 @@ from hashlib import shake_128
 
 import pytest
 
+from ballotlink.models.field_weights import match_weights_em
 from ballotlink.operators import pair_counts
 from ballotlink.plans.blocking import blocking_rule_search
 from tests.support import frame, write_tables
@@ -46,3 +47,8 @@ def test_crowded_values_and_others_are_counted_exactly(spark, monkeypatch, task_
 def test_a_name_is_not_shuffled_once_per_blocking_rule(spark, long_names):
     job = partial(blocking_rule_search, spark, long_names)
     assert bytes_shuffled_by(spark, job) < 3 * sum(map(len, NAMES))
+
+
+def test_a_name_is_not_shuffled_once_per_set_of_weighed_fields(spark, long_names):
+    job = partial(match_weights_em, spark, long_names)
+    assert bytes_shuffled_by(spark, job) < 2 * sum(map(len, NAMES))
