@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from ballotlink.errors import LayoutError
 from ballotlink.operators.columns import quoted, require_columns, stack
-from ballotlink.session import shuffle_tasks
+from ballotlink.session import shuffle_tasks, tasks_for
 from ballotlink.sources.folders import materialize
 
 # The same names on both sides, or each left name with its right name.
 Keys = Sequence[str] | Mapping[str, str]
 
 TILE_PAIRS = 250_000
+# A tiled join gets a task for every so many rows of its two sides.
+TASK_ROWS = 250_000
 
 
 def key_names(on: Keys) -> dict[str, str]:
@@ -147,7 +149,7 @@ def tiled_join(
     the size of its input. So each side of a key with over ``tile_pairs`` pairs is salted into
     slices by its column in ``ids``, and every two slices meet under a join key of their own. Any
     other key is one tile, and each side is shuffled once. ``n_left`` and ``n_right`` give the sizes
-    of each row's key. Both sides are read twice, so they should come from storage.
+    of each row's key. Both sides are read three times, so they should come from storage.
     """
     # Arrays are equal even where both hold null, so tiles can meet in a plain equality join.
     key = F.array(*[F.col(name).cast("string") for name in on]).cast("array<string>")
@@ -156,6 +158,7 @@ def tiled_join(
     left = left.withColumn("tile_key", key)
     right = (right if null_safe else right.dropna(subset=list(on))).withColumn("tile_key", key)
     tilings = materialize(_tilings(left, right, tile_pairs))
+    n_tasks = tasks_for(left.sparkSession, left.select().union(right.select()).count(), TASK_ROWS)
 
     def tiled(rows: DataFrame, row_id: str, own: str, other: str, suffix: str) -> DataFrame:
         own_slices, other_slices = (F.coalesce(f"{s}_slices", F.lit(1)) for s in (own, other))
@@ -168,7 +171,7 @@ def tiled_join(
             .withColumns(slices)
             .drop("left_slices", "right_slices")
             # A stated number of tasks keeps Spark from merging tiles again for their small input.
-            .repartition(shuffle_tasks(rows.sparkSession), *tile)
+            .repartition(n_tasks, *tile)
             .withColumn(f"n_{own}", F.coalesce(f"n_{own}", F.count("*").over(by_tile)))
             .withColumnsRenamed({name: name + suffix for name in clashes})
         )

@@ -90,3 +90,12 @@ def test_an_earlier_pass_can_settle_an_ambiguity_of_a_later_one(spark):
     links, per_pass = link_in_passes(rows, entries, [["a"], ["b"]], "row", "id")
     assert_rows(links, [(1, 7, 1), (2, 8, 2), (3, None, None)])
     assert per_pass == [1, 1]
+
+
+@pytest.mark.parametrize("n_rows", [1000, 4000])
+def test_a_tiled_join_gets_more_tasks_and_not_larger_ones(spark, monkeypatch, n_rows):
+    monkeypatch.setattr(joins, "TASK_ROWS", 200)
+    sides = [spark.range(n_rows).selectExpr("id AS k", f"id AS {name}") for name in "ab"]
+    pairs = joins.tiled_join(*sides, ["k"], ("a", "b")).selectExpr("spark_partition_id() AS task")
+    loads = [load for _, load in pairs.groupBy("task").count().collect()]
+    assert sum(loads) == n_rows and max(loads) < 150
