@@ -22,6 +22,7 @@ from ballotlink.operators.joins import (
     with_membership,
 )
 from ballotlink.operators.quality import counted, each_value
+from ballotlink.operators.sifting import sift
 from ballotlink.plans.maintenance import registration_tests, with_registration
 from ballotlink.plans.publishing import RELEASE_TABLE, Saved, for_client, publish_csv
 from ballotlink.plans.registry import persons_for
@@ -65,7 +66,8 @@ def leftovers(
     # All three tests depend on the identity alone, so they run before any whole row is moved.
     identities = with_membership(rows.groupBy(*IDENTITY).count(), served.columns, is_served=served)
     unserved = identities.where("count > 1 OR NOT is_served")
-    uncorrected = anti_join(unserved, corrections, {"name": "figure_name"})
+    uncorrected = materialize(anti_join(unserved, corrections, {"name": "figure_name"}))
+    rows = sift(rows, uncorrected, IDENTITY).doubtful
     left = join(rows, uncorrected, IDENTITY, "semi").select(*order, *PROFILE_COLUMNS, "place")
     return keep_first(left, ["figure_name", "figure_id", "url", "place"], order).drop("place")
 

@@ -17,7 +17,7 @@ from ballotlink.operators.joins import (
     unlisted_keys,
 )
 from ballotlink.operators.quality import counted, each_value
-from ballotlink.operators.sifting import sift
+from ballotlink.operators.sifting import sift, sifted_anti_join
 from ballotlink.plans.backlog import BacklogInputs, links_of, prepare_backlog, read_backlog_inputs
 from ballotlink.plans.lookups import party_lookup
 from ballotlink.plans.publishing import RELEASE_TABLE, Saved, for_client, publish_csv
@@ -52,8 +52,9 @@ def recover(
     recovered = natural_join(linked.union(reviewed), party_lookup(parties)).withColumns(
         {"district_name": F.lit(None), "party": F.col("listed_party")}
     )
-    withdrawn = unlisted_keys(delivered, persons, PERSON_ID)
-    retained = anti_join(delivered, withdrawn, [PERSON_ID]).withColumn("origin", F.lit("previous"))
+    withdrawn = materialize(unlisted_keys(delivered, persons, PERSON_ID))
+    previous = delivered.withColumn("origin", F.lit("previous"))
+    retained = sifted_anti_join(previous, withdrawn, [PERSON_ID])
     columns = ("origin", *DELIVERY_COLUMNS)
     return retained.selectExpr(*columns).union(recovered.selectExpr(*columns))
 

@@ -1,13 +1,14 @@
 """The Bloom filter before an anti join: the same rows, and far fewer of them shuffled."""
 
 from functools import partial
+from hashlib import shake_128
 
 import pytest
 
 from ballotlink.operators.joins import anti_join
 from ballotlink.operators.sifting import FilterShape, sift, sifted_anti_join
-from ballotlink.plans import maintenance
-from tests.support import assert_rows, frame
+from ballotlink.plans import incremental, maintenance
+from tests.support import assert_rows, frame, table
 
 
 def bytes_shuffled_by(spark, action):
@@ -76,3 +77,15 @@ def test_the_filter_spares_merge_corrections_most_of_its_shuffle(
     monkeypatch.setattr(FilterShape, "best_for", lambda *_: FilterShape(1.0, 0, 0))
     plain = bytes_shuffled_by(spark, job)
     assert 0 < sifted < plain / 2
+
+
+def test_profiles_that_were_delivered_are_not_shuffled_to_find_the_leftovers(spark, configured):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Made-up profiles, whose long addresses do not compress.
+    pages = [shake_128(str(n).encode()).hexdigest(2000) for n in range(300)]
+    rows = [{"figure_name": "ANA", "figure_id": str(n), "url": url} for n, url in enumerate(pages)]
+    profiles = incremental.with_identity(table(spark, "profiles", *rows))
+    delivered, corrections = table(spark, "delivered", *rows[2:]), table(spark, "corrections")
+    find = partial(incremental.leftovers, profiles, delivered, corrections, ["row_id"])
+    assert_rows(find().select("figure_id"), [("0",), ("1",)])
+    assert bytes_shuffled_by(spark, find) < sum(map(len, pages)) / 4
